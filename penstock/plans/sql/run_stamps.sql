@@ -1,0 +1,3 @@
+SELECT run_id, strftime(started_at, '%Y-%m-%d %H:%M:%S') AS range_bound, strftime(started_at, '%Y%m%d%H%M%S') AS file_stamp,
+       strftime(started_at, '%Y%m%d') AS date_key, strftime(started_at, '%Y_%m_%d') AS date_stamp
+FROM export_runs
