@@ -40,22 +40,17 @@ def seconds_between(earlier: Column, later: Column) -> Column:
     return micros_between(earlier, later) / 1e6
 
 
-def time_window(time: Column | str, width: timedelta) -> Column:
-    """Spark's tumbling window, counted from ``BUCKET_ORIGIN``."""
-    if width <= timedelta(0):
-        raise ValueError(f"the bucket width must be positive, got {width}")
-    length = f"{width // MICROSECOND} microseconds"
-    offset = f"{(BUCKET_ORIGIN - EPOCH) % width // MICROSECOND} microseconds"
-    return F.window(time, length, length, offset)
-
-
 def time_bucket(time: Column | str, width: timedelta) -> Column:
     """The start of the half-open bucket that holds ``time``.
 
-    This is the fastest way to bucket. As with any window, a ``select`` or ``groupBy`` can hold only
-    one, and rows without a time are dropped; ``floor_time`` has neither limit.
+    This is Spark's tumbling window and the fastest way to bucket. A ``select`` or ``groupBy`` can hold
+    only one, and rows without a time are dropped; ``floor_time`` has neither limit.
     """
-    return time_window(time, width).start
+    if width <= timedelta(0):
+        raise ValueError(f"the bucket width must be positive, got {width}")
+    length = f"{width // MICROSECOND} microseconds"
+    offset = f"{(BUCKET_ORIGIN - EPOCH) % width // MICROSECOND} microseconds"
+    return F.window(time, length, length, offset).start
 
 
 def period_number(time: Column, width: timedelta | Column) -> Column:

@@ -44,9 +44,10 @@ class Location:
         return system.get_file_info(path).type != fs.FileType.NotFound
 
     def entries(self) -> list[fs.FileInfo]:
-        """The direct children of a folder; none if the folder does not exist."""
+        """The direct children of a folder; none if there is no such folder."""
         system, path = self._resolve()
-        return system.get_file_info(fs.FileSelector(path, allow_not_found=True))
+        is_folder = system.get_file_info(path).type == fs.FileType.Directory
+        return system.get_file_info(fs.FileSelector(path)) if is_folder else []
 
     def names(self) -> list[str]:
         return sorted(entry.base_name for entry in self.entries())

@@ -85,6 +85,6 @@ def export_catch_up(spark: SparkSession, folder: str, as_of: datetime = RUN_TIME
     """Every bucket with a reading that no logged run delivered, as resent and as recorded in the ledger."""
     tables, work = Tables(spark, folder), scratch_folder(spark, "catch-up")
     catch_up(tables.measurements(), tables.exported(), tables.export_runs(), work / "archives", work / "ledger", as_of)
-    recorded = StoredTable(spark, work / "ledger", "day").read().select(*SERIES_KEY, "missed_readings")
+    recorded = StoredTable(spark, work / "ledger").read().select(*SERIES_KEY, "missed_readings")
     resent = read_telemetry_archives(spark, work / "archives").select(*SERIES_KEY, "value")
     return resent.join(recorded, list(SERIES_KEY))

@@ -45,14 +45,14 @@ def stream_bucket_average(spark: SparkSession, folder: str, loads: int = LOADS)
     """The registered sensors' 2-minute means, kept current however late readings come."""
     tables, path = Tables(spark, folder), scratch_folder(spark, "series")
     replay(_arrivals(tables, loads), start_series_table, tables.exported(), path)
-    return StoredTable(spark, path, "day").read().select(*SERIES_KEY, "value")
+    return StoredTable(spark, path).read().select(*SERIES_KEY, "value")
 
 
 def stream_late_readings(spark: SparkSession, folder: str, loads: int = LOADS) -> DataFrame:
     """Each point's 2-minute means, revised by readings that are up to two hours late."""
     work = scratch_folder(spark, "recent-means")
     replay(_arrivals(Tables(spark, folder), loads), start_recent_means, work / "means", work / "rejected")
-    means = StoredTable(spark, work / "means", "day").read()
+    means = StoredTable(spark, work / "means").read()
     return means.select("point_id", "timestamp", "readings", "value", "last_received_at")
 
 
@@ -67,7 +67,7 @@ def stream_latest_reading(spark: SparkSession, folder: str, loads: int = LOADS)
     """Each point's latest value, which late or wrongly dated readings cannot overwrite."""
     path = scratch_folder(spark, "latest-values")
     replay(_arrivals(Tables(spark, folder), loads), start_latest_values, path)
-    latest = StoredTable(spark, path, "shard").read()
+    latest = StoredTable(spark, path).read()
     return latest.select("point_id", "measure_datetime", "received_at", "value", "readings")
 
 

@@ -24,10 +24,8 @@ def schema_of(**columns: T.DataType) -> T.StructType:
     return T.StructType([T.StructField(name, data_type) for name, data_type in columns.items()])
 
 
-MEASUREMENTS = schema_of(pointconfig_id=LONG, measure_datetime=TIME, calculated_measure=DOUBLE)
-ARRIVALS = T.StructType([*MEASUREMENTS, T.StructField("received_at", TIME)])
-POINTS = schema_of(id=LONG, name=TEXT, equipmentinstallation_id=LONG)
-POINTS_WITH_KIND = T.StructType([*POINTS, T.StructField("kind", TEXT)])
+MEASUREMENTS = schema_of(pointconfig_id=LONG, measure_datetime=TIME, calculated_measure=DOUBLE, received_at=TIME)
+POINTS = schema_of(id=LONG, name=TEXT, equipmentinstallation_id=LONG, kind=TEXT)
 EQUIPMENT = schema_of(id=LONG, name=TEXT)
 REGISTRY = schema_of(type=TEXT, subnet=TEXT, sensor=TEXT)
 REGISTRY_FILES = schema_of(fetch_id=LONG, list_name=TEXT, fetched_at=TIME, remote_text=TEXT, local_text=TEXT)

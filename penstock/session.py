@@ -21,10 +21,29 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
+# Opening a file costs more than filling a small one, so many small partitions should not share a task.
+PARALLEL_SMALL_WRITES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1"}
 
-def get_session(settings: Mapping[str, str] | None = None) -> SparkSession:
+
+def get_session(overrides: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session with the recommended settings. The jobs also run in any other session."""
-    return SparkSession.builder.appName("penstock").config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+    return SparkSession.builder.appName("penstock").config(map={**SETTINGS, **(overrides or {})}).getOrCreate()
+
+
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change settings for the length of a block. A stream that starts within it keeps them."""
+    before = {name: spark.conf.get(name, None) for name in values}
+    try:
+        for name, value in values.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> Location:

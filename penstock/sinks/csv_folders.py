@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, DataFrameWriter
 from penstock.functions.csv_text import csv_record, field_text
 from penstock.locations import Location, PathLike
 from penstock.schemas import LINE_END, LONG, SEPARATOR, TEXT, FileFormat, schema_of
-from penstock.session import small_frame
+from penstock.session import PARALLEL_SMALL_WRITES, settings, small_frame
 from penstock.sinks.records import in_file_order, text_runs
 
 log = logging.getLogger(__name__)
@@ -28,10 +28,11 @@ def write_csv_folders(
     root = Location.of(rows.sparkSession, destination)
     before = {str(value): (root / f"{key}={value}").names() for value in expected}
     arranged = in_file_order(rows, [key], file_format)
-    if file_format.free_text:
-        _replacing(_as_text(arranged, file_format, key), key).text(root.uri, lineSep=LINE_END)
-    else:
-        _write_with_csv_source(arranged, file_format, key, root)
+    with settings(rows.sparkSession, PARALLEL_SMALL_WRITES):
+        if file_format.free_text:
+            _replacing(_as_text(arranged, file_format, key), key).text(root.uri, lineSep=LINE_END)
+        else:
+            _write_with_csv_source(arranged, file_format, key, root)
 
     empty = [value for value, names in before.items() if (root / f"{key}={value}").names() == names]
     for value in empty:

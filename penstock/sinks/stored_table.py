@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 
 from penstock.locations import Location, PathLike
 from penstock.schemas import TEXT
-from penstock.session import small_frame
+from penstock.session import PARALLEL_SMALL_WRITES, settings, small_frame
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -45,9 +45,9 @@ class _Manifest:
 
 
 class StoredTable:
-    """The table at ``path``, stored by ``partition``: a column of dates, small numbers or plain words."""
+    """The table at ``path``. Writers name its ``partition``, a column of dates or small numbers."""
 
-    def __init__(self, spark: SparkSession, path: PathLike, partition: str) -> None:
+    def __init__(self, spark: SparkSession, path: PathLike, partition: str = "day") -> None:
         self.spark = spark
         self.location = Location.of(spark, path)
         self.partition = partition
@@ -127,7 +127,8 @@ class StoredTable:
     def _write(self, rows: DataFrame) -> dict[str, str]:
         """Write to a new folder and tell which partitions it got. Large ones are split over tasks."""
         write = f"write={uuid.uuid4().hex}"
-        rows.hint("rebalance", self.partition).write.partitionBy(self.partition).parquet((self._data / write).uri)
+        with settings(rows.sparkSession, PARALLEL_SMALL_WRITES):
+            rows.hint("rebalance", self.partition).write.partitionBy(self.partition).parquet((self._data / write).uri)
         return dict.fromkeys(self._partitions_in(write), write)
 
     def _partitions_in(self, write: str) -> list[str]:

@@ -38,4 +38,6 @@ def _open(spark: SparkSession, registry: RegistryInput) -> DataFrame:
     path = str(registry)
     if path.rstrip("/").endswith(".parquet"):
         return spark.read.parquet(path)
-    return spark.read.csv(path, sep=schemas.SEPARATOR, header=True, escape='"')
+    entries = spark.read.csv(path, sep=schemas.SEPARATOR, header=True, escape='"', multiLine=True)
+    # After a byte order mark, Spark leaves the mark and any quotes in the first column's name.
+    return entries.toDF(*(name.strip('\ufeff"') for name in entries.columns))

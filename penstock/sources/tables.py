@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import datetime
+from functools import cached_property
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,9 +14,13 @@ from pyspark.sql import types as T
 
 from penstock import schemas
 from penstock.functions.times import as_wall_clock
-from penstock.locations import PathLike
+from penstock.locations import Location, PathLike
 from penstock.operators.readings import in_range, installed_points
 from penstock.operators.registry import exported_points
+from penstock.sinks.stored_table import StoredTable
+
+# Not every source has these, and the exports do without them.
+OPTIONAL_COLUMNS = ("received_at", "kind", "day")
 
 
 class SchemaError(ValueError):
@@ -37,17 +43,21 @@ class Source(Protocol):
 
 @dataclass(frozen=True)
 class Tables:
-    """A folder that holds each table as ``<name>.parquet``, a single file or a partitioned directory."""
+    """A folder that holds each table as ``<name>.parquet``: a file, a directory, or a landed table.
+
+    Store large histories by ``day``, as the landing job does. A range then reads only its own days.
+    """
 
     spark: SparkSession
     folder: PathLike
 
     def measurements(self, start: datetime | None = None, end: datetime | None = None) -> DataFrame:
         """The readings measured from ``start`` to ``end``, both included."""
-        return in_range(self._read("measurements", schemas.ARRIVALS), start, end)
+        by_day = T.StructType([*schemas.MEASUREMENTS, T.StructField("day", schemas.DATE)])
+        return in_range(self._read("measurements", by_day), start, end).drop("day")
 
     def points(self) -> DataFrame:
-        return self._read("pointconfig", schemas.POINTS_WITH_KIND)
+        return self._read("pointconfig", schemas.POINTS)
 
     def equipment(self) -> DataFrame:
         return self._read("equipmentinstallation", schemas.EQUIPMENT)
@@ -85,19 +95,32 @@ class Tables:
         return exported_points(self.points(), self.equipment(), self.registry())
 
     def _read(self, table: str, schema: T.StructType) -> DataFrame:
-        return conform(self.spark.read.parquet(f"{self.folder}/{table}.parquet"), schema, table)
+        path = self._location / f"{table}.parquet"
+        landed = StoredTable(self.spark, path)
+        rows = landed.read() if landed.version else self.spark.read.parquet(path.uri)
+        return conform(rows, schema, table, OPTIONAL_COLUMNS)
 
+    @cached_property
+    def _location(self) -> Location:
+        return Location.of(self.spark, self.folder)
 
-def conform(rows: DataFrame, schema: T.StructType, source: str) -> DataFrame:
+
+def conform(rows: DataFrame, schema: T.StructType, source: str, optional: Collection[str] = ()) -> DataFrame:
     """Select the declared columns by name, in the declared types, or raise ``SchemaError``.
 
     Handing the schema to Spark's reader instead would turn a missing column into nulls without a word.
     """
     found = {field.name.lower(): field for field in rows.schema}
-    missing = [name for name in schema.names if name not in found]
-    if missing:
+    if missing := [name for name in schema.names if name not in found and name not in optional]:
         raise SchemaError(f"{source} lacks the column(s) {', '.join(missing)}")
-    return rows.select([_convert(found[field.name], field.dataType, source).alias(field.name) for field in schema])
+
+    def column(stored: T.StructField, declared: T.StructField) -> Column:
+        # Even a needless alias can keep Spark from sharing one scan between two branches of a plan.
+        if (stored.name, stored.dataType) == (declared.name, declared.dataType):
+            return F.col(stored.name)
+        return _convert(stored, declared.dataType, source).alias(declared.name)
+
+    return rows.select([column(found[field.name], field) for field in schema if field.name in found])
 
 
 def _convert(stored: T.StructField, declared: T.DataType, source: str) -> Column:

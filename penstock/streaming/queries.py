@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from penstock.locations import Location, PathLike
-from penstock.session import scratch_folder
+from penstock.session import scratch_folder, settings
 from penstock.sinks.stored_table import Batch
 
 TRIGGER_INTERVAL = timedelta(minutes=30)
@@ -44,22 +43,6 @@ def start_appending(stream: DataFrame, path: PathLike, checkpoint: PathLike, int
     return start(stream.writeStream.format("parquet").option("path", str(path)), checkpoint, interval)
 
 
-@contextmanager
-def settings_at_start(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Give the queries started in a block their own settings; a query copies them when it starts."""
-    before = {name: spark.conf.get(name, None) for name in settings}
-    try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
-
-
 def replay(loads: Sequence[DataFrame], service: Callable[..., StreamingQuery | list[StreamingQuery]], *arguments) -> None:
     """Run a history through a service, to rebuild its tables or to try a change on past data.
 
@@ -73,7 +56,7 @@ def replay(loads: Sequence[DataFrame], service: Callable[..., StreamingQuery | l
     partitions = spark.conf.get("spark.sql.shuffle.partitions", str(spark.sparkContext.defaultParallelism))
     for load in loads:
         load.write.mode("append").parquet(inbox.uri)
-        with settings_at_start(spark, {"spark.sql.shuffle.partitions": partitions}):
+        with settings(spark, {"spark.sql.shuffle.partitions": partitions}):
             started = service(read_stream(spark, inbox, load.schema), *arguments, checkpoint, interval=None)
         queries = started if isinstance(started, list) else [started]
         try:

@@ -36,9 +36,7 @@ def start_deduplication(
     value = (F.col("calculated_measure") + 0.0).alias("calculated_measure")
     readings = accepted(stream, lateness).select("point_id", "measure_datetime", value)
     thinned = readings.mapInArrow(_distinct_in_each_batch, DISTINCT_READINGS)
-    distinct = with_event_time(thinned, "measure_datetime", lateness).dropDuplicates(
-        ["point_id", "event_time", "calculated_measure"]
-    )
+    distinct = with_event_time(thinned, "measure_datetime", lateness).dropDuplicates()
     return start_appending(distinct.drop("event_time"), path, checkpoint, interval)
 
 

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from penstock.functions.times import as_wall_clock, time_window
 from penstock.jobs.upserts import greatest_wins
 from penstock.locations import PathLike
 from penstock.operators.readings import LOOKBACK, point_readings
@@ -16,17 +15,18 @@ from penstock.operators.series import (
     BUCKET_WIDTH,
     SERIES_KEY,
     as_series,
+    bucket,
     bucket_stats,
     mean_reading,
     merge_stats,
     with_mean,
 )
-from penstock.session import cached
+from penstock.session import cached, settings
 from penstock.sinks.archives import write_archives
 from penstock.sinks.layouts import TELEMETRY_PREFIX, by_network
 from penstock.sinks.stored_table import Batch, StoredTable
 from penstock.streaming.lateness import accepted, rejection, with_event_time
-from penstock.streaming.queries import TRIGGER_INTERVAL, settings_at_start, start_appending, start_batches
+from penstock.streaming.queries import TRIGGER_INTERVAL, start_appending, start_batches
 
 # A trigger without new rows would change no output; expired state is released by the next one.
 NO_EMPTY_TRIGGERS = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
@@ -34,12 +34,11 @@ NO_EMPTY_TRIGGERS = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
 
 def recent_bucket_means(stream: DataFrame, lateness: timedelta = LOOKBACK, width: timedelta = BUCKET_WIDTH) -> DataFrame:
     """The means of the accepted readings. A bucket's state is released once none can change it any more."""
-    readings = with_event_time(accepted(stream, lateness), "measure_datetime", lateness)
-    buckets = readings.groupBy("point_id", time_window("event_time", width)).agg(
+    readings = with_event_time(accepted(stream, lateness).select("*", bucket(width)), "timestamp", lateness + width)
+    buckets = readings.groupBy("point_id", "timestamp", "event_time").agg(
         F.count("*").alias("readings"), mean_reading(), F.max("received_at").alias("last_received_at")
     )
-    start = as_wall_clock(F.col("window.start")).alias("timestamp")
-    return buckets.select("point_id", start, "readings", "value", "last_received_at")
+    return buckets.drop("event_time")
 
 
 def start_series_table(
@@ -83,7 +82,7 @@ def start_recent_means(
         table.upsert(buckets.withColumn("day", F.to_date("timestamp")), fullest)
 
     rejected = point_readings(stream).withColumn("reason", rejection(lateness)).where(F.col("reason").isNotNull())
-    with settings_at_start(stream.sparkSession, NO_EMPTY_TRIGGERS):
+    with settings(stream.sparkSession, NO_EMPTY_TRIGGERS):
         return [
             start_batches(recent_bucket_means(stream, lateness), revise, f"{checkpoint}/means", interval),
             start_appending(rejected, rejected_path, f"{checkpoint}/rejected", interval),
@@ -113,5 +112,5 @@ def start_export(
                 layout = by_network(F.lit(f"{batch.number:014d}"), prefix)
                 write_archives(as_series(changed, exported), layout, destination)
 
-    with settings_at_start(stream.sparkSession, NO_EMPTY_TRIGGERS):
+    with settings(stream.sparkSession, NO_EMPTY_TRIGGERS):
         return start_batches(recent_bucket_means(stream, lateness, width), deliver, checkpoint, interval)

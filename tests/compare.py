@@ -41,3 +41,9 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     for name in doubles:
         assert actual[name].is_null().equals(expected[name].is_null()), f"the nulls of {name} differ"
         np.testing.assert_allclose(actual[name].to_numpy(), expected[name].to_numpy(), 1e-9, 1e-9, err_msg=name)
+
+
+def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
+    """The rows as plain tuples, sorted with nulls first."""
+    rows = [tuple(row) for row in frame.select(*(columns or frame.columns)).collect()]
+    return sorted(rows, key=lambda row: [(field is not None, field) for field in row])
