@@ -41,7 +41,7 @@ def demand_clusters(measurements: DataFrame, points: DataFrame, clusters: int =
     This is k-means, run to convergence from several ``starts``, of which the tightest is kept.
     """
     profiles = materialize(demand_profiles(measurements, points)).withColumn("features", array_to_vector("profile"))
-    if profiles.isEmpty():
+    if len(profiles.select("profile").distinct().take(2)) < 2:
         assigned = profiles.withColumn("cluster", F.lit(0))
     else:
         learner = KMeans(k=clusters, predictionCol="cluster", maxIter=200, tol=1e-9)

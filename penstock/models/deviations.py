@@ -8,35 +8,40 @@ from pyspark.sql import functions as F
 from penstock.operators.profiles import clock_hour
 from penstock.operators.readings import ANALOG_KINDS, usable_readings, with_points
 
-# Loggers signal a failed measurement with a value at or beyond these codes.
-ERROR_CODES = (-9999.0, 65535.0)
+# Loggers report a failed measurement as about -9999 or 65535; real ones lie between these limits.
+PLAUSIBLE_RANGE = (-9000.0, 65000.0)
+
+_MIN_SAMPLES = 4
 
 
 def hourly_deviations(measurements: DataFrame, installed: DataFrame, learn_from: Column) -> DataFrame:
     """One row per analog sensor and hour, with its ``value``, the ``usual`` one and their ``deviation``.
 
-    The usual value is the median for that hour of a working day or weekend, over the hours that satisfy
-    ``learn_from``. The deviation is relative: 0.5 is half again as much. ``errors`` counts error codes,
-    which are left out of the value. The windows run over hours, so the calendar bounds their size.
+    The usual value is the median for that hour of a working day or weekend, and ``typical`` that of all
+    hours, both over the hours that satisfy ``learn_from``. The deviation is relative: 0.5 is half again
+    as much. An hour with nothing but error codes has no value. The windows run over hours, so the
+    calendar bounds their size.
     """
-    is_error = ~F.col("calculated_measure").between(ERROR_CODES[0] + 1, ERROR_CODES[1] - 1)
+    sensors = installed.where(F.col("kind").isin(*ANALOG_KINDS))
+    plausible = F.col("calculated_measure").between(*PLAUSIBLE_RANGE)
     hours = (
-        with_points(usable_readings(measurements), installed.where(F.col("kind").isin(*ANALOG_KINDS)), "equipment_id", "kind")
+        with_points(usable_readings(measurements), sensors, "equipment_id", "kind")
         .groupBy("point_id", "equipment_id", "kind", clock_hour())
-        .agg(F.avg(F.when(~is_error, F.col("value"))).alias("value"), F.count_if(is_error).alias("errors"))
+        .agg(F.avg(F.when(plausible, F.col("value"))).alias("value"))
         .withColumns({"hour_of_day": F.hour("hour_start"), "weekend": F.weekday("hour_start") >= 5})
         .withColumn("learned", F.when(learn_from, F.col("value")))
         .repartition("point_id")
     )
 
     def median(*keys: str) -> Column:
-        return F.percentile_approx("learned", 0.5, 1000).over(Window.partitionBy("point_id", *keys))
+        """Slow loggers hit most hours only while something is wrong, so a few samples do not count."""
+        group = Window.partitionBy("point_id", *keys)
+        return F.when(F.count("learned").over(group) >= _MIN_SAMPLES, F.median("learned").over(group))
 
-    # Slow loggers hit most hours only while something is wrong; such hours have no usual value.
-    same_hours = F.count("learned").over(Window.partitionBy("point_id", "weekend", "hour_of_day"))
+    usual = F.coalesce(median("hour_of_day", "weekend"), median("hour_of_day"))
     scale = F.greatest("usual", F.col("typical") / 2)
     return (
-        hours.withColumns({"usual": F.when(same_hours >= 4, median("weekend", "hour_of_day")), "typical": median()})
+        hours.withColumns({"usual": usual, "typical": median()})
         .withColumn("deviation", F.try_divide(F.col("value") - F.col("usual"), scale))
-        .select("point_id", "equipment_id", "kind", "hour_start", "value", "usual", "deviation", "errors")
+        .drop("hour_of_day", "weekend", "learned")
     )

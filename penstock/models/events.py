@@ -1,15 +1,13 @@
 """Finding events in the network and telling their causes apart.
 
-========================  ==========================================================================
-``burst``                 pressure falls while flow, where it is measured, rises; it ends within days
-``blockage``              the level rises while flow, where it is measured, falls, and it is not raining
-``slow_leak``             the night flow of a water meter stays raised for a week or more
-``storm``                 levels and flows rise at much of the sewage network at once
-``sensor_fault``          one sensor freezes, sends error codes, or strays while its neighbours do not
-========================  ==========================================================================
-
-Neighbours are the other sensors on the same equipment, and the other equipment in the same subnet. They
-are compared through counts per hour, never pair by pair.
+* ``burst``: a station's pressure falls and its flow rises.
+* ``blockage``: a station's level rises and its flow falls, while it is not raining.
+* ``slow_leak``: a water meter gains the same extra flow at all hours, for a week or more.
+* ``storm``: levels and flows rise at much of the sewage network at once.
+* ``sensor_fault``: a sensor freezes, sends error codes, changes its scale, or shows a burst or blockage
+  that the other sensors of its station deny.
+
+Sensors and stations are compared with their neighbours through counts per hour, never pair by pair.
 """
 
 from __future__ import annotations
@@ -22,7 +20,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from penstock.functions.times import DAY, HOUR, seconds_between
+from penstock.functions.times import DAY, HOUR, seconds_between, time_bucket
 from penstock.models.deviations import hourly_deviations
 from penstock.operators.readings import HISTORY_START, in_range, is_future_dated
 from penstock.operators.registry import listings
@@ -30,37 +28,27 @@ from penstock.operators.signals import LITRES_PER_M3
 from penstock.schemas import SEWAGE, WATER
 from penstock.session import materialize
 
-EVENT_COLUMNS = (
-    "event_type",
-    "network",
-    "subnet",
-    "equipment_id",
-    "point_id",
-    "started_at",
-    "ended_at",
-    "sensors",
-    "neighbours",
-    "deviation",
-    "volume_m3",
-    "incident_id",
-)
+_STATION = ("network", "subnet", "equipment_id")
+_EVENT = ("event_type", *_STATION, "point_id", "started_at", "ended_at", "sensors", "neighbours", "deviation")
 
 
 @dataclass(frozen=True)
 class Thresholds:
-    """What counts as unusual. Deviations are relative to the sensor's usual value at that hour."""
+    """What counts as unusual. Changes are relative to the sensor's usual value."""
 
     pressure_drop: float = 0.10
-    flow_change: float = 0.15
+    flow_change: float = 0.20
     level_rise: float = 0.35
+    min_evidence: float = 8.0
+    longest_pause: timedelta = 6 * HOUR
+    lasting_days: int = 5
     storm_rise: float = 0.20
-    storm_share: float = 0.40
+    storm_share: float = 0.50
     storm_stations: int = 3
-    leak_rise: float = 0.12
-    leak_duration: timedelta = 7 * DAY
-    frozen_hours: int = 10
-    longest_pause: timedelta = 6 * HOUR
-    longest_event: timedelta = 4 * DAY
+    leak_onset: float = 0.04
+    leak_size: float = 0.12
+    leak_days: int = 7
+    frozen_hours: int = 6
     report_tolerance: timedelta = 12 * HOUR
 
 
@@ -73,28 +61,28 @@ def detect_events(
 ) -> DataFrame:
     """One row per event with its type, place, time and size.
 
-    ``sensors`` is the most sensors that showed it at once, and ``neighbours`` the most other stations of
-    the subnet that did. ``deviation`` is their mean relative deviation and ``volume_m3`` the flow above
-    the usual, negative if below. ``incident_id`` names a matching field report; reports play no part in
-    the detection, so an event without one is either unreported or a false alarm.
+    ``point_id`` is the sensor that showed it best, ``sensors`` the most sensors that showed it at once,
+    and ``neighbours`` the most other stations of the subnet that did. ``deviation`` is its relative size
+    and ``volume_m3`` the flow beyond the usual, negative if below. ``incident_id`` names a matching field
+    report. Reports play no part in the detection, so an event without one is unreported or a false alarm.
     """
-    plausible = in_range(measurements, HISTORY_START, None).where(~is_future_dated())
-    places = materialize(_places(installed, registry))
-    deviations = hourly_deviations(plausible, installed, learn_from=F.lit(True))
-    hours = materialize(_with_faults(deviations, limits).join(places, "equipment_id"))
-    sound = hours.where(~F.col("faulty") & F.col("deviation").isNotNull())
-
-    stations = materialize(_station_hours(sound, limits))
+    well_dated = in_range(measurements, HISTORY_START, None).where(~is_future_dated())
+    deviations = hourly_deviations(well_dated, installed, learn_from=F.lit(True))
+    hours = materialize(_with_faults(deviations, limits).join(_places(installed, registry), "equipment_id"))
+    sound = hours.where(~F.col("faulty") & F.col("deviation").isNotNull()).withColumn("day", F.to_date("hour_start"))
+    levels = materialize(_lasting_levels(sound, limits))
+    stations = materialize(_station_hours(sound, levels, limits))
     storm_hours = _storm_hours(stations, limits)
+
     found = [
         _station_events(stations.join(storm_hours, ["network", "hour_start"], "anti"), limits),
-        _slow_leaks(sound, limits),
+        _slow_leaks(levels, limits),
         _storms(storm_hours),
         _broken_sensors(hours, limits),
     ]
     events = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), found)
     volume = F.col("extra_flow") * seconds_between(F.col("started_at"), F.col("ended_at")) / LITRES_PER_M3
-    return _with_reports(events.withColumn("volume_m3", volume), incidents, limits).select(*EVENT_COLUMNS)
+    return _with_reports(events.select(*_EVENT, volume.alias("volume_m3")), incidents, limits)
 
 
 def _places(installed: DataFrame, registry: DataFrame) -> DataFrame:
@@ -102,7 +90,7 @@ def _places(installed: DataFrame, registry: DataFrame) -> DataFrame:
 
     An unlisted station counts as sewage if it measures a level and as water otherwise.
     """
-    votes = listings(registry).distinct().join(installed, "point_id").groupBy("equipment_id", "network", "subnet").count()
+    votes = listings(registry).distinct().join(installed, "point_id").groupBy(*_STATION).count()
     listed = votes.groupBy("equipment_id").agg(F.max(F.struct("count", "network", "subnet")).alias("place"))
     guess = F.when(F.bool_or(F.col("kind") == "level"), SEWAGE).otherwise(WATER)
     stations = installed.groupBy("equipment_id").agg(guess.alias("guess"))
@@ -112,34 +100,66 @@ def _places(installed: DataFrame, registry: DataFrame) -> DataFrame:
 
 
 def _with_faults(hours: DataFrame, limits: Thresholds) -> DataFrame:
-    """Mark a sensor's hour as ``faulty`` if it has only error codes or lies in a long run of one value."""
-    order = Window.partitionBy("point_id").orderBy("hour_start")
-    runs = hours.withColumn("run", F.count_if(~F.col("value").eqNullSafe(F.lag("value").over(order))).over(order))
+    """Mark an hour as ``faulty`` if it has only error codes or lies in a long run of one value.
+
+    Zero is exempt, since a drained pipe or a closed valve really does read zero for hours.
+    """
+    value, order = F.col("value"), Window.partitionBy("point_id").orderBy("hour_start")
+    runs = hours.withColumn("run", F.count_if(~value.eqNullSafe(F.lag(value).over(order))).over(order))
     run = Window.partitionBy("point_id", "run")
     should_vary = F.max("usual").over(run) > F.min("usual").over(run)
-    frozen = (F.count("*").over(run) >= limits.frozen_hours) & F.coalesce(should_vary, F.lit(False))
-    return runs.withColumn("faulty", F.col("value").isNull() | frozen).drop("run")
-
-
-def _station_hours(sound: DataFrame, limits: Thresholds) -> DataFrame:
-    """Let each station's sensors vote, hour by hour, for a burst, a blockage or rain."""
-    kind, deviation = F.col("kind"), F.col("deviation")
-    is_flow = kind == "flow"
-    signs = {
-        "pressure_drops": (kind == "pressure") & (deviation <= -limits.pressure_drop),
-        "flow_rises": is_flow & (deviation >= limits.flow_change),
-        "level_rises": (kind == "level") & (deviation >= limits.level_rise),
-        "flow_drops": is_flow & (deviation <= -limits.flow_change),
-    }
-    unusual = reduce(Column.__or__, signs.values())
-    return sound.groupBy("network", "subnet", "equipment_id", "hour_start").agg(
-        *(F.count_if(sign).alias(name) for name, sign in signs.items()),
-        F.avg(F.when(is_flow, deviation)).alias("flow_deviation"),
-        F.sum(F.when(is_flow, F.col("value") - F.col("usual"))).alias("extra_flow"),
-        F.avg(F.when(unusual, F.abs(deviation))).alias("deviation"),
-        F.max_by("point_id", F.when(unusual & ~is_flow, F.abs(deviation))).alias("point_id"),
-        F.avg(F.when(kind != "pressure", deviation)).alias("wetness"),
-        F.count_if((kind != "pressure") & (deviation >= limits.storm_rise)).alias("wet_sensors"),
+    frozen = (F.count("*").over(run) >= limits.frozen_hours) & should_vary & (value > 0)
+    return runs.withColumn("faulty", value.isNull() | F.coalesce(frozen, F.lit(False))).drop("run")
+
+
+def _lasting_levels(sound: DataFrame, limits: Thresholds) -> DataFrame:
+    """What remains of each sensor's deviation per day once short events are smoothed away.
+
+    ``offset`` is the lasting deviation. ``quiet`` and ``busy`` are the lasting excess, in the sensor's own
+    unit, in the hours in which it is usually low and high.
+    """
+    excess, is_quiet = F.col("value") - F.col("usual"), F.col("usual") <= F.col("typical")
+    figures = {"offset": F.col("deviation"), "quiet": F.when(is_quiet, excess), "busy": F.when(~is_quiet, excess)}
+    days = sound.groupBy(*_STATION, "point_id", "kind", "typical", "day").agg(
+        *(F.median(figure).alias(name) for name, figure in figures.items())
+    )
+    by_day = Window.partitionBy("point_id").orderBy(F.unix_date("day"))
+    around = by_day.rangeBetween(-limits.lasting_days, limits.lasting_days)
+    return days.withColumns({name: F.percentile(name, 0.5).over(around) for name in figures})
+
+
+def _station_hours(sound: DataFrame, levels: DataFrame, limits: Thresholds) -> DataFrame:
+    """Sum up each station's sensors per hour.
+
+    A sensor's ``evidence`` is how far it has moved in the direction of its network's trouble, a burst for
+    water and a blockage for sewage, in units of its threshold.
+    """
+    kind, swing, evidence = F.col("kind"), F.col("swing"), F.col("evidence")
+    is_flow, is_water, shows = kind == "flow", F.col("network") == WATER, evidence >= 1
+    threshold = (
+        F.when(is_flow, F.when(is_water, limits.flow_change).otherwise(-limits.flow_change))
+        .when(kind == "pressure", -limits.pressure_drop)
+        .otherwise(limits.level_rise)
+    )
+    wetness = F.when(kind != "pressure", swing)
+    extra_flow = F.col("value") - F.col("usual") - F.coalesce("quiet", F.lit(0.0))
+    return (
+        sound.join(levels.select("point_id", "day", "offset", "quiet"), ["point_id", "day"])
+        .withColumn("swing", F.try_divide(1 + F.col("deviation"), 1 + F.col("offset")) - 1)
+        .withColumn("evidence", swing / threshold)
+        .groupBy(*_STATION, "hour_start")
+        .agg(
+            F.max(evidence).alias("strongest"),
+            F.count_if(shows).alias("sensors"),
+            F.count_if(evidence >= 0.4).alias("supporters"),
+            F.count(evidence).alias("witnesses"),
+            F.max_by("point_id", evidence).alias("point_id"),
+            F.max(F.when(shows, F.abs(swing))).alias("deviation"),
+            F.sum(F.when(is_flow, extra_flow)).alias("extra_flow"),
+            F.bool_or(F.when(~is_flow, kind == "level")).alias("measures_level"),
+            F.avg(wetness).alias("wetness"),
+            F.count_if(wetness >= limits.storm_rise).alias("wet_sensors"),
+        )
     )
 
 
@@ -152,7 +172,7 @@ def _storm_hours(stations: DataFrame, limits: Thresholds) -> DataFrame:
         .agg(
             enough.alias("raining"),
             F.sum("wet_sensors").alias("sensors"),
-            F.avg(F.when(wet, F.col("wetness"))).alias("deviation"),
+            F.percentile_approx("wetness", 0.5).alias("deviation"),
             F.sum("extra_flow").alias("extra_flow"),
         )
         .where("raining")
@@ -160,95 +180,79 @@ def _storm_hours(stations: DataFrame, limits: Thresholds) -> DataFrame:
 
 
 def _storms(storm_hours: DataFrame) -> DataFrame:
-    return _episodes(storm_hours, ["network"], 3 * HOUR).where(F.col("hours") >= 2).withColumn("event_type", F.lit("storm"))
+    episodes = _episodes(storm_hours, ["network"], 3 * HOUR)
+    return episodes.where(F.col("steps") >= 2).withColumn("event_type", F.lit("storm"))
 
 
 def _station_events(stations: DataFrame, limits: Thresholds) -> DataFrame:
-    """Bursts and blockages. A lone sensor that its flow meter contradicts, or that never recovers, is faulty."""
-    is_burst = F.col("pressure_drops") > 0
-    suspected = stations.where(is_burst | (F.col("level_rises") > 0)).withColumns(
-        {
-            "suspicion": F.when(is_burst, "burst").otherwise("blockage"),
-            "sensors": F.when(is_burst, F.col("pressure_drops") + F.col("flow_rises")).otherwise(
-                F.col("level_rises") + F.col("flow_drops")
-            ),
-        }
-    )
-    district_hour = ["network", "subnet", "suspicion", "hour_start"]
-    alike = suspected.groupBy(district_hour).agg((F.count("*") - 1).alias("neighbours"))
+    """Bursts and blockages, and the sensor faults that imitate them.
+
+    An hour adds at most three units of evidence per sensor, so that single spikes do not make an event.
+    """
+    is_sewer = F.coalesce("measures_level", F.col("network") == SEWAGE)
+    suspected = stations.where(F.col("sensors") > 0).withColumn("cause", F.when(is_sewer, "blockage").otherwise("burst"))
+    subnet_hour = ["network", "subnet", "hour_start"]
+    alike = suspected.groupBy(subnet_hour).agg((F.count("*") - 1).alias("neighbours"))
+    denied = (F.col("witnesses") > 1) & (F.col("supporters") == 1)
     episodes = _episodes(
-        suspected.join(alike, district_hour, "left"),
-        ["network", "subnet", "equipment_id", "suspicion"],
+        suspected.join(alike, subnet_hour, "left").withColumn("denied", denied),
+        [*_STATION, "denied"],
         limits.longest_pause,
         F.coalesce(F.max("neighbours"), F.lit(0)).alias("neighbours"),
-        F.mode("point_id", True).alias("point_id"),
-        F.avg((F.col("sensors") > 1).cast("double")).alias("agreement"),
-        F.avg("flow_deviation").alias("flow_deviation"),
-    )
-    expected_flow = F.when(F.col("suspicion") == "burst", 1).otherwise(-1) * F.col("flow_deviation")
-    contradicted = F.coalesce(expected_flow < limits.flow_change / 3, F.lit(False))
-    never_recovers = F.col("ended_at") > F.col("started_at") + F.lit(limits.longest_event)
-    is_fault = (F.col("agreement") < 0.25) & (contradicted | never_recovers)
-    return episodes.where(F.col("hours") >= F.when(F.col("agreement") >= 0.5, 2).otherwise(3)).withColumns(
-        {
-            "event_type": F.when(is_fault, "sensor_fault").otherwise(F.col("suspicion")),
-            "point_id": F.when(is_fault, F.col("point_id")),
-        }
+        F.mode("point_id", deterministic=True).alias("point_id"),
+        F.mode("cause", deterministic=True).alias("cause"),
+        (F.sum("sensors") * F.least(F.median("strongest"), F.lit(3.0))).alias("evidence"),
+        F.median(F.col("strongest") * F.col("supporters")).alias("clarity"),
     )
+    convincing = (F.col("steps") >= 2) & (F.col("evidence") >= limits.min_evidence) & (F.col("clarity") >= 1.3)
+    event_type = F.when(F.col("denied"), "sensor_fault").otherwise(F.col("cause"))
+    return episodes.where(convincing).withColumn("event_type", event_type)
 
 
-def _slow_leaks(sound: DataFrame, limits: Thresholds) -> DataFrame:
-    """Nights on end in which a water meter runs above its first weeks by more than its days do."""
-    at_night = F.hour("hour_start") < 5
-    days = (
-        sound.where((F.col("kind") == "flow") & (F.col("network") == WATER))
-        .groupBy("network", "subnet", "equipment_id", "point_id", F.to_date("hour_start").alias("day"))
-        .agg(
-            F.median(F.when(at_night, F.col("deviation"))).alias("night"),
-            F.median(F.when(~at_night, F.col("deviation"))).alias("daytime"),
-            F.median(F.when(at_night, F.col("value") - F.col("usual"))).alias("night_flow"),
-        )
-    )
-    meter = Window.partitionBy("point_id")
-    numbered = days.withColumn("number", F.row_number().over(meter.orderBy("day")))
+def _slow_leaks(levels: DataFrame, limits: Thresholds) -> DataFrame:
+    """Days on end in which a water meter's quiet hours run above where they were at the start.
+
+    A leak adds about as much in quiet hours as in busy ones. A changed scale adds far more in busy ones.
+    """
+    from_the_start = Window.partitionBy("point_id").orderBy("day")
 
     def rise(name: str) -> Column:
-        return F.col(name) - F.percentile(F.when(F.col("number") <= 14, F.col(name)), 0.5).over(meter)
+        return F.col(name) - F.first(name, ignorenulls=True).over(from_the_start)
 
     raised = (
-        numbered.withColumns({"deviation": rise("night"), "daytime": rise("daytime"), "extra_flow": rise("night_flow")})
-        .where(F.col("deviation") >= limits.leak_rise)
-        .withColumns({"hour_start": F.col("day").cast("timestamp_ntz"), "sensors": F.lit(1).cast("bigint")})
+        levels.where((F.col("kind") == "flow") & (F.col("network") == WATER))
+        .withColumns({"extra_flow": rise("quiet"), "busy": rise("busy"), "sensors": F.lit(1).cast("bigint")})
+        .withColumns({"deviation": F.try_divide("extra_flow", "typical"), "hour_start": F.to_timestamp_ntz("day")})
+        .where(F.col("deviation") >= limits.leak_onset)
     )
-    keys = ["network", "subnet", "equipment_id", "point_id"]
-    episodes = _episodes(raised, keys, 2 * DAY, F.median("daytime").alias("daytime"), step=DAY)
-    # A leak adds the same flow all day, so it stands out at night. A recalibration scales day and night alike.
-    is_leak = F.col("daytime") < 0.75 * F.col("deviation")
-    lasting = episodes.where(F.col("hours") >= limits.leak_duration / DAY)
-    return lasting.withColumn("event_type", F.when(is_leak, "slow_leak").otherwise("sensor_fault"))
+    extras = (F.max("deviation").alias("peak"), F.median("busy").alias("busy"))
+    episodes = _episodes(raised, [*_STATION, "point_id"], limits.lasting_days * DAY, *extras, step=DAY)
+    event_type = F.when(F.col("busy") > 2 * F.col("extra_flow"), "sensor_fault").otherwise("slow_leak")
+    lasting = episodes.where((F.col("steps") >= limits.leak_days) & (F.col("peak") >= limits.leak_size))
+    return lasting.withColumn("event_type", event_type)
 
 
 def _broken_sensors(hours: DataFrame, limits: Thresholds) -> DataFrame:
     faulty = hours.where("faulty").withColumns(
         {"sensors": F.lit(1).cast("bigint"), "deviation": F.abs("deviation"), "extra_flow": F.lit(None).cast("double")}
     )
-    episodes = _episodes(faulty, ["network", "subnet", "equipment_id", "point_id"], limits.longest_pause)
-    return episodes.where(F.col("hours") >= 3).withColumn("event_type", F.lit("sensor_fault"))
+    episodes = _episodes(faulty, [*_STATION, "point_id"], limits.longest_pause)
+    return episodes.where(F.col("steps") >= 3).withColumn("event_type", F.lit("sensor_fault"))
 
 
 def _episodes(
-    hours: DataFrame, keys: Sequence[str], longest_pause: timedelta, *extras: Column, step: timedelta = HOUR
+    marked: DataFrame, keys: Sequence[str], longest_pause: timedelta, *extras: Column, step: timedelta = HOUR
 ) -> DataFrame:
-    """Join marked hours that follow each other within ``longest_pause``."""
+    """Join marked hours, or other ``steps``, that follow each other within ``longest_pause``."""
     order = Window.partitionBy(*keys).orderBy("hour_start")
     after_pause = F.col("hour_start") > F.lag("hour_start").over(order) + F.lit(longest_pause)
     return (
-        hours.withColumn("episode", F.count_if(after_pause).over(order))
+        marked.withColumn("episode", F.count_if(after_pause).over(order))
         .groupBy(*keys, "episode")
         .agg(
             F.min("hour_start").alias("started_at"),
             (F.max("hour_start") + F.lit(step)).alias("ended_at"),
-            F.count("*").alias("hours"),
+            F.count("*").alias("steps"),
             F.max("sensors").alias("sensors"),
             F.median("deviation").alias("deviation"),
             F.median("extra_flow").alias("extra_flow"),
@@ -258,19 +262,17 @@ def _episodes(
 
 
 def _with_reports(events: DataFrame, incidents: DataFrame, limits: Thresholds) -> DataFrame:
-    """Add the first report that started during a burst, blockage or leak, give or take the tolerance.
+    """Add the first report that started during a burst or blockage, give or take the tolerance.
 
     Reports are first reduced to one per station and hour, however often an event was reported.
     """
-    reported = F.col("reported_at")
-    reports = incidents.groupBy(
-        F.col("equipment_id").alias("station"), F.window("started_at", "1 hour").start.alias("reported_at")
-    ).agg(F.min("incident_id").alias("incident_id"))
-    tolerance = F.lit(limits.report_tolerance)
+    reported, tolerance = F.col("reported_at"), F.lit(limits.report_tolerance)
+    station_hour = (F.col("equipment_id").alias("station"), time_bucket("started_at", HOUR).alias("reported_at"))
+    reports = incidents.groupBy(*station_hour).agg(F.min("incident_id").alias("incident_id"))
     matches = (
         (F.col("station") == F.col("equipment_id"))
-        & (F.col("event_type") != "sensor_fault")
+        & F.col("event_type").isin("burst", "blockage")
         & reported.between(F.col("started_at") - tolerance, F.col("ended_at") + tolerance)
     )
-    described = events.select(*EVENT_COLUMNS[:-1])
-    return described.join(reports, matches, "left").groupBy(described.columns).agg(F.min_by("incident_id", reported).alias("incident_id"))
+    first_report = F.min_by("incident_id", reported).alias("incident_id")
+    return events.join(reports, matches, "left").groupBy(events.columns).agg(first_report)
