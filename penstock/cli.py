@@ -195,7 +195,7 @@ class Commands:
     def stream_telemetry(self) -> None:
         """Deliver each network's changed buckets continuously."""
         given, prefix = self.given, self.given.prefix or TELEMETRY_PREFIX
-        inputs = (read_stream(self.spark, given.inbox, schemas.MEASUREMENTS), self._exported(), given.destination)
+        inputs = (read_stream(self.spark, given.inbox, schemas.MEASUREMENTS), self._exported, given.destination)
         interval = None if given.once else given.interval
         start_export(*inputs, given.checkpoint, interval, given.lateness, given.width, prefix).awaitTermination()
 

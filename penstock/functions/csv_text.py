@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -9,7 +12,7 @@ from pyspark.sql import types as T
 from penstock.schemas import SEPARATOR
 
 _QUOTED = '"[^"]*+(?:""[^"]*+)*+"'
-_NEEDS_QUOTES = f'[{SEPARATOR}"\\r\\n]'
+_NEED_QUOTES = (SEPARATOR, '"', "\r", "\n")
 
 
 def csv_lines(text: Column) -> Column:
@@ -47,7 +50,7 @@ def csv_record(schema: T.StructType) -> Column:
         text = field_text(field)
         if isinstance(field.dataType, T.StringType):
             quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
-            text = F.when(text.rlike(_NEEDS_QUOTES), quoted).otherwise(text)
+            text = F.when(reduce(or_, map(text.contains, _NEED_QUOTES)), quoted).otherwise(text)
         fields.append(F.coalesce(text, F.lit("")))
     return F.concat_ws(SEPARATOR, *fields)
 

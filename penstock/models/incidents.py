@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from penstock.models.deviations import hourly_deviations
 from penstock.operators.readings import ANALOG_KINDS, in_range, usable_readings, with_points
+from penstock.scaling.groups import in_fixed_order
 from penstock.session import materialize
 
 _DAY = ["equipment_id", "day"]
@@ -78,5 +79,5 @@ def score_days(
 
     assembler = VectorAssembler(inputCols=features.drop(*_DAY).columns, outputCol="features")
     forest = RandomForestClassifier(labelCol="target", numTrees=40, maxDepth=6, minInstancesPerNode=3, seed=1)
-    model = Pipeline(stages=[assembler, forest]).fit(training)
+    model = Pipeline(stages=[assembler, forest]).fit(in_fixed_order(training))
     return model.transform(scored).select(*_DAY, "label", vector_to_array("probability")[1].alias("score"))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from penstock.functions.times import BUCKET_ORIGIN, seconds_between, wall_clock
 from penstock.functions.values import finite_or_null
 from penstock.operators.readings import point_details, usable_readings
+from penstock.scaling.groups import in_fixed_order
 from penstock.session import materialize
 
 _LEVELS = (0.05, 0.25, 0.5, 0.75, 0.95)
@@ -62,13 +63,13 @@ def classify_points(
     )
     kinds = point_details(points).select("point_id", split.alias("split"), "kind")
     examples = materialize(kinds.join(features, "point_id"))
-    training = examples.where(F.col("split") == "train")
+    training = examples.where(F.col("split") == "train").drop("point_id")
     if training.isEmpty():
         return examples.select(*kinds.columns, F.lit(None).cast("string").alias("predicted_kind"))
 
     indexer = StringIndexer(inputCol="kind", outputCol="label", stringOrderType="alphabetAsc").fit(training)
     assembler = VectorAssembler(inputCols=features.columns[1:], outputCol="features")
     forest = RandomForestClassifier(numTrees=40, maxDepth=7, seed=1)
-    model = Pipeline(stages=[assembler, forest]).fit(indexer.transform(training))
+    model = Pipeline(stages=[assembler, forest]).fit(indexer.transform(in_fixed_order(training)))
     predicted = F.lit(indexer.labels)[F.col("prediction").cast("int")]
     return model.transform(examples).select(*kinds.columns, predicted.alias("predicted_kind"))

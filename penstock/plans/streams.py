@@ -27,7 +27,7 @@ from penstock.streaming.sessions import SessionTables, start_sessions
 def stream_export(spark: SparkSession, folder: str, loads: int = LOADS) -> DataFrame:
     """The last delivered version of each series row, from the continuous telemetry export."""
     tables, destination = Tables(spark, folder), scratch_folder(spark, "telemetry")
-    replay(_arrivals(tables, loads), start_export, tables.exported(), destination)
+    replay(_arrivals(tables, loads), start_export, tables.exported, destination)
     return last_delivered(read_telemetry_archives(spark, destination))
 
 

@@ -31,6 +31,11 @@ def per_group(
     return spread(rows, *keys).groupBy(*keys).applyInArrow(apply, schema)
 
 
+def in_fixed_order(rows: DataFrame) -> DataFrame:
+    """Arrange rows by their content alone, so that a seeded learner always draws the same samples."""
+    return spread(rows, *rows.columns).sortWithinPartitions(*rows.columns)
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Partition by ``keys`` over all cores. Spark sizes tasks by bytes, too coarsely for work in Python."""
     spark = rows.sparkSession

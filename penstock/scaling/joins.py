@@ -31,12 +31,13 @@ def lookup(
     if _size_in_bytes(dimension) <= BROADCAST_BYTES:
         return _join(facts, F.broadcast(dimension), keys, how, condition)
     if facts.isStreaming:
-        return _join(facts, dimension, keys, how, condition)
+        return _join(facts, dimension.hint("merge"), keys, how, condition)
     key_hash = F.xxhash64(*keys)
     is_hot = key_hash.isin(facts.select(key_hash.alias("key")).freqItems(["key"], _HOT_SHARE).first()[0])
     salted = facts.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % _SALTS).otherwise(0))
     copies = F.explode(F.sequence(F.lit(0), F.when(is_hot, _SALTS - 1).otherwise(0)))
-    return _join(salted, dimension.withColumn("_salt", copies), [*keys, "_salt"], how, condition).drop("_salt")
+    copied = dimension.withColumn("_salt", copies).hint("merge")
+    return _join(salted, copied, [*keys, "_salt"], how, condition).drop("_salt")
 
 
 def _size_in_bytes(rows: DataFrame) -> int:

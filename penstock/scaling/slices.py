@@ -9,12 +9,13 @@ A *sequence* has ``point_id``, ``measure_datetime`` (unique per point), ``value`
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from penstock.functions.times import DAY, MICROSECOND, micros_between, period_number, period_start, time_bucket
+from penstock.functions.times import DAY, MICROSECOND, floor_time, period_number, time_bucket
 
 ROWS_PER_SLICE = 2_000_000
 
@@ -116,68 +117,72 @@ def trailing_moments(sequence: DataFrame, length: timedelta) -> DataFrame:
 
     Spark recomputes a sliding frame for every row, which is quadratic for a dense point. The frame is
     therefore put together from running aggregates: the head of the reading's own slice, the tail of
-    the slice ``length`` earlier, and the whole slices between. Nothing is ever subtracted, so a huge
-    value leaves no rounding error behind once it is out of the frame.
+    the slice ``length`` earlier, and the whole slices between. No value is ever taken out of a sum
+    again, so a huge one leaves no rounding error behind once it is out of the frame.
     """
-    time, value, own = F.col(_TIME), F.col("value"), F.col("own")
-    moved = F.when(own, time).otherwise(time + F.lit(length))
-    twice = sequence.withColumn("own", F.explode(F.array(F.lit(True), F.lit(False))))
-    rows = twice.select("point_id", slice_of(moved).alias("slice"), moved.alias(_TIME), "value", "own")
-    rows = rows.unionByName(_whole_slices_before(sequence, length), allowMissingColumns=True)
-
-    in_slice = Window.partitionBy("point_id", "slice")
-    earlier = in_slice.orderBy(time.asc_nulls_first()).rowsBetween(Window.unboundedPreceding, -1)
-    later = _up_to_here(in_slice.orderBy(time.desc(), own))
-    parts = rows.repartition("point_id", "slice").withColumns(
-        {
-            "head": _moments(F.when(own, value), earlier),
-            "middle": F.first("middle").over(earlier),
-            "tail": _moments(F.when(~own, value), later),
-        }
-    )
 
-    def added(term) -> Column:
-        return sum(F.coalesce(term(F.col(name)), F.lit(0)) for name in ("head", "middle", "tail"))
+    def moments(member: Column, frame: WindowSpec) -> Column:
+        value = F.when(member, F.col("value"))
+        return _moments(*(summary(value).over(frame) for summary in (F.count, F.avg, F.var_pop)))
 
-    count = added(lambda part: part["n"])
-    mean = F.try_divide(added(lambda part: part["n"] * part["mean"]), count)
-    squares = added(lambda part: part["n"] * (part["variance"] + F.pow(part["mean"] - F.col("mean"), 2)))
-    return (
-        parts.where(own)
-        .withColumns({"count": count, "mean": mean})
-        .select("point_id", _TIME, "value", "count", "mean", F.sqrt(F.try_divide(squares, "count")).alias("deviation"))
-    )
+    rows = _entering_and_leaving(sequence.select("point_id", _TIME, "value", "slice_width"), length)
+    rows = rows.unionByName(_whole_slices_before(sequence, length), allowMissingColumns=True)
+    own = F.col("own")
+    parts = {
+        "head": moments(own, _earlier_in_slice()),
+        "middle": F.first("middle").over(_earlier_in_slice()),
+        "tail": moments(~own, _later_in_slice(same_time=True)),
+    }
+    framed = rows.repartition("point_id", "slice").withColumns(parts).where(own).withColumn("frame", _pooled(*parts))
+    deviation = F.sqrt("frame.variance").alias("deviation")
+    return framed.select("point_id", _TIME, "value", "frame.count", "frame.mean", deviation)
 
 
 def _whole_slices_before(sequence: DataFrame, length: timedelta) -> DataFrame:
-    """For each narrow slice, the moments of the slices that lie wholly in all its readings' frames."""
-    width = F.col("slice_width")
+    """For each narrow slice, the ``middle`` of its readings' frames: the same method, applied to slices."""
+    width, value = F.col("slice_width"), F.col("value")
     narrow = sequence.where(width < F.lit(length))
-    slices = narrow.groupBy("point_id", "slice_width", slice_of(F.col(_TIME)).alias("slice")).agg(
-        F.count("value").alias("n"), F.avg("value").alias("mean"), F.var_pop("value").alias("variance")
-    )
-    elapsed = micros_between(period_start(F.lit(0), width), period_start(F.col("slice"), width))
-    frame = Window.partitionBy("point_id").orderBy(elapsed).rangeBetween(1 - length // MICROSECOND, -1)
-
-    def merge(left: Column, right: Column) -> Column:
-        n, gap = left["n"] + right["n"], right["mean"] - left["mean"]
-        share = right["n"] / n
-        variance = (1 - share) * (left["variance"] + share * gap * gap) + share * right["variance"]
-        return F.struct(n.alias("n"), (left["mean"] + share * gap).alias("mean"), variance.alias("variance"))
-
-    nothing = F.struct(F.lit(0).cast("bigint").alias("n"), F.lit(0.0).alias("mean"), F.lit(0.0).alias("variance"))
-    before = F.collect_list(F.struct("n", "mean", "variance")).over(frame)
-    return slices.withColumn("before", before).select(
-        "point_id", "slice", F.aggregate("before", nothing, merge).alias("middle")
+    slices = narrow.groupBy("point_id", width.alias("own_width"), floor_time(F.col(_TIME), width).alias(_TIME)).agg(
+        _moments(F.count(value), F.avg(value), F.var_pop(value)).alias("part")
     )
 
+    def moments(member: Column, frame: WindowSpec) -> Column:
+        """Sums are taken around the mean of the frame's first slice, which keeps them from cancelling."""
+        part = F.when(member, F.col("part"))
+        centre = F.first(part["mean"], ignorenulls=True).over(frame)
+        count, gap = F.sum(part["count"]).over(frame), F.coalesce(part["mean"] - centre, F.lit(0.0))
+        shift = F.sum(part["count"] * gap).over(frame) / count
+        square = F.sum(part["count"] * (part["variance"] + gap * gap)).over(frame) / count
+        return _moments(count, centre + shift, F.greatest(square - shift * shift, F.lit(0.0)))
+
+    own, own_slice = F.col("own"), period_number(F.col(_TIME), F.col("own_width")).alias("slice")
+    parts = {"head": moments(own, _earlier_in_slice()), "tail": moments(~own, _later_in_slice(same_time=False))}
+    rows = _entering_and_leaving(slices.withColumn("slice_width", F.lit(length)), length)
+    return rows.withColumns(parts).where(own).select("point_id", own_slice, _pooled(*parts).alias("middle"))
+
+
+def _entering_and_leaving(rows: DataFrame, length: timedelta) -> DataFrame:
+    """Each row twice: at its ``own`` time, and ``length`` later, when it is in a frame for the last time."""
+    time = F.col(_TIME)
+    twice = rows.withColumn("own", F.explode(F.array(F.lit(True), F.lit(False))))
+    moved = twice.withColumn(_TIME, F.when(F.col("own"), time).otherwise(time + F.lit(length)))
+    return moved.withColumn("slice", slice_of(time)).drop("slice_width")
 
-def _moments(value: Column, frame: WindowSpec) -> Column:
-    return F.struct(
-        F.count(value).over(frame).alias("n"),
-        F.avg(value).over(frame).alias("mean"),
-        F.var_pop(value).over(frame).alias("variance"),
-    )
+
+def _moments(count: Column, mean: Column, variance: Column) -> Column:
+    return F.struct(count.alias("count"), mean.alias("mean"), variance.alias("variance"))
+
+
+def _pooled(*names: str) -> Column:
+    """The moments of the values of several parts together. A part may be empty or null."""
+
+    def added(term: Callable[[Column], Column]) -> Column:
+        return sum(F.coalesce(term(F.col(name)), F.lit(0)) for name in names)
+
+    count = added(lambda part: part["count"])
+    mean = F.try_divide(added(lambda part: part["count"] * part["mean"]), count)
+    squares = added(lambda part: part["count"] * (part["variance"] + F.pow(part["mean"] - mean, 2)))
+    return _moments(count, mean, F.try_divide(squares, count))
 
 
 def _merge_runs(pieces: DataFrame, *extras: Column) -> DataFrame:
@@ -199,5 +204,15 @@ def _order_in_slice() -> WindowSpec:
     return Window.partitionBy("point_id", "slice").orderBy(_TIME)
 
 
+def _earlier_in_slice() -> WindowSpec:
+    return _order_in_slice().rowsBetween(Window.unboundedPreceding, -1)
+
+
+def _later_in_slice(same_time: bool) -> WindowSpec:
+    """The rows after an own row; ``same_time`` includes the row that leaves at that very time."""
+    ties = F.asc("own") if same_time else F.desc("own")
+    return _up_to_here(Window.partitionBy("point_id", "slice").orderBy(F.desc(_TIME), ties))
+
+
 def _up_to_here(order: WindowSpec) -> WindowSpec:
     return order.rowsBetween(Window.unboundedPreceding, Window.currentRow)

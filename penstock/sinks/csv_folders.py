@@ -27,7 +27,7 @@ def write_csv_folders(
     """
     root = Location.of(rows.sparkSession, destination)
     before = {str(value): (root / f"{key}={value}").names() for value in expected}
-    arranged = in_file_order(rows, [key], file_format)
+    arranged = in_file_order(rows if file_format.order_by else rows.hint("rebalance", key), [key], file_format)
     with settings(rows.sparkSession, PARALLEL_SMALL_WRITES):
         if file_format.free_text:
             _replacing(_as_text(arranged, file_format, key), key).text(root.uri, lineSep=LINE_END)

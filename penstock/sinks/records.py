@@ -23,14 +23,13 @@ class TextRun(NamedTuple):
 
 
 def in_file_order(rows: DataFrame, keys: Sequence[str], file_format: FileFormat) -> DataFrame:
-    """Arrange rows so that each task holds a stretch of few files, however large one file is.
+    """Sort each task's rows into stretches of files. A large file is shared among many tasks.
 
-    For an ordered format, the stretches of a file follow each other by partition number.
+    Only an ordered format needs a shuffle; the stretches of a file then follow each other by partition.
     """
     order = [*keys, *file_format.order_by]
     rows = rows.select(*keys, *file_format.schema.names)
-    spread = rows.repartitionByRange(*order) if file_format.order_by else rows.hint("rebalance", *keys)
-    return spread.sortWithinPartitions(*order)
+    return (rows.repartitionByRange(*order) if file_format.order_by else rows).sortWithinPartitions(*order)
 
 
 def text_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[TextRun]:

@@ -23,8 +23,6 @@ from penstock.locations import Location, PathLike
 from penstock.schemas import TEXT
 from penstock.session import PARALLEL_SMALL_WRITES, settings, small_frame
 
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-
 
 class Batch(NamedTuple):
     """Identifies a batch that must count once: a named load, or the rising numbers of a stream."""
@@ -89,11 +87,17 @@ class StoredTable:
         """Add ``rows`` as they are, unless the table already holds their ``batch``."""
         self.upsert(rows, lambda all_rows: all_rows, batch)
 
-    def replace_partitions(self, rows: DataFrame, values: Iterable = ()) -> None:
-        """Replace the partitions that ``rows`` fall in, and empty those of ``values`` that they do not."""
+    def replace_partitions(self, rows: DataFrame) -> set[str]:
+        """Replace the partitions that ``rows`` fall in, and return their names, such as ``day=2024-01-31``."""
+        before, writes = self._current(), self._write(rows)
+        self._publish(before, rows.schema, writes, None)
+        return set(writes)
+
+    def clear_partitions(self, names: Iterable[str]) -> None:
+        """Empty the named partitions."""
         before = self._current()
-        names = [f"{self.partition}={_NULL_PARTITION if value is None else value}" for value in values]
-        self._publish(before, rows.schema, {**dict.fromkeys(names), **self._write(rows)}, None)
+        if stored := before.writes.keys() & set(names):
+            self._publish(before, StructType.fromJson(before.schema), dict.fromkeys(stored), None)
 
     def overwrite(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Replace the whole table; ``rows`` may be computed from its current version."""

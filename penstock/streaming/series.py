@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -91,7 +92,7 @@ def start_recent_means(
 
 def start_export(
     stream: DataFrame,
-    exported: DataFrame,
+    exported: Callable[[], DataFrame],
     destination: PathLike,
     checkpoint: PathLike,
     interval: timedelta | None = TRIGGER_INTERVAL,
@@ -101,6 +102,7 @@ def start_export(
 ) -> StreamingQuery:
     """Deliver each network's new and changed buckets on every trigger; the receiver upserts them.
 
+    ``exported`` is called on every trigger, so a change to the registry takes effect without a restart.
     Archives are stamped with the trigger's number, so their names sort in the order of delivery and a
     replayed trigger replaces its own archives. A new checkpoint needs a new prefix or destination.
     """
@@ -110,7 +112,7 @@ def start_export(
             # Counting runs every partition of the aggregation, which is what commits its state.
             if changed.count():
                 layout = by_network(F.lit(f"{batch.number:014d}"), prefix)
-                write_archives(as_series(changed, exported), layout, destination)
+                write_archives(as_series(changed, exported()), layout, destination)
 
     with settings(stream.sparkSession, NO_EMPTY_TRIGGERS):
         return start_batches(recent_bucket_means(stream, lateness, width), deliver, checkpoint, interval)

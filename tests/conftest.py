@@ -24,9 +24,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
             "spark.sql.session.timeZone": "America/Havana",
             "spark.sql.shuffle.partitions": "3",
             "spark.sql.warehouse.dir": str(work / "warehouse"),
-            "spark.sql.codegen.cache.maxEntries": "5000",
             "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
-            "spark.python.sql.dataFrameDebugging.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
         }
     )

@@ -95,6 +95,12 @@ def test_one_archive_is_written_and_read_by_many_tasks(spark, series, layout, tm
     assert_same_rows(records.select(series.columns), series)
 
 
+def test_records_are_not_taken_to_be_small_enough_to_broadcast(spark, series, layout, tmp_path, capsys):
+    write_archives(series, layout, tmp_path)
+    series.join(read_telemetry_archives(spark, tmp_path), "timestamp", "left").explain()
+    assert "Broadcast" not in capsys.readouterr().out
+
+
 def test_line_breaks_survive_the_ends_of_chunks(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(archive_source, "_BYTES_PER_CHUNK", 7)
     rows = [(None, 'x"' * size + "\r\n" * size + "\n", 1.0, None, size, date(2024, 1, 1)) for size in range(20)]

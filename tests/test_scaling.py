@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from penstock.cli import QUERIES
-from penstock.functions.times import DAY, MINUTE
+from penstock.functions.times import DAY, MINUTE, SECOND
 from penstock.operators import correlation
 from penstock.operators.readings import point_readings
 from penstock.operators.series import telemetry_series
@@ -16,7 +16,7 @@ from penstock.plans.defaults import RUN_TIME
 from penstock.scaling import graphs, joins, quantiles, slices
 from penstock.scaling.batches import split_by
 from penstock.scaling.numbering import with_position
-from penstock.schemas import DOUBLE, LONG, TEXT, schema_of
+from penstock.schemas import DOUBLE, LONG, TEXT, TIME, schema_of
 from penstock.session import settings, small_frame
 from penstock.sources.tables import Tables
 from tests.compare import assert_same_rows, rows_of, run_sql
@@ -65,6 +65,20 @@ def test_narrow_slices_give_the_same_result(spark, odd_folder, monkeypatch, name
     assert_same_rows(QUERIES[name](spark, odd_folder), run_sql(odd_folder, sql.statement(name)))
 
 
+@pytest.mark.parametrize("width", [DAY, 6 * 60 * MINUTE, MINUTE])
+def test_trailing_moments_of_every_reading_match_brute_force(spark, width):
+    chance = random.Random(2)
+    times = sorted({RUN_TIME + chance.randrange(200) * 30 * MINUTE + chance.randrange(3) * SECOND for _ in range(300)})
+    values = [1e15 if at == 20 else 1e6 + chance.random() for at in range(len(times))]
+    rows = [(1, time, value) for time, value in zip(times, values)]
+    sequence = small_frame(spark, rows, schema_of(point_id=LONG, measure_datetime=TIME, value=DOUBLE))
+    found = rows_of(slices.trailing_moments(sequence.withColumn("slice_width", F.lit(width)), DAY))
+    assert found[0][3:] == (0, None, None)
+    for _, time, _, *moments in found[1:]:
+        frame = [value for earlier, value in zip(times, values) if time - DAY <= earlier < time]
+        assert moments == [len(frame), pytest.approx(np.mean(frame), 1e-12), pytest.approx(np.std(frame), 1e-6)]
+
+
 def test_only_busy_points_get_narrow_slices(spark, odd_folder, monkeypatch):
     monkeypatch.setattr(slices, "ROWS_PER_SLICE", 300)
     readings = point_readings(Tables(spark, odd_folder).measurements())
