@@ -133,8 +133,8 @@ class Commands:
     @takes("--tables", "--destination", "--output")
     def export_requests(self) -> None:
         """Deliver every requested reference date, and give each request's status."""
-        tables = self._tables()
-        outcome = consumption.export_requested_consumption(tables, tables.consumption_requests(), self.given.destination)
+        tables, destination = self._tables(), self.given.destination
+        outcome = consumption.export_requested_consumption(tables, tables.consumption_requests(), destination)
         _report(outcome.deliveries)
         self._emit(outcome.requests)
 

@@ -2,42 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from penstock.functions.dates import month_of
+from penstock.functions.values import merged_summary
 from penstock.locations import Location, PathLike
 from penstock.operators.readings import in_range, point_readings
 from penstock.operators.registry_files import ENTRY, complete_fetches, validity_periods
 from penstock.operators.run_log import last_sent_series, run_ranges
 from penstock.operators.series import BUCKET_WIDTH, SERIES_KEY, equipment_bucket_stats, with_mean
-from penstock.functions.values import merged_summary
+from penstock.schemas import EXPORT_RUNS
 from penstock.session import materialize
+from penstock.sinks.merges import greatest_wins, shard_of
 from penstock.sinks.stored_table import Batch, StoredTable
 
-SHARDS = 16
-
-
-def greatest_wins(keys: Sequence[str], ranking: Sequence[str], *extras: Column) -> Callable[[DataFrame], DataFrame]:
-    """A merge that keeps, per key, the ``ranking`` columns of the row in which they are greatest.
-
-    Null ranks lowest and NaN highest. Neither the order nor repeats of the loads can change the winner.
-    """
-
-    def merge(rows: DataFrame) -> DataFrame:
-        winners = rows.groupBy(*keys).agg(F.max(F.struct(*ranking)).alias("winner"), *extras)
-        return winners.select(*keys, "winner.*", *winners.columns[len(keys) + 1 :])
-
-    return merge
-
-
-def shard_of(key: str) -> Column:
-    """A stable partition for tables whose key holds no time."""
-    return F.pmod(F.xxhash64(key), F.lit(SHARDS)).cast("int")
-
 
 def upsert_readings(measurements: DataFrame, path: PathLike) -> StoredTable:
     """Keep one current reading per point and time: the one received last, and of those the largest."""
@@ -59,7 +40,8 @@ def merge_bucket_stats(
 ) -> StoredTable:
     """Fold a load into the stored summaries per point and bucket, without reading earlier readings.
 
-    Sums would count a repeated load twice, so the table remembers the name of each ``load``.
+    Sums would count a repeated load twice, so the table remembers the name of each ``load``. If a point
+    has moved, a revised bucket takes the equipment of the later ``version``.
     """
 
     def merge(stats: DataFrame) -> DataFrame:
@@ -68,8 +50,10 @@ def merge_bucket_stats(
         return with_mean(buckets.agg(*equipment, *merged_summary(), F.max("version").alias("version")))
 
     table = StoredTable(measurements.sparkSession, path, "day")
-    stats = with_mean(equipment_bucket_stats(measurements, installed, width))
-    table.upsert(stats.withColumns({"version": F.lit(table.version + 1), "day": F.to_date("timestamp")}), merge, Batch(load))
+    stats = with_mean(equipment_bucket_stats(measurements, installed, width)).withColumns(
+        {"version": F.lit(table.version + 1), "day": F.to_date("timestamp")}
+    )
+    table.upsert(stats, merge, Batch(load))
     return table
 
 
@@ -88,31 +72,43 @@ def upsert_consumption(consumption: DataFrame, path: PathLike) -> StoredTable:
     return table
 
 
-def apply_export_runs(measurements: DataFrame, exported: DataFrame, export_runs: DataFrame, path: PathLike) -> StoredTable:
+def apply_export_runs(
+    measurements: DataFrame, exported: DataFrame, export_runs: DataFrame, path: PathLike
+) -> StoredTable:
     """Mirror the receiver's table: upsert what the logged runs sent, the latest run winning.
 
-    ``times_sent`` must count a run once however often it is offered. New runs are therefore first
-    entered in a ledger, with the version of the table that is to hold them. Runs entered for a version
-    that does not exist yet are the ones to apply, which also picks up those of an interrupted call.
+    Runs may be offered in any order and any number of times.
     """
     spark = measurements.sparkSession
     folder = Location.of(spark, path)
-    table, ledger = StoredTable(spark, folder / "series", "day"), StoredTable(spark, folder / "runs", "month")
+    table = StoredTable(spark, folder / "series", "day")
+    pending = _unapplied_runs(StoredTable(spark, folder / "runs", "month"), export_runs, table.version)
 
-    def first_entries(runs: DataFrame) -> DataFrame:
-        return runs.groupBy("month", *export_runs.columns).agg(F.min("version").alias("version"))
-
-    entries = {"month": month_of("started_at"), "version": F.lit(table.version + 1)}
-    ledger.upsert(first_entries(export_runs.where("succeeded").withColumns(entries)), first_entries)
-
-    ranges = run_ranges(ledger.read().where(F.col("version") > table.version), measurements)
+    ranges = run_ranges(pending, measurements)
     earliest, latest = ranges.agg(F.min("covers_from"), F.max("started_at")).collect()[0]
     covered = in_range(measurements, earliest, latest) if earliest else measurements.where(F.lit(False))
-    merge = greatest_wins(["day", *SERIES_KEY], ["started_at", "run_id", "value"], F.sum("times_sent").alias("times_sent"))
+    merge = greatest_wins(
+        ["day", *SERIES_KEY], ["started_at", "run_id", "value"], F.sum("times_sent").alias("times_sent")
+    )
     table.upsert(last_sent_series(covered, exported, ranges).withColumn("day", F.to_date("timestamp")), merge)
     return table
 
 
+def _unapplied_runs(ledger: StoredTable, export_runs: DataFrame, applied_version: int) -> DataFrame:
+    """The runs that the table does not hold yet, so that ``times_sent`` counts each once.
+
+    A run is entered in the ledger with the version of the table that is to hold it, and keeps its first
+    entry. Those entered for a version that does not exist yet include the runs of an interrupted call.
+    """
+
+    def first_entries(runs: DataFrame) -> DataFrame:
+        return runs.groupBy("month", *EXPORT_RUNS.names).agg(F.min("version").alias("version"))
+
+    entries = export_runs.withColumns({"month": month_of("started_at"), "version": F.lit(applied_version + 1)})
+    ledger.upsert(first_entries(entries), first_entries)
+    return ledger.read().where(F.col("version") > applied_version)
+
+
 def merge_registry_fetches(registry_files: DataFrame, path: PathLike) -> StoredTable:
     """Extend the history of when each registry entry was valid, closing the entries that left their list.
 
@@ -127,6 +123,7 @@ def merge_registry_fetches(registry_files: DataFrame, path: PathLike) -> StoredT
         is_new = F.col("merged_through").isNull() | (F.col("fetch") > F.col("merged_through"))
         fetches = fetches.join(progress, "list_name", "left").where(is_new).drop("merged_through")
         still_valid = history.where(F.col("valid_to").isNull()).drop("merged_through")
-    periods = validity_periods(materialize(fetches), still_valid).withColumn("shard", shard_of("list_name"))
-    table.upsert(periods, greatest_wins(["shard", *ENTRY, "first_fetch_id", "valid_from"], ["merged_through", "valid_to"]))
+    periods = validity_periods(materialize(fetches), still_valid)
+    merge = greatest_wins(["shard", *ENTRY, "first_fetch_id", "valid_from"], ["merged_through", "valid_to"])
+    table.upsert(periods.withColumn("shard", shard_of("list_name")), merge)
     return table

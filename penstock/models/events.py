@@ -40,6 +40,7 @@ class Thresholds:
     flow_change: float = 0.20
     level_rise: float = 0.35
     min_evidence: float = 8.0
+    min_clarity: float = 1.3
     longest_pause: timedelta = 6 * HOUR
     lasting_days: int = 5
     storm_rise: float = 0.20
@@ -188,9 +189,10 @@ def _station_events(stations: DataFrame, limits: Thresholds) -> DataFrame:
     """Bursts and blockages, and the sensor faults that imitate them.
 
     An hour adds at most three units of evidence per sensor, so that single spikes do not make an event.
+    Clarity rules out a lone sensor that merely hovers around its threshold.
     """
-    is_sewer = F.coalesce("measures_level", F.col("network") == SEWAGE)
-    suspected = stations.where(F.col("sensors") > 0).withColumn("cause", F.when(is_sewer, "blockage").otherwise("burst"))
+    cause = F.when(F.coalesce("measures_level", F.col("network") == SEWAGE), "blockage").otherwise("burst")
+    suspected = stations.where(F.col("sensors") > 0).withColumn("cause", cause)
     subnet_hour = ["network", "subnet", "hour_start"]
     alike = suspected.groupBy(subnet_hour).agg((F.count("*") - 1).alias("neighbours"))
     denied = (F.col("witnesses") > 1) & (F.col("supporters") == 1)
@@ -204,9 +206,9 @@ def _station_events(stations: DataFrame, limits: Thresholds) -> DataFrame:
         (F.sum("sensors") * F.least(F.median("strongest"), F.lit(3.0))).alias("evidence"),
         F.median(F.col("strongest") * F.col("supporters")).alias("clarity"),
     )
-    convincing = (F.col("steps") >= 2) & (F.col("evidence") >= limits.min_evidence) & (F.col("clarity") >= 1.3)
+    convincing = (F.col("evidence") >= limits.min_evidence) & (F.col("clarity") >= limits.min_clarity)
     event_type = F.when(F.col("denied"), "sensor_fault").otherwise(F.col("cause"))
-    return episodes.where(convincing).withColumn("event_type", event_type)
+    return episodes.where((F.col("steps") >= 2) & convincing).withColumn("event_type", event_type)
 
 
 def _slow_leaks(levels: DataFrame, limits: Thresholds) -> DataFrame:

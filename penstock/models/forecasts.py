@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import date, datetime
 
 import numpy as np
@@ -18,6 +19,9 @@ from penstock.schemas import DOUBLE, INT, schema_of
 
 WEEK_HOURS = 168
 
+# From the past steps and their values to the values at the future steps.
+Model = Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]
+
 _WORKING_HOURS = 120
 _RECENT_HOURS = 2 * WEEK_HOURS
 _REWEIGHTINGS = 5
@@ -48,13 +52,14 @@ def forecast_consumption(consumption: DataFrame, start: date, months: int = 3, m
     rate of growth times a yearly wave.
     """
     first = start.year * 12 + start.month - 1
-    history = monthly_use(consumption).select("tag", month_number("month").alias("step"), F.col("used_m3").alias("value"))
+    use = monthly_use(consumption)
+    history = use.select("tag", month_number("month").alias("step"), F.col("used_m3").alias("value"))
     forecasts = _forecast_each(history, "tag", np.arange(first, first + months), min_months, _trend_and_season)
     month = F.add_months(F.lit(start.replace(day=1)), F.col("step") - first)
     return forecasts.select("tag", month.alias("month"), "actual", "forecast")
 
 
-def _forecast_each(history: DataFrame, key: str, future: np.ndarray, min_steps: int, model) -> DataFrame:
+def _forecast_each(history: DataFrame, key: str, future: np.ndarray, min_steps: int, model: Model) -> DataFrame:
     """Fit ``model`` per key to the steps before ``future``. The calendar bounds a series' length."""
 
     def forecast(step: np.ndarray, value: np.ndarray) -> dict[str, list]:

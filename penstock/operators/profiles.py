@@ -122,8 +122,8 @@ def _clip_in_passes(counts: DataFrame, deviations: float, max_passes: int) -> Da
     finished = []
     active = materialize(counts.groupBy("point_id").agg(F.sum(weight).alias("total"), *summary))
     for passes in range(max_passes):
-        measured = lookup(counts, active, ["point_id"], condition=kept).groupBy(active.columns).agg(reach.alias("reach"))
-        measured = materialize(measured)
+        remaining = lookup(counts, active, ["point_id"], condition=kept)
+        measured = materialize(remaining.groupBy(active.columns).agg(reach.alias("reach")))
         finished.append(measured.where(~has_outliers).drop("reach").withColumn("rounds", F.lit(passes)))
         within_reach = kept & (F.abs(value - mean) <= F.col("reach"))
         left = lookup(counts, measured.where(has_outliers), ["point_id"], condition=within_reach)

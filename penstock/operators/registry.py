@@ -42,7 +42,7 @@ def subnet_sensors(registry: DataFrame) -> DataFrame:
 def exported_points(points: DataFrame, equipment: DataFrame, registry: DataFrame) -> DataFrame:
     """The ``network`` and ``point_id`` of every listed point that exists and sits on known equipment."""
     installed = installed_points(points, equipment)
-    return listings(registry).join(installed, "point_id", "semi").select("network", "point_id").distinct()
+    return network_sensors(registry).join(installed, "point_id", "semi").select("network", "point_id")
 
 
 def without_removed(registry: DataFrame, removed: DataFrame) -> DataFrame:

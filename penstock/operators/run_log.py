@@ -13,7 +13,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from penstock.functions.dates import time_stamp
-from penstock.functions.times import HOUR, SECOND, WEEK, floor_time, period_number, period_start, time_bucket
+from penstock.functions.times import (
+    HOUR,
+    SECOND,
+    WEEK,
+    floor_time,
+    period_number,
+    period_start,
+    seconds_between,
+    time_bucket,
+)
 from penstock.operators.readings import point_readings
 from penstock.operators.series import BUCKET_WIDTH, as_series, bucket, mean_reading
 from penstock.scaling.joins import lookup
@@ -47,8 +56,8 @@ def with_last_run(readings: DataFrame, ranges: DataFrame) -> DataFrame:
     If any run sees a reading, the last one that covers it does. Each hour is therefore cut into
     stretches with one last run each, and a reading matches at most one stretch.
     """
-    run = F.struct("started_at", "run_id")
-    starts = _by_hour(ranges).groupBy("hour", F.greatest("covers_from", "hour").alias("since")).agg(F.max(run).alias("run"))
+    since = F.greatest("covers_from", "hour").alias("since")
+    starts = _by_hour(ranges).groupBy("hour", since).agg(F.max(F.struct("started_at", "run_id")).alias("run"))
     order = Window.partitionBy("hour").orderBy("since")
     stretches = starts.select(
         "hour", "since", F.lead("since").over(order).alias("until"), F.max("run").over(order).alias("run")
@@ -74,7 +83,7 @@ def sent_buckets(readings: DataFrame, ranges: DataFrame, width: timedelta = BUCK
 
     bucketed = readings.select("*", bucket(width))
     from_within = lookup(bucketed, _starting_within_buckets(ranges, width), ["timestamp"], condition=_sees())
-    key = ["run_id", "point_id", "timestamp"]
+    key = ["run_id", "started_at", "point_id", "timestamp"]
     return from_start.select(key).union(from_within.select(key).distinct())
 
 
@@ -98,6 +107,21 @@ def run_manifest(
     )
 
 
+def freshness(measurements: DataFrame, exported: DataFrame, export_runs: DataFrame) -> DataFrame:
+    """Per network and day, the buckets that were sent and how long after their start they first were."""
+    first_sendings = (
+        sent_buckets(point_readings(measurements), run_ranges(export_runs, measurements))
+        .groupBy("point_id", "timestamp")
+        .agg(F.min("started_at").alias("first_sent_at"))
+    )
+    age = seconds_between(F.col("timestamp"), F.col("first_sent_at"))
+    return (
+        as_series(first_sendings, exported)
+        .groupBy("network", F.to_date("timestamp").alias("day"))
+        .agg(F.count("*").alias("buckets"), F.avg(age).alias("mean_age_seconds"), F.max(age).alias("max_age_seconds"))
+    )
+
+
 def delivery_counts(measurements: DataFrame, export_runs: DataFrame) -> DataFrame:
     """Per point and day, the readings that were ``seen``, came ``too_late``, or were ``uncovered`` by any run."""
     covered, seen = F.col("run_id").isNotNull(), F.col("seen")
@@ -152,9 +176,10 @@ def overwritten_buckets(measurements: DataFrame, export_runs: DataFrame) -> Data
     ranges = run_ranges(export_runs, measurements)
     values = point_readings(measurements).where(F.col("calculated_measure").isNotNull()).select("*", bucket())
     cut_buckets = _starting_within_buckets(ranges, BUCKET_WIDTH).select("timestamp").distinct()
-    at_risk = lookup(values, cut_buckets, ["timestamp"], "semi").withColumn("hour", time_bucket("measure_datetime", HOUR))
+    at_risk = lookup(values, cut_buckets, ["timestamp"], "semi")
+    hourly = at_risk.withColumn("hour", time_bucket("measure_datetime", HOUR))
     views = (
-        lookup(at_risk, _by_hour(ranges), ["hour"], condition=_sees())
+        lookup(hourly, _by_hour(ranges), ["hour"], condition=_sees())
         .groupBy("point_id", "timestamp", "started_at", "run_id")
         .agg(F.count("*").alias("count"), mean_reading())
     )

@@ -5,11 +5,11 @@ from __future__ import annotations
 from collections.abc import Collection
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from penstock.functions.times import DAY, HOUR, seconds_between
-from penstock.operators.readings import ANALOG_KINDS, current_readings, readings_of_kind, usable_readings
+from penstock.operators.readings import ANALOG_KINDS, current_readings, point_details, readings_of_kind, usable_readings
 from penstock.operators.series import BUCKET_WIDTH, bucket_means
 from penstock.scaling.slices import consecutive_pairs, slice_of, slice_width, state_runs, trailing_moments
 
@@ -91,6 +91,24 @@ def counter_volumes(measurements: DataFrame, points: DataFrame) -> DataFrame:
     )
 
 
+def meter_agreement(measurements: DataFrame, points: DataFrame) -> DataFrame:
+    """Per piece of equipment and day, the volume by its flow meters against the volume by its counters.
+
+    They measure the same water, so a ``ratio`` that drifts from 1 means that one needs calibrating. Only
+    days count that every reporting flow meter covers in full and on which no counter restarted.
+    """
+    mounts, day = point_details(points).select("point_id", "equipment_id"), ["equipment_id", "day"]
+
+    def per_equipment(volumes: DataFrame, name: str, is_sound: Column) -> DataFrame:
+        days = volumes.join(mounts, "point_id").groupBy(day)
+        return days.agg(F.when(F.bool_and(is_sound), F.sum("volume_m3")).alias(name)).where(F.col(name).isNotNull())
+
+    whole_day = F.col("covered_seconds") == DAY.total_seconds()
+    metered = per_equipment(flow_volumes(measurements, points), "flow_m3", whole_day)
+    counted = per_equipment(counter_volumes(measurements, points), "counter_m3", F.col("restarts") == 0)
+    return metered.join(counted, day).withColumn("ratio", F.try_divide("flow_m3", "counter_m3"))
+
+
 def pump_cycles(measurements: DataFrame, points: DataFrame) -> DataFrame:
     """Each period in which a pump was on; ``stopped_at`` and ``run_seconds`` are null while it still is."""
     cycles = state_runs(sequences(measurements, points, ["pump"]), F.col("value") > 0, keep=F.col("state"))

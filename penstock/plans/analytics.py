@@ -37,6 +37,12 @@ def totalizer_daily_volume(spark: SparkSession, folder: str) -> DataFrame:
     return signals.counter_volumes(tables.measurements(), tables.points())
 
 
+def meter_counter_agreement(spark: SparkSession, folder: str) -> DataFrame:
+    """Each station's daily volume by its flow meters against that by its counters, to find drifting meters."""
+    tables = Tables(spark, folder)
+    return signals.meter_agreement(tables.measurements(), tables.points())
+
+
 def pump_run_cycles(spark: SparkSession, folder: str) -> DataFrame:
     """The start, stop and duration of every pump run."""
     tables = Tables(spark, folder)

@@ -71,6 +71,12 @@ def export_run_manifest(spark: SparkSession, folder: str) -> DataFrame:
     return run_log.run_manifest(tables.measurements(), tables.exported(), tables.export_runs())
 
 
+def export_freshness(spark: SparkSession, folder: str) -> DataFrame:
+    """Per network and day, how old the buckets were when the receiver first got them."""
+    tables = Tables(spark, folder)
+    return run_log.freshness(tables.measurements(), tables.exported(), tables.export_runs())
+
+
 def unsent_readings(spark: SparkSession, folder: str) -> DataFrame:
     """Per point and day, the readings that the logged runs saw, got too late, or never covered."""
     tables = Tables(spark, folder)

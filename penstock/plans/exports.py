@@ -39,7 +39,8 @@ def backfill_export(
     """The series of a long range, zipped per network and 30-day chunk."""
     tables, destination = Tables(spark, folder), scratch_folder(spark, "backfill")
     deliveries = export_backfill(tables, tables.registry(), destination, start, end)
-    chunks = small_frame(spark, [(each.archive, each.key[1]) for each in deliveries], schema_of(archive=TEXT, chunk=INT))
+    delivered = [(delivery.archive, delivery.key[1]) for delivery in deliveries]
+    chunks = small_frame(spark, delivered, schema_of(archive=TEXT, chunk=INT))
     records = read_telemetry_archives(spark, destination)
     return records.join(chunks, "archive").select(*SERIES_KEY, "value", "chunk", "archive")
 

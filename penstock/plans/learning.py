@@ -33,8 +33,8 @@ def incident_day_classifier(
     spark: SparkSession, folder: str, start: date = INCIDENT_SCORING_START, as_of: datetime = RUN_TIME
 ) -> DataFrame:
     """A burst or blockage score for each piece of equipment and complete day from ``start``."""
-    tables = Tables(spark, folder)
-    return incidents.score_days(tables.measurements(), tables.installed(), tables.incidents(), start, as_of.date() - DAY)
+    tables, last_day = Tables(spark, folder), as_of.date() - DAY
+    return incidents.score_days(tables.measurements(), tables.installed(), tables.incidents(), start, last_day)
 
 
 def point_kind_classifier(spark: SparkSession, folder: str) -> DataFrame:

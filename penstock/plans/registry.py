@@ -14,7 +14,9 @@ from penstock.sources.tables import Tables
 def sensor_onboarding_check(spark: SparkSession, folder: str, as_of: datetime = RUN_TIME) -> DataFrame:
     """For every registry entry: is it well formed, does its point exist, and is it collecting data?"""
     tables = Tables(spark, folder)
-    return registry.onboarding_check(tables.registry(), tables.points(), tables.equipment(), tables.measurements(), as_of)
+    return registry.onboarding_check(
+        tables.registry(), tables.points(), tables.equipment(), tables.measurements(), as_of
+    )
 
 
 def registry_file_load(spark: SparkSession, folder: str) -> DataFrame:

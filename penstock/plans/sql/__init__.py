@@ -20,6 +20,8 @@ _SHARED_TERMS = (
     "usable_readings",
     "exported_readings",
     "sequences",
+    "flow_days",
+    "counter_days",
     "full_series",
     "run_ranges",
     "requested_readings",

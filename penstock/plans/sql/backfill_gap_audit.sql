@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH marked AS (
     SELECT point_id, measure_datetime,
            measure_datetime BETWEEN '2024-01-01' AND '2024-03-05 12:00:30' AS wanted,
            measure_datetime BETWEEN '2024-01-01' AND '2024-01-30'
@@ -10,6 +10,6 @@ SELECT point_id, count(*) FILTER (wanted) AS requested, count(*) FILTER (NOT was
        count(*) FILTER (NOT wanted) AS overshoot,
        min(measure_datetime) FILTER (NOT was_read) AS first_skipped,
        max(measure_datetime) FILTER (NOT was_read) AS last_skipped
-FROM judged
+FROM marked
 WHERE wanted OR was_read
 GROUP BY ALL

@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH marked AS (
     SELECT *,
            measure_datetime >= (SELECT min(started_at) FROM export_runs)
            AND measure_datetime <= (SELECT max(started_at) FROM export_runs)
@@ -8,6 +8,6 @@ WITH judged AS (
     FROM exported_readings
 )
 SELECT network, name, timestamp, avg(clamped) AS value, count(*) FILTER (missed) AS missed_readings
-FROM judged
+FROM marked
 GROUP BY ALL
 HAVING missed_readings > 0

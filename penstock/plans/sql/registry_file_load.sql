@@ -9,7 +9,7 @@ WITH files AS (
              FOR field IN regexp_extract_all(line || ';', '("(?:[^"]|"")*"|[^;]*);', 1)]
             FOR line IN if(len(texts[1]) = 1, texts[2], texts[1])] AS records
     FROM files
-), judged AS (
+), marked AS (
     SELECT *, records[1] AS header,
            CASE
                WHEN coalesce(len(records), 0) = 0 THEN 'unreadable'
@@ -23,8 +23,8 @@ SELECT fetch_id, line_no::INT AS line_no, origin, status,
        nullif(records[line_no + 1][list_position(header, 'type')], '') AS type,
        nullif(records[line_no + 1][list_position(header, 'Subnet')], '') AS subnet,
        nullif(records[line_no + 1][list_position(header, 'Sensor')], '') AS sensor
-FROM (SELECT *, unnest(range(1, len(records))) AS line_no FROM judged WHERE status = 'ok')
+FROM (SELECT *, unnest(range(1, len(records))) AS line_no FROM marked WHERE status = 'ok')
 UNION ALL
 SELECT fetch_id, 0, origin, status, NULL, NULL, NULL
-FROM judged
+FROM marked
 WHERE status <> 'ok'

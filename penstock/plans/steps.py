@@ -161,7 +161,8 @@ def reading_spans(spark: SparkSession, folder: str) -> DataFrame:
 
 def points_in_name_order(spark: SparkSession, folder: str) -> DataFrame:
     """All points, numbered in the order of the coverage report."""
-    return coverage.in_name_order(readings.point_details(Tables(spark, folder).points()).select("point_id", "point_name"))
+    points = readings.point_details(Tables(spark, folder).points())
+    return coverage.in_name_order(points.select("point_id", "point_name"))
 
 
 def checked_consumption(spark: SparkSession, folder: str) -> DataFrame:

@@ -48,8 +48,8 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.set(name, value)
 
 
-def scratch_folder(spark: SparkSession, purpose: str) -> Location:
-    """A new folder name under ``spark.checkpoint.dir``, which outlives any executor.
+def scratch_root(spark: SparkSession) -> Location:
+    """The shared folder named by ``spark.checkpoint.dir``, which outlives any executor.
 
     Only a single-machine session may leave the setting out; it then gets a temporary folder.
     """
@@ -60,7 +60,12 @@ def scratch_folder(spark: SparkSession, purpose: str) -> Location:
             raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="penstock-"))
         root = context.getCheckpointDir()
-    return Location.of(spark, root) / f"{purpose}-{uuid.uuid4().hex}"
+    return Location.of(spark, root)
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> Location:
+    """A new, not yet existing folder in the scratch space."""
+    return scratch_root(spark) / f"{purpose}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:

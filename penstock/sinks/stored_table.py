@@ -2,7 +2,7 @@
 
 Spark cannot overwrite files that it is reading, nor several partitions at once atomically. So every
 change writes the partitions it touches to a new folder and then publishes a small manifest that names
-the current folder of each partition. A job that stops halfway leaves the previous version in force,
+the current folders of each partition. A job that stops halfway leaves the previous version in force,
 and the cost of a change follows the partitions it touches, not the size of the table.
 
 One job writes a table at a time. Nothing is deleted; ``superseded`` lists what retention may remove.
@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Iterable
 from dataclasses import asdict, dataclass, field
 from typing import NamedTuple
 
@@ -22,6 +22,12 @@ from pyspark.sql.types import StructType
 from penstock.locations import Location, PathLike
 from penstock.schemas import TEXT
 from penstock.session import PARALLEL_SMALL_WRITES, settings, small_frame
+from penstock.sinks.merges import Merge
+
+APPENDS_BEFORE_COMPACTING = 16
+
+# The folders that hold each partition, by the partition's name, such as ``day=2024-01-31``.
+Folders = dict[str, list[str]]
 
 
 class Batch(NamedTuple):
@@ -35,7 +41,7 @@ class Batch(NamedTuple):
 class _Manifest:
     version: int = 0
     schema: dict | None = None
-    writes: dict[str, str] = field(default_factory=dict)
+    folders: Folders = field(default_factory=dict)
     batches: dict[str, int] = field(default_factory=dict)
 
     def holds(self, batch: Batch | None) -> bool:
@@ -65,55 +71,59 @@ class StoredTable:
         manifest = self._current()
         if manifest.schema is None:
             raise FileNotFoundError(f"no table has been written at {self.location}")
-        return self._scan(StructType.fromJson(manifest.schema), manifest.writes.items())
+        return self._scan(StructType.fromJson(manifest.schema), manifest.folders)
 
-    def upsert(self, rows: DataFrame, merge: Callable[[DataFrame], DataFrame], batch: Batch | None = None) -> None:
+    def upsert(self, rows: DataFrame, merge: Merge, batch: Batch | None = None) -> None:
         """Add ``rows``, one per key, reducing them with ``merge`` where they meet stored partitions.
 
         ``merge`` receives stored and new rows together and returns the rows to keep. A key must always
         fall in the same partition. A ``batch`` that the table already holds is skipped.
         """
-        before = self._current()
-        if before.holds(batch):
-            return
-        writes = self._write(rows)
-        if shared := sorted(writes.keys() & before.writes.keys()):
-            both = [(name, version[name]) for version in (before.writes, writes) for name in shared]
-            merged = self._write(merge(self._scan(rows.schema, both)).select(rows.columns))
-            writes = {**dict.fromkeys(shared), **{name: writes[name] for name in writes.keys() - shared}, **merged}
-        self._publish(before, rows.schema, writes, batch)
+        self._add(rows, batch, merge, max_folders=1)
 
     def append(self, rows: DataFrame, batch: Batch) -> None:
         """Add ``rows`` as they are, unless the table already holds their ``batch``."""
-        self.upsert(rows, lambda all_rows: all_rows, batch)
+        self._add(rows, batch, lambda all_rows: all_rows, max_folders=APPENDS_BEFORE_COMPACTING)
 
     def replace_partitions(self, rows: DataFrame) -> set[str]:
-        """Replace the partitions that ``rows`` fall in, and return their names, such as ``day=2024-01-31``."""
-        before, writes = self._current(), self._write(rows)
-        self._publish(before, rows.schema, writes, None)
-        return set(writes)
+        """Replace the partitions that ``rows`` fall in, and return their names."""
+        before, written = self._current(), self._write(rows)
+        self._publish(before, rows.schema, before.folders | written)
+        return set(written)
 
     def clear_partitions(self, names: Iterable[str]) -> None:
         """Empty the named partitions."""
         before = self._current()
-        if stored := before.writes.keys() & set(names):
-            self._publish(before, StructType.fromJson(before.schema), dict.fromkeys(stored), None)
+        if cleared := before.folders.keys() & names:
+            kept = {name: before.folders[name] for name in before.folders.keys() - cleared}
+            self._publish(before, StructType.fromJson(before.schema), kept)
 
     def overwrite(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Replace the whole table; ``rows`` may be computed from its current version."""
-        before = self._current()
-        self._publish(before, rows.schema, {**dict.fromkeys(before.writes), **self._write(rows)}, batch)
+        self._publish(self._current(), rows.schema, self._write(rows), batch)
 
     def superseded(self) -> list[Location]:
         """Folders that the current version does not use. They may go while no job is using the table."""
-        current = self._current().writes
+        current = self._current().folders
         return [
-            self._data / write / name
-            for write in self._data.names()
-            for name in self._partitions_in(write)
-            if current.get(name) != write
+            self._data / folder / name
+            for folder in self._data.names()
+            for name in self._partitions_in(folder)
+            if folder not in current.get(name, [])
         ]
 
+    def _add(self, rows: DataFrame, batch: Batch | None, merge: Merge, max_folders: int) -> None:
+        """Write ``rows`` once, then rewrite just the partitions that have come to have too many folders."""
+        before = self._current()
+        if before.holds(batch):
+            return
+        folders = dict(before.folders)
+        for name, written in self._write(rows).items():
+            folders[name] = folders.get(name, []) + written
+        if crowded := {name: folders.pop(name) for name in list(folders) if len(folders[name]) > max_folders}:
+            folders |= self._write(merge(self._scan(rows.schema, crowded)).select(rows.columns))
+        self._publish(before, rows.schema, folders, batch)
+
     def _current(self) -> _Manifest:
         names = [name for name in self._manifests.names() if name.endswith(".json")]
         if not names:
@@ -121,30 +131,27 @@ class StoredTable:
         with (self._manifests / names[-1]).open_read() as handle:
             return _Manifest(**json.loads(handle.read()))
 
-    def _scan(self, schema: StructType, writes: Iterable[tuple[str, str]]) -> DataFrame:
-        paths = [(self._data / write / name).uri for name, write in writes]
+    def _scan(self, schema: StructType, folders: Folders) -> DataFrame:
+        paths = [(self._data / folder / name).uri for name in sorted(folders) for folder in folders[name]]
         if not paths:
             return small_frame(self.spark, [], schema)
         reader = self.spark.read.schema(StructType(list(schema)).add("write", TEXT))
         return reader.option("basePath", self._data.uri).parquet(*paths).select(schema.names)
 
-    def _write(self, rows: DataFrame) -> dict[str, str]:
+    def _write(self, rows: DataFrame) -> Folders:
         """Write to a new folder and tell which partitions it got. Large ones are split over tasks."""
-        write = f"write={uuid.uuid4().hex}"
+        folder = f"write={uuid.uuid4().hex}"
         with settings(rows.sparkSession, PARALLEL_SMALL_WRITES):
-            rows.hint("rebalance", self.partition).write.partitionBy(self.partition).parquet((self._data / write).uri)
-        return dict.fromkeys(self._partitions_in(write), write)
+            rows.hint("rebalance", self.partition).write.partitionBy(self.partition).parquet((self._data / folder).uri)
+        return {name: [folder] for name in self._partitions_in(folder)}
 
-    def _partitions_in(self, write: str) -> list[str]:
-        return [name for name in (self._data / write).names() if name.startswith(f"{self.partition}=")]
+    def _partitions_in(self, folder: str) -> list[str]:
+        return [name for name in (self._data / folder).names() if name.startswith(f"{self.partition}=")]
 
-    def _publish(
-        self, before: _Manifest, schema: StructType, changes: Mapping[str, str | None], batch: Batch | None
-    ) -> None:
-        """Make the next version visible. A partition that is changed to None becomes empty."""
-        writes = {name: write for name, write in {**before.writes, **changes}.items() if write}
+    def _publish(self, before: _Manifest, schema: StructType, folders: Folders, batch: Batch | None = None) -> None:
+        """Make the next version visible."""
         batches = before.batches if batch is None else {**before.batches, batch.source: batch.number}
-        manifest = _Manifest(before.version + 1, schema.toNullable().jsonValue(), writes, batches)
+        manifest = _Manifest(before.version + 1, schema.toNullable().jsonValue(), folders, batches)
         name = f"{manifest.version:012d}.json"
         with self._manifests.staging() as staging:
             with (staging / name).open_write() as out:

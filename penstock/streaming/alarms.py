@@ -19,12 +19,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from penstock.functions.dates import month_of
 from penstock.functions.times import wall_clock
-from penstock.jobs.upserts import greatest_wins
 from penstock.locations import Location, PathLike
 from penstock.operators.readings import LOOKBACK, readings_of_kind
 from penstock.scaling.joins import lookup
 from penstock.scaling.slices import slice_width, state_runs
 from penstock.session import cached
+from penstock.sinks.merges import greatest_wins
 from penstock.sinks.stored_table import Batch, StoredTable
 from penstock.streaming.lateness import accepted
 from penstock.streaming.queries import TRIGGER_INTERVAL, start_batches
@@ -48,7 +48,7 @@ class AlarmTables:
         return self.alarms.read().where(~F.col("withdrawn")).select(*_ALARM)
 
 
-def low_pressure_alarms(readings: DataFrame, open_below: float = OPEN_BELOW, clear_from: float = CLEAR_FROM) -> DataFrame:
+def low_pressure_alarms(readings: DataFrame, open_below: float, clear_from: float) -> DataFrame:
     """The alarms in readings that are unique per point and time, each of which counts ``weight`` times."""
     value = F.col("value")
     alarmed = F.when(value < open_below, True).when(value >= clear_from, False)
@@ -92,7 +92,10 @@ def start_alarms(
 
 
 def _record(table: StoredTable, alarms: DataFrame, changed_from: datetime, batch: Batch) -> None:
-    """Upsert the alarms. Recent ones that are no longer among them lose to nothing but a withdrawal."""
+    """Upsert the alarms, and withdraw stored ones that the new readings have undone.
+
+    Every alarm that could have changed gets a withdrawal, which ranks just below its confirmation.
+    """
     versions = alarms.withColumns({"withdrawn": F.lit(False), "month": month_of("opened_at")})
     if table.version:
         since = wall_clock(changed_from)
@@ -107,9 +110,7 @@ def _next_state(known: DataFrame, alarms: DataFrame, settled_before: datetime) -
     """The unsettled readings, after one weighted low reading for the settled part of an open alarm."""
     time, horizon = F.col("measure_datetime"), wall_clock(settled_before)
     spanning = alarms.where((F.col("opened_at") < horizon) & (F.coalesce("cleared_at", horizon) >= horizon))
-    settled = lookup(
-        known.where(time < horizon), spanning.select("point_id", "opened_at"), ["point_id"], "semi", time >= F.col("opened_at")
-    )
+    settled = lookup(known.where(time < horizon), spanning, ["point_id"], "semi", time >= F.col("opened_at"))
     carried = settled.groupBy("point_id").agg(
         F.min(time).alias("measure_datetime"),
         F.max("received_at").alias("received_at"),

@@ -15,6 +15,8 @@ from penstock.sinks.stored_table import Batch
 
 TRIGGER_INTERVAL = timedelta(minutes=30)
 
+Service = Callable[..., StreamingQuery | list[StreamingQuery]]
+
 
 def read_stream(spark: SparkSession, inbox: PathLike, schema: StructType) -> DataFrame:
     """The Parquet files that appear in ``inbox``, as a stream with a declared schema."""
@@ -34,16 +36,18 @@ def start_batches(
 ) -> StreamingQuery:
     """Give each trigger's new or changed rows to ``handle``. A replayed trigger has the same ``Batch``."""
     source = Location.of(stream.sparkSession, checkpoint).uri
-    writer = stream.writeStream.outputMode("update").foreachBatch(lambda rows, number: handle(rows, Batch(source, number)))
-    return start(writer, checkpoint, interval)
+    writer = stream.writeStream.foreachBatch(lambda rows, number: handle(rows, Batch(source, number)))
+    return start(writer.outputMode("update"), checkpoint, interval)
 
 
-def start_appending(stream: DataFrame, path: PathLike, checkpoint: PathLike, interval: timedelta | None) -> StreamingQuery:
+def start_appending(
+    stream: DataFrame, path: PathLike, checkpoint: PathLike, interval: timedelta | None
+) -> StreamingQuery:
     """Append to a Parquet folder through Spark's file sink, which shows each row exactly once."""
     return start(stream.writeStream.format("parquet").option("path", str(path)), checkpoint, interval)
 
 
-def replay(loads: Sequence[DataFrame], service: Callable[..., StreamingQuery | list[StreamingQuery]], *arguments) -> None:
+def replay(loads: Sequence[DataFrame], service: Service, *arguments: object) -> None:
     """Run a history through a service, to rebuild its tables or to try a change on past data.
 
     ``service`` is one of the ``start_`` functions, and ``arguments`` are those between its stream and its

@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from penstock.jobs.upserts import greatest_wins, shard_of
 from penstock.locations import PathLike
 from penstock.operators.readings import LOOKBACK, is_future_dated, usable_readings
 from penstock.schemas import DOUBLE, LONG, TIME, schema_of
+from penstock.sinks.merges import greatest_wins, shard_of
 from penstock.sinks.stored_table import Batch, StoredTable
 from penstock.streaming.lateness import accepted, with_event_time
 from penstock.streaming.queries import TRIGGER_INTERVAL, start_appending, start_batches

@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from penstock.jobs.upserts import greatest_wins
 from penstock.locations import PathLike
 from penstock.operators.readings import LOOKBACK, point_readings
 from penstock.operators.series import (
@@ -25,6 +24,7 @@ from penstock.operators.series import (
 from penstock.session import cached, settings
 from penstock.sinks.archives import write_archives
 from penstock.sinks.layouts import TELEMETRY_PREFIX, by_network
+from penstock.sinks.merges import greatest_wins
 from penstock.sinks.stored_table import Batch, StoredTable
 from penstock.streaming.lateness import accepted, rejection, with_event_time
 from penstock.streaming.queries import TRIGGER_INTERVAL, start_appending, start_batches
@@ -33,7 +33,9 @@ from penstock.streaming.queries import TRIGGER_INTERVAL, start_appending, start_
 NO_EMPTY_TRIGGERS = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
 
 
-def recent_bucket_means(stream: DataFrame, lateness: timedelta = LOOKBACK, width: timedelta = BUCKET_WIDTH) -> DataFrame:
+def recent_bucket_means(
+    stream: DataFrame, lateness: timedelta = LOOKBACK, width: timedelta = BUCKET_WIDTH
+) -> DataFrame:
     """The means of the accepted readings. A bucket's state is released once none can change it any more."""
     readings = with_event_time(accepted(stream, lateness).select("*", bucket(width)), "timestamp", lateness + width)
     buckets = readings.groupBy("point_id", "timestamp", "event_time").agg(
@@ -75,7 +77,7 @@ def start_recent_means(
     interval: timedelta | None = TRIGGER_INTERVAL,
     lateness: timedelta = LOOKBACK,
 ) -> list[StreamingQuery]:
-    """Upsert ``recent_bucket_means`` into a table stored by ``day``, and set rejected readings aside with a ``reason``."""
+    """Upsert ``recent_bucket_means`` into a table, and set rejected readings aside with their ``reason``."""
     table = StoredTable(stream.sparkSession, path, "day")
     fullest = greatest_wins(["day", "point_id", "timestamp"], ["readings", "value", "last_received_at"])
 

@@ -31,6 +31,7 @@ SCHEMAS = {
 
 LARGEST_ID = 2**63 - 1
 BUSY_POINT = 1
+SOUND_COUNTER = 31
 RECENT = datetime(2024, 3, 2, 20)
 
 TEXTS = [
@@ -46,7 +47,7 @@ TEXTS = [
     "two\nlines",
     "two\r\nlines",
     "return\r",
-    "﻿mark",
+    "\ufeffmark",
     "#hash",
     "NULL",
     "nan",
@@ -66,13 +67,13 @@ MONTH_TEXTS = [
 LIST_TEXTS = [
     None,
     "",
-    "﻿\r\n\n",
+    "\ufeff\r\n\n",
     "type;Subnet;Sensor",
     "tipo;Subnet;Sensor\n",
     "type,Subnet,Sensor\nAGUA,SUB_1,SEN_1",
     "type;Sensor\nAGUA;SEN_1\n",
     "type;Subnet;Sensor\n;;\n \n",
-    "﻿type;Subnet;Sensor\r\nAGUA;SUB_1;SEN_1\r\n\r\nAGUA;SUB_1;SEN_1\r\nESGOTO;SUB_2;SEN_2",
+    "\ufefftype;Subnet;Sensor\r\nAGUA;SUB_1;SEN_1\r\n\r\nAGUA;SUB_1;SEN_1\r\nESGOTO;SUB_2;SEN_2",
     '\n"Sensor";note;type;Subnet\nSEN_1;"a;b ""c""";AGUA;SUB_1\n" SEN_3";;AGUA;"SUB;3";extra\nSEN_4\n"";x;AGUA;S\n',
     "type;Subnet;Sensor\nESGOTO;SUB_2;SEN_2\nAGUA;SUB_9;SEN_9\n",
 ]
@@ -96,7 +97,7 @@ def odd_tables(seed: int = 7) -> dict[str, list[tuple]]:
     registry, runs = _registry(chance, ids), _runs(chance)
     return {
         "measurements": _measurements(chance, points, runs),
-        "pointconfig": [*points, (30, "silent", 5, "flow")],
+        "pointconfig": [*points, (30, "silent", 5, "flow"), (SOUND_COUNTER, "counter", 1, "volume")],
         "equipmentinstallation": [(1, "a;b"), (2, None), (3, ""), (4, 'say "hi"'), (5, "idle")],
         "sensor_registry": registry,
         "sensor_removed": [*chance.choices(registry, k=20), ("AGUA", None, "SEN_019"), ("agua", "S", "SEN_20")],
@@ -154,6 +155,7 @@ def _measurements(chance: random.Random, points: list[tuple], runs: list[tuple])
             times += [RUN_TIME - chance.randrange(30 * 3600) * SECOND for _ in range(1500)]
         rows += [(key, time, value(kind, time), time + chance.choice(delays)) for time in times]
     rows += [(BUSY_POINT, RUN_TIME - HOUR, 9.0, RUN_TIME - HOUR)] * 1500
+    rows += [(SOUND_COUNTER, RECENT + at * HOUR, 90.0 * at, RECENT + at * HOUR) for at in range(64)]
     chance.shuffle(rows)
     return rows
 
@@ -198,11 +200,12 @@ def _consumption(chance: random.Random) -> list[tuple]:
 
 
 def _extract_requests(chance: random.Random, ids: list[int]) -> list[tuple]:
-    rows = []
+    rows, ages = [], (datetime(1960, 1, 1), datetime(2040, 1, 1))
     for key in range(90):
         start, end = sorted([_moment(chance), _moment(chance)])
-        odd_ranges = [(end, start), (start, start), (None, end), (start, None), (datetime(1960, 1, 1), datetime(2040, 1, 1))]
+        odd_ranges = [(end, start), (start, start), (None, end), (start, None), ages]
         bounds = chance.choice([(start, end)] * 8 + odd_ranges + [(end - days * DAY, end) for days in (30.5, 31, 60)])
         width = chance.choice([None, 1, 2, 7, 60, 1440, 10080, 0, -2, 2**31 - 1])
-        rows.append((key, chance.choice([None, None, 1, 3, 77]), chance.choice([None] * 20 + [1] * 9 + ids), *bounds, width))
+        equipment, point = chance.choice([None, None, 1, 3, 77]), chance.choice([None] * 20 + [BUSY_POINT] * 9 + ids)
+        rows.append((key, equipment, point, *bounds, width))
     return rows

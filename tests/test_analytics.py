@@ -149,7 +149,8 @@ def test_active_points(spark, folder):
 
 def test_repeats_and_order_do_not_change_the_estimates_of_activity(spark, sample_folder):
     once = Tables(spark, sample_folder).measurements()
-    estimates = [sketches.activity_by_period(sketches.daily_activity(rows)) for rows in (once, once.union(once).repartition(5))]
+    twice = once.union(once).repartition(5)
+    estimates = [sketches.activity_by_period(sketches.daily_activity(rows)) for rows in (once, twice)]
     assert_same_rows(*(each.drop("readings") for each in estimates))
 
 

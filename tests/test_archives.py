@@ -156,7 +156,7 @@ def test_a_prefix_cannot_leave_the_destination(spark):
 def test_foreign_archives_are_read_and_damaged_ones_named(spark, series, layout, tmp_path):
     # The damage is made up for the test.
     texts = {
-        "foreign": "﻿name;timestamp;Value\nSEN_1;2024-01-01 00:00:00;1e-05",
+        "foreign": "\ufeffname;timestamp;Value\nSEN_1;2024-01-01 00:00:00;1e-05",
         "header": "name;time;Value\r\n",
         "record": "name;timestamp;Value\r\nSEN_1;yesterday;1\r\n",
     }

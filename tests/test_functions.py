@@ -89,13 +89,14 @@ def test_no_digit_of_a_number_is_lost(spark, numbers):
     assert [float(text) for text in texts] == numbers
 
 
+@pytest.mark.parametrize("quoting", [csv.QUOTE_ALL, csv.QUOTE_MINIMAL])
 @few_examples
-@given(st.lists(st.lists(st.text('a ;"\\é'), min_size=2), min_size=5), st.sampled_from([csv.QUOTE_ALL, csv.QUOTE_MINIMAL]))
-def test_fields_survive_any_quoting(spark, records, quoting):
+@given(st.lists(st.lists(st.text('a ;"\\é'), min_size=2), min_size=5))
+def test_fields_survive_any_quoting(spark, quoting, records):
     text = io.StringIO()
     csv.writer(text, delimiter=";", quoting=quoting).writerows(records)
     assert evaluate(spark, csv_fields, TEXT, text.getvalue().splitlines()) == records
 
 
 def test_lines_lose_the_byte_order_mark_and_empty_lines(spark):
-    assert evaluate(spark, csv_lines, TEXT, ["﻿a\r\n\r\n \nb", "", None]) == [["a", " ", "b"], [], None]
+    assert evaluate(spark, csv_lines, TEXT, ["\ufeffa\r\n\r\n \nb", "", None]) == [["a", " ", "b"], [], None]

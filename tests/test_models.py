@@ -44,7 +44,8 @@ def test_the_flow_forecast_beats_each_meters_median(spark, sample_folder):
     )
     training = hours[hours.hour_start < FLOW_FORECAST_START].groupby("point_id").flow.agg(["size", "median"])
     found = learning.flow_forecast(spark, sample_folder).toArrow().to_pandas().merge(hours, how="left")
-    assert found.groupby("point_id").hour_start.nunique().to_dict() == dict.fromkeys(training.query("size >= 168").index, 168)
+    eligible = training.query("size >= 168").index
+    assert found.groupby("point_id").hour_start.nunique().to_dict() == dict.fromkeys(eligible, 168)
     np.testing.assert_allclose(found.actual, found.flow)
     assert np.isfinite(found.forecast).all() and (found.forecast >= 0).all()
     naive = found.point_id.map(training["median"])
@@ -63,8 +64,9 @@ def test_the_consumption_forecast_beats_each_tags_median(spark, sample_folder):
 
 
 def test_forecasts_do_not_look_ahead(sample):
-    past = sample.measurements().where(F.col("measure_datetime") < wall_clock(FLOW_FORECAST_START))
-    flows = [forecasts.forecast_flow(rows, sample.points(), FLOW_FORECAST_START) for rows in (past, sample.measurements())]
+    whole = sample.measurements()
+    past = whole.where(F.col("measure_datetime") < wall_clock(FLOW_FORECAST_START))
+    flows = [forecasts.forecast_flow(rows, sample.points(), FLOW_FORECAST_START) for rows in (past, whole)]
     assert_same_rows(*(each.drop("actual") for each in flows))
 
     past = sample.consumption().where(F.col("ref_date") < CONSUMPTION_FORECAST_START)
@@ -75,7 +77,9 @@ def test_forecasts_do_not_look_ahead(sample):
 def test_extreme_histories_still_give_finite_forecasts(tables_of):
     histories = {"zero": lambda _: 0.0, "credit": lambda _: -5.0, "explosive": lambda at: 1e13**at}
     months = [date(year, month, 1) for year in (2021, 2022) for month in range(1, 13)]
-    rows = [(None, tag, use(at), None, None, month) for tag, use in histories.items() for at, month in enumerate(months)]
+    rows = [
+        (None, tag, use(at), None, None, month) for tag, use in histories.items() for at, month in enumerate(months)
+    ]
     found = rows_of(forecasts.forecast_consumption(tables_of(consumption=rows).consumption(), date(2023, 12, 1)))
     assert len(found) == 9 and all(0 <= forecast < math.inf for *_, forecast in found)
 
@@ -122,7 +126,8 @@ def test_incident_labels_from_odd_reports(spark, odd_folder):
 def test_incident_scores_use_neither_later_readings_nor_later_reports(sample):
     first = INCIDENT_SCORING_START
     readings, installed, reports = sample.measurements(), sample.installed(), sample.incidents()
-    blind = incidents.score_days(readings, installed, reports.where(F.to_date("started_at") < first), first, first + DAY)
+    earlier_reports = reports.where(F.to_date("started_at") < first)
+    blind = incidents.score_days(readings, installed, earlier_reports, first, first + DAY)
     informed = incidents.score_days(readings, installed, reports, first, first + 15 * DAY)
     assert_same_rows(blind.drop("label"), informed.where(F.col("day") <= first + DAY).drop("label"))
 

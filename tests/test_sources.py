@@ -34,7 +34,7 @@ def list_file(folder, name, text):
     return folder / name
 
 
-@pytest.mark.parametrize("start", ["Sensor", "﻿Sensor", '﻿"Sensor"'])
+@pytest.mark.parametrize("start", ["Sensor", "\ufeffSensor", '\ufeff"Sensor"'])
 def test_registry_columns_are_found_by_name(spark, tmp_path, start):
     path = list_file(tmp_path, "list.csv", f'{start};note;type\r\n SEN_1;"a;""b""";AGUA\r\n\r\nSEN_2;;ESGOTO')
     assert rows_of(read_registry(spark, path)) == [("AGUA", None, " SEN_1"), ("ESGOTO", None, "SEN_2")]

@@ -10,6 +10,7 @@ from penstock.plans import sql
 from penstock.scaling.batches import split_by
 from penstock.schemas import DATE, LONG, schema_of
 from penstock.session import small_frame
+from penstock.sinks import stored_table
 from penstock.sinks.stored_table import Batch, StoredTable
 from penstock.sources.tables import SchemaError, Tables
 from tests.compare import assert_same_rows, rows_of, run_sql
@@ -57,6 +58,15 @@ def test_a_batch_counts_once_even_if_its_first_attempt_stopped_halfway(spark, co
     assert rows_of(table.read()) == [(MONDAY, 3), (TUESDAY, 4)]
 
 
+def test_appends_leave_stored_files_alone_until_a_partition_has_too_many(spark, counts, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored_table, "APPENDS_BEFORE_COMPACTING", 2)
+    table, files = StoredTable(spark, tmp_path), []
+    for number in (0, 1, 1, 2):
+        table.append(counts((MONDAY, 7)), Batch("stream", number))
+        files.append(len(table.read().inputFiles()))
+    assert files == [1, 2, 2, 1] and rows_of(table.read()) == [(MONDAY, 7)] * 3
+
+
 def test_a_second_writer_is_noticed(spark, counts, tmp_path):
     def overtaken(rows):
         table.upsert(counts((TUESDAY, 1)), added)
@@ -74,7 +84,8 @@ def test_reloading_a_day_replaces_that_day_in_the_table_and_the_quarantine(table
         landed = landing.land_telemetry(tables_of(measurements=readings), tmp_path / "good", tmp_path / "bad", day)
         return rows_of(landing.telemetry_landing_report(landed), "day", "outcome", "row_count")
 
-    first = load(reading(None, at("10:00"), 1), reading(1, at("10:00", 2), 1), reading(1, at("10:00", 2), 1, at("08:00")))
+    future_dated = reading(1, at("10:00", 2), 1, received=at("08:00"))
+    first = load(reading(None, at("10:00"), 1), reading(1, at("10:00", 2), 1), future_dated)
     assert first == [(MONDAY, "no_point", 1), (TUESDAY, "bad_time", 1), (TUESDAY, "landed", 1)]
     assert load(*[reading(1, at("10:00"), 1)] * 2) == [(MONDAY, "landed", 2), *first[1:]]
     assert load(reading(1, at("10:00"), 1), day=TUESDAY) == [(MONDAY, "landed", 2)]
