@@ -14,6 +14,7 @@ from penstock.operators.readings import in_range, point_readings
 from penstock.operators.registry_files import ENTRY, complete_fetches, validity_periods
 from penstock.operators.run_log import last_sent_series, run_ranges
 from penstock.operators.series import BUCKET_WIDTH, SERIES_KEY, equipment_bucket_stats, with_mean
+from penstock.operators.sketches import daily_activity, merge_activity
 from penstock.schemas import EXPORT_RUNS
 from penstock.session import materialize
 from penstock.sinks.merges import greatest_wins, shard_of
@@ -57,6 +58,14 @@ def merge_bucket_stats(
     return table
 
 
+def merge_daily_activity(measurements: DataFrame, path: PathLike, load: str) -> StoredTable:
+    """Fold a named load into the stored daily sketches, from which weeks and months can be estimated."""
+    daily = daily_activity(measurements).withColumn("month", month_of("day"))
+    table = StoredTable(measurements.sparkSession, path, "month")
+    table.upsert(daily, lambda summaries: merge_activity(summaries, "month", "day"), Batch(load))
+    return table
+
+
 def upsert_consumption(consumption: DataFrame, path: PathLike) -> StoredTable:
     """Keep the current figures per tag and reading time: a later reference date restates an earlier one."""
     merge = greatest_wins(

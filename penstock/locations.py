@@ -39,9 +39,9 @@ class Location:
     def __truediv__(self, name: str) -> Location:
         return Location(f"{self.uri}/{name}")
 
-    def exists(self) -> bool:
+    def is_file(self) -> bool:
         system, path = self._resolve()
-        return system.get_file_info(path).type != fs.FileType.NotFound
+        return system.get_file_info(path).is_file
 
     def entries(self) -> list[fs.FileInfo]:
         """The direct children of a folder; none if there is no such folder."""

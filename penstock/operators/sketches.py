@@ -15,6 +15,7 @@ from penstock.operators.series import bucket
 # Quantiles are off by at most 1/2000 in rank; distinct counts are exact up to 2^14 and then within about 1%.
 _QUANTILE_ACCURACY = 2000
 _LOG_SKETCH_ENTRIES = 14
+_ACTIVITY_SKETCHES = ("points", "buckets")
 
 
 def value_quantiles(measurements: DataFrame) -> DataFrame:
@@ -44,20 +45,19 @@ def daily_activity(measurements: DataFrame) -> DataFrame:
     )
 
 
+def merge_activity(summaries: DataFrame, *keys: str) -> DataFrame:
+    """Merge the summaries of activity that agree on ``keys``."""
+    unions = [F.theta_union_agg(name, _LOG_SKETCH_ENTRIES).alias(name) for name in _ACTIVITY_SKETCHES]
+    return summaries.groupBy(*keys).agg(F.sum("readings").alias("readings"), *unions)
+
+
 def activity_by_period(daily: DataFrame) -> DataFrame:
     """Estimates per ``day``, ``week`` and ``month``, merged from ``daily_activity`` without the readings."""
     day = F.col("day")
     starts = {"day": day, "week": F.trunc(day, "week"), "month": F.trunc(day, "month")}
     periods = [F.struct(F.lit(grain).alias("grain"), start.alias("period_start")) for grain, start in starts.items()]
-    estimates = [
-        F.theta_sketch_estimate(F.theta_union_agg(name, _LOG_SKETCH_ENTRIES)).alias(name)
-        for name in ("points", "buckets")
-    ]
-    return (
-        daily.select("*", F.inline(F.array(*periods)))
-        .groupBy("grain", "period_start")
-        .agg(F.sum("readings").alias("readings"), *estimates)
-    )
+    merged = merge_activity(daily.select("*", F.inline(F.array(*periods))), "grain", "period_start")
+    return merged.withColumns({name: F.theta_sketch_estimate(name) for name in _ACTIVITY_SKETCHES})
 
 
 def chatty_points(measurements: DataFrame, share: float = 0.02) -> DataFrame:

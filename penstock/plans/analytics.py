@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from penstock.jobs.upserts import merge_daily_activity
 from penstock.operators import compression, consumption, correlation, profiles, series, signals, sketches, subnets
 from penstock.plans.defaults import LOCAL_ZONE
-from penstock.session import materialize
+from penstock.session import scratch_folder
 from penstock.sources.tables import Tables
 
 
@@ -142,8 +143,8 @@ def approx_arrival_delay(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_active_points(spark: SparkSession, folder: str) -> DataFrame:
     """Estimates of active points and export rows per day, week and month, from stored daily sketches."""
-    stored = materialize(sketches.daily_activity(Tables(spark, folder).measurements()))
-    return sketches.activity_by_period(stored)
+    table = merge_daily_activity(Tables(spark, folder).measurements(), scratch_folder(spark, "activity"), "history")
+    return sketches.activity_by_period(table.read())
 
 
 def approx_chatty_points(spark: SparkSession, folder: str) -> DataFrame:

@@ -141,16 +141,16 @@ def series_with_file_names(spark: SparkSession, folder: str, as_of: datetime = R
     return by_network(time_stamp(wall_clock(as_of))).assign(rows)
 
 
-def run_stamps(spark: SparkSession, folder: str) -> DataFrame:
-    """Each logged run's start in the spellings of range bounds and file names."""
-    started = F.col("started_at")
+def request_stamps(spark: SparkSession, folder: str) -> DataFrame:
+    """The time of each consumption request in the spellings of range bounds and file names."""
+    time = F.col("requested_at")
     spellings = {
-        "range_bound": second_text(started),
-        "file_stamp": time_stamp(started),
-        "date_key": date_key(started),
-        "date_stamp": date_key(started, "_"),
+        "range_bound": second_text(time),
+        "file_stamp": time_stamp(time),
+        "date_key": date_key(time),
+        "date_stamp": date_key(time, "_"),
     }
-    return Tables(spark, folder).export_runs().withColumns(spellings).select("run_id", *spellings)
+    return Tables(spark, folder).consumption_requests().withColumns(spellings).select("request_id", *spellings)
 
 
 def reading_spans(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,14 +11,14 @@ from penstock.operators.consumption import totals
 from penstock.operators.series import SERIES_KEY
 from penstock.plans.defaults import LOADS
 from penstock.scaling.batches import split_by
-from penstock.schemas import CONSUMPTION_FILE
+from penstock.schemas import CONSUMPTION, CONSUMPTION_FILE, MEASUREMENTS
 from penstock.session import scratch_folder
 from penstock.sinks.stored_table import StoredTable
 from penstock.sources.archives import archive_ref_date, read_archives, read_telemetry_archives
 from penstock.sources.tables import Tables
 from penstock.streaming.alarms import AlarmTables, start_alarms
 from penstock.streaming.consumption import start_consumption_export
-from penstock.streaming.queries import replay
+from penstock.streaming.queries import Service, replay
 from penstock.streaming.readings import DISTINCT_READINGS, start_deduplication, start_latest_values
 from penstock.streaming.series import start_export, start_recent_means, start_series_table
 from penstock.streaming.sessions import SessionTables, start_sessions
@@ -27,7 +27,7 @@ from penstock.streaming.sessions import SessionTables, start_sessions
 def stream_export(spark: SparkSession, folder: str, loads: int = LOADS) -> DataFrame:
     """The last delivered version of each series row, from the continuous telemetry export."""
     tables, destination = Tables(spark, folder), scratch_folder(spark, "telemetry")
-    replay(_arrivals(tables, loads), start_export, tables.exported, destination)
+    _replay_readings(tables, loads, start_export, tables.exported, destination)
     return last_delivered(read_telemetry_archives(spark, destination))
 
 
@@ -35,7 +35,7 @@ def stream_consumption_export(spark: SparkSession, folder: str, loads: int = LOA
     """The totals of each reference date's final archive, from the continuous consumption export."""
     work = scratch_folder(spark, "consumption")
     mart = split_by(Tables(spark, folder).consumption(), "datetime", loads)
-    replay(mart, start_consumption_export, work / "destination", work / "history")
+    replay(mart, CONSUMPTION, start_consumption_export, work / "destination", work / "history")
     records = read_archives(spark, consumption_folder(spark, work / "destination"), CONSUMPTION_FILE)
     summary = records.groupBy("archive").agg(F.count("*").alias("row_count"), *totals())
     return summary.select(archive_ref_date(F.col("archive")).alias("ref_date"), "*")
@@ -44,14 +44,14 @@ def stream_consumption_export(spark: SparkSession, folder: str, loads: int = LOA
 def stream_bucket_average(spark: SparkSession, folder: str, loads: int = LOADS) -> DataFrame:
     """The registered sensors' 2-minute means, kept current however late readings come."""
     tables, path = Tables(spark, folder), scratch_folder(spark, "series")
-    replay(_arrivals(tables, loads), start_series_table, tables.exported(), path)
+    _replay_readings(tables, loads, start_series_table, tables.exported(), path)
     return StoredTable(spark, path).read().select(*SERIES_KEY, "value")
 
 
 def stream_late_readings(spark: SparkSession, folder: str, loads: int = LOADS) -> DataFrame:
     """Each point's 2-minute means, revised by readings that are up to two hours late."""
     work = scratch_folder(spark, "recent-means")
-    replay(_arrivals(Tables(spark, folder), loads), start_recent_means, work / "means", work / "rejected")
+    _replay_readings(Tables(spark, folder), loads, start_recent_means, work / "means", work / "rejected")
     means = StoredTable(spark, work / "means").read()
     return means.select("point_id", "timestamp", "readings", "value", "last_received_at")
 
@@ -59,14 +59,14 @@ def stream_late_readings(spark: SparkSession, folder: str, loads: int = LOADS) -
 def stream_reading_dedup(spark: SparkSession, folder: str, loads: int = LOADS) -> DataFrame:
     """The accepted readings without their resends."""
     path = scratch_folder(spark, "distinct-readings")
-    replay(_arrivals(Tables(spark, folder), loads), start_deduplication, path)
+    _replay_readings(Tables(spark, folder), loads, start_deduplication, path)
     return spark.read.schema(DISTINCT_READINGS).parquet(path.uri)
 
 
 def stream_latest_reading(spark: SparkSession, folder: str, loads: int = LOADS) -> DataFrame:
     """Each point's latest value, which late or wrongly dated readings cannot overwrite."""
     path = scratch_folder(spark, "latest-values")
-    replay(_arrivals(Tables(spark, folder), loads), start_latest_values, path)
+    _replay_readings(Tables(spark, folder), loads, start_latest_values, path)
     latest = StoredTable(spark, path).read()
     return latest.select("point_id", "measure_datetime", "received_at", "value", "readings")
 
@@ -74,16 +74,16 @@ def stream_latest_reading(spark: SparkSession, folder: str, loads: int = LOADS)
 def stream_reporting_sessions(spark: SparkSession, folder: str, loads: int = LOADS) -> DataFrame:
     """The closed and the still open periods in which each piece of equipment was in contact."""
     tables, path = Tables(spark, folder), scratch_folder(spark, "sessions")
-    replay(_arrivals(tables, loads), start_sessions, tables.installed(), path)
+    _replay_readings(tables, loads, start_sessions, tables.installed(), path)
     return SessionTables(spark, path).read()
 
 
 def stream_low_pressure_alarms(spark: SparkSession, folder: str, loads: int = LOADS) -> DataFrame:
     """The cleared and the still open low-pressure alarms."""
     tables, path = Tables(spark, folder), scratch_folder(spark, "alarms")
-    replay(_arrivals(tables, loads), start_alarms, tables.points(), path)
+    _replay_readings(tables, loads, start_alarms, tables.points(), path)
     return AlarmTables(spark, path).read()
 
 
-def _arrivals(tables: Tables, loads: int) -> list[DataFrame]:
-    return split_by(tables.measurements(), "received_at", loads)
+def _replay_readings(tables: Tables, loads: int, service: Service, *arguments: object) -> None:
+    replay(split_by(tables.measurements(), "received_at", loads), MEASUREMENTS, service, *arguments)

@@ -156,6 +156,6 @@ class StoredTable:
         with self._manifests.staging() as staging:
             with (staging / name).open_write() as out:
                 out.write(json.dumps(asdict(manifest)).encode())
-            if (self._manifests / name).exists():
+            if (self._manifests / name).is_file():
                 raise RuntimeError(f"another job changed {self.location} meanwhile; run this one again")
             (staging / name).move_to(self._manifests / name)

@@ -4,17 +4,20 @@ from __future__ import annotations
 
 from collections.abc import Collection
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import date, datetime
 from functools import cached_property
 from typing import Protocol
 
+from pyarrow import parquet
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from penstock import schemas
 from penstock.functions.times import as_wall_clock
 from penstock.locations import Location, PathLike
+from penstock.operators.consumption import for_ref_date
 from penstock.operators.readings import in_range, installed_points
 from penstock.operators.registry import exported_points
 from penstock.sinks.stored_table import StoredTable
@@ -38,7 +41,7 @@ class Source(Protocol):
 
     def equipment(self) -> DataFrame: ...
 
-    def consumption(self) -> DataFrame: ...
+    def consumption(self, ref_date: date | None = None) -> DataFrame: ...
 
 
 @dataclass(frozen=True)
@@ -71,8 +74,10 @@ class Tables:
     def registry_files(self) -> DataFrame:
         return self._read("registry_files", schemas.REGISTRY_FILES)
 
-    def consumption(self) -> DataFrame:
-        return self._read("consumption", schemas.CONSUMPTION)
+    def consumption(self, ref_date: date | None = None) -> DataFrame:
+        """The consumption mart, or one reference date of it."""
+        mart = self._read("consumption", schemas.CONSUMPTION)
+        return mart if ref_date is None else for_ref_date(mart, ref_date)
 
     def consumption_requests(self) -> DataFrame:
         return self._read("consumption_requests", schemas.CONSUMPTION_REQUESTS)
@@ -96,6 +101,8 @@ class Tables:
 
     def _read(self, table: str, schema: T.StructType) -> DataFrame:
         path = self._location / f"{table}.parquet"
+        if path.is_file() and (declared := _as_declared(path, schema)):
+            return conform(self.spark.read.schema(declared).parquet(path.uri), schema, table, OPTIONAL_COLUMNS)
         landed = StoredTable(self.spark, path)
         rows = landed.read() if landed.version else self.spark.read.parquet(path.uri)
         return conform(rows, schema, table, OPTIONAL_COLUMNS)
@@ -108,7 +115,7 @@ class Tables:
 def conform(rows: DataFrame, schema: T.StructType, source: str, optional: Collection[str] = ()) -> DataFrame:
     """Select the declared columns by name, in the declared types, or raise ``SchemaError``.
 
-    Handing the schema to Spark's reader instead would turn a missing column into nulls without a word.
+    Handing the schema to Spark's reader unchecked would turn a missing column into nulls without a word.
     """
     found = {field.name.lower(): field for field in rows.schema}
     if missing := [name for name in schema.names if name not in found and name not in optional]:
@@ -123,6 +130,14 @@ def conform(rows: DataFrame, schema: T.StructType, source: str, optional: Collec
     return rows.select([column(found[field.name], field) for field in schema if field.name in found])
 
 
+def _as_declared(file: Location, schema: T.StructType) -> T.StructType | None:
+    """The declared columns that a file has, if all have the declared types. That spares Spark a job."""
+    with file.open_read() as handle:
+        stored = {field.name.lower(): field.type for field in parquet.read_schema(handle)}
+    present = T.StructType([field for field in schema if field.name in stored])
+    return present if all(field.type == stored[field.name] for field in to_arrow_schema(present)) else None
+
+
 def _convert(stored: T.StructField, declared: T.DataType, source: str) -> Column:
     column, actual = F.col(stored.name), stored.dataType
     is_text = isinstance(actual, (T.StringType, T.VarcharType, T.CharType))

@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 from penstock.locations import Location, PathLike
 from penstock.session import scratch_folder, settings
 from penstock.sinks.stored_table import Batch
+from penstock.sources.tables import conform
 
 TRIGGER_INTERVAL = timedelta(minutes=30)
 
@@ -47,7 +48,7 @@ def start_appending(
     return start(stream.writeStream.format("parquet").option("path", str(path)), checkpoint, interval)
 
 
-def replay(loads: Sequence[DataFrame], service: Service, *arguments: object) -> None:
+def replay(loads: Sequence[DataFrame], schema: StructType, service: Service, *arguments: object) -> None:
     """Run a history through a service, to rebuild its tables or to try a change on past data.
 
     ``service`` is one of the ``start_`` functions, and ``arguments`` are those between its stream and its
@@ -59,9 +60,9 @@ def replay(loads: Sequence[DataFrame], service: Service, *arguments: object) ->
     # Unlike a batch job, a stream would keep Spark's default of 200 partitions whatever the cluster's size.
     partitions = spark.conf.get("spark.sql.shuffle.partitions", str(spark.sparkContext.defaultParallelism))
     for load in loads:
-        load.write.mode("append").parquet(inbox.uri)
+        conform(load, schema, "the replayed table").write.mode("append").parquet(inbox.uri)
         with settings(spark, {"spark.sql.shuffle.partitions": partitions}):
-            started = service(read_stream(spark, inbox, load.schema), *arguments, checkpoint, interval=None)
+            started = service(read_stream(spark, inbox, schema), *arguments, checkpoint, interval=None)
         queries = started if isinstance(started, list) else [started]
         try:
             for query in queries:

@@ -2,6 +2,8 @@ import uuid
 from dataclasses import replace
 from datetime import date, datetime
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
@@ -13,7 +15,7 @@ from penstock.jobs.landing import consumption_landing_report, extract_readings,
 from penstock.jobs.telemetry import export_telemetry
 from penstock.sources.database import Database
 from penstock.sources.registry import read_registry
-from penstock.sources.tables import SchemaError, conform
+from penstock.sources.tables import SchemaError, Tables, conform
 from tests.compare import assert_same_rows, rows_of
 from tests.worked_example import AS_OF, TABLES, at, reading
 
@@ -101,6 +103,24 @@ def test_the_jobs_run_from_a_database_with_only_the_basic_columns(spark, tables_
     assert rows_of(consumption_landing_report(landing)) == [("landed", date(2023, 12, 1), 1, 1, 120.0)]
 
 
+@pytest.mark.parametrize(
+    "stored", ["ref_date", "string(ref_date)", "to_timestamp_ntz(ref_date)", "replace(string(ref_date), '-')"]
+)
+def test_the_database_selects_a_reference_date_however_it_is_stored(spark, tables_of, stored):
+    tables = tables_of(consumption=TABLES["consumption"])
+    database = database_of(spark, consumption=tables.consumption().withColumn("ref_date", F.expr(stored)))
+    assert rows_of(database.consumption(date(2023, 12, 1))) == TABLES["consumption"][:1]
+
+
+def test_a_file_with_other_types_or_without_a_column_is_noticed(spark, tmp_path):
+    stations = pa.table({"Name": ["a"], "id": pa.array([7], pa.int16())})
+    pq.write_table(stations, tmp_path / "equipmentinstallation.parquet")
+    pq.write_table(pa.table({"type": ["AGUA"], "subnet": ["S"]}), tmp_path / "sensor_registry.parquet")
+    assert_same_rows(Tables(spark, tmp_path).equipment(), pa.table({"id": [7], "name": ["a"]}))
+    with pytest.raises(SchemaError, match="lacks the column.* sensor"):
+        Tables(spark, tmp_path).registry()
+
+
 def test_rows_without_a_value_in_the_split_column_are_extracted(spark, tables_of):
     tables = tables_of(consumption=TABLES["consumption"])
     database = database_of(spark, consumption=tables.consumption())

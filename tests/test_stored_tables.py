@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from penstock.jobs import landing, upserts
 from penstock.operators.registry_files import ENTRY
+from penstock.operators.sketches import activity_by_period
 from penstock.plans import sql
 from penstock.scaling.batches import split_by
 from penstock.schemas import DATE, LONG, schema_of
@@ -130,6 +131,13 @@ def test_summaries_weigh_loads_by_count_and_ignore_a_repeated_load(tables_of, tm
     assert rows_of(table.read(), "equipment_name", "n", "total", "value") == [("Station A", 4, 16.0, 4.0)]
 
 
+def test_daily_sketches_count_a_point_once_across_loads(tables_of, tmp_path):
+    for name, points in [("first", [1, 2]), ("second", [2, 3]), ("second", [2, 3])]:
+        tables = tables_of(measurements=[reading(point, at("10:00"), 1) for point in points])
+        table = upserts.merge_daily_activity(tables.measurements(), tmp_path, name)
+    assert rows_of(activity_by_period(table.read())) == [(grain, MONDAY, 4, 3, 3) for grain in ("day", "month", "week")]
+
+
 def test_runs_count_once_in_any_order_and_after_a_stop(tables_of, tmp_path, monkeypatch):
     runs = [(key, at(clock), 2, True) for key, clock in enumerate(["10:30", "11:30", "12:00:30"])]
     tables = tables_of(**TABLES, export_runs=runs)
