@@ -13,8 +13,9 @@ from penstock.operators.registry import subnet_sensors
 from penstock.scaling.groups import per_group
 from penstock.schemas import DOUBLE, LONG, schema_of
 
-SENSORS_PER_BLOCK = 64
+SENSORS_PER_BLOCK = 256
 
+_CANCELLATION = 1e-4
 _MATRIX_ENTRY = schema_of(point_a=LONG, point_b=LONG, shared_hours=LONG, correlation=DOUBLE)
 
 
@@ -50,7 +51,7 @@ def subnet_correlations(measurements: DataFrame, registry: DataFrame, min_hours:
         )
     )
 
-    def correlate(side: np.ndarray, point_id: np.ndarray, hours: np.ndarray, values: np.ndarray) -> dict[str, list]:
+    def correlate(side: np.ndarray, point_id: np.ndarray, hours: np.ndarray, values: np.ndarray) -> dict:
         return _correlate_tile(side, point_id, _aligned(hours, values), min_hours)
 
     keys = ["subnet", "tile_row", "tile_column"]
@@ -65,27 +66,38 @@ def _aligned(hours: np.ndarray, values: np.ndarray) -> np.ndarray:
     return matrix
 
 
-def _correlate_tile(sides: np.ndarray, ids: np.ndarray, matrix: np.ndarray, min_hours: int) -> dict[str, list]:
-    """``sides`` is -1 and 1 for the two blocks of a tile, or 0 throughout for a tile on the diagonal."""
-    entries = {name: [] for name in _MATRIX_ENTRY.names}
-    for row in np.flatnonzero(sides <= 0):
-        partners = np.flatnonzero(sides > 0 if sides[row] else ids > ids[row])
-        own_hours = ~np.isnan(matrix[row])
-        others = matrix[np.ix_(partners, own_hours)]
-        shared = (~np.isnan(others)).sum(axis=1)
-        enough = shared >= max(min_hours, 1)
-        entries["point_a"] += np.minimum(ids[partners[enough]], ids[row]).tolist()
-        entries["point_b"] += np.maximum(ids[partners[enough]], ids[row]).tolist()
-        entries["shared_hours"] += shared[enough].tolist()
-        entries["correlation"] += _pearson(matrix[row, own_hours], others[enough])
-    return entries
-
-
-def _pearson(own: np.ndarray, others: np.ndarray) -> list[float | None]:
-    """Correlate a vector with each row over the hours that the row has; None where either is constant."""
-    x, y = np.where(np.isnan(others), np.nan, own), others
-    varies = np.all([np.nanmin(side, axis=1) < np.nanmax(side, axis=1) for side in (x, y)], axis=0)
-    x, y = (np.nan_to_num(side - np.nanmean(side, axis=1, keepdims=True)) for side in (x, y))
+def _correlate_tile(sides: np.ndarray, ids: np.ndarray, matrix: np.ndarray, min_hours: int) -> dict[str, np.ndarray]:
+    """``sides`` is -1 and 1 for the two blocks of a tile, or 0 throughout for a tile on the diagonal.
+
+    Matrix products give the sums over each two sensors' shared hours. Where a sensor is constant or nearly
+    so in those hours, the sums cancel, and that entry is worked out again from the values.
+    """
+    left, right = np.flatnonzero(sides <= 0), np.flatnonzero(sides >= 0)
+    present = (~np.isnan(matrix)).astype(float)
+    centred = np.nan_to_num(matrix - np.nanmedian(matrix, axis=1, keepdims=True))
+    shared = present[left] @ present[right].T
+    rows, columns = np.nonzero((shared >= max(min_hours, 1)) & (sides.any() | (left[:, None] < right)))
+    count, first, second = shared[rows, columns], left[rows], right[columns]
+
+    def summed(of_first: np.ndarray, of_second: np.ndarray) -> np.ndarray:
+        return (of_first[left] @ of_second[right].T)[rows, columns]
+
     with np.errstate(all="ignore"):
-        correlation = (x * y).sum(axis=1) / np.linalg.norm(x, axis=1) / np.linalg.norm(y, axis=1)
-    return np.where(varies, np.clip(correlation, -1, 1), None).tolist()
+        x, y = summed(centred, present), summed(present, centred)
+        xx, yy = summed(centred**2, present), summed(present, centred**2)
+        spread_x, spread_y = xx - x * x / count, yy - y * y / count
+        correlation = (summed(centred, centred) - x * y / count) / np.sqrt(spread_x) / np.sqrt(spread_y)
+        for at in np.flatnonzero(~((spread_x > _CANCELLATION * xx) & (spread_y > _CANCELLATION * yy))):
+            correlation[at] = _pearson(matrix[[first[at], second[at]]])
+    return {
+        "point_a": np.minimum(ids[first], ids[second]),
+        "point_b": np.maximum(ids[first], ids[second]),
+        "shared_hours": count.astype(np.int64),
+        "correlation": np.ma.masked_invalid(np.clip(correlation, -1, 1)),
+    }
+
+
+def _pearson(two_rows: np.ndarray) -> float:
+    """The correlation over the hours that both rows have; NaN if either is constant there."""
+    values = two_rows[:, ~np.isnan(two_rows).any(axis=0)]
+    return np.corrcoef(values)[0, 1] if np.ptp(values, axis=1).all() else np.nan

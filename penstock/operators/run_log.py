@@ -31,17 +31,21 @@ from penstock.session import materialize
 from penstock.sinks.layouts import TELEMETRY_PREFIX, by_network
 
 _LONG_LOOKBACK_HOURS = 24 * 366
+_RANGE_KEY = ("started_at", "lookback_hours")
 
 
 def run_ranges(export_runs: DataFrame, measurements: DataFrame) -> DataFrame:
-    """Each succeeded run with the range that it covers, from ``covers_from`` to ``started_at``.
+    """The ranges that succeeded runs cover, from ``covers_from`` to ``started_at``.
 
-    A lookback typed to mean "everything" is cut to the weeks that have readings.
+    Identical ``runs`` share one row, under the ``run_id`` of the last. A lookback typed to mean
+    "everything" is cut to the weeks that have readings.
     """
     started, covers_from = F.col("started_at"), F.col("covers_from")
     runs = export_runs.where(F.col("succeeded") & (F.col("lookback_hours") >= 0))
-    ranges = runs.select(
-        "run_id", started, (floor_time(started, SECOND) - F.lit(HOUR) * F.col("lookback_hours")).alias("covers_from")
+    ranges = (
+        runs.groupBy(*_RANGE_KEY)
+        .agg(F.max("run_id").alias("run_id"), F.count("*").alias("runs"))
+        .withColumn("covers_from", floor_time(started, SECOND) - F.lit(HOUR) * F.col("lookback_hours"))
     )
     if runs.where(F.col("lookback_hours") > _LONG_LOOKBACK_HOURS).isEmpty():
         return ranges
@@ -71,7 +75,7 @@ def with_last_run(readings: DataFrame, ranges: DataFrame) -> DataFrame:
 
 
 def sent_buckets(readings: DataFrame, ranges: DataFrame, width: timedelta = BUCKET_WIDTH) -> DataFrame:
-    """One row per ``run_id``, ``point_id`` and bucket ``timestamp`` in which the run saw a reading.
+    """Each range once per ``point_id`` and bucket ``timestamp`` in which its runs saw a reading.
 
     A run that covers a bucket from its start sends it if any of its readings was there in time. Only
     the bucket in which the run's range starts has to be checked reading by reading.
@@ -83,8 +87,8 @@ def sent_buckets(readings: DataFrame, ranges: DataFrame, width: timedelta = BUCK
 
     bucketed = readings.select("*", bucket(width))
     from_within = lookup(bucketed, _starting_within_buckets(ranges, width), ["timestamp"], condition=_sees())
-    key = ["run_id", "started_at", "point_id", "timestamp"]
-    return from_start.select(key).union(from_within.select(key).distinct())
+    columns = [*ranges.columns, "point_id", "timestamp"]
+    return from_start.select(columns).union(from_within.select(columns).distinct())
 
 
 def run_manifest(
@@ -92,15 +96,15 @@ def run_manifest(
 ) -> DataFrame:
     """Per run and network, the rows exported and whether the file was ``written``, ``empty`` or ``failed``."""
     sent = sent_buckets(point_readings(measurements), run_ranges(export_runs, measurements))
-    sizes = lookup(sent, exported, ["point_id"]).groupBy("run_id", "network").count()
-    written = F.col("count").isNotNull()
+    sizes = lookup(sent, exported, ["point_id"]).groupBy(*_RANGE_KEY, "network").count()
+    written = F.col("succeeded") & F.col("count").isNotNull()
     return (
         export_runs.withColumn("network", F.explode(F.lit(list(NETWORKS))))
-        .join(sizes, ["run_id", "network"], "left")
+        .join(sizes, [*_RANGE_KEY, "network"], "left")
         .select(
             "run_id",
             "network",
-            F.coalesce("count", F.lit(0)).alias("row_count"),
+            F.when(written, F.col("count")).otherwise(0).alias("row_count"),
             F.when(~F.col("succeeded"), "failed").when(written, "written").otherwise("empty").alias("status"),
             F.when(written, by_network(time_stamp(F.col("started_at")), prefix).archive).alias("archive"),
         )
@@ -162,7 +166,7 @@ def last_sent_series(measurements: DataFrame, exported: DataFrame, ranges: DataF
         .groupBy("point_id", bucket(), "started_at", "run_id")
         .agg(mean_reading())
     )
-    sendings = sent_buckets(readings, ranges).groupBy("point_id", "timestamp").agg(F.count("*").alias("times_sent"))
+    sendings = sent_buckets(readings, ranges).groupBy("point_id", "timestamp").agg(F.sum("runs").alias("times_sent"))
     last = versions.groupBy("point_id", "timestamp").agg(F.max(F.struct("started_at", "run_id", "value")).alias("last"))
     rows = last.join(sendings, ["point_id", "timestamp"]).select("point_id", "timestamp", "last.*", "times_sent")
     return as_series(rows, exported)

@@ -1,5 +1,6 @@
 """Analyses that SQL cannot state, against brute force or their promised error, and a few worked by hand."""
 
+import math
 from collections import defaultdict
 from itertools import pairwise
 from statistics import fmean, median, pstdev
@@ -167,6 +168,21 @@ def test_chatty_points(spark, folder):
         assert own >= 0.01 * total and figures == (pytest.approx(own, abs=0.01 * total), total)
 
 
+def test_correlation_is_exact_for_sensors_that_barely_vary_in_their_shared_hours(spark, tables_of):
+    wave = [math.sin(hour) for hour in range(30)]
+    histories = {1: wave, 2: [0.1] * 30 + [7.0] * 60, 3: [1e6 - 1e-3 * each for each in wave] + [0.0] * 60}
+    tables = tables_of(
+        sensor_registry=[("AGUA", "S", str(point)) for point in histories],
+        measurements=[
+            reading(point, at("00:00") + hour * HOUR, 2 + value)
+            for point, values in histories.items()
+            for hour, value in enumerate(values)
+        ],
+    )
+    found = analytics.subnet_sensor_correlation(spark, tables.folder).drop("subnet")
+    assert rows_of(found) == [(1, 2, 30, None), (1, 3, 30, pytest.approx(-1)), (2, 3, 90, pytest.approx(-1))]
+
+
 def test_coverage_of_chosen_equipment_or_points(tables_of):
     tables = tables_of(**TABLES)
 
