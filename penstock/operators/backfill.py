@@ -59,17 +59,26 @@ def backfill_series(
     end: datetime,
     days: int = CHUNK_DAYS,
     width: timedelta = BUCKET_WIDTH,
+    legacy: bool = False,
 ) -> DataFrame:
-    """The series of a range with each row's ``chunk``. Buckets are formed first, so none is ever split."""
-    series = telemetry_series(in_range(measurements, start, end), exported, width)
-    return series.withColumn("chunk", _chunk_of(F.col("timestamp"), wall_clock(start), wall_clock(end), days))
+    """The series of a range with each row's ``chunk``. Buckets are formed first, so none is ever split.
+
+    With ``legacy`` it is the series that the legacy rule gave, holes and overshoot included.
+    """
+    first, last = wall_clock(start), wall_clock(end)
+    if legacy:
+        readings = in_range(measurements, start, end + days * DAY).where(_legacy_reads(first, last, days))
+    else:
+        readings = in_range(measurements, start, end)
+    series = telemetry_series(readings, exported, width)
+    return series.withColumn("chunk", _chunk_of(F.col("timestamp"), first, last, days))
 
 
 def legacy_gap_audit(measurements: DataFrame, start: datetime, end: datetime, days: int = CHUNK_DAYS) -> DataFrame:
     """Per point, the readings ``requested``, those the legacy rule ``skipped``, and its ``overshoot``."""
     time, first, last = F.col("measure_datetime"), wall_clock(start), wall_clock(end)
     requested = time <= last
-    read = time <= _legacy_end(first, last, _chunk_of(time, first, last, days), days)
+    read = _legacy_reads(first, last, days)
     skipped = F.when(requested & ~read, time)
     return (
         point_readings(in_range(measurements, start, end + days * DAY))
@@ -95,6 +104,12 @@ def _chunk_of(time: Column, start: Column, end: Column, days: int) -> Column:
     return F.least(_periods(start, F.greatest(time, start), days), last_chunk(start, end, days))
 
 
+def _legacy_reads(start: Column, end: Column, days: int) -> Column:
+    """Whether the legacy rule read a reading that was measured at ``start`` or later."""
+    time = F.col("measure_datetime")
+    return time <= _legacy_end(start, end, _chunk_of(time, start, end, days), days)
+
+
 def _legacy_end(start: Column, end: Column, chunk: Column, days: int) -> Column:
     a_day_early = chunk_start(start, chunk, days) + F.lit((days - 1) * DAY)
     return F.when(last_chunk(start, end, days) == 0, end).otherwise(a_day_early)

@@ -15,6 +15,7 @@ from penstock.operators.readings import LOOKBACK, in_lookback, point_details, po
 from penstock.operators.registry import subnet_sensors
 from penstock.operators.signals import LITRES_PER_M3
 from penstock.scaling.graphs import components, nearest_sources
+from penstock.scaling.joins import lookup
 from penstock.schemas import WATER
 from penstock.session import materialize
 
@@ -75,8 +76,7 @@ def zones(registry: DataFrame) -> DataFrame:
     one_subnet_each = links.groupBy("graph", "link").agg(F.min("node").alias("node"))
     sensors = one_subnet_each.join(labels, ["graph", "node"]).groupBy(keys).agg(F.count("*").alias("zone_sensors"))
     return (
-        labels.join(subnets, keys)
-        .join(sensors, keys)
+        lookup(labels, subnets.join(sensors, keys), keys)
         .select("graph", "node", "component", "zone_subnets", "zone_sensors")
         .withColumnsRenamed({"graph": "network", "node": "subnet", "component": "zone"})
     )

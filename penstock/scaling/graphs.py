@@ -6,13 +6,13 @@ Each pass is written to the shared scratch folder, so a lost executor costs only
 from __future__ import annotations
 
 from collections import defaultdict
-from functools import reduce
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from penstock.scaling.groups import per_group
+from penstock.scaling.joins import lookup
 from penstock.schemas import INT, TEXT, schema_of
 from penstock.session import materialize, scratch_folder
 
@@ -96,7 +96,7 @@ def _advance(links: DataFrame, frontier: DataFrame, previous: DataFrame, hops: i
     """The next frontier. Links have no direction, so only the last two frontiers can be met again."""
     touched = links.join(frontier, ["graph", "node"]).groupBy("graph", "link").agg(F.min("source").alias("source"))
     reached = links.join(touched, ["graph", "link"]).groupBy("graph", "node").agg(F.min("source").alias("source"))
-    known = reduce(DataFrame.union, [found.select("graph", "node") for found in (frontier, previous)])
+    known = frontier.union(previous)
     return reached.join(known, ["graph", "node"], "anti").withColumn("hops", F.lit(hops))
 
 
@@ -106,12 +106,12 @@ def _finish_small_components(links: DataFrame, frontier: DataFrame, hops: int) -
     placed = materialize(links.join(components(links), ["graph", "node"]))
     keys = ["graph", "component"]
     large = placed.groupBy(*keys).count().where(F.col("count") > LINKS_IN_MEMORY)
-    small = placed.join(large, keys, "anti").join(frontier.drop("hops"), ["graph", "node"], "left")
+    small = lookup(placed, large, keys, "anti").join(frontier.drop("hops"), ["graph", "node"], "left")
 
     def search(node: np.ndarray, link: np.ndarray, source: np.ndarray) -> dict[str, list]:
         return _search_in_memory(node, link, source, hops)
 
-    return per_group(small, keys, search, _FOUND), materialize(placed.join(large, keys, "semi").drop("component"))
+    return per_group(small, keys, search, _FOUND), materialize(lookup(placed, large, keys, "semi").drop("component"))
 
 
 def _search_in_memory(nodes: np.ndarray, links: np.ndarray, sources: np.ndarray, hops: int) -> dict[str, list]:

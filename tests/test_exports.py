@@ -10,6 +10,7 @@ from penstock.jobs import publish, telemetry
 from penstock.jobs.consumption import export_consumption, export_consumption_csv, export_requested_consumption
 from penstock.jobs.recovery import catch_up, reconcile
 from penstock.jobs.telemetry import export_backfill, export_telemetry, export_telemetry_csv
+from penstock.operators.backfill import backfill_series
 from penstock.operators.series import telemetry_series
 from penstock.session import settings
 from penstock.sources.archives import read_telemetry_archives
@@ -89,6 +90,13 @@ def test_a_range_of_under_one_more_day_is_a_single_chunk(fortnight, tmp_path):
     assert [(each.key, each.row_count) for each in deliveries] == [(("AGUA", 0), 5 * 36), (("ESGOTO", 0), 1)]
 
 
+def test_the_legacy_rule_loses_a_day_per_chunk_and_overshoots(fortnight):
+    inputs = (fortnight.measurements(), fortnight.exported(), at("00:00"), at("00:00", day=6))
+    at_noon = backfill_series(*inputs, days=4, legacy=True).where("hour(timestamp) = 12 AND minute(timestamp) = 0")
+    days = [(chunk, time.day) for chunk, time in rows_of(at_noon, "chunk", "timestamp")]
+    assert days == [(0, 1), (0, 2), (0, 3), (1, 5), (1, 6), (1, 7)]
+
+
 def test_a_stopped_backfill_resumes_and_a_longer_one_redoes_the_short_chunk(spark, fortnight, tmp_path, monkeypatch):
     def backfill(last_day):
         arguments = (fortnight, fortnight.registry(), tmp_path, at("00:00"), at("12:00", last_day))

@@ -1,6 +1,7 @@
 """The ways that large or skewed data takes, forced by lowering their thresholds, and the shape of plans."""
 
 import random
+from string import ascii_letters
 
 import numpy as np
 import pytest
@@ -143,6 +144,28 @@ def test_the_search_follows_chains_of_any_length_and_ties_go_to_the_smallest_sou
     )
 
 
+def test_components_and_nearest_sources_of_random_graphs_match_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(graphs, "HOPS_BEFORE_SPLITTING", 2)
+    chance, links, sources, labels, nearest = random.Random(4), [], [], [], []
+    for graph in map(str, range(60)):
+        pairs = {(chance.choice(ascii_letters), chance.randrange(45)) for _ in range(chance.randrange(1, 90))}
+        nodes = sorted({node for node, _ in pairs})
+        starts = chance.sample(nodes, min(3, len(nodes)))
+        links += [(graph, *pair) for pair in pairs]
+        sources += [(graph, node, 0) for node in starts]
+        for node in nodes:
+            hops = {node: 0}
+            for step in range(1, len(nodes)):
+                touched = {link for other, link in pairs if other in hops}
+                hops = {other: step for other, link in pairs if link in touched} | hops
+            labels.append((graph, node, min(hops)))
+            if reachable := [(hops[start], start) for start in starts if start in hops]:
+                nearest.append((graph, node, *min(reachable)))
+    frame = small_frame(spark, links, LINKS)
+    assert rows_of(graphs.components(frame)) == sorted(labels)
+    assert rows_of(graphs.nearest_sources(frame, small_frame(spark, sources, LINKS))) == sorted(nearest)
+
+
 def test_the_series_needs_one_pruned_and_filtered_scan_and_no_python(spark, sample_folder, capsys):
     tables = Tables(spark, sample_folder)
     with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
