@@ -7,7 +7,7 @@ library uses the expressions here instead.
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -31,6 +31,11 @@ def wall_clock(moment: datetime) -> Column:
     return F.lit(moment.isoformat()).cast("timestamp_ntz")
 
 
+def calendar_day(day: date) -> Column:
+    """A date literal. Unlike ``lit`` it takes any year, such as those of placeholder dates."""
+    return F.lit(day.isoformat()).cast("date")
+
+
 def micros_between(earlier: Column, later: Column) -> Column:
     return F.call_function("div", later - earlier, F.lit(MICROSECOND))
 

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from penstock.functions.dates import is_blank, month_number, month_of, requested_date
+from penstock.functions.times import calendar_day
 from penstock.functions.values import finite_or_null, is_finite
 from penstock.scaling.joins import lookup
 from penstock.schemas import CONSUMPTION, CONSUMPTION_FILE
@@ -15,7 +16,7 @@ from penstock.schemas import CONSUMPTION, CONSUMPTION_FILE
 
 def for_ref_date(consumption: DataFrame, ref_date: date | Column) -> DataFrame:
     """The rows of exactly one reference date. Interim loads later in the month do not match the 1st."""
-    return consumption.where(F.col("ref_date") == ref_date)
+    return consumption.where(F.col("ref_date") == (calendar_day(ref_date) if isinstance(ref_date, date) else ref_date))
 
 
 def exported_columns(consumption: DataFrame) -> DataFrame:

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Collection
 from datetime import datetime, timedelta
+from operator import ge, le
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from penstock.functions.times import wall_clock
+from penstock.functions.times import calendar_day, wall_clock
 from penstock.functions.values import clamp_negative, is_finite
 from penstock.scaling.joins import lookup
 
@@ -25,12 +26,11 @@ def in_range(measurements: DataFrame, start: datetime | None, end: datetime | No
 
     A landed table is also filtered on its ``day`` column, so that only those days are read.
     """
-    time, day = F.col("measure_datetime"), F.col("day")
-    by_day = "day" in measurements.columns
-    if start is not None:
-        measurements = measurements.where((time >= wall_clock(start)) & (day >= start.date() if by_day else True))
-    if end is not None:
-        measurements = measurements.where((time <= wall_clock(end)) & (day <= end.date() if by_day else True))
+    for bound, admits in ((start, ge), (end, le)):
+        if bound is not None:
+            measurements = measurements.where(admits(F.col("measure_datetime"), wall_clock(bound)))
+            if "day" in measurements.columns:
+                measurements = measurements.where(admits(F.col("day"), calendar_day(bound.date())))
     return measurements
 
 

@@ -2,29 +2,46 @@
 
 from __future__ import annotations
 
+import io
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DataType, StructField, StructType
 
-from penstock.locations import PathLike
-from penstock.schemas import LINE_END, SEPARATOR, FileFormat
+from penstock.locations import Location, PathLike
+from penstock.schemas import SEPARATOR, TEXT, FileFormat, schema_of
+from penstock.sources.records import for_each_split, parse_records, skip_header, splits_frame
 
 
 def read_csv_folders(
     spark: SparkSession, folder: PathLike, file_format: FileFormat, key: str, key_type: DataType
 ) -> DataFrame:
     """The records under ``folder/<key>=<value>/``, with ``key`` first. A malformed file fails the job."""
-    records = spark.read.csv(
-        str(folder),
-        schema=StructType([*file_format.schema, StructField(key, key_type)]),
-        sep=SEPARATOR,
-        lineSep=LINE_END,
-        escape='"',
-        header=True,
-        enforceSchema=False,
-        multiLine=file_format.free_text,
-        nanValue="nan",
-        positiveInf="inf",
-        negativeInf="-inf",
-        mode="FAILFAST",
-    )
-    return records.select(key, *file_format.schema.names)
+    root = Location.of(spark, folder)
+    schema = StructType([*file_format.schema, StructField(key, TEXT)])
+    if file_format.free_text:
+        records = _read_free_text(spark, root, file_format, schema)
+    else:
+        spellings = {"nanValue": "nan", "positiveInf": "inf", "negativeInf": "-inf"}
+        records = spark.read.csv(
+            root.uri, schema, sep=SEPARATOR, escape='"', header=True, enforceSchema=False, mode="FAILFAST", **spellings
+        )
+    return records.select(records[key].cast(key_type), *file_format.schema.names)
+
+
+def _read_free_text(spark: SparkSession, root: Location, file_format: FileFormat, schema: StructType) -> DataFrame:
+    """Spark's CSV reader cannot split such files either, and it drops some control characters in quotes."""
+    key, files, total_bytes = schema.names[-1], [], 0
+    for folder in (name for name in root.names() if name.startswith(f"{key}=")):
+        for entry in (root / folder).entries():
+            if not entry.base_name.startswith(("_", ".")):
+                files.append({"path": f"{folder}/{entry.base_name}", "value": folder.removeprefix(f"{key}=")})
+                total_bytes += entry.size
+
+    def read(file: dict) -> Iterator[pa.Table]:
+        with io.BufferedReader((root / file["path"]).open_read()) as stream:
+            skip_header(stream, file_format.header, file["path"])
+            yield from parse_records(stream, file_format.schema, **{key: file["value"]})
+
+    return for_each_split(splits_frame(spark, files, schema_of(path=TEXT, value=TEXT), total_bytes), read, schema)

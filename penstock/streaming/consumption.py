@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from penstock.functions.times import calendar_day
 from penstock.jobs.consumption import consumption_folder
 from penstock.locations import PathLike
 from penstock.sinks.archives import write_archives
@@ -32,7 +33,7 @@ def start_consumption_export(
     folder = consumption_folder(stream.sparkSession, destination)
 
     def refresh(rows: DataFrame, batch: Batch) -> None:
-        if dates := [row.ref_date for row in rows.select("ref_date").distinct().collect()]:
+        if dates := [calendar_day(row.ref_date) for row in rows.select("ref_date").distinct().collect()]:
             table.append(rows, batch)
             write_archives(table.read().where(F.col("ref_date").isin(dates)), by_ref_date(prefix), folder)
 

@@ -19,6 +19,7 @@ from penstock.sinks import archives as archive_sink
 from penstock.sinks.archives import Delivery, write_archives
 from penstock.sinks.layouts import by_network, by_ref_date
 from penstock.sources import archives as archive_source
+from penstock.sources import records as record_source
 from penstock.sources.archives import find_bad_archives, read_archives, read_telemetry_archives
 from tests.compare import assert_same_rows, rows_of
 from tests.worked_example import at
@@ -102,7 +103,7 @@ def test_records_are_not_taken_to_be_small_enough_to_broadcast(spark, series, la
 
 
 def test_line_breaks_survive_the_ends_of_chunks(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(archive_source, "_BYTES_PER_CHUNK", 7)
+    monkeypatch.setattr(record_source, "_BYTES_PER_CHUNK", 7)
     rows = [(None, 'x"' * size + "\r\n" * size + "\n", 1.0, None, size, date(2024, 1, 1)) for size in range(20)]
     mart = small_frame(spark, rows, CONSUMPTION)
     write_archives(mart, by_ref_date(), tmp_path)

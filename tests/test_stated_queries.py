@@ -1,5 +1,8 @@
 """Every query that has SQL must agree with it."""
 
+import random
+from datetime import date
+
 import pytest
 
 from penstock.cli import QUERIES
@@ -23,6 +26,17 @@ def test_on_the_sample_utility(spark, sample_folder, name):
     assert_same_rows(QUERIES[name](spark, sample_folder), run_sql(sample_folder, sql.statement(name)))
 
 
+@pytest.mark.parametrize("name", ["consumption_archives", "consumption_csv_export", "stream_consumption_export"])
+def test_on_random_text_and_extreme_dates(spark, tmp_path, name):
+    # The garbled tags are made up for the test.
+    chance, characters = random.Random(5), '"";\\\r\n \t\x00\x01\x03\ufeff\u2028#aé'
+    dates = [date.min, date(1582, 10, 10), date.max]
+    tags = ["".join(chance.choices(characters, k=chance.randrange(90))) for _ in range(30_000)]
+    rows = [(None, tag, 10 ** chance.uniform(-320, 20), 0.5, 1, chance.choice(dates)) for tag in tags]
+    folder = write_tables(tmp_path, consumption=rows)
+    assert_same_rows(QUERIES[name](spark, folder), run_sql(folder, sql.statement(name)))
+
+
 @pytest.mark.parametrize(
     "name",
     [
