@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -79,7 +79,7 @@ def start_alarms(
         first, last = arrivals.agg(F.min("received_at"), F.max("received_at")).collect()[0]
         if first is None and tables.state.version:
             return
-        changed_from, settled_before = ((moment or datetime.max) - lateness for moment in (first, last))
+        changed_from, settled_before = (wall_clock(time or datetime.max) - F.lit(lateness) for time in (first, last))
         readings = readings_of_kind(accepted(arrivals, lateness), points, ["pressure"])
         readings = readings.withColumn("weight", F.lit(1).cast("bigint"))
         if tables.state.version:
@@ -91,24 +91,23 @@ def start_alarms(
     return start_batches(stream, advance, checkpoint, interval)
 
 
-def _record(table: StoredTable, alarms: DataFrame, changed_from: datetime, batch: Batch) -> None:
+def _record(table: StoredTable, alarms: DataFrame, changed_from: Column, batch: Batch) -> None:
     """Upsert the alarms, and withdraw stored ones that the new readings have undone.
 
     Every alarm that could have changed gets a withdrawal, which ranks just below its confirmation.
     """
     versions = alarms.withColumns({"withdrawn": F.lit(False), "month": month_of("opened_at")})
     if table.version:
-        since = wall_clock(changed_from)
-        recent = table.read().where((F.col("month") >= month_of(since)) & (F.col("opened_at") >= since))
+        recent = table.read().where((F.col("month") >= month_of(changed_from)) & (F.col("opened_at") >= changed_from))
         versions = versions.unionByName(recent.drop("revision").withColumn("withdrawn", F.lit(True)))
     revision = F.lit(2 * batch.number).cast("bigint") + (~F.col("withdrawn")).cast("int")
     latest = greatest_wins(["month", *_ALARM[:2]], ["revision", *_ALARM[2:], "withdrawn"])
     table.upsert(latest(versions.withColumn("revision", revision)), latest, batch)
 
 
-def _next_state(known: DataFrame, alarms: DataFrame, settled_before: datetime) -> DataFrame:
-    """The unsettled readings, after one weighted low reading for the settled part of an open alarm."""
-    time, horizon = F.col("measure_datetime"), wall_clock(settled_before)
+def _next_state(known: DataFrame, alarms: DataFrame, horizon: Column) -> DataFrame:
+    """The readings from ``horizon`` on, after one weighted low reading for the earlier part of an open alarm."""
+    time = F.col("measure_datetime")
     spanning = alarms.where((F.col("opened_at") < horizon) & (F.coalesce("cleared_at", horizon) >= horizon))
     settled = lookup(known.where(time < horizon), spanning, ["point_id"], "semi", time >= F.col("opened_at"))
     carried = settled.groupBy("point_id").agg(

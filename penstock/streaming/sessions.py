@@ -1,4 +1,4 @@
-"""When each piece of equipment is in contact, judged by the arrival of its readings."""
+"""When each piece of equipment is in contact, going by the arrival of its readings."""
 
 from __future__ import annotations
 

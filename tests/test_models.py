@@ -1,4 +1,4 @@
-"""The models, judged on data that they were not trained on."""
+"""The models, measured on data that they were not trained on."""
 
 import math
 import random
