@@ -8,7 +8,7 @@ from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, NumericType, StringType, StructType
 
 BROADCAST_BYTES = 64 * 1024**2
 
@@ -25,8 +25,8 @@ def lookup(
 ) -> DataFrame:
     """Join on equal ``keys`` and an optional further ``condition``; ``how`` is inner, left, semi or anti.
 
-    The dimension, which must have flat columns, is measured first. Up to ``BROADCAST_BYTES`` it is
-    broadcast and the facts stay where they are. Beyond that the join is shuffled, with hot keys salted.
+    The dimension is measured first. Up to ``BROADCAST_BYTES`` it is broadcast and the facts stay where
+    they are. Beyond that the join is shuffled, with hot keys salted.
     """
     if _size_in_bytes(dimension) <= BROADCAST_BYTES:
         return _join(facts, F.broadcast(dimension), keys, how, condition)
@@ -41,11 +41,20 @@ def lookup(
 
 
 def _size_in_bytes(rows: DataFrame) -> int:
-    texts = [field.name for field in rows.schema if isinstance(field.dataType, StringType)]
-    row_size = sum((F.coalesce(F.octet_length(name), F.lit(0)) for name in texts), F.lit(8 + 8 * len(rows.columns)))
+    row_size = sum((_value_size(F.col(field.name), field.dataType) for field in rows.schema), F.lit(8))
     return rows.agg(F.sum(row_size)).collect()[0][0] or 0
 
 
+def _value_size(value: Column, kind: DataType) -> Column | int:
+    if isinstance(kind, StringType | BinaryType):
+        return 8 + F.coalesce(F.octet_length(value), F.lit(0))
+    if isinstance(kind, ArrayType) and isinstance(kind.elementType, NumericType):
+        return 24 + 8 * F.coalesce(F.array_size(value), F.lit(0))
+    if isinstance(kind, ArrayType | MapType | StructType):
+        raise TypeError(f"cannot measure a column of type {kind.simpleString()}")
+    return 8
+
+
 def _join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, condition: Column | None) -> DataFrame:
     renamed = {key: f"_right_{key}" for key in keys}
     tests = [F.col(key) == F.col(other) for key, other in renamed.items()]

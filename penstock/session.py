@@ -68,10 +68,13 @@ def scratch_folder(spark: SparkSession, purpose: str) -> Location:
     return scratch_root(spark) / f"{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into a scratch table, which cuts the lineage and gives Spark its true size."""
+def materialize(rows: DataFrame, options: Mapping[str, str] | None = None) -> DataFrame:
+    """Compute ``rows`` once into a scratch table, which cuts the lineage and gives Spark its true size.
+
+    ``options`` go to the Parquet writer.
+    """
     folder = scratch_folder(rows.sparkSession, "table").uri
-    rows.write.parquet(folder)
+    rows.write.options(**(options or {})).parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
