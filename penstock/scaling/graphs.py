@@ -1,6 +1,8 @@
 """Connected components and nearest-source search as iterated joins.
 
-Each pass is written to the shared scratch folder, so a lost executor costs only part of one pass.
+Each pass is written to the shared scratch folder, so a lost executor costs only part of one pass. A large
+component's edges all come to point at one node, and one link may join any number of nodes, so every join on a
+node or link is a ``lookup``, which leaves the edges where they are or salts the hot keys.
 """
 
 from __future__ import annotations
@@ -31,10 +33,10 @@ def components(links: DataFrame) -> DataFrame:
     MapReduce and Beyond" (2014), whose number of passes grows with the logarithm of a chain's length.
     """
     centres = links.groupBy("graph", "link").agg(F.min("node").alias("smaller"))
-    stars = links.join(centres, ["graph", "link"]).where(F.col("node") != F.col("smaller"))
+    stars = lookup(links, centres, ["graph", "link"]).where(F.col("node") != F.col("smaller"))
     edges = materialize(stars.select("graph", "node", "smaller", F.lit(True).alias("moved")).distinct())
     while not edges.where("moved").isEmpty():
-        edges = materialize(_gather_smaller_neighbours(_skip_to_grandparents(edges)))
+        edges = materialize(_gather_smaller_neighbours(materialize(_skip_to_grandparents(edges))))
     nodes = links.select("graph", "node").distinct()
     return nodes.join(edges, ["graph", "node"], "left").select(
         "graph", "node", F.coalesce("smaller", "node").alias("component")
@@ -44,7 +46,7 @@ def components(links: DataFrame) -> DataFrame:
 def _skip_to_grandparents(edges: DataFrame) -> DataFrame:
     """Large-star step: an edge's smaller end moves on to its own smallest neighbour."""
     parents = edges.groupBy("graph", "node").agg(F.min("smaller").alias("parent"))
-    return edges.join(parents.withColumnRenamed("node", "smaller"), ["graph", "smaller"], "left").select(
+    return lookup(edges, parents.withColumnRenamed("node", "smaller"), ["graph", "smaller"], "left").select(
         "graph", "node", F.coalesce("parent", "smaller").alias("smaller"), F.col("parent").isNotNull().alias("moved")
     )
 
@@ -53,7 +55,7 @@ def _gather_smaller_neighbours(edges: DataFrame) -> DataFrame:
     """Small-star step: a node's other smaller neighbours are attached to its smallest one."""
     parents = edges.groupBy("graph", "node").agg(F.min("smaller").alias("parent"))
     moves = F.col("smaller") != F.col("parent")
-    rewired = edges.join(parents, ["graph", "node"]).select(
+    rewired = lookup(edges, parents, ["graph", "node"]).select(
         "graph",
         F.when(moves, F.col("smaller")).otherwise(F.col("node")).alias("node"),
         F.col("parent").alias("smaller"),
@@ -94,8 +96,8 @@ def nearest_sources(links: DataFrame, sources: DataFrame) -> DataFrame:
 
 def _advance(links: DataFrame, frontier: DataFrame, previous: DataFrame, hops: int) -> DataFrame:
     """The next frontier. Links have no direction, so only the last two frontiers can be met again."""
-    touched = links.join(frontier, ["graph", "node"]).groupBy("graph", "link").agg(F.min("source").alias("source"))
-    reached = links.join(touched, ["graph", "link"]).groupBy("graph", "node").agg(F.min("source").alias("source"))
+    touched = lookup(links, frontier, ["graph", "node"]).groupBy("graph", "link").agg(F.min("source").alias("source"))
+    reached = lookup(links, touched, ["graph", "link"]).groupBy("graph", "node").agg(F.min("source").alias("source"))
     known = frontier.union(previous)
     return reached.join(known, ["graph", "node"], "anti").withColumn("hops", F.lit(hops))
 
