@@ -69,12 +69,12 @@ def score_texts(
     unigram_total = train_tokens + smoothing.added * (kinds + 1)
 
     def grams_to_count(block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        tokens = _Tokens.of(block)
+        tokens = Tokens.of(block)
         grams = tokens.grams(order)
         return grams.ravel(), grams[tokens.learned & tokens.has_room_for(order)]
 
     def score(block: pa.Table, counts: np.ndarray) -> pa.Table:
-        tokens = _Tokens.of(block)
+        tokens = Tokens.of(block)
         grams = distinct_numbers(tokens.grams(order))
         automaton = BackoffAutomaton.compile(grams, counts, unigram_total, smoothing)
         word_counts = counts[grams[0]]
@@ -95,7 +95,7 @@ def _training_totals(blocks: Blocks) -> tuple[int, int]:
     """How many training tokens there are, and of how many kinds."""
 
     def count_words(block: pa.Table) -> pa.Table:
-        tokens = _Tokens.of(block)
+        tokens = Tokens.of(block)
         words, counts = np.unique(tokens.words[tokens.learned], return_counts=True)
         return pa.table({"word": words.view(np.int64), "n": counts})
 
@@ -105,7 +105,7 @@ def _training_totals(blocks: Blocks) -> tuple[int, int]:
 
 
 @dataclass(frozen=True)
-class _Tokens:
+class Tokens:
     """A block's tokens as a ring: the end token of each text is also the history that the next one starts with."""
 
     words: np.ndarray
@@ -113,11 +113,11 @@ class _Tokens:
     learned: np.ndarray
 
     @staticmethod
-    def of(block: pa.Table) -> _Tokens:
+    def of(block: pa.Table) -> Tokens:
         words = Texts.of(block["text"]).lower().words()
         sizes = words.counts + 1
         learned = np.repeat(~block["held_out"].to_numpy(), sizes)
-        return _Tokens(np.insert(words.fingerprints, words.offsets[1:], _END), offsets_of(sizes), learned)
+        return Tokens(np.insert(words.fingerprints, words.offsets[1:], _END), offsets_of(sizes), learned)
 
     def grams(self, order: int) -> np.ndarray:
         """Row k holds the fingerprints of the k + 1 tokens that end at each position."""
@@ -190,10 +190,10 @@ class BackoffAutomaton:
         firsts = np.arange(0, len(words), _LANE_TOKENS)
         states, weights = np.full(len(firsts), self.root), []
         for step in range(1 - self.order, _LANE_TOKENS):
-            weights.append(self._advance(states, words.take(firsts + step, mode="wrap")))
+            weights.append(self.advance(states, words.take(firsts + step, mode="wrap")))
         return np.stack(weights[self.order - 1 :], axis=1).ravel()[: len(words)]
 
-    def _advance(self, states: np.ndarray, words: np.ndarray) -> np.ndarray:
+    def advance(self, states: np.ndarray, words: np.ndarray) -> np.ndarray:
         """Move each of ``states`` over its word, in place, and return the weights of the arcs taken."""
         weights, waiting = np.zeros(len(states)), np.arange(len(states))
         while len(waiting):
