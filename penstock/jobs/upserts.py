@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
+import logging
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from penstock.functions.dates import month_of
-from penstock.functions.values import merged_summary
 from penstock.locations import Location, PathLike
 from penstock.operators.readings import in_range, point_readings
 from penstock.operators.registry_files import ENTRY, complete_fetches, validity_periods
@@ -17,16 +17,18 @@ from penstock.operators.series import BUCKET_WIDTH, SERIES_KEY, equipment_bucket
 from penstock.operators.sketches import daily_activity, merge_activity
 from penstock.schemas import EXPORT_RUNS
 from penstock.session import materialize
-from penstock.sinks.merges import greatest_wins, shard_of
+from penstock.sinks.merges import SUMMED_STATS, Merge, greatest_wins, shard_of
 from penstock.sinks.stored_table import Batch, StoredTable
 
+log = logging.getLogger(__name__)
+
 
 def upsert_readings(measurements: DataFrame, path: PathLike) -> StoredTable:
     """Keep one current reading per point and time: the one received last, and of those the largest."""
     merge = greatest_wins(
         ["day", "point_id", "measure_datetime"],
         ["received_at", "calculated_measure"],
-        F.min("first_received_at").alias("first_received_at"),
+        first_received_at="min(first_received_at)",
     )
     readings = point_readings(measurements).withColumns(
         {"day": F.to_date("measure_datetime"), "first_received_at": F.col("received_at")}
@@ -44,12 +46,8 @@ def merge_bucket_stats(
     Sums would count a repeated load twice, so the table remembers the name of each ``load``. If a point
     has moved, a revised bucket takes the equipment of the later ``version``.
     """
-
-    def merge(stats: DataFrame) -> DataFrame:
-        equipment = [F.max_by(name, "version").alias(name) for name in ("equipment_id", "equipment_name")]
-        buckets = stats.groupBy("day", "point_id", "timestamp")
-        return with_mean(buckets.agg(*equipment, *merged_summary(), F.max("version").alias("version")))
-
+    equipment = {name: f"max_by({name}, version)" for name in ("equipment_id", "equipment_name")}
+    merge = Merge(["day", "point_id", "timestamp"], {**equipment, **SUMMED_STATS, "version": "max(version)"})
     table = StoredTable(measurements.sparkSession, path, "day")
     stats = with_mean(equipment_bucket_stats(measurements, installed, width)).withColumns(
         {"version": F.lit(table.version + 1), "day": F.to_date("timestamp")}
@@ -62,7 +60,7 @@ def merge_daily_activity(measurements: DataFrame, path: PathLike, load: str) ->
     """Fold a named load into the stored daily sketches, from which weeks and months can be estimated."""
     daily = daily_activity(measurements).withColumn("month", month_of("day"))
     table = StoredTable(measurements.sparkSession, path, "month")
-    table.upsert(daily, lambda summaries: merge_activity(summaries, "month", "day"), Batch(load))
+    table.upsert(daily, merge_activity("month", "day"), Batch(load))
     return table
 
 
@@ -71,7 +69,7 @@ def upsert_consumption(consumption: DataFrame, path: PathLike) -> StoredTable:
     merge = greatest_wins(
         ["month", "tag", "datetime"],
         ["ref_date", "value", "profit", "connections"],
-        F.min("first_ref_date").alias("first_ref_date"),
+        first_ref_date="min(first_ref_date)",
     )
     rows = consumption.dropna(subset=["tag", "datetime", "ref_date"]).withColumns(
         {"month": month_of("datetime"), "first_ref_date": F.col("ref_date")}
@@ -96,9 +94,7 @@ def apply_export_runs(
     ranges = run_ranges(pending, measurements)
     earliest, latest = ranges.agg(F.min("covers_from"), F.max("started_at")).collect()[0]
     covered = in_range(measurements, earliest, latest) if earliest else measurements.where(F.lit(False))
-    merge = greatest_wins(
-        ["day", *SERIES_KEY], ["started_at", "run_id", "value"], F.sum("times_sent").alias("times_sent")
-    )
+    merge = greatest_wins(["day", *SERIES_KEY], ["started_at", "run_id", "value"], times_sent="sum(times_sent)")
     table.upsert(last_sent_series(covered, exported, ranges).withColumn("day", F.to_date("timestamp")), merge)
     return table
 
@@ -109,10 +105,7 @@ def _unapplied_runs(ledger: StoredTable, export_runs: DataFrame, applied_version
     A run is entered in the ledger with the version of the table that is to hold it, and keeps its first
     entry. Those entered for a version that does not exist yet include the runs of an interrupted call.
     """
-
-    def first_entries(runs: DataFrame) -> DataFrame:
-        return runs.groupBy("month", *EXPORT_RUNS.names).agg(F.min("version").alias("version"))
-
+    first_entries = Merge(["month", *EXPORT_RUNS.names], {"version": "min(version)"})
     entries = export_runs.withColumns({"month": month_of("started_at"), "version": F.lit(applied_version + 1)})
     ledger.upsert(first_entries(entries), first_entries)
     return ledger.read().where(F.col("version") > applied_version)
@@ -121,7 +114,7 @@ def _unapplied_runs(ledger: StoredTable, export_runs: DataFrame, applied_version
 def merge_registry_fetches(registry_files: DataFrame, path: PathLike) -> StoredTable:
     """Extend the history of when each registry entry was valid, closing the entries that left their list.
 
-    A list's fetches must be offered in order; those up to the last one merged are taken for repeats.
+    A list's fetches must be offered in order; those up to the last one merged are skipped and reported.
     Failed and empty downloads say nothing about the entries and close none.
     """
     table = StoredTable(registry_files.sparkSession, path, "shard")
@@ -130,7 +123,11 @@ def merge_registry_fetches(registry_files: DataFrame, path: PathLike) -> StoredT
         history = table.read()
         progress = history.groupBy("list_name").agg(F.max("merged_through").alias("merged_through"))
         is_new = F.col("merged_through").isNull() | (F.col("fetch") > F.col("merged_through"))
-        fetches = fetches.join(progress, "list_name", "left").where(is_new).drop("merged_through")
+        offered = fetches.join(progress, "list_name", "left")
+        skipped, example = offered.where(~is_new).agg(F.count("*"), F.min("fetch.fetch_id")).first()
+        if skipped:
+            log.warning("%d fetch(es) are repeats or out of order and are skipped, such as fetch %d", skipped, example)
+        fetches = offered.where(is_new).drop("merged_through")
         still_valid = history.where(F.col("valid_to").isNull()).drop("merged_through")
     periods = validity_periods(materialize(fetches), still_valid)
     merge = greatest_wins(["shard", *ENTRY, "first_fetch_id", "valid_from"], ["merged_through", "valid_to"])

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from penstock.functions.times import seconds_between
 from penstock.operators.readings import point_readings, usable_readings, with_points
 from penstock.operators.series import bucket
+from penstock.sinks.merges import Merge
 
 # Quantiles are off by at most 1/2000 in rank; distinct counts are exact up to 2^14 and then within about 1%.
 _QUANTILE_ACCURACY = 2000
@@ -45,10 +46,10 @@ def daily_activity(measurements: DataFrame) -> DataFrame:
     )
 
 
-def merge_activity(summaries: DataFrame, *keys: str) -> DataFrame:
-    """Merge the summaries of activity that agree on ``keys``."""
-    unions = [F.theta_union_agg(name, _LOG_SKETCH_ENTRIES).alias(name) for name in _ACTIVITY_SKETCHES]
-    return summaries.groupBy(*keys).agg(F.sum("readings").alias("readings"), *unions)
+def merge_activity(*keys: str) -> Merge:
+    """The rule that merges the summaries of activity that agree on ``keys``."""
+    unions = {name: f"theta_union_agg({name}, {_LOG_SKETCH_ENTRIES})" for name in _ACTIVITY_SKETCHES}
+    return Merge(list(keys), {"readings": "sum(readings)", **unions})
 
 
 def activity_by_period(daily: DataFrame) -> DataFrame:
@@ -56,7 +57,7 @@ def activity_by_period(daily: DataFrame) -> DataFrame:
     day = F.col("day")
     starts = {"day": day, "week": F.trunc(day, "week"), "month": F.trunc(day, "month")}
     periods = [F.struct(F.lit(grain).alias("grain"), start.alias("period_start")) for grain, start in starts.items()]
-    merged = merge_activity(daily.select("*", F.inline(F.array(*periods))), "grain", "period_start")
+    merged = merge_activity("grain", "period_start")(daily.select("*", F.inline(F.array(*periods))))
     return merged.withColumns({name: F.theta_sketch_estimate(name) for name in _ACTIVITY_SKETCHES})
 
 

@@ -2,28 +2,41 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SHARDS = 16
 
-Merge = Callable[[DataFrame], DataFrame]
+# How two summaries of a bucket become one, with its mean.
+SUMMED_STATS = {"n": "sum(n)", "total": "sum(total)", "value": "try_divide(sum(total), sum(n))"}
 
 
-def greatest_wins(keys: Sequence[str], ranking: Sequence[str], *extras: Column) -> Merge:
+@dataclass(frozen=True)
+class Merge:
+    """One row per value of ``keys``, whose other ``columns`` are the given SQL aggregates.
+
+    The rule is plain data, so a stored table can keep it and any reader can apply it. Merging some of the
+    rows beforehand must not change the outcome.
+    """
+
+    keys: list[str]
+    columns: dict[str, str]
+
+    def __call__(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*self.keys).agg(*(F.expr(sql).alias(name) for name, sql in self.columns.items()))
+
+
+def greatest_wins(keys: Sequence[str], ranking: Sequence[str], **extras: str) -> Merge:
     """Keep, per key, the ``ranking`` columns of the row in which they are greatest, and aggregate ``extras``.
 
     Null ranks lowest and NaN highest. Neither the order nor repeats of the loads can change the winner.
     Being an aggregate rather than a window, it thins out a flood of copies before the shuffle.
     """
-
-    def merge(rows: DataFrame) -> DataFrame:
-        winners = rows.groupBy(*keys).agg(F.max(F.struct(*ranking)).alias("winner"), *extras)
-        return winners.select(*keys, "winner.*", *winners.columns[len(keys) + 1 :])
-
-    return merge
+    winner = f"max(struct({', '.join(ranking)}))"
+    return Merge(list(keys), {**{name: f"{winner}.{name}" for name in ranking}, **extras})
 
 
 def shard_of(key: str) -> Column:

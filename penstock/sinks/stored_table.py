@@ -1,9 +1,12 @@
 """A partitioned Parquet table that jobs can update safely without a table-format jar.
 
 Spark cannot overwrite files that it is reading, nor several partitions at once atomically. So every
-change writes the partitions it touches to a new folder and then publishes a small manifest that names
-the current folders of each partition. A job that stops halfway leaves the previous version in force,
-and the cost of a change follows the partitions it touches, not the size of the table.
+change writes its rows to a new folder and then publishes a small manifest that names the current folders
+of each partition. A job that stops halfway leaves the previous version in force.
+
+An upsert only adds its own rows; readers merge the partitions that have several folders. Once a partition has
+many, its small recent folders are compacted, and a large one only when the others have grown to its size.
+What a change writes thus follows the size of the change, not of the days that it touches.
 
 One job writes a table at a time. Nothing is deleted; ``superseded`` lists what retention may remove.
 """
@@ -12,8 +15,9 @@ from __future__ import annotations
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Iterable
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,7 +28,7 @@ from penstock.schemas import TEXT
 from penstock.session import PARALLEL_SMALL_WRITES, settings, small_frame
 from penstock.sinks.merges import Merge
 
-APPENDS_BEFORE_COMPACTING = 16
+FOLDERS_BEFORE_COMPACTING = 16
 
 # The folders that hold each partition, by the partition's name, such as ``day=2024-01-31``.
 Folders = dict[str, list[str]]
@@ -43,6 +47,7 @@ class _Manifest:
     schema: dict | None = None
     folders: Folders = field(default_factory=dict)
     batches: dict[str, int] = field(default_factory=dict)
+    merge: dict | None = None
 
     def holds(self, batch: Batch | None) -> bool:
         return batch is not None and self.batches.get(batch.source, -1) >= batch.number
@@ -60,8 +65,14 @@ class StoredTable:
 
     @property
     def version(self) -> int:
-        """The number of changes so far; 0 while the table does not exist."""
-        return self._current().version
+        """The number of changes so far; 0 while the table does not exist.
+
+        Manifests are numbered without gaps, so the last is found by bisection, without listing them all.
+        """
+        absent = 1
+        while self._manifest(absent).is_file():
+            absent *= 2
+        return bisect_left(range(1, absent), True, absent // 2, key=lambda number: not self._manifest(number).is_file())
 
     def holds(self, batch: Batch) -> bool:
         return self._current().holds(batch)
@@ -71,19 +82,23 @@ class StoredTable:
         manifest = self._current()
         if manifest.schema is None:
             raise FileNotFoundError(f"no table has been written at {self.location}")
-        return self._scan(StructType.fromJson(manifest.schema), manifest.folders)
+        schema = StructType.fromJson(manifest.schema)
+        layered = {name: folders for name, folders in manifest.folders.items() if manifest.merge and len(folders) > 1}
+        plain = self._scan(schema, {name: manifest.folders[name] for name in manifest.folders.keys() - layered.keys()})
+        return plain.unionByName(Merge(**manifest.merge)(self._scan(schema, layered))) if layered else plain
 
     def upsert(self, rows: DataFrame, merge: Merge, batch: Batch | None = None) -> None:
-        """Add ``rows``, one per key, reducing them with ``merge`` where they meet stored partitions.
+        """Add ``rows``, one per key; ``merge`` decides the outcome where a key is already stored.
 
-        ``merge`` receives stored and new rows together and returns the rows to keep. A key must always
-        fall in the same partition. A ``batch`` that the table already holds is skipped.
+        The partition must be one of the keys. A ``batch`` that the table already holds is skipped.
         """
-        self._add(rows, batch, merge, max_folders=1)
+        if self.partition not in merge.keys or sorted(merge(rows).dtypes) != sorted(rows.dtypes):
+            raise ValueError(f"the merge must group by {self.partition} and give back the columns {rows.dtypes}")
+        self._add(rows, batch, merge)
 
-    def append(self, rows: DataFrame, batch: Batch) -> None:
+    def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Add ``rows`` as they are, unless the table already holds their ``batch``."""
-        self._add(rows, batch, lambda all_rows: all_rows, max_folders=APPENDS_BEFORE_COMPACTING)
+        self._add(rows, batch, None)
 
     def replace_partitions(self, rows: DataFrame) -> set[str]:
         """Replace the partitions that ``rows`` fall in, and return their names."""
@@ -112,23 +127,37 @@ class StoredTable:
             if folder not in current.get(name, [])
         ]
 
-    def _add(self, rows: DataFrame, batch: Batch | None, merge: Merge, max_folders: int) -> None:
-        """Write ``rows`` once, then rewrite just the partitions that have come to have too many folders."""
+    def _add(self, rows: DataFrame, batch: Batch | None, merge: Merge | None) -> None:
+        """Write ``rows`` once, then compact the partitions that have come to have too many folders."""
         before = self._current()
         if before.holds(batch):
             return
-        folders = dict(before.folders)
+        folders, small = dict(before.folders), {}
         for name, written in self._write(rows).items():
             folders[name] = folders.get(name, []) + written
-        if crowded := {name: folders.pop(name) for name in list(folders) if len(folders[name]) > max_folders}:
-            folders |= self._write(merge(self._scan(rows.schema, crowded)).select(rows.columns))
-        self._publish(before, rows.schema, folders, batch)
+            if len(folders[name]) > FOLDERS_BEFORE_COMPACTING:
+                folders[name], small[name] = self._split_by_size(name, folders[name])
+        if small:
+            gathered = self._scan(rows.schema, small)
+            for name, written in self._write(merge(gathered) if merge else gathered).items():
+                folders[name] += written
+        self._publish(replace(before, merge=merge and asdict(merge)), rows.schema, folders, batch)
+
+    def _split_by_size(self, partition: str, folders: list[str]) -> tuple[list[str], list[str]]:
+        """The folders that are each larger than all smaller ones together, and the others, at least two."""
+        size = {folder: sum(file.size for file in (self._data / folder / partition).entries()) for folder in folders}
+        large, small = [], sorted(folders, key=size.get)
+        while len(small) > 2 and size[small[-1]] > sum(map(size.get, small[:-1])):
+            large.append(small.pop())
+        return large, small
+
+    def _manifest(self, version: int) -> Location:
+        return self._manifests / f"{version:012d}.json"
 
     def _current(self) -> _Manifest:
-        names = [name for name in self._manifests.names() if name.endswith(".json")]
-        if not names:
+        if not (version := self.version):
             return _Manifest()
-        with (self._manifests / names[-1]).open_read() as handle:
+        with self._manifest(version).open_read() as handle:
             return _Manifest(**json.loads(handle.read()))
 
     def _scan(self, schema: StructType, folders: Folders) -> DataFrame:
@@ -151,11 +180,10 @@ class StoredTable:
     def _publish(self, before: _Manifest, schema: StructType, folders: Folders, batch: Batch | None = None) -> None:
         """Make the next version visible."""
         batches = before.batches if batch is None else {**before.batches, batch.source: batch.number}
-        manifest = _Manifest(before.version + 1, schema.toNullable().jsonValue(), folders, batches)
-        name = f"{manifest.version:012d}.json"
+        manifest = _Manifest(before.version + 1, schema.toNullable().jsonValue(), folders, batches, before.merge)
         with self._manifests.staging() as staging:
-            with (staging / name).open_write() as out:
+            with (staging / "next").open_write() as out:
                 out.write(json.dumps(asdict(manifest)).encode())
-            if (self._manifests / name).is_file():
+            if self._manifest(manifest.version).is_file():
                 raise RuntimeError(f"another job changed {self.location} meanwhile; run this one again")
-            (staging / name).move_to(self._manifests / name)
+            (staging / "next").move_to(self._manifest(manifest.version))

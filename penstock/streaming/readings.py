@@ -56,7 +56,7 @@ def start_latest_values(
     """
     table = StoredTable(stream.sparkSession, path, "shard")
     ranking = ["measure_datetime", "received_at", "value"]
-    latest = greatest_wins(["point_id"], ranking, F.count("*").alias("readings"))
+    latest = greatest_wins(["point_id"], ranking, readings="count(*)")
     newest_version = greatest_wins(["shard", "point_id"], ["readings", *ranking])
 
     def refresh(changed: DataFrame, batch: Batch) -> None:

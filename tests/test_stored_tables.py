@@ -4,6 +4,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from penstock.functions.times import SECOND
 from penstock.jobs import landing, upserts
 from penstock.operators.registry_files import ENTRY
 from penstock.operators.sketches import activity_by_period
@@ -12,12 +13,14 @@ from penstock.scaling.batches import split_by
 from penstock.schemas import DATE, LONG, schema_of
 from penstock.session import small_frame
 from penstock.sinks import stored_table
+from penstock.sinks.merges import Merge
 from penstock.sinks.stored_table import Batch, StoredTable
 from penstock.sources.tables import SchemaError, Tables
 from tests.compare import assert_same_rows, rows_of, run_sql
 from tests.worked_example import TABLES, at, reading
 
 MONDAY, TUESDAY = date(2024, 1, 1), date(2024, 1, 2)
+ADDED = Merge(["day"], {"n": "sum(n)"})
 
 
 @pytest.fixture
@@ -25,42 +28,66 @@ def counts(spark):
     return lambda *rows: small_frame(spark, rows, schema_of(day=DATE, n=LONG))
 
 
-def added(rows):
-    return rows.groupBy("day").agg(F.sum("n").alias("n"))
-
-
 def assert_holds(table, folder, query):
     expected = run_sql(folder, sql.statement(query))
     assert_same_rows(table.read().select(expected.column_names), expected)
 
 
-def test_an_upsert_rewrites_only_its_partitions_and_leaves_readers_their_version(spark, counts, tmp_path):
+def test_compacting_rewrites_only_its_partitions_and_leaves_readers_their_version(spark, counts, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored_table, "FOLDERS_BEFORE_COMPACTING", 1)
     table = StoredTable(spark, tmp_path)
-    table.upsert(counts((MONDAY, 1), (TUESDAY, 2)), added)
+    table.upsert(counts((MONDAY, 1), (TUESDAY, 2)), ADDED)
     earlier = table.read()
-    table.upsert(counts((TUESDAY, 5), (None, 9)), added)
+    table.upsert(counts((TUESDAY, 5), (None, 9)), ADDED)
     assert rows_of(table.read()) == [(None, 9), (MONDAY, 1), (TUESDAY, 7)]
     assert rows_of(earlier) == [(MONDAY, 1), (TUESDAY, 2)]
     assert [str(MONDAY) in path for path in set(earlier.inputFiles()) & set(table.read().inputFiles())] == [True]
     assert {folder.uri.rsplit("/", 1)[1] for folder in table.superseded()} == {f"day={TUESDAY}"}
 
 
-def test_a_batch_counts_once_even_if_its_first_attempt_stopped_halfway(spark, counts, tmp_path):
-    def failing(rows):
-        return rows.withColumn("n", F.raise_error("stopped").cast("bigint"))
+def test_small_late_loads_write_little_however_large_their_day_is(spark, tables_of, tmp_path, monkeypatch):
+    def written():
+        return sum(path.stat().st_size for path in tmp_path.rglob("part-*"))
+
+    monkeypatch.setattr(stored_table, "FOLDERS_BEFORE_COMPACTING", 2)
+    day = [reading(point, at("00:00") + point * SECOND, point / 7) for point in range(80_000)]
+    upserts.upsert_readings(tables_of(measurements=day).measurements(), tmp_path)
+    whole_day = written()
+    for value in (1, 2, 3):
+        late = tables_of(measurements=[reading(0, at("00:00"), value, at("00:00", 5 + value))])
+        upserts.upsert_readings(late.measurements(), tmp_path)
+    current = StoredTable(spark, tmp_path).read()
+    assert written() < 1.02 * whole_day and len(current.inputFiles()) == 2
+    assert current.count() == len(day) and rows_of(current.where("point_id = 0"), "calculated_measure") == [(3.0,)]
+
+
+def test_a_merge_that_would_change_the_columns_is_refused(spark, counts, tmp_path):
+    with pytest.raises(ValueError, match="give back the columns"):
+        StoredTable(spark, tmp_path).upsert(counts((MONDAY, 1)), Merge(["day"], {"n": "avg(n)"}))
+
+
+def test_the_last_version_is_found_among_any_number(spark, tmp_path):
+    (tmp_path / "manifests").mkdir()
+    for version in range(40):
+        assert StoredTable(spark, tmp_path).version == version
+        (tmp_path / "manifests" / f"{version + 1:012d}.json").touch()
+
 
+def test_a_batch_counts_once_even_if_its_first_attempt_stopped_halfway(spark, counts, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored_table, "FOLDERS_BEFORE_COMPACTING", 1)
+    failing = Merge(["day"], {"n": "sum(bigint(raise_error('stopped')))"})
     table = StoredTable(spark, tmp_path)
-    table.upsert(counts((MONDAY, 1)), added, Batch("stream", 0))
+    table.upsert(counts((MONDAY, 1)), ADDED, Batch("stream", 0))
     with pytest.raises(PySparkException, match="stopped"):
         table.upsert(counts((MONDAY, 2), (TUESDAY, 4)), failing, Batch("stream", 1))
     assert rows_of(table.read()) == [(MONDAY, 1)]
     for _ in range(2):
-        StoredTable(spark, tmp_path).upsert(counts((MONDAY, 2), (TUESDAY, 4)), added, Batch("stream", 1))
+        StoredTable(spark, tmp_path).upsert(counts((MONDAY, 2), (TUESDAY, 4)), ADDED, Batch("stream", 1))
     assert rows_of(table.read()) == [(MONDAY, 3), (TUESDAY, 4)]
 
 
 def test_appends_leave_stored_files_alone_until_a_partition_has_too_many(spark, counts, tmp_path, monkeypatch):
-    monkeypatch.setattr(stored_table, "APPENDS_BEFORE_COMPACTING", 2)
+    monkeypatch.setattr(stored_table, "FOLDERS_BEFORE_COMPACTING", 2)
     table, files = StoredTable(spark, tmp_path), []
     for number in (0, 1, 1, 2):
         table.append(counts((MONDAY, 7)), Batch("stream", number))
@@ -69,14 +96,15 @@ def test_appends_leave_stored_files_alone_until_a_partition_has_too_many(spark,
 
 
 def test_a_second_writer_is_noticed(spark, counts, tmp_path):
-    def overtaken(rows):
-        table.upsert(counts((TUESDAY, 1)), added)
-        return added(rows)
+    class Overtaken(StoredTable):
+        def _write(self, rows):
+            table.upsert(counts((TUESDAY, 1)), ADDED)
+            return super()._write(rows)
 
     table = StoredTable(spark, tmp_path)
-    table.upsert(counts((MONDAY, 1)), added)
+    table.upsert(counts((MONDAY, 1)), ADDED)
     with pytest.raises(RuntimeError, match="another job"):
-        table.upsert(counts((MONDAY, 1)), overtaken)
+        Overtaken(spark, tmp_path).upsert(counts((MONDAY, 1)), ADDED)
     assert rows_of(table.read()) == [(MONDAY, 1), (TUESDAY, 1)]
 
 
@@ -157,7 +185,7 @@ def test_runs_count_once_in_any_order_and_after_a_stop(tables_of, tmp_path, monk
     assert_holds(apply(0, 1), tables.folder, "receiver_series_upsert")
 
 
-def test_an_entry_closes_when_it_leaves_but_not_when_a_download_fails(tables_of, tmp_path):
+def test_an_entry_closes_when_it_leaves_but_not_when_a_download_fails(tables_of, tmp_path, caplog):
     one, both = "type;Subnet;Sensor\nAGUA;S;1", "type;Subnet;Sensor\nAGUA;S;1\nAGUA;S;2"
     texts = [both, None, "type;Subnet;Sensor", one, both]
     files = tables_of(registry_files=[(day, "list", at("00:00", day), text, one) for day, text in enumerate(texts, 1)])
@@ -168,3 +196,4 @@ def test_an_entry_closes_when_it_leaves_but_not_when_a_download_fails(tables_of,
         ("2", 1, at("00:00", 4)),
         ("2", 5, None),
     ]
+    assert "2 fetch(es) are repeats or out of order" in caplog.text
