@@ -8,7 +8,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from penstock.functions.times import seconds_between, time_bucket, wall_clock
-from penstock.operators.readings import Ids, in_range, installed_points, point_readings, select_points, with_points
+from penstock.operators.readings import (
+    Ids,
+    in_range,
+    installed_points,
+    of_points,
+    point_readings,
+    select_points,
+    with_points,
+)
 from penstock.operators.registry import network_sensors
 from penstock.scaling.numbering import with_position
 
@@ -45,8 +53,8 @@ def coverage(
     """The coverage report from ``since`` to ``as_of``, for all points or for the chosen ones."""
     installed = installed_points(select_points(points, equipment_ids, point_ids), equipment)
     readings = in_range(measurements, since, as_of)
-    if point_ids is not None and not isinstance(point_ids, DataFrame):
-        readings = readings.where(F.col("pointconfig_id").isin(list(point_ids)))
+    if equipment_ids is not None or point_ids is not None:
+        readings = of_points(readings, installed)
     return in_name_order(reading_span(readings, installed))
 
 

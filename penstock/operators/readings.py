@@ -18,6 +18,9 @@ HISTORY_START = datetime(2022, 1, 1)
 CLOCK_TOLERANCE = timedelta(hours=1)
 ANALOG_KINDS = ("pressure", "flow", "level")
 
+# Up to this many point ids are handed to a source as a filter.
+MAX_PUSHED_IDS = 20_000
+
 Ids = Collection[int] | DataFrame
 
 
@@ -34,6 +37,22 @@ def in_range(measurements: DataFrame, start: datetime | None, end: datetime | No
     return measurements
 
 
+def pushable_ids(points: DataFrame) -> list[int] | None:
+    """The distinct values of ``point_id``, or None if there are too many rows to make a filter of them."""
+    rows = points.select("point_id").dropna().limit(MAX_PUSHED_IDS + 1).collect()
+    return sorted({int(row.point_id) for row in rows}) if len(rows) <= MAX_PUSHED_IDS else None
+
+
+def of_points(measurements: DataFrame, points: DataFrame) -> DataFrame:
+    """The readings of each ``point_id`` in ``points``: by a filter in the scan, or for many by a semi-join."""
+    ids = pushable_ids(points)
+    if ids is None:
+        wanted = points.select(F.col("point_id").alias("pointconfig_id")).distinct()
+        return lookup(measurements, wanted, ["pointconfig_id"], "semi")
+    # As text the list reaches the JVM in one call; ``isin`` would make several per id.
+    return measurements.where(f"pointconfig_id IN ({', '.join(f'{each}L' for each in ids)})" if ids else "false")
+
+
 def lookback_start(as_of: datetime, lookback: timedelta = LOOKBACK) -> datetime:
     """Where a run at ``as_of`` starts reading: the lookback before it, cut to whole seconds."""
     if lookback < timedelta(0):

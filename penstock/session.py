@@ -26,6 +26,8 @@ SETTINGS = {
 # Opening a file costs more than filling a small one, so many small partitions should not share a task.
 PARALLEL_SMALL_WRITES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1"}
 
+INLINE_ROWS = 20_000
+
 
 def get_session(overrides: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session with the recommended settings. The jobs also run in any other session."""
@@ -78,6 +80,12 @@ def materialize(rows: DataFrame, options: Mapping[str, str] | None = None) -> Da
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+def snapshot(rows: DataFrame) -> DataFrame:
+    """Fix a selection of ids, so that all steps of a job see the same one: inline if short, else as a scratch table."""
+    few = rows.limit(INLINE_ROWS + 1).collect()
+    return small_frame(rows.sparkSession, few, rows.schema) if len(few) <= INLINE_ROWS else materialize(rows)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` cached for the length of a block; lost partitions are recomputed."""

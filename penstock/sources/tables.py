@@ -15,10 +15,10 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from penstock import schemas
-from penstock.functions.times import as_wall_clock
+from penstock.functions.times import as_wall_clock, wall_clock
 from penstock.locations import Location, PathLike
 from penstock.operators.consumption import for_ref_date
-from penstock.operators.readings import in_range, installed_points
+from penstock.operators.readings import in_range, installed_points, of_points
 from penstock.operators.registry import exported_points
 from penstock.sinks.stored_table import StoredTable
 
@@ -35,7 +35,11 @@ class Source(Protocol):
 
     spark: SparkSession
 
-    def measurements(self, start: datetime | None = None, end: datetime | None = None) -> DataFrame: ...
+    def measurements(
+        self, start: datetime | None = None, end: datetime | None = None, points: DataFrame | None = None
+    ) -> DataFrame: ...
+
+    def arrivals(self, after: datetime | None, until: datetime, points: DataFrame) -> DataFrame: ...
 
     def points(self) -> DataFrame: ...
 
@@ -54,10 +58,18 @@ class Tables:
     spark: SparkSession
     folder: PathLike
 
-    def measurements(self, start: datetime | None = None, end: datetime | None = None) -> DataFrame:
-        """The readings measured from ``start`` to ``end``, both included."""
+    def measurements(
+        self, start: datetime | None = None, end: datetime | None = None, points: DataFrame | None = None
+    ) -> DataFrame:
+        """The readings from ``start`` to ``end``, both included, of all points or of each given ``point_id``."""
         by_day = T.StructType([*schemas.MEASUREMENTS, T.StructField("day", schemas.DATE)])
-        return in_range(self._read("measurements", by_day), start, end).drop("day")
+        readings = in_range(self._read("measurements", by_day), start, end).drop("day")
+        return readings if points is None else of_points(readings, points)
+
+    def arrivals(self, after: datetime | None, until: datetime, points: DataFrame) -> DataFrame:
+        """The readings of ``points`` that were received later than ``after`` and no later than ``until``."""
+        readings = self.measurements(points=points).where(F.col("received_at") <= wall_clock(until))
+        return readings if after is None else readings.where(F.col("received_at") > wall_clock(after))
 
     def points(self) -> DataFrame:
         return self._read("pointconfig", schemas.POINTS)

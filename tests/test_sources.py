@@ -1,4 +1,3 @@
-import uuid
 from dataclasses import replace
 from datetime import date, datetime
 
@@ -11,26 +10,20 @@ from pyspark.sql import functions as F
 
 from penstock import schemas
 from penstock.functions.times import HOUR, MICROSECOND
+from penstock.jobs.coverage import report_coverage
 from penstock.jobs.landing import consumption_landing_report, extract_readings, land_consumption
 from penstock.jobs.telemetry import export_telemetry
+from penstock.operators import readings
+from penstock.session import settings
+from penstock.sources import database as database_source
 from penstock.sources.database import Database
 from penstock.sources.registry import read_registry
 from penstock.sources.tables import SchemaError, Tables, conform
 from tests.compare import assert_same_rows, rows_of
+from tests.databases import database_of
 from tests.worked_example import AS_OF, TABLES, at, reading
 
 
-def database_of(spark, **tables) -> Database:
-    """An embedded, in-memory database. The credentials are made up for the test."""
-    database = Database(spark, f"jdbc:derby:memory:{uuid.uuid4().hex};create=true", "app", "made-up", connections=4)
-    properties = {"user": database.user, "password": database.password}
-    for name, rows in tables.items():
-        rows.limit(0).write.jdbc(database.url, name, properties=properties)
-        as_text = {column: F.col(column).cast("string") for column, kind in rows.dtypes if kind == "timestamp_ntz"}
-        rows.withColumns(as_text).write.jdbc(database.url, name, mode="append", properties=properties)
-    return database
-
-
 def list_file(folder, name, text):
     (folder / name).write_bytes(text.encode())
     return folder / name
@@ -138,3 +131,47 @@ def test_database_problems_stop_the_job(spark):
         database.points()
     with pytest.raises(Py4JJavaError, match="MEASUREMENTS"):
         database.measurements()
+
+
+def test_chosen_points_reach_the_scan_and_a_long_list_becomes_a_join(spark, tables_of, monkeypatch, capsys):
+    tables, chosen = tables_of(**TABLES), spark.range(11, 26).toDF("point_id")
+
+    def plan_and_points():
+        selected = tables.measurements(points=chosen)
+        with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+            selected.explain()
+        return capsys.readouterr().out, rows_of(selected, "pointconfig_id")
+
+    plan, points = plan_and_points()
+    assert "PushedFilters: [In(pointconfig_id" in plan and "Join" not in plan and points == [(11,), (20,), (20,)]
+    monkeypatch.setattr(readings, "MAX_PUSHED_IDS", 14)
+    plan, joined = plan_and_points()
+    assert "LeftSemi" in plan and joined == points
+    assert tables.measurements(points=chosen.limit(0)).isEmpty()
+
+
+def test_the_database_itself_selects_the_chosen_points(spark, tables_of, monkeypatch, capsys):
+    tables, chosen = tables_of(**TABLES), spark.range(11, 26).toDF("point_id")
+    database = database_of(spark, measurements=tables.measurements())
+    monkeypatch.setattr(database_source, "_IDS_PER_LIST", 2)
+    selected = database.measurements(points=chosen)
+    selected.explain()
+    plan = capsys.readouterr().out
+    assert "Filter " not in plan and "Join" not in plan and selected.rdd.getNumPartitions() == database.connections
+    assert_same_rows(selected, tables.measurements(points=chosen))
+    assert rows_of(database.arrivals(at("11:00"), AS_OF, chosen)) == [reading(20, AS_OF, 7)]
+    monkeypatch.setattr(readings, "MAX_PUSHED_IDS", 3)
+    assert_same_rows(database.measurements(points=chosen), selected)
+
+
+def test_jobs_ask_the_source_only_for_their_points(tables_of, tmp_path, monkeypatch):
+    tables, asked, measurements = tables_of(**TABLES), [], Tables.measurements
+
+    def noting(self, start, end, points):
+        asked.append(readings.pushable_ids(points))
+        return measurements(self, start, end, points)
+
+    monkeypatch.setattr(Tables, "measurements", noting)
+    export_telemetry(tables, tables.registry(), tmp_path, AS_OF)
+    assert rows_of(report_coverage(tables, at("00:00"), AS_OF, equipment_ids=[2]), "point_id") == [(20,)]
+    assert asked == [[10, 11, 20, 40], [20, 40]]
