@@ -40,8 +40,11 @@ class Location:
         return Location(f"{self.uri}/{name}")
 
     def is_file(self) -> bool:
+        return self.info().is_file
+
+    def info(self) -> fs.FileInfo:
         system, path = self._resolve()
-        return system.get_file_info(path).is_file
+        return system.get_file_info(path)
 
     def entries(self) -> list[fs.FileInfo]:
         """The direct children of a folder; none if there is no such folder."""
@@ -65,9 +68,18 @@ class Location:
         return system.open_output_stream(path, compression=None)
 
     def move_to(self, target: Location) -> None:
-        """Give a finished file its final name; readers see all of it or nothing."""
-        system, path = self._resolve()
-        system.move(path, target._resolve()[1])
+        """Give a finished file its final name; readers see all of it or nothing. For use outside tasks."""
+        if self.uri.startswith("file:"):
+            system, path = self._resolve()
+            system.move(path, target._resolve()[1])
+        else:
+            rename_with_hadoop(SparkSession.active(), self, target)
+
+    def discard(self) -> None:
+        """Remove an unfinished file that this run wrote, if it is still there."""
+        if self.is_file():
+            system, path = self._resolve()
+            system.delete_file(path)
 
     @contextmanager
     def staging(self) -> Iterator[Location]:
@@ -86,4 +98,16 @@ class Location:
         return fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", self.uri))
 
 
+def rename_with_hadoop(spark: SparkSession, source: Location, target: Location) -> None:
+    """Rename a file, replacing the target.
+
+    On an object store a rename is a copy. Hadoop's connectors copy in parts, so a file may have any size.
+    """
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    overwrite = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    overwrite[0] = hadoop.Options.Rename.OVERWRITE
+    old, new = hadoop.Path(source.uri), hadoop.Path(target.uri)
+    hadoop.FileContext.getFileContext(old.toUri(), spark._jsc.hadoopConfiguration()).rename(old, new, overwrite)
+
+
 PathLike = str | os.PathLike | Location

@@ -25,11 +25,13 @@ class TextRun(NamedTuple):
 def in_file_order(rows: DataFrame, keys: Sequence[str], file_format: FileFormat) -> DataFrame:
     """Sort each task's rows into stretches of files. A large file is shared among many tasks.
 
-    Only an ordered format needs a shuffle; the stretches of a file then follow each other by partition.
+    A file has as many stretches as its size calls for, however scattered its rows were. In an ordered format
+    they follow each other by partition.
     """
     order = [*keys, *file_format.order_by]
     rows = rows.select(*keys, *file_format.schema.names)
-    return (rows.repartitionByRange(*order) if file_format.order_by else rows).sortWithinPartitions(*order)
+    gathered = rows.repartitionByRange(*order) if file_format.order_by else rows.hint("rebalance", *keys)
+    return gathered.sortWithinPartitions(*order)
 
 
 def text_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[TextRun]:

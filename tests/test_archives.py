@@ -20,7 +20,7 @@ from penstock.sinks.archives import Delivery, write_archives
 from penstock.sinks.layouts import by_network, by_ref_date
 from penstock.sources import archives as archive_source
 from penstock.sources import records as record_source
-from penstock.sources.archives import find_bad_archives, read_archives, read_telemetry_archives
+from penstock.sources.archives import inspect_archives, read_archives, read_telemetry_archives
 from tests.compare import assert_same_rows, rows_of
 from tests.worked_example import at
 
@@ -96,6 +96,14 @@ def test_one_archive_is_written_and_read_by_many_tasks(spark, series, layout, tm
     assert_same_rows(records.select(series.columns), series)
 
 
+def test_scattered_rows_of_a_date_are_gathered_before_they_are_compressed(spark, tmp_path):
+    mart = small_frame(spark, [(None, "tag", 1.0, 1.0, count, date(2024, 1, 1)) for count in range(50)], CONSUMPTION)
+    write_archives(session.materialize(mart.repartition(4)), by_ref_date(), tmp_path)
+    with (tmp_path / "CONSUMPTION_2024_01_01.zip").open("rb") as archive:
+        _, records = blocks_in(archive)
+    assert records.count(b"tag") == 50
+
+
 def test_records_are_not_taken_to_be_small_enough_to_broadcast(spark, series, layout, tmp_path, capsys):
     write_archives(series, layout, tmp_path)
     series.join(read_telemetry_archives(spark, tmp_path), "timestamp", "left").explain()
@@ -169,7 +177,9 @@ def test_foreign_archives_are_read_and_damaged_ones_named(spark, series, layout,
     (tmp_path / "cut.zip").write_bytes(whole[:-100])
     (tmp_path / "flipped.zip").write_bytes(whole[:5000] + bytes([whole[5000] ^ 1]) + whole[5001:])
 
-    assert rows_of(find_bad_archives(spark, tmp_path, TELEMETRY_FILE), "archive", "problem") == [
+    records, problems = inspect_archives(spark, tmp_path, TELEMETRY_FILE)
+    assert records.count() == 5000 + 1
+    assert rows_of(problems, "archive", "problem") == [
         ("cut.zip", "unreadable"),
         ("flipped.zip", "unreadable"),
         ("header.zip", "wrong_header"),

@@ -2,7 +2,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from penstock.locations import Location
+from penstock.locations import Location, rename_with_hadoop
 from penstock.session import materialize, scratch_root, settings
 
 
@@ -35,3 +35,10 @@ def test_settings_are_restored_even_after_a_failure(spark):
     with pytest.raises(KeyError), settings(spark, changed):
         raise KeyError
     assert {name: spark.conf.get(name, None) for name in changed} == before
+
+
+def test_the_rename_for_remote_stores_replaces_its_target(spark, tmp_path):
+    for text in ("first", "second"):
+        (tmp_path / ".a b.part").write_text(text)
+        rename_with_hadoop(spark, Location.of(spark, tmp_path / ".a b.part"), Location.of(spark, tmp_path / "a b"))
+        assert {path.name: path.read_text() for path in tmp_path.iterdir()} == {"a b": text}
