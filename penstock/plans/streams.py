@@ -10,11 +10,10 @@ from penstock.jobs.recovery import last_delivered
 from penstock.operators.consumption import totals
 from penstock.operators.series import SERIES_KEY
 from penstock.plans.defaults import LOADS
-from penstock.scaling.batches import split_by
 from penstock.schemas import CONSUMPTION, CONSUMPTION_FILE, MEASUREMENTS
 from penstock.session import scratch_folder
 from penstock.sinks.stored_table import StoredTable
-from penstock.sources.archives import archive_ref_date, read_archives, read_telemetry_archives
+from penstock.sources.archives import archive_ref_date, archive_stamp, read_archives, read_telemetry_archives
 from penstock.sources.tables import Tables
 from penstock.streaming.alarms import AlarmTables, start_alarms
 from penstock.streaming.consumption import start_consumption_export
@@ -28,14 +27,14 @@ def stream_export(spark: SparkSession, folder: str, loads: int = LOADS) -> DataF
     """The last delivered version of each series row, from the continuous telemetry export."""
     tables, destination = Tables(spark, folder), scratch_folder(spark, "telemetry")
     _replay_readings(tables, loads, start_export, tables.exported, destination)
-    return last_delivered(read_telemetry_archives(spark, destination))
+    return last_delivered(read_telemetry_archives(spark, destination), archive_stamp(F.col("archive")))
 
 
 def stream_consumption_export(spark: SparkSession, folder: str, loads: int = LOADS) -> DataFrame:
     """The totals of each reference date's final archive, from the continuous consumption export."""
     work = scratch_folder(spark, "consumption")
-    mart = split_by(Tables(spark, folder).consumption(), "datetime", loads)
-    replay(mart, CONSUMPTION, start_consumption_export, work / "destination", work / "history")
+    mart, places = Tables(spark, folder).consumption(), (work / "destination", work / "history")
+    replay(mart, "datetime", CONSUMPTION, start_consumption_export, *places, loads=loads)
     records = read_archives(spark, consumption_folder(spark, work / "destination"), CONSUMPTION_FILE)
     summary = records.groupBy("archive").agg(F.count("*").alias("row_count"), *totals())
     return summary.select(archive_ref_date(F.col("archive")).alias("ref_date"), "*")
@@ -86,4 +85,4 @@ def stream_low_pressure_alarms(spark: SparkSession, folder: str, loads: int = LO
 
 
 def _replay_readings(tables: Tables, loads: int, service: Service, *arguments: object) -> None:
-    replay(split_by(tables.measurements(), "received_at", loads), MEASUREMENTS, service, *arguments)
+    replay(tables.measurements(), "received_at", MEASUREMENTS, service, *arguments, loads=loads)

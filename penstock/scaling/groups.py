@@ -6,7 +6,7 @@ from collections.abc import Callable, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -38,7 +38,10 @@ def in_fixed_order(rows: DataFrame) -> DataFrame:
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Partition by ``keys`` over all cores. Spark sizes tasks by bytes, too coarsely for work in Python."""
-    spark = rows.sparkSession
+    return rows.repartition(task_count(rows.sparkSession), *keys)
+
+
+def task_count(spark: SparkSession) -> int:
+    """The configured number of shuffle partitions, and at least one per core."""
     configured = spark.conf.get("spark.sql.shuffle.partitions")
-    tasks = max(spark.sparkContext.defaultParallelism, int(configured) if configured.isdigit() else 0)
-    return rows.repartition(tasks, *keys)
+    return max(spark.sparkContext.defaultParallelism, int(configured) if configured.isdigit() else 0)

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import re
+from collections.abc import Callable, Iterator
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,26 +11,47 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from penstock.locations import Location, PathLike
+from penstock.scaling.groups import task_count
 from penstock.session import scratch_folder, settings
 from penstock.sinks.stored_table import Batch
 from penstock.sources.tables import conform
 
 TRIGGER_INTERVAL = timedelta(minutes=30)
 
+# A watermark cannot advance within a trigger, so all that a trigger reads enters the state. A backlog is
+# therefore worked off in triggers of this much Parquet for each core of the cluster.
+TRIGGER_BYTES_PER_CORE = 8 * 1024**2
+
+# Unless the session chooses otherwise, state lies outside the heap and only its changes are checkpointed.
+_STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 Service = Callable[..., StreamingQuery | list[StreamingQuery]]
 
 
-def read_stream(spark: SparkSession, inbox: PathLike, schema: StructType) -> DataFrame:
-    """The Parquet files that appear in ``inbox``, as a stream with a declared schema."""
-    return spark.readStream.schema(schema).parquet(str(inbox))
+def read_stream(spark: SparkSession, inbox: PathLike, schema: StructType, max_bytes: int | None = None) -> DataFrame:
+    """The Parquet files that appear in ``inbox``, as a stream with a declared schema.
 
+    A trigger takes the oldest files, up to ``max_bytes`` and at least one. For the services with bounded
+    lateness, files must therefore appear in the order of their rows' ``received_at``.
+    """
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", max_bytes or _trigger_bytes(spark))
+    return reader.parquet(str(inbox))
 
-def start(writer: DataStreamWriter, checkpoint: PathLike, interval: timedelta | None) -> StreamingQuery:
+
+def start(
+    spark: SparkSession, writer: DataStreamWriter, checkpoint: PathLike, interval: timedelta | None
+) -> StreamingQuery:
     """Start a query that triggers every ``interval``; with None it handles what is there and stops."""
     writer = writer.option("checkpointLocation", str(checkpoint))
-    if interval is None:
-        return writer.trigger(availableNow=True).start()
-    return writer.trigger(processingTime=f"{interval // timedelta(milliseconds=1)} milliseconds").start()
+    with settings(spark, {name: spark.conf.get(name, value) for name, value in _STATE_STORE.items()}):
+        if interval is None:
+            return writer.trigger(availableNow=True).start()
+        return writer.trigger(processingTime=f"{interval // timedelta(milliseconds=1)} milliseconds").start()
 
 
 def start_batches(
@@ -38,31 +60,42 @@ def start_batches(
     """Give each trigger's new or changed rows to ``handle``. A replayed trigger has the same ``Batch``."""
     source = Location.of(stream.sparkSession, checkpoint).uri
     writer = stream.writeStream.foreachBatch(lambda rows, number: handle(rows, Batch(source, number)))
-    return start(writer.outputMode("update"), checkpoint, interval)
+    return start(stream.sparkSession, writer.outputMode("update"), checkpoint, interval)
 
 
 def start_appending(
     stream: DataFrame, path: PathLike, checkpoint: PathLike, interval: timedelta | None
 ) -> StreamingQuery:
     """Append to a Parquet folder through Spark's file sink, which shows each row exactly once."""
-    return start(stream.writeStream.format("parquet").option("path", str(path)), checkpoint, interval)
+    writer = stream.writeStream.format("parquet").option("path", str(path))
+    return start(stream.sparkSession, writer, checkpoint, interval)
 
 
-def replay(loads: Sequence[DataFrame], schema: StructType, service: Service, *arguments: object) -> None:
+def replay(
+    history: DataFrame, order: str, schema: StructType, service: Service, *arguments: object, loads: int
+) -> None:
     """Run a history through a service, to rebuild its tables or to try a change on past data.
 
     ``service`` is one of the ``start_`` functions, and ``arguments`` are those between its stream and its
-    checkpoint. Each load is dropped into a scratch inbox, and the service is started anew to handle it.
+    checkpoint. The history is sorted once by the column ``order`` and cut into ``loads``, or into more if they
+    would be larger than a trigger. Each is dropped into a scratch inbox and handled by a new start of the service.
     """
-    spark = loads[0].sparkSession
+    spark = history.sparkSession
     work = scratch_folder(spark, "replay")
-    inbox, checkpoint = work / "inbox", work / "checkpoint"
+    waiting, inbox, checkpoint = work / "waiting", work / "inbox", work / "checkpoint"
+    ranges = conform(history, schema, "the replayed table").repartitionByRange(max(loads, task_count(spark)), order)
+    rows_per_file = TRIGGER_BYTES_PER_CORE // (8 * len(schema))
+    ranges.sortWithinPartitions(order).write.option("maxRecordsPerFile", rows_per_file).parquet(waiting.uri)
+    inbox.make_folder()
     # Unlike a batch job, a stream would keep Spark's default of 200 partitions whatever the cluster's size.
     partitions = spark.conf.get("spark.sql.shuffle.partitions", str(spark.sparkContext.defaultParallelism))
-    for load in loads:
-        conform(load, schema, "the replayed table").write.mode("append").parquet(inbox.uri)
+    for load in _loads(waiting, loads, _trigger_bytes(spark)):
+        for name in load:
+            (waiting / name).move_to(inbox / name)
+        # The times of the files say nothing about their order, so a load must not be split over triggers.
+        stream = read_stream(spark, inbox, schema, max_bytes=sum(load.values()))
         with settings(spark, {"spark.sql.shuffle.partitions": partitions}):
-            started = service(read_stream(spark, inbox, schema), *arguments, checkpoint, interval=None)
+            started = service(stream, *arguments, checkpoint, interval=None)
         queries = started if isinstance(started, list) else [started]
         try:
             for query in queries:
@@ -70,3 +103,22 @@ def replay(loads: Sequence[DataFrame], schema: StructType, service: Service, *ar
         finally:
             for query in queries:
                 query.stop()
+
+
+def _trigger_bytes(spark: SparkSession) -> int:
+    return TRIGGER_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+
+
+def _loads(folder: Location, least: int, max_bytes: int) -> Iterator[dict[str, int]]:
+    """The names and sizes of a sorted table's files, in order, in ``least`` or more groups of up to ``max_bytes``."""
+    sizes = {file.base_name: file.size for file in folder.entries() if file.base_name.startswith("part-")}
+    # A file is named after its task and, at the end, its number within the task.
+    names = sorted(sizes, key=lambda name: [int(number) for number in re.findall(r"\d+", name)])
+    load: dict[str, int] = {}
+    for at, name in enumerate(names):
+        starts_share = at * least // len(names) > (at - 1) * least // len(names)
+        if load and (starts_share or sum(load.values()) + sizes[name] > max_bytes):
+            yield load
+            load = {}
+        load[name] = sizes[name]
+    yield load

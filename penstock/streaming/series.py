@@ -9,22 +9,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from penstock.functions.dates import month_of
+from penstock.functions.times import wall_clock
 from penstock.locations import PathLike
 from penstock.operators.readings import LOOKBACK, point_readings
-from penstock.operators.series import (
-    BUCKET_WIDTH,
-    SERIES_KEY,
-    as_series,
-    bucket,
-    bucket_stats,
-    mean_reading,
-    merge_stats,
-    with_mean,
-)
-from penstock.session import cached, settings
+from penstock.operators.series import BUCKET_WIDTH, SERIES_KEY, as_series, bucket, bucket_stats, mean_reading, with_mean
+from penstock.session import cached, settings, snapshot
 from penstock.sinks.archives import write_archives
 from penstock.sinks.layouts import TELEMETRY_PREFIX, by_network
-from penstock.sinks.merges import greatest_wins
+from penstock.sinks.merges import SUMMED_STATS, Merge, greatest_wins
 from penstock.sinks.stored_table import Batch, StoredTable
 from penstock.streaming.lateness import accepted, rejection, with_event_time
 from penstock.streaming.queries import TRIGGER_INTERVAL, start_appending, start_batches
@@ -55,12 +48,10 @@ def start_series_table(
     """Keep the series current in a table stored by ``day``, however late readings come.
 
     Any bucket may still change, so Spark's state store would grow for ever. The summaries live in the
-    table instead, and a trigger rewrites only the days that it touches.
+    table instead, and a trigger writes only the summaries of its own readings.
     """
     table = StoredTable(stream.sparkSession, path, "day")
-
-    def merge(stats: DataFrame) -> DataFrame:
-        return with_mean(merge_stats(stats, ["day", *SERIES_KEY]))
+    merge = Merge(["day", *SERIES_KEY], SUMMED_STATS)
 
     def fold_in(readings: DataFrame, batch: Batch) -> None:
         stats = with_mean(as_series(bucket_stats(readings, width), exported))
@@ -107,14 +98,26 @@ def start_export(
     ``exported`` is called on every trigger, so a change to the registry takes effect without a restart.
     Archives are stamped with the trigger's number, so their names sort in the order of delivery and a
     replayed trigger replaces its own archives. A new checkpoint needs a new prefix or destination.
+
+    A resend or a null can touch a bucket without changing it. So the delivered values of the buckets that are
+    still open are kept beside the checkpoint. They are updated after the delivery, and at most once per trigger.
     """
+    sent = StoredTable(stream.sparkSession, f"{checkpoint}/sent", "month")
 
     def deliver(buckets: DataFrame, batch: Batch) -> None:
-        with cached(buckets.select("point_id", "timestamp", "value")) as changed:
-            # Counting runs every partition of the aggregation, which is what commits its state.
-            if changed.count():
-                layout = by_network(F.lit(f"{batch.number:014d}"), prefix)
-                write_archives(as_series(changed, exported()), layout, destination)
+        with cached(buckets.select("point_id", "timestamp", "value")) as touched:
+            # This runs every partition of the aggregation, which is what commits its state.
+            newest = touched.agg(F.max("timestamp")).first()[0]
+            if newest is None or sent.holds(batch):
+                return
+            changed = known = as_series(touched, snapshot(exported()))
+            if sent.version:
+                before = sent.read().drop("month")
+                changed = known.join(before, [known[name].eqNullSafe(before[name]) for name in known.columns], "anti")
+                known = known.unionByName(before.join(known, list(SERIES_KEY), "anti"))
+            write_archives(changed, by_network(F.lit(f"{batch.number:014d}"), prefix), destination)
+            horizon = wall_clock(newest) - F.lit(lateness + width)
+            sent.overwrite(known.where(F.col("timestamp") >= horizon).withColumn("month", month_of(horizon)), batch)
 
     with settings(stream.sparkSession, NO_EMPTY_TRIGGERS):
         return start_batches(recent_bucket_means(stream, lateness, width), deliver, checkpoint, interval)
