@@ -8,8 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from penstock.cli import QUERIES
-from penstock.functions.times import DAY, MINUTE, SECOND
-from penstock.operators import correlation
+from penstock.functions.times import DAY, MINUTE, SECOND, wall_clock
+from penstock.operators import correlation, extracts
 from penstock.operators.readings import point_readings
 from penstock.operators.series import telemetry_series
 from penstock.plans import sql
@@ -17,7 +17,7 @@ from penstock.plans.defaults import RUN_TIME
 from penstock.scaling import graphs, joins, quantiles, slices
 from penstock.scaling.batches import split_by
 from penstock.scaling.numbering import with_position
-from penstock.schemas import DOUBLE, LONG, TEXT, TIME, schema_of
+from penstock.schemas import DOUBLE, LONG, MEASUREMENTS, TEXT, TIME, schema_of
 from penstock.session import settings, small_frame
 from penstock.sources.tables import Tables
 from tests.compare import assert_same_rows, rows_of, run_sql
@@ -129,6 +129,30 @@ def test_a_long_chain_and_a_wide_link_are_one_component_each(spark):
     assert rows_of(found) == [("g", min(long), 300), ("g", "w0000", 2000), ("other", long[0], 1)]
 
 
+def test_the_edges_of_one_large_component_are_spread_over_tasks(spark, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    node = F.col("id").alias("node")
+    smaller = F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id") - 2).alias("smaller")
+    edges = spark.range(2, 60_002, 1, 24).select(F.lit(1).alias("graph"), node, smaller)
+    with settings(spark, {**SHUFFLED, "spark.sql.shuffle.partitions": "8"}):
+        moved = graphs._skip_to_grandparents(edges)
+        sizes = [size for _, size in moved.groupBy(F.spark_partition_id()).agg(F.count("smaller")).collect()]
+    assert sum(sizes) == 60_000 and max(sizes) < 15_000
+
+
+def test_a_request_costs_the_same_however_many_others_ask_for_its_point(spark):
+    time = wall_clock(RUN_TIME) + F.lit(SECOND) * F.col("id")
+    dense = spark.range(86_400).select(F.lit(1), time, F.lit(1.0)).toDF(*MEASUREMENTS.names[:3])
+    chance = random.Random(1)
+    asked = [(key, 1, *sorted(RUN_TIME + chance.random() * DAY for _ in range(2)), 60) for key in range(500)]
+    schema = schema_of(request_id=LONG, point_id=LONG, start_at=TIME, end_at=TIME, bucket_minutes=LONG)
+    few, many = (
+        dict(extracts.cells_in_ranges(dense, small_frame(spark, rows, schema)).groupBy("request_id").count().collect())
+        for rows in (asked[:50], asked)
+    )
+    assert few.items() <= many.items() and max(many.values()) <= 2 * 60 + 2 * 60 + 24
+
+
 def test_the_search_follows_chains_of_any_length_and_ties_go_to_the_smallest_source(spark, monkeypatch):
     monkeypatch.setattr(graphs, "HOPS_BEFORE_SPLITTING", 1)
     monkeypatch.setattr(graphs, "LINKS_IN_MEMORY", 100)
