@@ -33,19 +33,39 @@ def thin_series(
 
 
 def _ends_of_stretches(batches: Iterator[pa.RecordBatch], band: float) -> Iterator[pa.RecordBatch]:
-    """A batch's last row is held back, because only the next row tells whether it ends a stretch."""
-    group, anchor = None, 0.0
-    held, held_starts = None, []
+    """The first and last row of a batch's last stretch are held back, because the next batch may continue it."""
+    held = []
     for batch in filter(len, batches):
-        groups = zip(batch["point_id"].to_numpy().tolist(), batch["day"].to_numpy().tolist())
-        starts = held_starts
-        for key, value in zip(groups, batch["value"].to_numpy().tolist()):
-            starts.append(key != group or abs(value - anchor) > band)
-            if starts[-1]:
-                group, anchor = key, value
-        rows = batch if held is None else pa.concat_batches([held, batch])
-        flags = np.array(starts)
-        yield rows.slice(0, len(rows) - 1).filter(pa.array(flags[:-1] | flags[1:]))
-        held, held_starts = rows.slice(len(rows) - 1), starts[-1:]
-    if held is not None:
-        yield held
+        rows = pa.concat_batches([*held, batch])
+        point, day = rows["point_id"].to_numpy(), rows["day"].to_numpy()
+        opens_day = np.append(True, (point[1:] != point[:-1]) | (day[1:] != day[:-1]))
+        starts = _chain_from_first(_next_starts(rows["value"].to_numpy(), opens_day, band))
+        yield rows.take(np.union1d(starts[:-1], starts[1:] - 1))
+        held = [rows.take(np.union1d(starts[-1:], [len(rows) - 1]))]
+    yield from held
+
+
+def _next_starts(values: np.ndarray, opens_day: np.ndarray, band: float) -> np.ndarray:
+    """Where the next stretch would start if one started at each row.
+
+    Tables hold the extremes of the 1, 2, 4, ... rows from each row on. Every row skips ahead by those spans,
+    from the longest down, whenever a span stays within its band. A new day lies outside any band.
+    """
+    walled = np.append(np.where(opens_day, np.inf, values), np.inf)
+    tables = [(1, walled, walled)]
+    while 2 * tables[-1][0] <= len(values):
+        span, lowest, highest = tables[-1]
+        ahead = np.minimum(np.arange(len(walled)) + span, len(values))
+        tables.append((2 * span, np.minimum(lowest, lowest[ahead]), np.maximum(highest, highest[ahead])))
+    following = np.arange(1, len(values) + 1)
+    for span, lowest, highest in reversed(tables):
+        following += span * ((highest[following] - values <= band) & (values - lowest[following] <= band))
+    return following
+
+
+def _chain_from_first(following: np.ndarray) -> np.ndarray:
+    """The rows that are reached from row 0, found by doubling the length of the jumps."""
+    jumps, reached = np.append(following, len(following)), np.zeros(1, np.int64)
+    while reached[-1] < len(following):
+        reached, jumps = np.concatenate([reached, jumps[reached]]), jumps[jumps]
+    return reached[reached < len(following)]

@@ -69,8 +69,9 @@ def _aligned(hours: np.ndarray, values: np.ndarray) -> np.ndarray:
 def _correlate_tile(sides: np.ndarray, ids: np.ndarray, matrix: np.ndarray, min_hours: int) -> dict[str, np.ndarray]:
     """``sides`` is -1 and 1 for the two blocks of a tile, or 0 throughout for a tile on the diagonal.
 
-    Matrix products give the sums over each two sensors' shared hours. Where a sensor is constant or nearly
-    so in those hours, the sums cancel, and that entry is worked out again from the values.
+    Matrix products give the sums over each two sensors' shared hours. A sensor that stays at its median in
+    those hours has no correlation. Where one is nearly constant away from its median, the sums cancel, and that
+    entry is worked out again from the values.
     """
     left, right = np.flatnonzero(sides <= 0), np.flatnonzero(sides >= 0)
     present = (~np.isnan(matrix)).astype(float)
@@ -87,7 +88,11 @@ def _correlate_tile(sides: np.ndarray, ids: np.ndarray, matrix: np.ndarray, min_
         xx, yy = summed(centred**2, present), summed(present, centred**2)
         spread_x, spread_y = xx - x * x / count, yy - y * y / count
         correlation = (summed(centred, centred) - x * y / count) / np.sqrt(spread_x) / np.sqrt(spread_y)
-        for at in np.flatnonzero(~((spread_x > _CANCELLATION * xx) & (spread_y > _CANCELLATION * yy))):
+        varies = (centred != 0).astype(float)
+        is_constant = (summed(varies, present) == 0) | (summed(present, varies) == 0)
+        is_accurate = (spread_x > _CANCELLATION * xx) & (spread_y > _CANCELLATION * yy)
+        correlation[is_constant] = np.nan
+        for at in np.flatnonzero(~is_constant & ~is_accurate):
             correlation[at] = _pearson(matrix[[first[at], second[at]]])
     return {
         "point_a": np.minimum(ids[first], ids[second]),
