@@ -14,16 +14,18 @@ PLAUSIBLE_RANGE = (-9000.0, 65000.0)
 _MIN_SAMPLES = 4
 
 
-def hourly_deviations(measurements: DataFrame, installed: DataFrame, learn_from: Column) -> DataFrame:
+def hourly_deviations(
+    measurements: DataFrame, installed: DataFrame, learn_from: Column, plausible_range: tuple[float, float]
+) -> DataFrame:
     """One row per analog sensor and hour, with its ``value``, the ``usual`` one and their ``deviation``.
 
     The usual value is the median for that hour of a working day or weekend, and ``typical`` that of all
     hours, both over the hours that satisfy ``learn_from``. The deviation is relative: 0.5 is half again
-    as much. An hour with nothing but error codes has no value. The windows run over hours, so the
-    calendar bounds their size.
+    as much. Readings outside ``plausible_range`` are error codes, and an hour with nothing else has no value.
+    The windows run over hours, so the calendar bounds their size.
     """
     sensors = installed.where(F.col("kind").isin(*ANALOG_KINDS))
-    plausible = F.col("calculated_measure").between(*PLAUSIBLE_RANGE)
+    plausible = F.col("calculated_measure").between(*plausible_range)
     hours = (
         with_points(usable_readings(measurements), sensors, "equipment_id", "kind")
         .groupBy("point_id", "equipment_id", "kind", clock_hour())

@@ -3,11 +3,12 @@
 * ``burst``: a station's pressure falls and its flow rises.
 * ``blockage``: a station's level rises and its flow falls, while it is not raining.
 * ``slow_leak``: a water meter gains the same extra flow at all hours, for a week or more.
-* ``storm``: levels and flows rise at much of the sewage network at once.
+* ``storm``: levels and flows rise at much of a sewage subnet, or of the whole sewage network, at once.
 * ``sensor_fault``: a sensor freezes, sends error codes, changes its scale, or shows a burst or blockage
-  that the other sensors of its station deny.
+  that the other sensors of its station deny and no neighbouring station confirms.
 
-Sensors and stations are compared with their neighbours through counts per hour, never pair by pair.
+Stations of one subnet whose trouble starts and ends together see one event. They are compared through
+counts per hour and sorted episodes, never pair by pair.
 """
 
 from __future__ import annotations
@@ -21,10 +22,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from penstock.functions.times import DAY, HOUR, seconds_between, time_bucket
-from penstock.models.deviations import hourly_deviations
-from penstock.operators.readings import HISTORY_START, in_range, is_future_dated
+from penstock.models.deviations import PLAUSIBLE_RANGE, hourly_deviations
+from penstock.operators.readings import is_future_dated
 from penstock.operators.registry import listings
 from penstock.operators.signals import LITRES_PER_M3
+from penstock.scaling.joins import lookup
 from penstock.schemas import SEWAGE, WATER
 from penstock.session import materialize
 
@@ -36,12 +38,14 @@ _EVENT = ("event_type", *_STATION, "point_id", "started_at", "ended_at", "sensor
 class Thresholds:
     """What counts as unusual. Changes are relative to the sensor's usual value."""
 
+    plausible_range: tuple[float, float] = PLAUSIBLE_RANGE
     pressure_drop: float = 0.10
     flow_change: float = 0.20
     level_rise: float = 0.35
     min_evidence: float = 8.0
     min_clarity: float = 1.3
     longest_pause: timedelta = 6 * HOUR
+    same_onset: timedelta = HOUR
     lasting_days: int = 5
     storm_rise: float = 0.20
     storm_share: float = 0.50
@@ -63,27 +67,30 @@ def detect_events(
     """One row per event with its type, place, time and size.
 
     ``point_id`` is the sensor that showed it best, ``sensors`` the most sensors that showed it at once,
-    and ``neighbours`` the most other stations of the subnet that did. ``deviation`` is its relative size
+    and ``neighbours`` the other stations of the subnet that did. ``deviation`` is its relative size
     and ``volume_m3`` the flow beyond the usual, negative if below. ``incident_id`` names a matching field
     report. Reports play no part in the detection, so an event without one is unreported or a false alarm.
     """
-    well_dated = in_range(measurements, HISTORY_START, None).where(~is_future_dated())
-    deviations = hourly_deviations(well_dated, installed, learn_from=F.lit(True))
+    well_dated = measurements.where(~is_future_dated())
+    deviations = hourly_deviations(well_dated, installed, F.lit(True), limits.plausible_range)
     hours = materialize(_with_faults(deviations, limits).join(_places(installed, registry), "equipment_id"))
     sound = hours.where(~F.col("faulty") & F.col("deviation").isNotNull()).withColumn("day", F.to_date("hour_start"))
     levels = materialize(_lasting_levels(sound, limits))
     stations = materialize(_station_hours(sound, levels, limits))
-    storm_hours = _storm_hours(stations, limits)
+    general_rain = materialize(_storm_hours(stations, ["network"], limits))
+    local_rain = materialize(_storm_hours(stations.dropna(subset="subnet"), ["network", "subnet"], limits))
+    dry = stations.join(general_rain, ["network", "hour_start"], "anti")
+    dry = dry.join(local_rain, ["network", "subnet", "hour_start"], "anti")
 
     found = [
-        _station_events(stations.join(storm_hours, ["network", "hour_start"], "anti"), limits),
+        _joint_events(_with_reports(_station_episodes(dry, limits), incidents, limits), limits),
         _slow_leaks(levels, limits),
-        _storms(storm_hours),
+        _storms(general_rain, local_rain),
         _broken_sensors(hours, limits),
     ]
     events = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), found)
     volume = F.col("extra_flow") * seconds_between(F.col("started_at"), F.col("ended_at")) / LITRES_PER_M3
-    return _with_reports(events.select(*_EVENT, volume.alias("volume_m3")), incidents, limits)
+    return events.select(*_EVENT, volume.alias("volume_m3"), "incident_id")
 
 
 def _places(installed: DataFrame, registry: DataFrame) -> DataFrame:
@@ -117,7 +124,8 @@ def _lasting_levels(sound: DataFrame, limits: Thresholds) -> DataFrame:
     """What remains of each sensor's deviation per day once short events are smoothed away.
 
     ``offset`` is the lasting deviation. ``quiet`` and ``busy`` are the lasting excess, in the sensor's own
-    unit, in the hours in which it is usually low and high.
+    unit, in the hours in which it is usually low and high. A day with no other near it, such as that of a
+    logger whose clock was reset, has no lasting level.
     """
     excess, is_quiet = F.col("value") - F.col("usual"), F.col("usual") <= F.col("typical")
     figures = {"offset": F.col("deviation"), "quiet": F.when(is_quiet, excess), "busy": F.when(~is_quiet, excess)}
@@ -126,7 +134,8 @@ def _lasting_levels(sound: DataFrame, limits: Thresholds) -> DataFrame:
     )
     by_day = Window.partitionBy("point_id").orderBy(F.unix_date("day"))
     around = by_day.rangeBetween(-limits.lasting_days, limits.lasting_days)
-    return days.withColumns({name: F.percentile(name, 0.5).over(around) for name in figures})
+    has_company = F.count("*").over(around) > 1
+    return days.withColumns({name: F.when(has_company, F.percentile(name, 0.5).over(around)) for name in figures})
 
 
 def _station_hours(sound: DataFrame, levels: DataFrame, limits: Thresholds) -> DataFrame:
@@ -159,17 +168,19 @@ def _station_hours(sound: DataFrame, levels: DataFrame, limits: Thresholds) -> D
             F.sum(F.when(is_flow, extra_flow)).alias("extra_flow"),
             F.bool_or(F.when(~is_flow, kind == "level")).alias("measures_level"),
             F.avg(wetness).alias("wetness"),
+            F.bool_or(is_flow & (swing <= -limits.flow_change)).alias("flow_fell"),
             F.count_if(wetness >= limits.storm_rise).alias("wet_sensors"),
         )
     )
 
 
-def _storm_hours(stations: DataFrame, limits: Thresholds) -> DataFrame:
-    wet = F.col("wetness") >= limits.storm_rise
+def _storm_hours(stations: DataFrame, area: Sequence[str], limits: Thresholds) -> DataFrame:
+    """The hours in which it rains over an ``area``. A level that rises while the flow falls is not rain."""
+    wet = (F.col("wetness") >= limits.storm_rise) & ~F.coalesce("flow_fell", F.lit(False))
     enough = F.count_if(wet) >= F.greatest(F.lit(limits.storm_stations), limits.storm_share * F.count("wetness"))
     return (
         stations.where(F.col("network") == SEWAGE)
-        .groupBy("network", "hour_start")
+        .groupBy(*area, "hour_start")
         .agg(
             enough.alias("raining"),
             F.sum("wet_sensors").alias("sensors"),
@@ -180,35 +191,68 @@ def _storm_hours(stations: DataFrame, limits: Thresholds) -> DataFrame:
     )
 
 
-def _storms(storm_hours: DataFrame) -> DataFrame:
-    episodes = _episodes(storm_hours, ["network"], 3 * HOUR)
-    return episodes.where(F.col("steps") >= 2).withColumn("event_type", F.lit("storm"))
+def _storms(general_rain: DataFrame, local_rain: DataFrame) -> DataFrame:
+    """Storms over the whole network, and those over a subnet that are not part of such a one."""
+    general = _episodes(general_rain, ["network"], 3 * HOUR).where(F.col("steps") >= 2)
+    local = _episodes(local_rain, ["network", "subnet"], 3 * HOUR).where(F.col("steps") >= 2)
+    spans = general.select("network", F.col("started_at").alias("rain_from"), F.col("ended_at").alias("rain_until"))
+    overlaps = (F.col("rain_from") <= F.col("ended_at")) & (F.col("rain_until") >= F.col("started_at"))
+    storms = general.unionByName(lookup(local, spans, ["network"], "anti", overlaps), allowMissingColumns=True)
+    return storms.withColumn("event_type", F.lit("storm"))
 
 
-def _station_events(stations: DataFrame, limits: Thresholds) -> DataFrame:
-    """Bursts and blockages, and the sensor faults that imitate them.
+def _station_episodes(stations: DataFrame, limits: Thresholds) -> DataFrame:
+    """The periods in which a station shows a burst or blockage; ``denied`` if its other sensors show nothing.
 
     An hour adds at most three units of evidence per sensor, so that single spikes do not make an event.
     Clarity rules out a lone sensor that merely hovers around its threshold.
     """
     cause = F.when(F.coalesce("measures_level", F.col("network") == SEWAGE), "blockage").otherwise("burst")
-    suspected = stations.where(F.col("sensors") > 0).withColumn("cause", cause)
-    subnet_hour = ["network", "subnet", "hour_start"]
-    alike = suspected.groupBy(subnet_hour).agg((F.count("*") - 1).alias("neighbours"))
     denied = (F.col("witnesses") > 1) & (F.col("supporters") == 1)
     episodes = _episodes(
-        suspected.join(alike, subnet_hour, "left").withColumn("denied", denied),
+        stations.where(F.col("sensors") > 0).withColumns({"cause": cause, "denied": denied}),
         [*_STATION, "denied"],
         limits.longest_pause,
-        F.coalesce(F.max("neighbours"), F.lit(0)).alias("neighbours"),
         F.mode("point_id", deterministic=True).alias("point_id"),
         F.mode("cause", deterministic=True).alias("cause"),
         (F.sum("sensors") * F.least(F.median("strongest"), F.lit(3.0))).alias("evidence"),
         F.median(F.col("strongest") * F.col("supporters")).alias("clarity"),
     )
-    convincing = (F.col("evidence") >= limits.min_evidence) & (F.col("clarity") >= limits.min_clarity)
-    event_type = F.when(F.col("denied"), "sensor_fault").otherwise(F.col("cause"))
-    return episodes.where((F.col("steps") >= 2) & convincing).withColumn("event_type", event_type)
+    return episodes.where((F.col("steps") >= 2) & (F.col("clarity") >= limits.min_clarity))
+
+
+def _joint_events(episodes: DataFrame, limits: Thresholds) -> DataFrame:
+    """Merge the episodes of a subnet that start and end together into one event at the clearest station.
+
+    Their evidence adds up, and neighbours confirm each other. Only a denied episode that stands alone is a
+    sensor fault.
+    """
+    episodes = episodes.withColumn("lone_station", F.when(F.col("subnet").isNull(), F.col("equipment_id")))
+    keys = ["network", "subnet", "lone_station", "cause"]
+    for edge, tolerance in (("started_at", limits.same_onset), ("ended_at", limits.longest_pause)):
+        order = Window.partitionBy(*keys).orderBy(edge)
+        is_apart = F.col(edge) > F.lag(edge).over(order) + F.lit(tolerance)
+        episodes = episodes.withColumn(f"{edge}_group", F.count_if(is_apart).over(order))
+        keys.append(f"{edge}_group")
+
+    clearest = F.struct((~F.col("denied")).alias("supported"), "evidence", "clarity", "equipment_id")
+    events = episodes.groupBy(*keys).agg(
+        *(F.max_by(name, clearest).alias(name) for name in ("equipment_id", "point_id", "deviation", "extra_flow")),
+        F.min("started_at").alias("started_at"),
+        F.max("ended_at").alias("ended_at"),
+        F.sum("sensors").alias("sensors"),
+        (F.count_distinct("equipment_id") - 1).alias("neighbours"),
+        F.sum("evidence").alias("evidence"),
+        F.bool_and("denied").alias("denied"),
+        F.min("incident_id").alias("incident_id"),
+    )
+    is_fault = F.col("denied") & (F.col("neighbours") == 0)
+    return events.where(F.col("evidence") >= limits.min_evidence).withColumns(
+        {
+            "event_type": F.when(is_fault, "sensor_fault").otherwise(F.col("cause")),
+            "incident_id": F.when(~is_fault, F.col("incident_id")),
+        }
+    )
 
 
 def _slow_leaks(levels: DataFrame, limits: Thresholds) -> DataFrame:
@@ -264,17 +308,14 @@ def _episodes(
 
 
 def _with_reports(events: DataFrame, incidents: DataFrame, limits: Thresholds) -> DataFrame:
-    """Add the first report that started during a burst or blockage, give or take the tolerance.
+    """Add the first report that started during a station's episode, give or take the tolerance.
 
     Reports are first reduced to one per station and hour, however often an event was reported.
     """
     reported, tolerance = F.col("reported_at"), F.lit(limits.report_tolerance)
     station_hour = (F.col("equipment_id").alias("station"), time_bucket("started_at", HOUR).alias("reported_at"))
     reports = incidents.groupBy(*station_hour).agg(F.min("incident_id").alias("incident_id"))
-    matches = (
-        (F.col("station") == F.col("equipment_id"))
-        & F.col("event_type").isin("burst", "blockage")
-        & reported.between(F.col("started_at") - tolerance, F.col("ended_at") + tolerance)
-    )
+    in_time = reported.between(F.col("started_at") - tolerance, F.col("ended_at") + tolerance)
+    matches = (F.col("station") == F.col("equipment_id")) & in_time
     first_report = F.min_by("incident_id", reported).alias("incident_id")
     return events.join(reports, matches, "left").groupBy(events.columns).agg(first_report)

@@ -11,7 +11,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from penstock.models.deviations import hourly_deviations
+from penstock.models.deviations import PLAUSIBLE_RANGE, hourly_deviations
 from penstock.operators.readings import ANALOG_KINDS, in_range, usable_readings, with_points
 from penstock.scaling.groups import in_fixed_order
 from penstock.session import materialize
@@ -20,14 +20,16 @@ _DAY = ["equipment_id", "day"]
 _LARGEST_DEVIATION = 3.0
 
 
-def day_features(measurements: DataFrame, installed: DataFrame, learn_before: date) -> DataFrame:
+def day_features(
+    measurements: DataFrame, installed: DataFrame, learn_before: date, plausible_range: tuple[float, float]
+) -> DataFrame:
     """Describe each day on which a piece of equipment has usable readings.
 
     Per kind of sensor there are the day's lowest, mean and highest deviation, and the mean's change
     from the week before, which tells an event from a lasting recalibration. Loggers speed up during
     events, so their activity counts too. From ``learn_before`` on, no feature looks ahead.
     """
-    deviations = hourly_deviations(measurements, installed, F.to_date("hour_start") < learn_before)
+    deviations = hourly_deviations(measurements, installed, F.to_date("hour_start") < learn_before, plausible_range)
     figures = []
     for kind in ANALOG_KINDS:
         deviation = F.when(F.col("kind") == kind, F.least("deviation", F.lit(_LARGEST_DEVIATION)))
@@ -64,13 +66,19 @@ def with_labels(days: DataFrame, incidents: DataFrame) -> DataFrame:
 
 
 def score_days(
-    measurements: DataFrame, installed: DataFrame, incidents: DataFrame, first_day: date, last_day: date
+    measurements: DataFrame,
+    installed: DataFrame,
+    incidents: DataFrame,
+    first_day: date,
+    last_day: date,
+    plausible_range: tuple[float, float] = PLAUSIBLE_RANGE,
 ) -> DataFrame:
     """A ``score`` from 0 to 1 for each day in a range, by a random forest trained on the days before it.
 
     Where the earlier days do not have both labels there is nothing to learn, and all scores are 0.5.
     """
-    features = day_features(in_range(measurements, None, datetime.combine(last_day, time.max)), installed, first_day)
+    so_far = in_range(measurements, None, datetime.combine(last_day, time.max))
+    features = day_features(so_far, installed, first_day, plausible_range)
     examples = materialize(with_labels(features, incidents))
     training = examples.where(F.col("day") < first_day).withColumn("target", F.col("label").cast("double"))
     scored = examples.where(F.col("day") >= first_day)

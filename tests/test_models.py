@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from penstock.functions.times import DAY, HOUR, wall_clock
-from penstock.models import forecasts, incidents, point_kinds
+from penstock.models import events, forecasts, incidents, point_kinds
 from penstock.plans import learning
 from penstock.plans.defaults import CONSUMPTION_FORECAST_START, FLOW_FORECAST_START, INCIDENT_SCORING_START
 from penstock.plans.sql import with_shared_terms
@@ -154,17 +154,18 @@ def test_without_training_points_no_kind_is_predicted(spark, tables_of):
 
 def test_detected_events_agree_with_field_reports(spark, sample):
     found = learning.network_event_detection(spark, sample.folder).toArrow().to_pandas()
-    events = found[found.event_type.isin(["burst", "blockage"])]
+    alarms = found[found.event_type.isin(["burst", "blockage"])]
     reports = sample.incidents().dropna(subset=["equipment_id", "cause"]).toArrow().to_pandas()
-    matched = events.merge(reports, on="incident_id", suffixes=("", "_reported"))
-    assert events.incident_id.notna().mean() >= 0.75 and matched.incident_id.nunique() >= 0.65 * len(reports)
+    matched = alarms.merge(reports, on="incident_id", suffixes=("", "_reported"))
+    assert alarms.incident_id.notna().mean() >= 0.75 and matched.incident_id.nunique() >= 0.65 * len(reports)
     assert (matched.event_type == matched.cause).mean() >= 0.95
     assert (matched.started_at - matched.started_at_reported).abs().median() <= 2 * HOUR
 
 
-def test_each_cause_is_told_from_the_others(spark, tables_of):
+@pytest.mark.parametrize("start", [datetime(2024, 1, 1), datetime(2021, 1, 4)])
+def test_each_cause_is_told_from_the_others(spark, tables_of, start):
     """Six weeks of a made-up town: stations 1 to 4 carry water, 5 to 8 sewage."""
-    start, chance = datetime(2024, 1, 1), random.Random(3)
+    chance = random.Random(3)
 
     def value(station, kind, day, hour):
         usual = {"pressure": 40 - 3 * math.sin(hour / 4), "flow": 20 + 12 * math.sin(hour / 4), "level": 1.0}[kind]
@@ -195,7 +196,8 @@ def test_each_cause_is_told_from_the_others(spark, tables_of):
             reading(key, start + step * HOUR, value(station, kind, *divmod(step, 24)))
             for key, _, station, kind in points
             for step in range(42 * 24)
-        ],
+        ]
+        + [reading(21, datetime(2000, 1, 1, 20), 0)],
     )
     found = learning.network_event_detection(spark, tables.folder).orderBy("started_at").collect()
     assert [(row.event_type, row.equipment_id, row.started_at - start, row.incident_id) for row in found] == [
@@ -207,3 +209,41 @@ def test_each_cause_is_told_from_the_others(spark, tables_of):
         ("sensor_fault", 4, 30 * DAY, None),
     ]
     assert found[4].volume_m3 == pytest.approx(6 * 14 * 86.4, rel=0.1)
+
+
+def test_neighbours_share_storms_and_bursts_and_confirm_each_other(tables_of):
+    """Four weeks of a made-up town in large units: three sewage subnets and two water subnets of four stations."""
+    start, chance, stations = datetime(2024, 1, 1), random.Random(4), range(20)
+    changes = {
+        **{(station, kind, 8): 1.8 for station in (4, 5, 6, 7) for kind in ("level", "flow")},
+        **{(station, "pressure", 11): 0.7 - (station == 13) / 4 for station in (12, 13, 14)},
+        **{(station, "flow", 11): 1.7 for station in (12, 13, 14)},
+        **{(station, "pressure", 16): 0.6 for station in (15, 16, 17)},
+        **{(station, kind, 21): factor for station in (0, 1, 2) for kind, factor in (("level", 2.5), ("flow", 0.4))},
+    }
+    points = [
+        (10 * station + at, None, station, kind)
+        for station in stations
+        for at, kind in enumerate(["level" if station < 12 else "pressure", "flow"])
+    ]
+    tables = tables_of(
+        pointconfig=points,
+        equipmentinstallation=[(station, None) for station in stations],
+        sensor_registry=[("ESGOTO" if on < 12 else "AGUA", f"S{on // 4}", str(key)) for key, _, on, _ in points],
+        measurements=[
+            reading(key, start + step * HOUR, 1e5 * changes.get((station, kind, step // 24), 1) * chance.gauss(1, 0.01))
+            for key, _, station, kind in points
+            for step in range(28 * 24)
+        ],
+    )
+    inputs = (tables.measurements(), tables.installed(), tables.registry(), tables.incidents())
+    limits = events.Thresholds(plausible_range=(0, 1e6))
+    found = events.detect_events(*inputs, limits).sort("started_at", "subnet").collect()
+    assert [(row.started_at - start, row.event_type, row.subnet, row.neighbours) for row in found] == [
+        (8 * DAY, "storm", "S1", None),
+        (11 * DAY, "burst", "S3", 2),
+        (16 * DAY, "sensor_fault", "S3", 0),
+        (16 * DAY, "burst", "S4", 1),
+        (21 * DAY, "blockage", "S0", 2),
+    ]
+    assert found[1].equipment_id == 13
