@@ -20,12 +20,13 @@ from penstock.operators.readings import (
 from penstock.schemas import NETWORKS, REGISTRY
 
 
-def listings(registry: DataFrame) -> DataFrame:
-    """The valid entries as ``network``, ``subnet`` and ``point_id``, repeats kept.
+def listings(registry: DataFrame, *carried: str) -> DataFrame:
+    """The valid entries as ``network``, ``subnet``, ``point_id`` and the ``carried`` columns, repeats kept.
 
     An entry is valid if its type is exactly one of the networks and its label holds a point id.
     """
-    entries = registry.select(F.col("type").alias("network"), "subnet", sensor_id(F.col("sensor")).alias("point_id"))
+    point_id = sensor_id(F.col("sensor")).alias("point_id")
+    entries = registry.select(F.col("type").alias("network"), "subnet", point_id, *carried)
     return entries.where(F.col("network").isin(*NETWORKS) & F.col("point_id").isNotNull())
 
 

@@ -7,17 +7,21 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from penstock.functions.labels import sensor_label
 from penstock.jobs.consumption import (
     consumption_folder,
     export_consumption,
     export_consumption_csv,
     export_requested_consumption,
 )
+from penstock.jobs.onboarding import deliver_new_sensors
 from penstock.jobs.publish import publish
 from penstock.jobs.recovery import catch_up
 from penstock.jobs.telemetry import export_backfill, export_telemetry, export_telemetry_csv
 from penstock.operators.series import SERIES_KEY
-from penstock.plans.defaults import BACKFILL_START, RUN_TIME
+from penstock.plans.defaults import BACKFILL_START, LOADS, RUN_TIME
+from penstock.scaling.batches import split_by
+from penstock.scaling.joins import lookup
 from penstock.schemas import CONSUMPTION_FILE, DATE, INT, TELEMETRY_FILE, TEXT, schema_of
 from penstock.session import scratch_folder, small_frame
 from penstock.sinks.stored_table import StoredTable
@@ -34,11 +38,11 @@ def telemetry_export(spark: SparkSession, folder: str, as_of: datetime = RUN_TIM
 
 
 def backfill_export(
-    spark: SparkSession, folder: str, start: datetime = BACKFILL_START, end: datetime = RUN_TIME
+    spark: SparkSession, folder: str, since: datetime = BACKFILL_START, as_of: datetime = RUN_TIME
 ) -> DataFrame:
     """The series of a long range, zipped per network and 30-day chunk."""
     tables, destination = Tables(spark, folder), scratch_folder(spark, "backfill")
-    deliveries = export_backfill(tables, tables.registry(), destination, start, end)
+    deliveries = export_backfill(tables, tables.registry(), destination, since, as_of)
     delivered = [(delivery.archive, delivery.key[1]) for delivery in deliveries]
     chunks = small_frame(spark, delivered, schema_of(archive=TEXT, chunk=INT))
     records = read_telemetry_archives(spark, destination)
@@ -89,3 +93,14 @@ def export_catch_up(spark: SparkSession, folder: str, as_of: datetime = RUN_TIME
     recorded = StoredTable(spark, work / "ledger").read().select(*SERIES_KEY, "missed_readings")
     resent = read_telemetry_archives(spark, work / "archives").select(*SERIES_KEY, "value")
     return resent.join(recorded, list(SERIES_KEY))
+
+
+def new_sensor_history_delivery(spark: SparkSession, folder: str, loads: int = LOADS) -> DataFrame:
+    """Each sensor's series from before a downloaded list first named it, as delivered and as dated in the ledger."""
+    tables, work = Tables(spark, folder), scratch_folder(spark, "onboarding")
+    for fetches in split_by(tables.registry_files(), "fetched_at", loads):
+        deliver_new_sensors(tables, fetches, work / "archives", work / "ledger")
+    ledger = StoredTable(spark, work / "ledger").read()
+    served = ledger.select("network", sensor_label(F.col("point_id")).alias("name"), "listed_at")
+    delivered = read_telemetry_archives(spark, work / "archives").select(*SERIES_KEY, "value")
+    return lookup(delivered, served, ["network", "name"])
