@@ -7,19 +7,20 @@ import inspect
 import logging
 import os
 from collections.abc import Callable, Iterable, Sequence
-from datetime import date, datetime, timedelta
+from datetime import date, datetime, time, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from penstock import schemas
-from penstock.jobs import consumption, landing, publish, recovery, telemetry
+from penstock.functions.times import WEEK
+from penstock.jobs import consumption, landing, onboarding, publish, recovery, sync, telemetry
+from penstock.jobs.coverage import report_coverage
 from penstock.operators.backfill import CHUNK_DAYS
-from penstock.operators.coverage import coverage
 from penstock.operators.readings import HISTORY_START, LOOKBACK
 from penstock.operators.registry import exported_points, onboarding_check
 from penstock.operators.series import BUCKET_WIDTH, telemetry_series
 from penstock.plans import analytics, audits, exports, learning, registry, requests, steps, storage, streams
-from penstock.session import get_session
+from penstock.session import get_session, snapshot
 from penstock.sinks.archives import Delivery
 from penstock.sinks.layouts import CONSUMPTION_PREFIX, TELEMETRY_PREFIX
 from penstock.sources.database import Database
@@ -31,6 +32,8 @@ from penstock.streaming.series import start_export
 
 USER_VARIABLE = "PENSTOCK_DB_USER"
 PASSWORD_VARIABLE = "PENSTOCK_DB_PASSWORD"
+MART_USER_VARIABLE = "PENSTOCK_MART_USER"
+MART_PASSWORD_VARIABLE = "PENSTOCK_MART_PASSWORD"
 
 QUERIES = {
     name: query
@@ -51,6 +54,7 @@ def hours(text: str) -> timedelta:
 OPTIONS = {
     "name": dict(choices=sorted(QUERIES), metavar="NAME", help="one of %(choices)s"),
     "--source": dict(required=True, help="a folder of tables or a JDBC URL"),
+    "--consumption-source": dict(help="a folder or JDBC URL for the mart (default: the same source)"),
     "--tables": dict(required=True, dest="source", help="a folder of tables"),
     "--table-name": dict(nargs=2, action="append", default=[], metavar=("TABLE", "NAME"), help="its database name"),
     "--destination": dict(required=True, help="the folder or bucket that the receiver reads"),
@@ -60,6 +64,7 @@ OPTIONS = {
     "--start": dict(type=datetime.fromisoformat, help="the start of the range"),
     "--end": dict(type=datetime.fromisoformat, help="the end of the range, included"),
     "--since": dict(type=datetime.fromisoformat, default=HISTORY_START, help="the start (default: %(default)s)"),
+    "--predict-from": dict(type=date.fromisoformat, help="the first day to forecast or score (default: by --as-of)"),
     "--date": dict(type=date.fromisoformat, help="only this date (default: all)"),
     "--month": dict(help="MM/YYYY, DD/MM/YYYY or YYYY-MM-DD (default: the previous month)"),
     "--lookback": dict(type=hours, default=LOOKBACK, metavar="HOURS", help="default: %(default)s"),
@@ -72,9 +77,9 @@ OPTIONS = {
     "--prefix": dict(help="of the file names"),
     "--equipment": dict(type=int, nargs="+", metavar="ID", help="only this equipment"),
     "--points": dict(type=int, nargs="+", metavar="ID", help="only these points"),
-    "--table": dict(required=True, help="where the landed table is stored"),
+    "--table": dict(required=True, help="where the table is stored"),
     "--quarantine": dict(required=True, help="where rejected rows are stored"),
-    "--ledger": dict(required=True, help="where the record of resent buckets is stored"),
+    "--ledger": dict(required=True, help="where the record of what was sent is stored"),
     "--history": dict(required=True, help="where the rows received so far are stored"),
     "--inbox": dict(required=True, help="the folder in which new Parquet files appear"),
     "--checkpoint": dict(required=True, help="where the stream keeps its progress"),
@@ -143,10 +148,14 @@ class Commands:
         """Write the consumption mart as plain CSV, in one folder per reference date."""
         consumption.export_consumption_csv(self._source(), self.given.destination, self.given.date)
 
-    @takes(*_SOURCE, *_REGISTRY, "--destination", "--as-of", "--output")
+    @takes(*_SOURCE, "--consumption-source", *_REGISTRY, "--destination", "--as-of", "--lookback", "--output")
     def publish(self) -> None:
         """Deliver telemetry and consumption to one destination, and list what arrived."""
-        self._emit(publish.publish(self._source(), self._registry(), self.given.destination, self.as_of))
+        given, mart = self.given, None
+        if given.consumption_source:
+            mart = self._open(given.consumption_source, MART_USER_VARIABLE, MART_PASSWORD_VARIABLE)
+        inputs = (self._source(), self._registry(), given.destination, self.as_of)
+        self._emit(publish.publish(*inputs, consumption_source=mart, lookback=given.lookback))
 
     @takes("--tables", *_REGISTRY, "--destination", "--ledger", "--as-of")
     def catch_up(self) -> None:
@@ -155,19 +164,29 @@ class Commands:
         inputs = (tables.measurements(), self._exported(), tables.export_runs())
         _report(recovery.catch_up(*inputs, given.destination, given.ledger, self.as_of))
 
+    @takes("--tables", "--destination", "--ledger", "--width", "--output")
+    def onboard(self) -> None:
+        """Deliver the earlier history of the sensors that the downloaded lists name for the first time."""
+        tables, given = self._tables(), self.given
+        inputs = (tables, tables.registry_files(), given.destination, given.ledger)
+        outcome = onboarding.deliver_new_sensors(*inputs, given.width)
+        _report(outcome.deliveries)
+        self._emit(outcome.sensors)
+
     @takes(*_SOURCE, *_REGISTRY, "--destination", "--start", "--end", "--width", "--output")
     def reconcile(self) -> None:
         """List the buckets that the delivered archives lack or hold with another value."""
-        readings = self._source().measurements(self.given.start, self.given.end)
-        series = telemetry_series(readings, self._exported(), self.given.width)
+        exported = snapshot(self._exported())
+        readings = self._source().measurements(self.given.start, self.given.end, exported)
+        series = telemetry_series(readings, exported, self.given.width)
         self._emit(recovery.reconcile(series, self.given.destination).differences)
 
     @takes(*_SOURCE, "--since", "--as-of", "--equipment", "--points", "--output")
     def coverage(self) -> None:
         """Report the first and last reading of each point."""
-        source, given = self._source(), self.given
-        tables = (source.measurements(given.since, self.as_of), source.points(), source.equipment())
-        self._emit(coverage(*tables, given.since, self.as_of, given.equipment, given.points).orderBy("position"))
+        given = self.given
+        report = report_coverage(self._source(), given.since, self.as_of, given.equipment, given.points)
+        self._emit(report.orderBy("position"))
 
     @takes(*_SOURCE, *_REGISTRY, "--as-of", "--lookback", "--output")
     def check_sensors(self) -> None:
@@ -181,6 +200,13 @@ class Commands:
         """Extract the readings with their point and equipment."""
         self._emit(landing.extract_readings(self._source(), self.given.since, self.as_of))
 
+    @takes(*_SOURCE, "--table", "--since", "--as-of", "--equipment", "--points", "--output")
+    def sync(self) -> None:
+        """Copy the chosen points' new readings into a stored table, and report their coverage."""
+        given = self.given
+        choice = (given.equipment, given.points)
+        self._emit(sync.sync_readings(self._source(), given.table, self.as_of, *choice, given.since))
+
     @takes(*_SOURCE, "--table", "--quarantine", "--date")
     def land_telemetry(self) -> None:
         """Store the readings by day, and quarantine those that cannot be placed."""
@@ -207,19 +233,24 @@ class Commands:
         interval = None if given.once else given.interval
         start_consumption_export(*inputs, given.checkpoint, interval, prefix).awaitTermination()
 
-    @takes("name", "--tables", "--output")
+    @takes("name", "--tables", "--since", "--as-of", "--predict-from", "--output")
     def query(self) -> None:
-        """Run one of the ready-made queries."""
-        self._emit(QUERIES[self.given.name](self.spark, self.given.source))
+        """Run one of the ready-made queries. Those that depend on dates get the given or the current ones."""
+        query, dates = QUERIES[self.given.name], query_dates(self.given.since, self.as_of, self.given.predict_from)
+        wanted = dates.keys() & inspect.signature(query).parameters.keys()
+        self._emit(query(self.spark, self.given.source, **{name: dates[name] for name in wanted}))
 
     def _tables(self) -> Tables:
         return Tables(self.spark, self.given.source)
 
     def _source(self) -> Source:
-        if not self.given.source.startswith("jdbc:"):
-            return self._tables()
-        user, password = os.environ.get(USER_VARIABLE, ""), os.environ.get(PASSWORD_VARIABLE, "")
-        return Database(self.spark, self.given.source, user, password, table_names=dict(self.given.table_name))
+        return self._open(self.given.source, USER_VARIABLE, PASSWORD_VARIABLE)
+
+    def _open(self, place: str, user_variable: str, password_variable: str) -> Source:
+        if not place.startswith("jdbc:"):
+            return Tables(self.spark, place)
+        user, password = os.environ.get(user_variable, ""), os.environ.get(password_variable, "")
+        return Database(self.spark, place, user, password, table_names=dict(self.given.table_name))
 
     def _registry(self) -> DataFrame:
         if not self.given.registry and self.given.source.startswith("jdbc:"):
@@ -237,6 +268,18 @@ class Commands:
             rows.show(truncate=60)
 
 
+def query_dates(since: datetime, as_of: datetime, predict_from: date | None) -> dict[str, date]:
+    """Every date that a ready-made query may take. Forecasts start today, and the last two weeks are scored."""
+    day = predict_from or as_of.date()
+    return {
+        "since": since,
+        "as_of": as_of,
+        "first_hour": datetime.combine(day, time.min),
+        "first_month": day.replace(day=1),
+        "first_day": predict_from or day - 2 * WEEK,
+    }
+
+
 def _report(deliveries: Iterable[Delivery]) -> None:
     for delivery in deliveries:
         rows = "" if delivery.row_count is None else f"{delivery.row_count} rows"
@@ -244,7 +287,10 @@ def _report(deliveries: Iterable[Delivery]) -> None:
 
 
 def build_parser() -> argparse.ArgumentParser:
-    credentials = f"Database credentials are read from {USER_VARIABLE} and {PASSWORD_VARIABLE}."
+    credentials = (
+        f"Database credentials are read from {USER_VARIABLE} and {PASSWORD_VARIABLE}, and those of a separate"
+        f" consumption source from {MART_USER_VARIABLE} and {MART_PASSWORD_VARIABLE}."
+    )
     parser = argparse.ArgumentParser(prog="penstock", epilog=credentials)
     jobs = parser.add_subparsers(required=True, metavar="JOB")
     for name, method in vars(Commands).items():

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 _YEAR_FIRST = r"\A([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})(?: (?:[01]?[0-9]|2[0-3]):[0-5]?[0-9]:[0-5]?[0-9])?\z"
 _DAY_FIRST = r"\A([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})\z"
 _MONTH_ONLY = r"\A([0-9]{1,2})/([0-9]{4})\z"
-_AS_ISO_DATE = {_YEAR_FIRST: "$1-$2-$3", _DAY_FIRST: "$3-$2-$1", _MONTH_ONLY: "$2-$1-1"}
+_DAY_AS_ISO_DATE = {_YEAR_FIRST: "$1-$2-$3", _DAY_FIRST: "$3-$2-$1"}
+_MONTH_AS_ISO_DATE = {_MONTH_ONLY: "$2-$1-1"}
 
 
 def month_of(time: Column | str) -> Column:
@@ -27,15 +28,13 @@ def previous_month(time: Column) -> Column:
     return F.add_months(month_of(time), -1)
 
 
-def parse_date(text: Column) -> Column:
+def parse_date(text: Column, months: bool = True) -> Column:
     """The date that a text names, or null if it is in no accepted format or names an impossible date.
 
-    A month alone means its first day, a time of day is dropped, and nothing is trimmed.
+    With ``months``, a month alone means its first day. A time of day is dropped, and nothing is trimmed.
     """
-    rewritten = [
-        F.when(text.rlike(pattern), F.regexp_replace(text, pattern, order))
-        for pattern, order in _AS_ISO_DATE.items()
-    ]
+    formats = _DAY_AS_ISO_DATE | _MONTH_AS_ISO_DATE if months else _DAY_AS_ISO_DATE
+    rewritten = [F.when(text.rlike(form), F.regexp_replace(text, form, order)) for form, order in formats.items()]
     day = F.coalesce(*rewritten).try_cast("date")
     return F.when(F.year(day) > 0, day)
 

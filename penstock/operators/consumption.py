@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from penstock.functions.dates import is_blank, month_number, month_of, requested_date
+from penstock.functions.dates import is_blank, month_number, month_of, parse_date, requested_date
 from penstock.functions.times import calendar_day
 from penstock.functions.values import finite_or_null, is_finite
 from penstock.scaling.joins import lookup
@@ -35,6 +35,17 @@ def for_requests(consumption: DataFrame, requests: DataFrame) -> DataFrame:
     return lookup(consumption, resolve_requests(requests).select("ref_date").distinct(), ["ref_date"], "semi")
 
 
+def for_date_texts(consumption: DataFrame, requests: DataFrame) -> DataFrame:
+    """The rows of every date that a request spells out, as year-month-day, perhaps with a time, or day/month/year."""
+    dates = requests.select(parse_date(F.col("month_text"), months=False).alias("ref_date"))
+    return lookup(consumption, dates.distinct(), ["ref_date"], "semi")
+
+
+def invalid_requests(requests: DataFrame) -> DataFrame:
+    """The requests whose text is in no accepted format or names an impossible date."""
+    return resolve_requests(requests).where(F.col("ref_date").isNull()).select(requests.columns)
+
+
 def request_status(requests: DataFrame, consumption: DataFrame) -> DataFrame:
     """Each request with its date, that date's ``row_count``, and ``invalid``, ``empty`` or ``ready``."""
     sizes = consumption.groupBy("ref_date").count()

@@ -90,7 +90,7 @@ def partial_bucket_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def backfill_gap_audit(
-    spark: SparkSession, folder: str, start: datetime = BACKFILL_START, end: datetime = RUN_TIME
+    spark: SparkSession, folder: str, since: datetime = BACKFILL_START, as_of: datetime = RUN_TIME
 ) -> DataFrame:
     """Per point, the readings that the legacy backfill rule skipped or read beyond the end."""
-    return backfill.legacy_gap_audit(Tables(spark, folder).measurements(), start, end)
+    return backfill.legacy_gap_audit(Tables(spark, folder).measurements(), since, as_of)

@@ -1,4 +1,7 @@
-"""The dates that the ready-made queries use unless they are given others. No job reads the clock."""
+"""What the ready-made queries assume when they are called with only a session and a folder.
+
+The dates are those of the sample utility. The command line never uses them: it works from the current time.
+"""
 
 from datetime import date, datetime
 
@@ -9,5 +12,5 @@ CONSUMPTION_FORECAST_START = date(2023, 12, 1)
 INCIDENT_SCORING_START = date(2024, 2, 15)
 LOCAL_ZONE = "America/Sao_Paulo"
 
-# How many loads a history is cut into when it is run through an incremental job or a stream.
+# How many loads, at least, a history is cut into when it is run through an incremental job or a stream.
 LOADS = 2

@@ -12,15 +12,15 @@ from penstock.plans.defaults import CONSUMPTION_FORECAST_START, FLOW_FORECAST_ST
 from penstock.sources.tables import Tables
 
 
-def flow_forecast(spark: SparkSession, folder: str, start: datetime = FLOW_FORECAST_START) -> DataFrame:
-    """Each flow meter's hourly flow for the week from ``start``, forecast and actual."""
+def flow_forecast(spark: SparkSession, folder: str, first_hour: datetime = FLOW_FORECAST_START) -> DataFrame:
+    """Each flow meter's hourly flow for the week from ``first_hour``, forecast and actual."""
     tables = Tables(spark, folder)
-    return forecasts.forecast_flow(tables.measurements(), tables.points(), start)
+    return forecasts.forecast_flow(tables.measurements(), tables.points(), first_hour)
 
 
-def consumption_forecast(spark: SparkSession, folder: str, start: date = CONSUMPTION_FORECAST_START) -> DataFrame:
-    """Each tag's metered use for the three months from ``start``, forecast and actual."""
-    return forecasts.forecast_consumption(Tables(spark, folder).consumption(), start)
+def consumption_forecast(spark: SparkSession, folder: str, first_month: date = CONSUMPTION_FORECAST_START) -> DataFrame:
+    """Each tag's metered use for the three months from ``first_month``, forecast and actual."""
+    return forecasts.forecast_consumption(Tables(spark, folder).consumption(), first_month)
 
 
 def demand_pattern_clusters(spark: SparkSession, folder: str) -> DataFrame:
@@ -30,11 +30,11 @@ def demand_pattern_clusters(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def incident_day_classifier(
-    spark: SparkSession, folder: str, start: date = INCIDENT_SCORING_START, as_of: datetime = RUN_TIME
+    spark: SparkSession, folder: str, first_day: date = INCIDENT_SCORING_START, as_of: datetime = RUN_TIME
 ) -> DataFrame:
-    """A burst or blockage score for each piece of equipment and complete day from ``start``."""
+    """A burst or blockage score for each piece of equipment and complete day from ``first_day``."""
     tables, last_day = Tables(spark, folder), as_of.date() - DAY
-    return incidents.score_days(tables.measurements(), tables.installed(), tables.incidents(), start, last_day)
+    return incidents.score_days(tables.measurements(), tables.installed(), tables.incidents(), first_day, last_day)
 
 
 def point_kind_classifier(spark: SparkSession, folder: str) -> DataFrame:

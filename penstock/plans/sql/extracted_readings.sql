@@ -1,4 +1,3 @@
 SELECT point_id, point_name, equipment_id, equipment_name, measure_datetime, calculated_measure
 FROM point_readings
 JOIN installed USING (point_id)
-WHERE measure_datetime BETWEEN '2022-01-01' AND '2024-03-05 12:00:30'

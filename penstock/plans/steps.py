@@ -11,12 +11,10 @@ from penstock.functions.dates import date_key, previous_month, second_text, time
 from penstock.functions.labels import sensor_id, sensor_label
 from penstock.functions.times import DAY, HOUR, local_time, time_bucket, wall_clock
 from penstock.functions.values import clamp_negative
-from penstock.jobs.consumption import consumption_folder
 from penstock.jobs.landing import extract_readings
-from penstock.jobs.publish import publish
+from penstock.jobs.publish import publish, published_records
 from penstock.jobs.telemetry import export_backfill, export_telemetry_csv
 from penstock.operators import consumption, coverage, readings, registry, series
-from penstock.operators.readings import HISTORY_START
 from penstock.plans.defaults import BACKFILL_START, LOCAL_ZONE, RUN_TIME
 from penstock.schemas import CONSUMPTION_FILE, INT, LONG, TELEMETRY_FILE, TEXT, schema_of
 from penstock.session import scratch_folder, small_frame
@@ -61,10 +59,10 @@ def points_of_requested_equipment(spark: SparkSession, folder: str) -> DataFrame
 
 
 def readings_in_range(
-    spark: SparkSession, folder: str, start: datetime = BACKFILL_START, end: datetime = RUN_TIME
+    spark: SparkSession, folder: str, since: datetime = BACKFILL_START, as_of: datetime = RUN_TIME
 ) -> DataFrame:
     """The readings that a backfill reads."""
-    return Tables(spark, folder).measurements(start, end)
+    return Tables(spark, folder).measurements(since, as_of)
 
 
 def readings_in_lookback(spark: SparkSession, folder: str, as_of: datetime = RUN_TIME) -> DataFrame:
@@ -84,11 +82,9 @@ def readings_with_equipment(spark: SparkSession, folder: str) -> DataFrame:
     return readings.with_points(tables.measurements(), tables.installed(), "equipment_id", "equipment_name")
 
 
-def extracted_readings(
-    spark: SparkSession, folder: str, since: datetime = HISTORY_START, as_of: datetime = RUN_TIME
-) -> DataFrame:
-    """The history of readings with their point and equipment, as the extract job gives it."""
-    return extract_readings(Tables(spark, folder), since, as_of)
+def extracted_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole history of readings with their point and equipment, as the extract job gives it."""
+    return extract_readings(Tables(spark, folder))
 
 
 def registered_readings(spark: SparkSession, folder: str) -> DataFrame:
@@ -186,14 +182,20 @@ def consumption_of_previous_month(spark: SparkSession, folder: str, as_of: datet
     return consumption.for_ref_date(Tables(spark, folder).consumption(), previous_month(wall_clock(as_of)))
 
 
-def consumption_of_iso_requests(spark: SparkSession, folder: str) -> DataFrame:
-    """The mart's rows that are selected by requests written year first."""
-    return _consumption_of_requests_with(Tables(spark, folder), "-")
+def consumption_of_typed_dates(spark: SparkSession, folder: str) -> DataFrame:
+    """The mart's rows of the dates that requests spell out, year first or as day/month/year."""
+    tables = Tables(spark, folder)
+    return consumption.for_date_texts(tables.consumption(), tables.consumption_requests())
 
 
-def consumption_of_slash_requests(spark: SparkSession, folder: str) -> DataFrame:
-    """The mart's rows that are selected by requests written as month/year or day/month/year."""
-    return _consumption_of_requests_with(Tables(spark, folder), "/")
+def consumption_of_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """The mart's rows that any request selects, months alone included, and a row for each unreadable request."""
+    tables = Tables(spark, folder)
+    requests = tables.consumption_requests()
+    invalid = consumption.invalid_requests(requests).select(
+        F.col("request_id").alias("invalid_request_id"), F.col("month_text").alias("invalid_text")
+    )
+    return consumption.for_requests(tables.consumption(), requests).unionByName(invalid, allowMissingColumns=True)
 
 
 def consumption_with_file_names(spark: SparkSession, folder: str) -> DataFrame:
@@ -215,12 +217,13 @@ def hourly_series_as_csv(spark: SparkSession, folder: str) -> DataFrame:
     return read_csv_folders(spark, destination, TELEMETRY_FILE, "network", TEXT)
 
 
-def backfill_outcomes(
-    spark: SparkSession, folder: str, since: datetime = HISTORY_START, as_of: datetime = RUN_TIME
-) -> DataFrame:
-    """Which files a backfill of all history in half-year chunks delivers, and which it skips as empty."""
-    tables = Tables(spark, folder)
-    deliveries = export_backfill(tables, tables.registry(), scratch_folder(spark, "backfill"), since, as_of, days=180)
+def backfill_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    """Which files a backfill from the first to the last reading delivers in half-year chunks, and which it skips."""
+    tables, deliveries = Tables(spark, folder), []
+    first, last = tables.measurements().agg(F.min("measure_datetime"), F.max("measure_datetime")).first()
+    if first:
+        start, destination = datetime.combine(first.date(), datetime.min.time()), scratch_folder(spark, "backfill")
+        deliveries = export_backfill(tables, tables.registry(), destination, start, last, 180, chunks_per_pass=500)
     outcomes = [(*each.key, each.row_count, each.status) for each in deliveries]
     return small_frame(spark, outcomes, schema_of(network=TEXT, chunk=INT, row_count=LONG, status=TEXT))
 
@@ -229,11 +232,4 @@ def published_members(spark: SparkSession, folder: str, as_of: datetime = RUN_TI
     """The records that the receiver finds in each archive after both feeds are published."""
     tables, destination = Tables(spark, folder), scratch_folder(spark, "publish")
     publish(tables, tables.registry(), destination, as_of)
-    telemetry = read_archives(spark, destination, TELEMETRY_FILE).select("archive", "member")
-    monthly = read_archives(spark, consumption_folder(spark, destination), CONSUMPTION_FILE).select("archive", "member")
-    return telemetry.union(monthly).groupBy("archive", "member").agg(F.count("*").alias("row_count"))
-
-
-def _consumption_of_requests_with(tables: Tables, separator: str) -> DataFrame:
-    requests = tables.consumption_requests().where(F.col("month_text").contains(separator))
-    return consumption.for_requests(tables.consumption(), requests)
+    return published_records(spark, destination).groupBy("archive", "member").agg(F.count("*").alias("row_count"))

@@ -1,8 +1,12 @@
+import inspect
+from datetime import date, datetime
+
 import pytest
 
 from penstock import cli
+from penstock.functions.times import DAY
 from tests.compare import rows_of
-from tests.worked_example import AS_OF, TABLES, at
+from tests.worked_example import AS_OF, TABLES, at, reading
 
 ARCHIVE = "AGUA-TELEMETRY_20240101120030.zip"
 
@@ -11,7 +15,8 @@ ARCHIVE = "AGUA-TELEMETRY_20240101120030.zip"
 def run(spark, tables_of, tmp_path):
     """Run a command line in which {data} is the worked example and {out} a new folder."""
     runs = [(1, at("09:00"), 2, False), (2, at("13:00"), 2, False)]
-    tables = tables_of(**TABLES, consumption_requests=[(1, AS_OF, "11/2023")], export_runs=runs)
+    files = [(1, "list", AS_OF, "type;Sensor\nAGUA;10", None)]
+    tables = tables_of(**TABLES, consumption_requests=[(1, AS_OF, "11/2023")], export_runs=runs, registry_files=files)
     places = {"data": tables.folder, "out": tmp_path, "now": AS_OF.isoformat()}
     return lambda line: cli.main([word.format(**places) for word in line.split()], spark)
 
@@ -25,8 +30,10 @@ def run(spark, tables_of, tmp_path):
         ("export-consumption --source {data} --destination {out} --month 15/12/2023", "*/CONSUMPTION_2023_12_15.zip"),
         ("export-requests --tables {data} --destination {out}", "*/CONSUMPTION_2023_11_01.zip"),
         ("export-consumption-csv --source {data} --destination {out} --date 2023-11-01", "ref_date=2023-11-01"),
-        ("publish --source {data} --destination {out} --as-of {now}", ARCHIVE),
-        ("catch-up --tables {data} --destination {out} --ledger {out}/ledger --as-of {now}", ARCHIVE),
+        ("publish --source {data} --consumption-source {data} --destination {out} --as-of {now}", ARCHIVE),
+        ("catch-up --tables {data} --destination {out} --ledger {out}/ledger --as-of {now}", "AGUA-*CATCHUP1_*.zip"),
+        ("onboard --tables {data} --destination {out} --ledger {out}/ledger", "AGUA-TELEMETRY-HISTORY_*1.zip"),
+        ("sync --source {data} --equipment 1 --table {out}/copy", "copy/readings/data/*/day=2024-01-01"),
         ("reconcile --source {data} --destination {out} --output {out}/result", "result/part-*"),
         ("check-sensors --source {data} --output {out}/result", "result/part-*"),
         ("extract --source {data} --output {out}/result", "result/part-*"),
@@ -59,3 +66,18 @@ def test_a_database_needs_credentials_from_the_environment(run, monkeypatch):
     monkeypatch.delenv(cli.PASSWORD_VARIABLE, raising=False)
     with pytest.raises(ValueError, match="password"):
         run("extract --source jdbc:derby:memory:none")
+
+
+def test_queries_work_from_the_current_time_or_the_given_dates(spark, tables_of, tmp_path):
+    times = [datetime(2019, 5, 1), datetime.now() - DAY]
+    folder = tables_of(**{**TABLES, "measurements": [reading(10, time, 1) for time in times]}).folder
+    for time, dates in zip(times, [["--since", "2019-01-01", "--as-of", "2020-01-01"], []]):
+        output = str(tmp_path / str(time.year))
+        cli.main(["query", "coverage_report", "--tables", folder, "--output", output, *dates], spark)
+        assert rows_of(spark.read.parquet(output), "first_reading", "last_reading") == [(time, time)]
+
+
+def test_no_query_is_left_with_a_built_in_date():
+    parameters = [each for query in cli.QUERIES.values() for each in inspect.signature(query).parameters.values()]
+    dated = {each.name for each in parameters if isinstance(each.default, date)}
+    assert dated == cli.query_dates(AS_OF, AS_OF, None).keys()
