@@ -2,7 +2,7 @@
 
 The corpus is stored as blocks of a few megabytes. Each block sends its distinct keys to the shards that
 own them; a shard sees all mentions of its keys and answers every block; a block then meets its answers.
-Keys travel in arrays, and answers come back in the order asked, so they need not repeat the keys.
+Keys travel in packed arrays, and answers come back in the order asked, so they need not repeat the keys.
 
 The number of shards grows with the corpus. A key costs its shard one entry per block, however often it
 occurs, and nothing is broadcast or collected. Blocks and answers lie in the shared scratch folder, so a
@@ -18,9 +18,9 @@ from math import ceil
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, StructType
+from pyspark.sql.types import BinaryType, StructType
 
 from penstock.llm.arrays import offsets_of, run_offsets
 from penstock.llm.texts import ROW_BYTES, Texts, text_slices
@@ -40,8 +40,10 @@ _FEW_LARGE_ROWS = {
 }
 _PACKED = schema_of(size=LONG, payload=BinaryType())
 _ANSWERS = schema_of(block=LONG, shard=LONG, answer=BinaryType())
+_COUNTED = {"key": np.dtype("<u8"), "count": np.dtype("<u4")}
 
-Ask = Callable[..., tuple[np.ndarray, Sequence[np.ndarray | pa.Array]]]
+Items = dict[str, np.dtype]
+Ask = Callable[..., tuple[np.ndarray, Sequence[np.ndarray]]]
 Reply = Callable[..., tuple[np.ndarray, np.ndarray]]
 
 
@@ -63,21 +65,19 @@ class Blocks:
         """Call ``compute`` with each block's rows and with its integers from each of ``answers``."""
         return self._map_numbered(lambda _, *inputs: compute(*inputs), schema, answers)
 
-    def consult(self, ask: Ask, items: StructType, reply: Reply, shard_bytes: int, *answers: DataFrame) -> DataFrame:
+    def consult(self, ask: Ask, items: Items, reply: Reply, shard_bytes: int, *answers: DataFrame) -> DataFrame:
         """Send questions from all blocks to one shard per ``shard_bytes`` of corpus, and store the answers.
 
         ``ask`` is called like the function of ``map``. It returns ascending, evenly spread 64-bit routes and,
-        with one value per route, the columns of ``items``. Equal routes meet in one call of ``reply``, which
-        takes those columns and returns integers and the offsets of each item's share of them.
+        with one value per route, an array of each type in ``items``. Equal routes meet in one call of ``reply``,
+        which takes those arrays and returns integers and the offsets of each item's share of them.
         """
-        shards = max(1, ceil(self.size / shard_bytes))
-        messages = schema_of(block=LONG, shard=LONG, **{field.name: ArrayType(field.dataType) for field in items})
+        shards = self._shard_count(shard_bytes)
         per_turn = ceil(shards / _TURNS)
 
         def serve(first: int) -> DataFrame:
-            address = partial(_address, ask, messages.names, shards, range(first, first + per_turn))
-            by_shard = self._map_numbered(address, messages, answers).groupBy("shard")
-            return store(by_shard.applyInArrow(lambda asked: _answer(asked, reply), _ANSWERS), _FEW_LARGE_ROWS)
+            by_shard = self._send(ask, items, shards, range(first, first + per_turn), answers)
+            return store(by_shard.applyInArrow(lambda asked: _answer(asked, items, reply), _ANSWERS), _FEW_LARGE_ROWS)
 
         return reduce(DataFrame.union, [serve(first) for first in range(0, shards, per_turn)])
 
@@ -86,15 +86,31 @@ class Blocks:
 
         ``keys_of`` returns the keys that a block asks about, and the occurrences among them that count.
         """
+        return self.consult(lambda rows: _tally(*keys_of(rows)), _COUNTED, _add_up, shard_bytes)
+
+    def count_distinct(self, keys_of: Callable[[pa.Table], np.ndarray], shard_bytes: int) -> tuple[int, int]:
+        """How many 64-bit fingerprints all blocks have together, and how many different ones."""
 
         def ask(rows: pa.Table) -> tuple[np.ndarray, list[np.ndarray]]:
-            asked, counted = map(np.sort, keys_of(rows))
-            keys, runs = asked[run_offsets(asked)[:-1]], run_offsets(counted)
-            counts = np.zeros(len(keys), np.int64)
-            counts[np.searchsorted(keys, counted[runs[:-1]])] = np.diff(runs)
-            return keys, [keys.view(np.int64), counts]
+            keys, counts = np.unique(keys_of(rows), return_counts=True)
+            return keys, [keys, counts]
+
+        def total(asked: pa.Table) -> pa.Table:
+            keys, counts = _received(asked, _COUNTED)
+            return pa.table({"keys": [int(counts.sum())], "different": [len(run_offsets(np.sort(keys))) - 1]})
+
+        shards = self._shard_count(shard_bytes)
+        by_shard = self._send(ask, _COUNTED, shards, range(shards), ())
+        totals = by_shard.applyInArrow(total, schema_of(keys=LONG, different=LONG))
+        keys, different = store(totals.agg(*(F.sum(name).alias(name) for name in totals.columns))).first()
+        return keys or 0, different or 0
 
-        return self.consult(ask, schema_of(key=LONG, count=LONG), _add_up, shard_bytes)
+    def _shard_count(self, shard_bytes: int) -> int:
+        return max(1, ceil(self.size / shard_bytes))
+
+    def _send(self, ask: Ask, items: Items, shards: int, served: range, answers: Sequence[DataFrame]) -> GroupedData:
+        messages = schema_of(block=LONG, shard=LONG, **dict.fromkeys(items, BinaryType()))
+        return self._map_numbered(partial(_address, ask, items, shards, served), messages, answers).groupBy("shard")
 
     def _map_numbered(
         self, compute: Callable[..., pa.Table], schema: StructType, answers: Sequence[DataFrame]
@@ -137,26 +153,43 @@ def _unpack(payload: pa.Scalar) -> pa.Table:
     return pa.ipc.open_stream(payload.as_buffer(), options=pa.ipc.IpcReadOptions(use_threads=False)).read_all()
 
 
-def _address(ask: Ask, names: list[str], shards: int, served: range, block: int, *inputs: object) -> pa.Table:
+def _address(ask: Ask, items: Items, shards: int, served: range, block: int, *inputs: object) -> pa.Table:
     """One row for each served shard that the block has items for. Shards own equal ranges of routes."""
     routes, columns = ask(*inputs)
     shard = (((routes >> np.uint64(32)) * np.uint64(shards)) >> np.uint64(32)).astype(np.int64)
     first, last = np.searchsorted(shard, [served.start, served.stop])
     offsets = run_offsets(shard[first:last])
-    lists = [pa.ListArray.from_arrays(offsets.astype(np.int32), column[first:last]) for column in columns]
-    return pa.table([np.full(len(offsets) - 1, block), shard[first + offsets[:-1]], *lists], names=names)
+    packed = {name: _as_binary(column[first:last], items[name], offsets) for name, column in zip(items, columns)}
+    return pa.table({"block": np.full(len(offsets) - 1, block), "shard": shard[first + offsets[:-1]], **packed})
+
+
+def _as_binary(values: np.ndarray, kind: np.dtype, offsets: np.ndarray) -> pa.BinaryArray:
+    """Spark copies a binary value as a whole, whereas it converts an array element by element."""
+    data = values.astype(kind.base, copy=False).ravel().view(np.uint8)
+    return Texts(data, kind.itemsize * offsets).to_arrow().cast(pa.binary())
+
+
+def _received(messages: pa.Table, items: Items) -> list[np.ndarray]:
+    return [np.frombuffer(Texts.of(messages[name]).data, kind) for name, kind in items.items()]
+
+
+def _answer(messages: pa.Table, items: Items, reply: Reply) -> pa.Table:
+    values, item_offsets = reply(*_received(messages, items))
+    name, kind = next(iter(items.items()))
+    offsets = item_offsets[offsets_of(pc.binary_length(messages[name]).to_numpy() // kind.itemsize)]
+    return messages.select(["block", "shard"]).append_column("answer", _as_binary(values, np.dtype("<i8"), offsets))
 
 
-def _answer(messages: pa.Table, reply: Reply) -> pa.Table:
-    lists = messages.drop_columns(["block", "shard"]).columns
-    values, item_offsets = reply(*(pc.list_flatten(column).combine_chunks() for column in lists))
-    offsets = item_offsets[offsets_of(pc.list_value_length(lists[0]).to_numpy())]
-    answers = Texts(values.astype("<i8", copy=False).view(np.uint8), 8 * offsets).to_arrow()
-    return messages.select(["block", "shard"]).append_column("answer", answers.cast(pa.binary()))
+def _tally(asked: np.ndarray, counted: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
+    asked, counted = np.sort(asked), np.sort(counted)
+    keys, runs = asked[run_offsets(asked)[:-1]], run_offsets(counted)
+    counts = np.zeros(len(keys), np.uint32)
+    counts[np.searchsorted(keys, counted[runs[:-1]])] = np.diff(runs)
+    return keys, [keys, counts]
 
 
-def _add_up(keys: pa.Array, counts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    numbers = distinct_numbers(keys.to_numpy())
+def _add_up(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    numbers = distinct_numbers(keys)
     totals = np.zeros(len(keys), np.int64)
-    np.add.at(totals, numbers, counts.to_numpy())
+    np.add.at(totals, numbers, counts.astype(np.int64))
     return totals[numbers], np.arange(len(keys) + 1)

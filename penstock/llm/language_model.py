@@ -17,12 +17,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from penstock.llm.arrays import GOLDEN, offsets_of, ranges, scramble, sums
-from penstock.llm.blocks import Blocks, distinct_numbers, store
+from penstock.llm.blocks import Blocks, distinct_numbers
 from penstock.llm.texts import Texts
 from penstock.schemas import DOUBLE, LONG, schema_of
 
 _END = np.uint64(0)
-_LANE_TOKENS = 128
+_LANE_TOKENS = 48
 _SCORES = schema_of(n_tokens=LONG, n_known=LONG, train_tokens=LONG, base_score=DOUBLE, score=DOUBLE)
 
 
@@ -65,7 +65,7 @@ def score_texts(
         raise ValueError(f"the order must be positive, got {order}")
     rows = docs.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "text")
     blocks = Blocks(rows, block_bytes)
-    train_tokens, kinds = _training_totals(blocks)
+    train_tokens, kinds = blocks.count_distinct(_training_words, shard_bytes=8 * block_bytes)
     unigram_total = train_tokens + smoothing.added * (kinds + 1)
 
     def grams_to_count(block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
@@ -91,17 +91,9 @@ def score_texts(
     return blocks.map(score, StructType([*rows.schema[:2], *_SCORES]), counted)
 
 
-def _training_totals(blocks: Blocks) -> tuple[int, int]:
-    """How many training tokens there are, and of how many kinds."""
-
-    def count_words(block: pa.Table) -> pa.Table:
-        tokens = Tokens.of(block)
-        words, counts = np.unique(tokens.words[tokens.learned], return_counts=True)
-        return pa.table({"word": words.view(np.int64), "n": counts})
-
-    vocabulary = blocks.map(count_words, schema_of(word=LONG, n=LONG)).groupBy("word").agg(F.sum("n").alias("n"))
-    totals = store(vocabulary.agg(F.sum("n").alias("tokens"), F.count("*").alias("kinds"))).first()
-    return totals.tokens or 0, totals.kinds
+def _training_words(block: pa.Table) -> np.ndarray:
+    tokens = Tokens.of(block)
+    return tokens.words[tokens.learned]
 
 
 @dataclass(frozen=True)
@@ -154,28 +146,29 @@ class BackoffAutomaton:
         root, end = len(counts), grams[0, -1]
         example = np.empty(root, np.int64)
         example[grams.ravel()] = np.arange(grams.size)
-        keys, probability = np.empty(root, np.int64), np.zeros(root)
-        target, failure_target = np.full(root, root), np.full(root, root)
+        probability, target = np.zeros(root), np.full(root, root)
+        reserved, failure_weight, failure_target = np.zeros(root), np.zeros(root), np.full(root, root)
 
         words = np.flatnonzero(example < length)
-        keys[words] = root * root + words
         probability[words] = (counts[words] + smoothing.added) / unigram_total
-        target[words] = np.where((counts[words] > 0) & (order > 1), words, root)
+        arcs, keys, states = [words], [root * root + words], words[counts[words] > 0]
         for depth in range(1, order):
-            seen = np.flatnonzero((example // length == depth) & (counts > 0))
+            target[states], visits = states, counts[states]
+            reserved[states] = left_over = smoothing.reserved(visits)
+            failure_weight[states] = np.log10(left_over / (visits + left_over))
+
+            seen = np.flatnonzero((example >= depth * length) & (example < (depth + 1) * length) & (counts > 0))
             at = example[seen] - depth * length
-            history, shorter, word = grams[depth - 1, at - 1], grams[depth - 1, at], grams[0, at]
-            reserved = smoothing.reserved(counts[history])
-            keys[seen] = history * root + word
-            probability[seen] = (counts[seen] + reserved * probability[shorter]) / (counts[history] + reserved)
-            target[seen] = np.where((word != end) & (depth + 1 < order), seen, target[shorter])
-            failure_target[seen] = shorter
-
-        visits = np.maximum(counts, 1)
-        failure_weight = -np.log10(1 + visits / smoothing.reserved(visits))
-        arcs = np.flatnonzero(probability)
-        arc_weight = np.log10(probability[arcs])
-        return BackoffAutomaton(order, pd.Index(keys[arcs]), arc_weight, target[arcs], failure_weight, failure_target)
+            history, shorter, word = grams[depth - 1][at - 1], grams[depth - 1][at], grams[0][at]
+            left_over = reserved[history]
+            probability[seen] = (counts[seen] + left_over * probability[shorter]) / (counts[history] + left_over)
+            target[seen], failure_target[seen] = target[shorter], shorter
+            arcs.append(seen)
+            keys.append(history * root + word)
+            states = seen[word != end]
+
+        arcs, index = np.concatenate(arcs), pd.Index(np.concatenate(keys))
+        return BackoffAutomaton(order, index, np.log10(probability[arcs]), target[arcs], failure_weight, failure_target)
 
     @property
     def root(self) -> int:

@@ -108,23 +108,21 @@ def _map_spans(
         routes = _Excerpts.of(Texts.of(block["text"]), min_bytes).routes
         return routes, routes
 
-    def ask(block: pa.Table, counts: np.ndarray) -> tuple[np.ndarray, list[np.ndarray | pa.Array]]:
+    def ask(block: pa.Table, counts: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
         question = _Question.of(block, counts, min_bytes, sharding.hot_anchor)
         first_ids = np.full(len(question.strings), _LAST_ID)
         np.minimum.at(first_ids, question.numbers, question.ids)
-        return question.distinct.routes, [question.strings.cast(pa.binary()), first_ids]
+        return question.distinct.routes, [question.strings, first_ids]
 
     def apply(block: pa.Table, counts: np.ndarray, first_ids: np.ndarray) -> pa.Table:
         question = _Question.of(block, counts, min_bytes, sharding.hot_anchor)
         starts, ends = _merge_windows(question.texts, question.repeated_windows(first_ids), min_bytes)
         return pa.table([block.column(0), *finish(question.texts, starts, ends)], names=schema.names)
 
-    def reply(strings: pa.Array, ids: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        return _first_ids(strings, ids.to_numpy(), min_bytes)
-
     blocks = Blocks(rows, sharding.block_bytes)
     counted = blocks.count(anchors, 8 * sharding.shard_bytes)
-    firsts = blocks.consult(ask, schema_of(excerpt=BinaryType(), id=LONG), reply, sharding.shard_bytes, counted)
+    items = {"excerpt": np.dtype((np.uint8, min_bytes + _EXCERPT_WINDOWS)), "id": np.dtype("<i8")}
+    firsts = blocks.consult(ask, items, _first_ids, sharding.shard_bytes, counted)
     return blocks.map(apply, schema, counted, firsts)
 
 
@@ -161,13 +159,13 @@ class _Excerpts:
         windows = np.where(is_hot, 1, self.windows)[whole]
         return _Excerpts(starts, windows, np.where(is_hot[whole], own_routes, self.routes[whole]))
 
-    def strings(self, data: np.ndarray, min_bytes: int) -> pa.FixedSizeBinaryArray:
-        """Each excerpt's bytes, padded with zeros to one width, and then its number of windows."""
+    def strings(self, data: np.ndarray, min_bytes: int) -> np.ndarray:
+        """A row for each excerpt: its bytes, padded with zeros to one width, and then its number of windows."""
         width = min_bytes + _EXCERPT_WINDOWS
         rows = sliding_window_view(np.concatenate([data, np.zeros(width, np.uint8)]), width)[self.starts]
         rows *= np.tri(width, k=-1, dtype=np.uint8).take(self.windows + min_bytes - 1, axis=0)
         rows[:, -1] = self.windows
-        return pa.Array.from_buffers(pa.binary(width), len(rows), [None, pa.py_buffer(rows.ravel())])
+        return rows
 
 
 @dataclass(frozen=True)
@@ -183,7 +181,7 @@ class _Question:
     ids: np.ndarray
     numbers: np.ndarray
     distinct: _Excerpts
-    strings: pa.Array
+    strings: np.ndarray
 
     @staticmethod
     def of(block: pa.Table, anchor_counts: np.ndarray, min_bytes: int, hot_anchor: int) -> _Question:
@@ -194,11 +192,11 @@ class _Question:
         ids = block["id"].to_numpy()[texts.owner_of(excerpts.starts)]
 
         by_route = np.argsort(excerpts.routes, kind="stable")
-        encoded = excerpts[by_route].strings(texts.data, min_bytes).dictionary_encode()
-        numbers, examples = np.empty_like(by_route), np.empty(len(encoded.dictionary), np.int64)
-        numbers[by_route] = encoded.indices.to_numpy()
+        numbers = np.empty_like(by_route)
+        strings, numbers[by_route] = _distinct_rows(excerpts[by_route].strings(texts.data, min_bytes))
+        examples = np.empty(len(strings), np.int64)
         examples[numbers] = np.arange(len(numbers))
-        return _Question(texts, excerpts, ids, numbers, excerpts[examples], encoded.dictionary)
+        return _Question(texts, excerpts, ids, numbers, excerpts[examples], strings)
 
     def repeated_windows(self, first_ids: np.ndarray) -> np.ndarray:
         """Given the first id of every window asked about, the ascending positions of those that came later."""
@@ -224,16 +222,22 @@ def _smallest_hashes(data: np.ndarray, hashed_bytes: int, window_bytes: int) ->
     return smallest
 
 
-def _first_ids(strings: pa.Array, ids: np.ndarray, min_bytes: int) -> tuple[np.ndarray, np.ndarray]:
+def _distinct_rows(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct rows of bytes in the order in which they first appear, and which of them each row is."""
+    width = rows.shape[1]
+    encoded = pa.Array.from_buffers(pa.binary(width), len(rows), [None, pa.py_buffer(rows.ravel())]).dictionary_encode()
+    return Texts.of(encoded.dictionary).data.reshape(-1, width), encoded.indices.to_numpy()
+
+
+def _first_ids(strings: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For every window of a shard's excerpts the smallest id that has it, and each excerpt's share of those."""
-    width = min_bytes + _EXCERPT_WINDOWS
-    encoded = strings.dictionary_encode()
-    data, numbers = Texts.of(encoded.dictionary).data, encoded.indices.to_numpy()
-    windows = data[width - 1 :: width].astype(np.int64)
+    distinct, numbers = _distinct_rows(strings)
+    width, windows = distinct.shape[1], distinct[:, -1].astype(np.int64)
+    min_bytes = width - _EXCERPT_WINDOWS
     excerpt_ids = np.full(len(windows), _LAST_ID)
     np.minimum.at(excerpt_ids, numbers, ids)
 
-    suffixes = Suffixes(data, min_bytes)
+    suffixes = Suffixes(distinct.ravel(), min_bytes)
     array = suffixes.sort(ranges(np.arange(len(windows)) * width, windows))
     runs = np.flatnonzero(np.concatenate([[True], suffixes.common_prefixes(array) < min_bytes, [True]]))
     excerpt, window = np.divmod(array, width)
