@@ -24,11 +24,14 @@ from pyspark.sql.types import BinaryType, StructType
 
 from penstock.llm.arrays import offsets_of, run_offsets
 from penstock.llm.texts import ROW_BYTES, Texts, text_slices
+from penstock.scaling.groups import task_count
 from penstock.schemas import LONG, schema_of
 from penstock.session import materialize, settings
 
 # Shards are served in this many turns. Each turn frees its shuffle files, which divides the peak disk use.
 _TURNS = 2
+# A task handles at most this many blocks or shards, one after the other.
+_GROUPS_PER_TASK = 64
 
 _FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 _FEW_LARGE_ROWS = {
@@ -38,7 +41,7 @@ _FEW_LARGE_ROWS = {
     "parquet.page.size.row.check.min": "1",
     "parquet.enable.dictionary": "false",
 }
-_PACKED = schema_of(size=LONG, payload=BinaryType())
+_PACKED = schema_of(number=LONG, size=LONG, payload=BinaryType())
 _ANSWERS = schema_of(block=LONG, shard=LONG, answer=BinaryType())
 _COUNTED = {"key": np.dtype("<u8"), "count": np.dtype("<u4")}
 
@@ -58,8 +61,11 @@ class Blocks:
 
     def __init__(self, docs: DataFrame, block_bytes: int) -> None:
         packed = docs.mapInArrow(lambda batches: _pack(batches, block_bytes), _PACKED)
-        self._table = store(packed.withColumn("block", F.monotonically_increasing_id()), _FEW_LARGE_ROWS)
-        self.size: int = self._table.agg(F.sum("size")).first()[0] or 0
+        stored = store(packed.withColumn("task", F.spark_partition_id()), _FEW_LARGE_ROWS)
+        totals = stored.agg(F.sum("size"), F.max("task") + 1, F.max("number") + 1).first()
+        self.size, tasks, per_task = (total or 0 for total in totals)
+        self._table = stored.select((F.col("task").cast("long") * per_task + F.col("number")).alias("block"), "payload")
+        self._numbers = tasks * per_task
 
     def map(self, compute: Callable[..., pa.Table], schema: StructType, *answers: DataFrame) -> DataFrame:
         """Call ``compute`` with each block's rows and with its integers from each of ``answers``."""
@@ -110,12 +116,13 @@ class Blocks:
 
     def _send(self, ask: Ask, items: Items, shards: int, served: range, answers: Sequence[DataFrame]) -> GroupedData:
         messages = schema_of(block=LONG, shard=LONG, **dict.fromkeys(items, BinaryType()))
-        return self._map_numbered(partial(_address, ask, items, shards, served), messages, answers).groupBy("shard")
+        sent = self._map_numbered(partial(_address, ask, items, shards, served), messages, answers)
+        return _dealt(sent, "shard", len(served))
 
     def _map_numbered(
         self, compute: Callable[..., pa.Table], schema: StructType, answers: Sequence[DataFrame]
     ) -> DataFrame:
-        blocks, topics = self._table.select("block", "payload"), range(len(answers))
+        topics = range(len(answers))
 
         def alone(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -129,9 +136,10 @@ class Blocks:
             return compute(block["block"][0].as_py(), rows, *(data.view("<i8") for data in values))
 
         if not answers:
-            return blocks.mapInArrow(alone, schema)
+            return self._table.mapInArrow(alone, schema)
         tagged = reduce(DataFrame.union, [answers[topic].withColumn("topic", F.lit(topic)) for topic in topics])
-        return blocks.groupBy("block").cogroup(tagged.groupBy("block")).applyInArrow(answered, schema)
+        blocks, replies = (_dealt(rows, "block", self._numbers) for rows in (self._table, tagged))
+        return blocks.cogroup(replies).applyInArrow(answered, schema)
 
 
 def distinct_numbers(keys: np.ndarray) -> np.ndarray:
@@ -139,14 +147,20 @@ def distinct_numbers(keys: np.ndarray) -> np.ndarray:
     return np.unique(keys, return_inverse=True)[1].reshape(keys.shape)
 
 
+def _dealt(rows: DataFrame, key: str, groups: int) -> GroupedData:
+    """Deal consecutively numbered groups round the tasks. Hashing so few, large groups would load them unevenly."""
+    tasks = max(1, min(groups, task_count(rows.sparkSession)), ceil(groups / _GROUPS_PER_TASK))
+    return rows.withColumn("task", (F.col(key) % tasks).cast("int")).repartitionById(tasks, "task").groupBy("task", key)
+
+
 def _pack(batches: Iterable[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
     options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
-    for rows in text_slices(batches, block_bytes):
+    for number, rows in enumerate(text_slices(batches, block_bytes)):
         sink = pa.BufferOutputStream()
         with pa.ipc.new_stream(sink, rows.schema, options=options) as writer:
             writer.write_batch(rows)
         size = pc.sum(pc.binary_length(rows["text"]), min_count=0).as_py() + ROW_BYTES * len(rows)
-        yield pa.record_batch({"size": [size], "payload": [sink.getvalue().to_pybytes()]})
+        yield pa.record_batch({"number": [number], "size": [size], "payload": [sink.getvalue().to_pybytes()]})
 
 
 def _unpack(payload: pa.Scalar) -> pa.Table:
