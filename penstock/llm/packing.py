@@ -2,8 +2,8 @@
 
 A document is cut only if it is longer than a sequence: into full windows and one rest. The rests are then
 placed from the longest down, each in the open sequence that it fills most tightly (Ding et al., "Fewer
-Truncations Improve Language Modeling", 2024). Documents are dealt evenly into shards of thousands, which
-are packed independently; the number of shards grows with the corpus.
+Truncations Improve Language Modeling", 2024). Documents are dealt evenly over the tasks, and a task packs
+them in independent shards of some thousands, so its memory does not grow with the corpus.
 """
 
 from __future__ import annotations
@@ -21,13 +21,15 @@ from pyspark.sql.types import BinaryType, StructType
 from penstock.llm.arrays import chop, offsets_of
 from penstock.llm.texts import ROW_BYTES, Texts, text_or_empty, text_slices
 from penstock.llm.tokens import SLICE_BYTES, Vocabulary, valid_texts
+from penstock.scaling.groups import task_count
 from penstock.schemas import LONG, schema_of
 
+_TASK_BYTES = 256 * 1024**2
 _PIECES = schema_of(start=LONG, length=LONG, ids=BinaryType(), doc_tokens=LONG, sequence_id=LONG, offset=LONG)
 
 
 def pack_documents(
-    docs: DataFrame, vocabulary: Vocabulary, window: int, end_id: int, shard_bytes: int = 12 * 1024**2
+    docs: DataFrame, vocabulary: Vocabulary, window: int, end_id: int, shard_bytes: int = 16 * 1024**2
 ) -> DataFrame:
     """One row per piece of a document, which is its token ids followed by ``end_id``.
 
@@ -41,30 +43,46 @@ def pack_documents(
     if window < 1:
         raise ValueError(f"the window must be positive, got {window}")
     total_bytes = docs.agg(F.sum(F.octet_length(text_or_empty()) + ROW_BYTES)).first()[0] or 0
-    shards = max(1, ceil(total_bytes / shard_bytes))
+    tasks = max(1, min(task_count(docs.sparkSession), ceil(total_bytes / shard_bytes)), total_bytes // _TASK_BYTES)
     rows = valid_texts(docs)
 
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        doc_ids, ids, lengths = [], [], []
-        for batch in text_slices(batches, SLICE_BYTES):
-            encoded, counts = vocabulary.encode(Texts.of(batch["text"]))
-            doc_ids.append(batch["doc_id"])
-            ids.append(np.insert(encoded.astype("<u4"), np.cumsum(counts), end_id))
-            lengths.append(counts + 1)
-        if not doc_ids:
-            return
-        doc_tokens = np.concatenate(lengths)
-        doc, starts, sizes = chop(np.zeros_like(doc_tokens), doc_tokens, window)
-        sequences, offsets = best_fit_decreasing(sizes, window)
-        pieces = Texts(np.concatenate(ids).view(np.uint8), 4 * offsets_of(sizes)).to_arrow().cast(pa.binary())
-        numbers = sequences * shards + TaskContext.get().partitionId()
-        columns = [pa.concat_arrays(doc_ids).take(doc), starts, sizes, pieces, doc_tokens[doc], numbers, offsets]
-        yield pa.record_batch(columns, names=["doc_id", *_PIECES.names])
-
-    dealt = rows.repartition(shards).sortWithinPartitions("doc_id", "text")
+        filled = 0
+        for shard in _shards(batches, shard_bytes):
+            ids, doc_tokens = _encode(shard, vocabulary, end_id)
+            doc, starts, sizes = chop(np.zeros_like(doc_tokens), doc_tokens, window)
+            sequences, offsets = best_fit_decreasing(sizes, window)
+            numbers = (filled + sequences) * tasks + TaskContext.get().partitionId()
+            filled += sequences.max() + 1
+            doc_ids = pa.concat_arrays([part["doc_id"] for part in shard])
+            pieces = Texts(ids.view(np.uint8), 4 * offsets_of(sizes)).to_arrow().cast(pa.binary())
+            columns = [doc_ids.take(doc), starts, sizes, pieces, doc_tokens[doc], numbers, offsets]
+            yield pa.record_batch(columns, names=["doc_id", *_PIECES.names])
+
+    dealt = rows.repartition(tasks).sortWithinPartitions("doc_id", "text")
     return dealt.mapInArrow(pack, StructType([rows.schema[0], *_PIECES]))
 
 
+def _shards(batches: Iterable[pa.RecordBatch], shard_bytes: int) -> Iterator[list[pa.RecordBatch]]:
+    """Gather slices of documents until they hold ``shard_bytes``."""
+    shard, size = [], 0
+    for part in text_slices(batches, min(SLICE_BYTES, shard_bytes)):
+        shard.append(part)
+        size += part.nbytes + ROW_BYTES * len(part)
+        if size >= shard_bytes:
+            yield shard
+            shard, size = [], 0
+    if shard:
+        yield shard
+
+
+def _encode(shard: list[pa.RecordBatch], vocabulary: Vocabulary, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of a shard's documents, each followed by ``end_id``, and how many each document has."""
+    encoded = [vocabulary.encode(Texts.of(part["text"])) for part in shard]
+    ids, counts = map(np.concatenate, zip(*encoded))
+    return np.insert(ids.view("<u4"), np.cumsum(counts), end_id), counts + 1
+
+
 def assemble_sequences(pieces: DataFrame, window: int, pad_id: int) -> DataFrame:
     """Join pieces into training rows: ``sequence_id``, ``ids`` padded to ``window``, and the pieces' ``lengths``."""
     in_order = F.array_sort(F.collect_list(F.struct("offset", "length", "ids")))
