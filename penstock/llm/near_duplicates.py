@@ -44,7 +44,7 @@ class Similarity:
 
     words: int = 5
     threshold: float = 0.8
-    recall: float = 0.9999
+    recall: float = 0.999999
     max_hashes: int = 192
 
     def __post_init__(self) -> None:

@@ -49,7 +49,7 @@ def crowd(size):
 def test_the_banding_reaches_the_recall_with_no_band_to_spare(threshold):
     bands, rows = Similarity(threshold=threshold).banding()
     missed = 1 - threshold**rows
-    assert bands * rows <= 192 and missed**bands <= 1e-4 < missed ** (bands - 1)
+    assert bands * rows <= 192 and missed**bands <= 1e-6 < missed ** (bands - 1)
 
 
 def test_bands_agree_as_often_as_the_theory_says():
