@@ -141,7 +141,7 @@ class BackoffAutomaton:
 
     @staticmethod
     def compile(grams: np.ndarray, counts: np.ndarray, unigram_total: float, smoothing: Smoothing) -> BackoffAutomaton:
-        """Build the part of the model that a block can reach from its numbered ``grams`` and their corpus ``counts``."""
+        """Build the part of the model that a block can reach from its numbered ``grams`` and their ``counts``."""
         order, length = grams.shape
         root, end = len(counts), grams[0, -1]
         example = np.empty(root, np.int64)

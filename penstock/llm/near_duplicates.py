@@ -210,7 +210,9 @@ def _verify(tile: pa.Table, similarity: Similarity) -> pa.Table:
     return report.filter(n_links > 0)
 
 
-def _overlaps(grams: np.ndarray, counts: np.ndarray, low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _overlaps(
+    grams: np.ndarray, counts: np.ndarray, low: np.ndarray, high: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
     """The size of each text's set of n-grams, and how many each text of ``low`` shares with each of ``high``.
 
     Both come from the 0/1 matrix of texts by n-grams, multiplied a slab of columns at a time.

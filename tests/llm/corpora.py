@@ -50,7 +50,7 @@ def odd_docs() -> list[Doc]:
         Doc(4, " \t\r\n\x0b\x0c "),
         Doc(None, prose(1, 80), "aa", "web"),
         Doc(None, None),
-        Doc(-(2**63), "É é nbsp em \x00nul 😀😀 漢字 it's 12,5% <|endoftext|> é\x85\x1c", None, "é"),
+        Doc(-(2**63), "É é\u00a0nbsp\u2003em \x00nul 😀😀 漢字 it's 12,5% <|endoftext|> e\u0301\x85\x1c", None, "é"),
         Doc(2**63 - 1, "One", "aa", ""),
         Doc(7, prose(3, 40_000), "aa", "books"),
         Doc(8, "x" * 20_000 + " " + "ab " * 3_000, None, "web"),

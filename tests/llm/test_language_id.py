@@ -24,7 +24,8 @@ def model(corpus):
 
 def test_backpropagation_matches_finite_differences():
     random = np.random.default_rng(0)
-    windows = language_id._windows(random.integers(256, size=300).astype(np.uint8), np.array([0, 150]), np.array([128, 9]))
+    data = random.integers(256, size=300).astype(np.uint8)
+    windows = language_id._windows(data, np.array([0, 150]), np.array([128, 9]))
     labels = np.array([0, 2])
 
     def loss(weights):

@@ -43,7 +43,7 @@ def assert_meets_targets(rows, docs):
 
 def uneven_docs():
     # By code point the emoji sorts after U+FFFD, though not in UTF-16.
-    sources = ["hot"] * 6 + ["Z", "a", "�", "😀", None]
+    sources = ["hot"] * 6 + ["Z", "a", "\ufffd", "😀", None]
     return [Doc(100 + seed, prose(seed, 200 * (seed % 7)), None, sources[seed % 11]) for seed in range(330)]
 
 
@@ -62,7 +62,8 @@ def test_the_seed_changes_the_choice(corpus):
 def test_the_mix_repeats_and_drops_whole_rows(corpus):
     twice, once = [Doc(1, "a b", "aa", "small"), Doc(None, None, None, "small")], [Doc(2, "a b c d", None, "large")] * 2
     recipe = Recipe(weights_by_name({"small": 9, "large": 1}), share=1.0, max_epochs=2)
-    mixed = mix_sources(with_clashing_columns(corpus([*twice, *once, Doc(3, "a", None, "unnamed"), Doc(4, "a")])), recipe)
+    never = [Doc(3, "a", None, "unnamed"), Doc(4, "a")]
+    mixed = mix_sources(with_clashing_columns(corpus(twice + once + never)), recipe)
     expected = with_clashing_columns(corpus(2 * twice + once))
     assert (mixed.columns, rows_of(mixed)) == (expected.columns, rows_of(expected))
 

@@ -28,7 +28,8 @@ def labels_of(spark, rows):
 def model(spark, corpus):
     docs = [Doc(100 + seed, passages(seed, 2 + seed % 19, None if seed % 2 else seed % 4 // 2)) for seed in range(120)]
     labels = [(doc.doc_id, doc.doc_id % 2) for doc in docs] + [(None, 1), (1, 1), (1, 1), (2, 0), (3, None), (999, 0)]
-    return train_quality_model(with_clashing_columns(corpus(docs + odd_docs())), labels_of(spark, labels), 100, steps=300)
+    table = with_clashing_columns(corpus(docs + odd_docs()))
+    return train_quality_model(table, labels_of(spark, labels), max_documents=100, steps=300)
 
 
 def test_backpropagation_matches_finite_differences():
@@ -69,6 +70,7 @@ def test_the_query_is_accurate_on_both_held_out_classes(spark, sample_folder, sa
     rows = {row.doc_id: row for row in document_quality(spark, sample_folder).collect()}
     assert {doc.doc_id: fold_of(doc.doc_id, 4) == 2 for doc in sample_docs} == {key: rows[key].held_out for key in rows}
     assert all(row.predicted == (row.score >= 0.7) for row in rows.values())
-    labels = [row for row in pq.read_table(f"{sample_folder}/labels.parquet").to_pylist() if rows[row["doc_id"]].held_out]
+    labels = pq.read_table(f"{sample_folder}/labels.parquet").to_pylist()
+    labels = [row for row in labels if rows[row["doc_id"]].held_out]
     for quality in (0, 1):
         assert np.mean([rows[row["doc_id"]].predicted == quality for row in labels if row["quality"] == quality]) > 0.9

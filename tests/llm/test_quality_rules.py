@@ -7,7 +7,15 @@ import numpy as np
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-from penstock.llm.quality_rules import STANDARD_RULES, TOO_SHORT, Estimate, Rule, apply_cascade, order_rules, plan_cascade
+from penstock.llm.quality_rules import (
+    STANDARD_RULES,
+    TOO_SHORT,
+    Estimate,
+    Rule,
+    apply_cascade,
+    order_rules,
+    plan_cascade,
+)
 from penstock.llm.queries import rule_verdicts
 from tests.llm.corpora import Doc, odd_docs, prose, rows_of, with_clashing_columns, words_of
 
@@ -55,7 +63,7 @@ def test_each_rule_rejects_its_own_junk_in_any_order(corpus):
 
 def test_the_limits_on_length_and_repetition_are_exact(corpus):
     def text(unique_words):
-        return " ".join([prose(2, 15), *(f"word{chr(97 + at % 26)}{at // 26}" for at in range(unique_words)), prose(2, 15)])
+        return " ".join([prose(2, 15), *(f"word{at}" for at in range(unique_words)), prose(2, 15)])
 
     docs = corpus([Doc(1, prose(1, 20)), Doc(2, text(70)), Doc(3, text(69)), Doc(4, None)])
     assert [row.kept for row in apply_cascade(docs, in_order(*STANDARD_RULES)).collect()] == [True, True, False, False]

@@ -67,7 +67,8 @@ def test_patchwork_texts_and_odd_rows_in_many_shards(corpus, length, hot_anchor)
 
 def test_the_minimum_length_is_exact_and_strings_do_not_cross_documents(corpus):
     passage = prose(5, 40)[:100]
-    docs = [Doc(1, passage[:30]), Doc(2, passage[30:60]), Doc(3, passage), Doc(4, passage[:49] + "#"), Doc(5, passage[7:57])]
+    texts = [passage[:30], passage[30:60], passage, passage[:49] + "#", passage[7:57]]
+    docs = [Doc(number, text) for number, text in enumerate(texts, 1)]
     found = find_repeats(corpus(docs).coalesce(1))
     assert {row.doc_id: row.spans for row in found.collect() if row.spans} == {5: [(0, 50)]}
 

@@ -21,7 +21,7 @@ from tests.llm.corpora import Doc, odd_docs, rows_of, with_clashing_columns
 
 FRAGMENTS = (
     *("'", "'s", "'t", "'re", "'ve", "'m", "'ll", "'d", "'S", "l", "e", "the", "aaaa", "7", "٣", "²", "!", "..", "é"),
-    *(" ", "  ", "\n", "\t", "\r\n", " ", " ", "　", "\x85", "\x1c", "\x00", "́", "😀", "漢"),
+    *(" ", "  ", "\n", "\t", "\r\n", "\u00a0", "\u2028", "\u3000", "\x85", "\x1c", "\x00", "\u0301", "😀", "漢"),
     *("<|endoftext|>", "<|endof", "text|>"),
 )
 TEXTS = st.lists(st.sampled_from(FRAGMENTS) | st.characters(codec="utf-8"), max_size=12).map("".join)
@@ -73,7 +73,7 @@ def test_odd_rows_are_each_counted(corpus, vocabulary, tokenizer):
 def test_invalid_bytes_count_as_replacement_characters(corpus, vocabulary, tokenizer):
     # The text is corrupted on purpose.
     broken = corpus([Doc(1, "")]).withColumn("text", F.lit(b"a\xffb").cast("string"))
-    assert count_tokens(broken, vocabulary).first().n_tokens == len(ids_by_library(tokenizer, "a�b"))
+    assert count_tokens(broken, vocabulary).first().n_tokens == len(ids_by_library(tokenizer, "a\ufffdb"))
 
 
 def test_the_query_counts_like_the_library(spark, sample_folder, sample_docs, tokenizer):
