@@ -20,7 +20,7 @@ from penstock.operators.readings import HISTORY_START, LOOKBACK
 from penstock.operators.registry import exported_points, onboarding_check
 from penstock.operators.series import BUCKET_WIDTH, telemetry_series
 from penstock.plans import analytics, audits, exports, learning, registry, requests, steps, storage, streams
-from penstock.session import get_session, snapshot
+from penstock.session import get_session, snapshot, temporary_scratch
 from penstock.sinks.archives import Delivery
 from penstock.sinks.layouts import CONSUMPTION_PREFIX, TELEMETRY_PREFIX
 from penstock.sources.database import Database
@@ -306,4 +306,5 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     given = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("penstock").setLevel(logging.INFO)
-    given.job(Commands(spark or get_session(), given))
+    with temporary_scratch():
+        given.job(Commands(spark or get_session(), given))

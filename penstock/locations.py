@@ -81,6 +81,12 @@ class Location:
             system, path = self._resolve()
             system.delete_file(path)
 
+    def discard_folder(self) -> None:
+        """Remove a folder that this run named and made for itself, if it came to exist."""
+        if self.info().type == fs.FileType.Directory:
+            system, path = self._resolve()
+            system.delete_dir(path)
+
     @contextmanager
     def staging(self) -> Iterator[Location]:
         """A fresh hidden subfolder for unfinished files, removed when the block ends."""
@@ -89,8 +95,7 @@ class Location:
         try:
             yield folder
         finally:
-            system, path = folder._resolve()
-            system.delete_dir(path)
+            folder.discard_folder()
 
     def _resolve(self) -> tuple[fs.FileSystem, str]:
         if self.uri.startswith("file:"):

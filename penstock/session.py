@@ -6,6 +6,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -28,6 +29,8 @@ PARALLEL_SMALL_WRITES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize
 
 INLINE_ROWS = 20_000
 
+_TEMPORARY_FOLDERS: ContextVar[list[Location]] = ContextVar("temporary_folders")
+
 
 def get_session(overrides: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session with the recommended settings. The jobs also run in any other session."""
@@ -67,7 +70,22 @@ def scratch_root(spark: SparkSession) -> Location:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> Location:
     """A new, not yet existing folder in the scratch space."""
-    return scratch_root(spark) / f"{purpose}-{uuid.uuid4().hex}"
+    folder = scratch_root(spark) / f"{purpose}-{uuid.uuid4().hex}"
+    _TEMPORARY_FOLDERS.get([]).append(folder)
+    return folder
+
+
+@contextmanager
+def temporary_scratch() -> Iterator[None]:
+    """Remove the scratch folders that this thread makes within a block when it ends. Write results before that."""
+    folders: list[Location] = []
+    token = _TEMPORARY_FOLDERS.set(folders)
+    try:
+        yield
+    finally:
+        _TEMPORARY_FOLDERS.reset(token)
+        for folder in folders:
+            folder.discard_folder()
 
 
 def materialize(rows: DataFrame, options: Mapping[str, str] | None = None) -> DataFrame:

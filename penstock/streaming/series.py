@@ -14,7 +14,7 @@ from penstock.functions.times import wall_clock
 from penstock.locations import PathLike
 from penstock.operators.readings import LOOKBACK, point_readings
 from penstock.operators.series import BUCKET_WIDTH, SERIES_KEY, as_series, bucket, bucket_stats, mean_reading, with_mean
-from penstock.session import cached, settings, snapshot
+from penstock.session import cached, settings, snapshot, temporary_scratch
 from penstock.sinks.archives import write_archives
 from penstock.sinks.layouts import TELEMETRY_PREFIX, by_network
 from penstock.sinks.merges import SUMMED_STATS, Merge, greatest_wins
@@ -105,7 +105,7 @@ def start_export(
     sent = StoredTable(stream.sparkSession, f"{checkpoint}/sent", "month")
 
     def deliver(buckets: DataFrame, batch: Batch) -> None:
-        with cached(buckets.select("point_id", "timestamp", "value")) as touched:
+        with temporary_scratch(), cached(buckets.select("point_id", "timestamp", "value")) as touched:
             # This runs every partition of the aggregation, which is what commits its state.
             newest = touched.agg(F.max("timestamp")).first()[0]
             if newest is None or sent.holds(batch):

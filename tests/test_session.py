@@ -3,7 +3,7 @@ from types import SimpleNamespace
 import pytest
 
 from penstock.locations import Location, rename_with_hadoop
-from penstock.session import materialize, scratch_root, settings
+from penstock.session import materialize, scratch_folder, scratch_root, settings, temporary_scratch
 
 
 def test_intermediate_tables_go_to_the_shared_folder(spark):
@@ -12,6 +12,15 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
     assert files and all(shared in file for file in files)
 
 
+def test_temporary_scratch_removes_its_own_tables_and_no_others(spark):
+    earlier = materialize(spark.range(3))
+    before = scratch_root(spark).names()
+    with temporary_scratch():
+        scratch_folder(spark, "never-made")
+        assert materialize(earlier).count() == 3
+    assert scratch_root(spark).names() == before and earlier.count() == 3
+
+
 def test_the_shared_folder_comes_from_the_session_and_a_cluster_must_name_one():
     cluster = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     configured = SimpleNamespace(conf={"spark.checkpoint.dir": "s3a://bucket/scratch/"}, sparkContext=cluster)
