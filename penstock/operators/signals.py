@@ -11,15 +11,14 @@ from pyspark.sql import functions as F
 from penstock.functions.times import DAY, HOUR, seconds_between
 from penstock.operators.readings import ANALOG_KINDS, current_readings, point_details, readings_of_kind, usable_readings
 from penstock.operators.series import BUCKET_WIDTH, bucket_means
-from penstock.scaling.slices import consecutive_pairs, slice_of, slice_width, state_runs, trailing_moments
+from penstock.scaling.slices import as_sequence, consecutive_pairs, slice_of, slice_width, state_runs, trailing_moments
 
 LITRES_PER_M3 = 1000
 
 
 def sequences(measurements: DataFrame, points: DataFrame, kinds: Collection[str], widest: timedelta = DAY) -> DataFrame:
     """The current, usable readings of the points of ``kinds``, ready for work in slices of time."""
-    readings = readings_of_kind(measurements, points, kinds)
-    return current_readings(readings).withColumn("slice_width", slice_width(readings, "point_id", widest))
+    return as_sequence(readings_of_kind(measurements, points, kinds), widest)
 
 
 def fill_gaps(

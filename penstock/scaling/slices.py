@@ -4,7 +4,8 @@ A window over a whole point would send the busiest logger's history through one
 is cut into slices of time that are processed independently. Only the rows on the edges of the slices,
 whose number is bounded by the calendar, meet again to be stitched together.
 
-A *sequence* has ``point_id``, ``measure_datetime`` (unique per point), ``value`` and ``slice_width``.
+A *sequence* has ``point_id``, ``measure_datetime`` (unique per point), ``value`` and ``slice_width``. If it
+also has ``slice``, it is already partitioned by point and slice.
 """
 
 from __future__ import annotations
@@ -29,11 +30,36 @@ def slice_width(rows: DataFrame, key: str, widest: timedelta = DAY) -> Column:
 
     It is ``widest``, or a 1440th of that for keys which would overfill such a slice: minutes for days.
     """
+    return _width(key, _busy_keys(rows, key, widest), widest)
+
+
+def as_sequence(readings: DataFrame, widest: timedelta = DAY) -> DataFrame:
+    """One reading per point and time: the one received last, and of those the largest.
+
+    If no slice is overfull, there is no flood of copies either, and one shuffle and sort serve both to drop the
+    other versions and to work on the slices. Otherwise an aggregation thins the copies before they are shuffled.
+    """
+    busy = _busy_keys(readings, "point_id", widest)
+    width = _width("point_id", busy, widest).alias("slice_width")
+    if busy:
+        winner = F.max(F.struct("received_at", "value"))["value"].alias("value")
+        return readings.groupBy("point_id", _TIME).agg(winner).select("*", width)
+    sliced = _in_slices(readings.select("point_id", _TIME, "received_at", "value", width))
+    best_first = Window.partitionBy("point_id", "slice").orderBy(_TIME, F.desc("received_at"), F.desc("value"))
+    ranked = sliced.withColumn("is_outdated", F.lag(_TIME).over(best_first).eqNullSafe(F.col(_TIME)))
+    return ranked.where(~F.col("is_outdated")).select("point_id", "slice", _TIME, "value", width)
+
+
+def _busy_keys(rows: DataFrame, key: str, widest: timedelta) -> list[int]:
+    sizes = rows.groupBy(key, time_bucket(_TIME, widest)).count()
+    busy = sizes.where(F.col("count") > ROWS_PER_SLICE).select(key).distinct()
+    return [row[key] for row in busy.take(_MAX_BUSY_KEYS + 1)]
+
+
+def _width(key: str, busy: list[int], widest: timedelta) -> Column:
     if widest % (_FINE_SLICES * MICROSECOND):
         raise ValueError(f"slices of {widest} cannot be divided into {_FINE_SLICES} equal parts")
-    sizes = rows.groupBy(key, time_bucket(_TIME, widest)).count()
-    busy = sizes.where(F.col("count") > ROWS_PER_SLICE).select(key).distinct().take(_MAX_BUSY_KEYS + 1)
-    is_busy = F.lit(True) if len(busy) > _MAX_BUSY_KEYS else F.col(key).isin([row[key] for row in busy])
+    is_busy = F.lit(True) if len(busy) > _MAX_BUSY_KEYS else F.col(key).isin(busy)
     return F.when(is_busy, F.lit(widest / _FINE_SLICES)).otherwise(F.lit(widest)) if busy else F.lit(widest)
 
 
@@ -197,6 +223,8 @@ def _merge_runs(pieces: DataFrame, *extras: Column) -> DataFrame:
 
 
 def _in_slices(sequence: DataFrame) -> DataFrame:
+    if "slice" in sequence.columns:
+        return sequence.drop("slice_width")
     return sequence.withColumn("slice", slice_of(F.col(_TIME))).drop("slice_width").repartition("point_id", "slice")
 
 

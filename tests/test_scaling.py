@@ -199,6 +199,12 @@ def test_the_series_needs_one_pruned_and_filtered_scan_and_no_python(spark, samp
     assert "partial_avg" in plan and "Python" not in plan and "Arrow" not in plan
 
 
+def test_flow_readings_are_shuffled_only_by_slice(spark, sample_folder, capsys):
+    plan = plan_of(QUERIES["daily_flow_volume"](spark, sample_folder), capsys)
+    assert "SortAggregate" not in plan
+    assert not any("Exchange" in line and "measure_datetime" in line for line in plan.splitlines())
+
+
 @pytest.mark.parametrize(
     "name", ["export_run_manifest", "series_by_request", "sensor_availability", "coverage_report", "overlapping_runs"]
 )
