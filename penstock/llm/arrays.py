@@ -40,6 +40,23 @@ def run_offsets(values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(edges)
 
 
+def distinct_numbers(hashes: np.ndarray) -> np.ndarray:
+    """For each unsigned 64-bit hash, its place among the distinct ones in ascending order.
+
+    Sorting values is several times faster than sorting indices. So each index rides along in its hash's lowest
+    bits, and an adaptive sort then repairs the few places where those bits mattered.
+    """
+    flat, low_bits = hashes.ravel(), np.uint64(2 ** hashes.size.bit_length() - 1)
+    order = (np.sort(flat & ~low_bits | np.arange(len(flat), dtype=np.uint64)) & low_bits).view(np.int64)
+    ordered = flat[order]
+    if (ordered[1:] < ordered[:-1]).any():
+        order = order[np.argsort(ordered, kind="stable")]
+        ordered = flat[order]
+    numbers = np.zeros(len(flat), np.int64)
+    numbers[order[1:]] = np.cumsum(ordered[1:] != ordered[:-1])
+    return numbers.reshape(hashes.shape)
+
+
 def sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """The sum of each sequence along the first axis; 0 for an empty one. Booleans are counted."""
     totals = np.zeros((len(offsets) - 1, *values.shape[1:]), np.int64 if values.dtype == bool else values.dtype)

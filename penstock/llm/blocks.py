@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructType
 
-from penstock.llm.arrays import offsets_of, run_offsets
+from penstock.llm.arrays import distinct_numbers, offsets_of, run_offsets
 from penstock.llm.texts import ROW_BYTES, Texts, text_slices
 from penstock.scaling.groups import task_count
 from penstock.schemas import LONG, schema_of
@@ -88,9 +88,9 @@ class Blocks:
         return reduce(DataFrame.union, [serve(first) for first in range(0, shards, per_turn)])
 
     def count(self, keys_of: Callable[[pa.Table], tuple[np.ndarray, np.ndarray]], shard_bytes: int) -> DataFrame:
-        """Count 64-bit fingerprints over all blocks. Read the answers with ``distinct_numbers``.
+        """Count 64-bit fingerprints over all blocks. A block's answers are indexed by its keys' ``distinct_numbers``.
 
-        ``keys_of`` returns the keys that a block asks about, and the occurrences among them that count.
+        ``keys_of`` returns the keys that a block asks about, and for each whether this occurrence counts.
         """
         return self.consult(lambda rows: _tally(*keys_of(rows)), _COUNTED, _add_up, shard_bytes)
 
@@ -142,11 +142,6 @@ class Blocks:
         return blocks.cogroup(replies).applyInArrow(answered, schema)
 
 
-def distinct_numbers(keys: np.ndarray) -> np.ndarray:
-    """For each key that a block asked ``Blocks.count`` about, the index of its count in the answers."""
-    return np.unique(keys, return_inverse=True)[1].reshape(keys.shape)
-
-
 def _dealt(rows: DataFrame, key: str, groups: int) -> GroupedData:
     """Deal consecutively numbered groups round the tasks. Hashing so few, large groups would load them unevenly."""
     tasks = max(1, min(groups, task_count(rows.sparkSession)), ceil(groups / _GROUPS_PER_TASK))
@@ -194,12 +189,11 @@ def _answer(messages: pa.Table, items: Items, reply: Reply) -> pa.Table:
     return messages.select(["block", "shard"]).append_column("answer", _as_binary(values, np.dtype("<i8"), offsets))
 
 
-def _tally(asked: np.ndarray, counted: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
-    asked, counted = np.sort(asked), np.sort(counted)
-    keys, runs = asked[run_offsets(asked)[:-1]], run_offsets(counted)
-    counts = np.zeros(len(keys), np.uint32)
-    counts[np.searchsorted(keys, counted[runs[:-1]])] = np.diff(runs)
-    return keys, [keys, counts]
+def _tally(keys: np.ndarray, is_counted: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
+    distinct, counts = np.unique(keys, return_counts=True)
+    only_asked, surplus = np.unique(keys[~is_counted], return_counts=True)
+    counts[np.searchsorted(distinct, only_asked)] -= surplus
+    return distinct, [distinct, counts]
 
 
 def _add_up(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -16,8 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from penstock.llm.arrays import GOLDEN, offsets_of, ranges, scramble, sums
-from penstock.llm.blocks import Blocks, distinct_numbers
+from penstock.llm.arrays import GOLDEN, distinct_numbers, offsets_of, ranges, scramble, sums
+from penstock.llm.blocks import Blocks
 from penstock.llm.texts import Texts
 from penstock.schemas import DOUBLE, LONG, schema_of
 
@@ -70,8 +70,7 @@ def score_texts(
 
     def grams_to_count(block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         tokens = Tokens.of(block)
-        grams = tokens.grams(order)
-        return grams.ravel(), grams[tokens.learned & tokens.has_room_for(order)]
+        return tokens.grams(order), tokens.learned & tokens.has_room_for(order)
 
     def score(block: pa.Table, counts: np.ndarray) -> pa.Table:
         tokens = Tokens.of(block)
@@ -142,14 +141,11 @@ class BackoffAutomaton:
     @staticmethod
     def compile(grams: np.ndarray, counts: np.ndarray, unigram_total: float, smoothing: Smoothing) -> BackoffAutomaton:
         """Build the part of the model that a block can reach from its numbered ``grams`` and their ``counts``."""
-        order, length = grams.shape
-        root, end = len(counts), grams[0, -1]
-        example = np.empty(root, np.int64)
-        example[grams.ravel()] = np.arange(grams.size)
+        order, root, end = len(grams), len(counts), grams[0, -1]
         probability, target = np.zeros(root), np.full(root, root)
         reserved, failure_weight, failure_target = np.zeros(root), np.zeros(root), np.full(root, root)
 
-        words = np.flatnonzero(example < length)
+        words = grams[0][_one_place_each(grams[0], root)]
         probability[words] = (counts[words] + smoothing.added) / unigram_total
         arcs, keys, states = [words], [root * root + words], words[counts[words] > 0]
         for depth in range(1, order):
@@ -157,9 +153,9 @@ class BackoffAutomaton:
             reserved[states] = left_over = smoothing.reserved(visits)
             failure_weight[states] = np.log10(left_over / (visits + left_over))
 
-            seen = np.flatnonzero((example >= depth * length) & (example < (depth + 1) * length) & (counts > 0))
-            at = example[seen] - depth * length
-            history, shorter, word = grams[depth - 1][at - 1], grams[depth - 1][at], grams[0][at]
+            at = np.flatnonzero(_one_place_each(grams[depth], root) & (counts > 0)[grams[depth]])
+            seen, word = grams[depth][at], grams[0][at]
+            history, shorter = grams[depth - 1][at - 1], grams[depth - 1][at]
             left_over = reserved[history]
             probability[seen] = (counts[seen] + left_over * probability[shorter]) / (counts[history] + left_over)
             target[seen], failure_target[seen] = target[shorter], shorter
@@ -197,3 +193,10 @@ class BackoffAutomaton:
             weights[waiting] += self.failure_weight[states[waiting]]
             states[waiting] = self.failure_target[states[waiting]]
         return weights
+
+
+def _one_place_each(numbers: np.ndarray, limit: int) -> np.ndarray:
+    """Mark exactly one occurrence of each number, all of which are below ``limit``."""
+    places, chosen = np.arange(len(numbers), dtype=np.int32), np.empty(limit, np.int32)
+    chosen[numbers] = places
+    return chosen[numbers] == places

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from penstock.llm.arrays import GOLDEN, offsets_of, owners, ranges, run_offsets, scramble
+from penstock.llm.arrays import GOLDEN, distinct_numbers, offsets_of, owners, ranges, run_offsets, scramble
 from penstock.llm.blocks import store
 from penstock.llm.texts import Texts, map_texts, text_or_empty, whole_row
 from penstock.scaling.graphs import components
@@ -217,7 +217,7 @@ def _overlaps(
 
     Both come from the 0/1 matrix of texts by n-grams, multiplied a slab of columns at a time.
     """
-    cells = np.sort(np.unique(grams, return_inverse=True)[1] * len(counts) + owners(counts))
+    cells = np.sort(distinct_numbers(grams) * len(counts) + owners(counts))
     gram, text = np.divmod(cells[run_offsets(cells)[:-1]], len(counts))
     sizes, holders = np.bincount(text), np.diff(run_offsets(gram))
     text, column = text[holders[gram] > 1], owners(holders[holders > 1])

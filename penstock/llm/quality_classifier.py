@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
-from penstock.llm.arrays import GOLDEN, offsets_of, owners, ranges, scramble, sums
+from penstock.llm.arrays import GOLDEN, distinct_numbers, offsets_of, owners, ranges, scramble, sums
 from penstock.llm.texts import Texts, Words, map_texts
 from penstock.llm.training import Weights, bounded_sample, descend, random_matrix, sigmoid
 from penstock.schemas import DOUBLE, LONG, schema_of
@@ -148,9 +148,8 @@ def _root_shares(symbols: np.ndarray, sizes: np.ndarray, kinds: int) -> np.ndarr
 
 def _recurs(fingerprints: np.ndarray, scopes: np.ndarray) -> np.ndarray:
     """Whether a fingerprint occurs more than once within its scope."""
-    keys = fingerprints + scopes.astype(np.uint64) * GOLDEN
-    _, numbers, counts = np.unique(keys, return_inverse=True, return_counts=True)
-    return counts[numbers] > 1
+    numbers = distinct_numbers(fingerprints + scopes.astype(np.uint64) * GOLDEN)
+    return np.bincount(numbers)[numbers] > 1
 
 
 def _ends_recurring_phrase(words: Words) -> np.ndarray:

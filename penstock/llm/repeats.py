@@ -25,8 +25,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, StructType
 
-from penstock.llm.arrays import GOLDEN, chop, offsets_of, owners, ranges, run_offsets, scramble, sums
-from penstock.llm.blocks import Blocks, distinct_numbers
+from penstock.llm.arrays import GOLDEN, chop, distinct_numbers, offsets_of, owners, ranges, run_offsets, scramble, sums
+from penstock.llm.blocks import Blocks
 from penstock.llm.suffix_sort import Suffixes
 from penstock.llm.texts import Texts
 from penstock.schemas import LONG, schema_of
@@ -106,7 +106,7 @@ def _map_spans(
 
     def anchors(block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         routes = _Excerpts.of(Texts.of(block["text"]), min_bytes).routes
-        return routes, routes
+        return routes, np.ones(len(routes), bool)
 
     def ask(block: pa.Table, counts: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
         question = _Question.of(block, counts, min_bytes, sharding.hot_anchor)

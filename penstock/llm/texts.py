@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from penstock.llm.arrays import GOLDEN, ByteReader, chop, run_offsets, scramble, sums
+from penstock.llm.arrays import GOLDEN, ByteReader, chop, run_offsets, scramble
 
 # A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -22,7 +22,6 @@ WORD = r"[^\x20\x09-\x0D]+"
 ROW_BYTES = 64
 
 _SLICE_BYTES = 1024**2
-_ASCII_LOWER = np.frombuffer(bytes(range(256)).lower(), np.uint8)
 
 
 def text_or_empty() -> Column:
@@ -86,7 +85,8 @@ class Texts:
 
     def lower(self) -> Texts:
         """With A to Z in lower case; other letters stay."""
-        return Texts(_ASCII_LOWER[self.data], self.offsets)
+        is_capital = (self.data >= ord("A")) & (self.data <= ord("Z"))
+        return Texts(self.data + is_capital.view(np.uint8) * (ord("a") - ord("A")), self.offsets)
 
     def words(self) -> Words:
         inside = (self.data != 0x20) & ((self.data < 0x09) | (self.data > 0x0D))
@@ -100,9 +100,15 @@ class Texts:
 
 def _fingerprints(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Hash every eight bytes of a word together with their distance from its end, and add the hashes up."""
-    word, at, size = chop(starts, ends - starts, 8)
-    distance = (ends[word] - at).astype(np.uint64)
-    return sums(scramble(ByteReader(data).read(at, size) + distance * GOLDEN), run_offsets(word))
+    reader = ByteReader(data)
+
+    def hashed(at: np.ndarray, distance: np.ndarray) -> np.ndarray:
+        return scramble(reader.read(at, np.minimum(distance, 8)) + distance.view(np.uint64) * GOLDEN)
+
+    fingerprints, longer = hashed(starts, ends - starts), np.flatnonzero(ends - starts > 8)
+    word, at, _ = chop(starts[longer] + 8, ends[longer] - starts[longer] - 8, 8)
+    np.add.at(fingerprints, longer[word], hashed(at, ends[longer[word]] - at))
+    return fingerprints
 
 
 def text_slices(batches: Iterable[pa.RecordBatch], slice_bytes: int) -> Iterator[pa.RecordBatch]:
