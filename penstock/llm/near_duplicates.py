@@ -1,12 +1,16 @@
 """A self-join on the Jaccard similarity of word n-grams, by MinHash banding.
 
 1. Equal texts become one *node*, so any number of exact copies costs no more than one text.
-2. Nodes are shuffled on the hashes of their MinHash bands. Nodes in one bucket are candidates.
-3. Candidate pairs are never listed. Nodes are put into *chunks* of bounded size, similar nodes together, and
-   two chunks that share a bucket meet in a *tile*. Each candidate pair lies in exactly one tile, however many
-   bands it shares, and a bucket of any size is spread over many tiles.
-4. A tile verifies its candidates on their full n-gram sets, and reports one row per node: its number of links
-   and the component that they join it to within the tile. Those components are then merged over all tiles.
+2. Nodes are shuffled on the hashes of their MinHash bands. Nodes in one bucket are candidates. Candidate pairs
+   are never listed; instead each node gets a *home*, which its near copies mostly share.
+3. In a crowded home, every node is compared with the crowd's centre. Those within half the allowed distance
+   form its *core*. Jaccard distance obeys the triangle inequality, so all of a core are linked to each other,
+   and a flood of near copies takes linear work.
+4. Cores and the rest of each home are cut into *chunks* of bounded size. Chunks that share a bucket, other than
+   those of one core, meet in a *tile*, which verifies its candidates on their full n-gram sets. Each pair lies
+   in one tile, however many bands it shares.
+5. Tiles and cores report one row per node: its number of links there, and a node that they connect it to.
+   Those rows are merged into classes.
 """
 
 from __future__ import annotations
@@ -17,12 +21,12 @@ from math import ceil, log
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, BinaryType
 
-from penstock.llm.arrays import GOLDEN, distinct_numbers, offsets_of, owners, ranges, run_offsets, scramble
 from penstock.llm.blocks import store
+from penstock.llm.gram_sets import GramSets
 from penstock.llm.texts import Texts, map_texts, text_or_empty, whole_row
 from penstock.scaling.graphs import components
 from penstock.scaling.groups import spread
@@ -30,8 +34,8 @@ from penstock.scaling.joins import lookup
 from penstock.schemas import LONG, schema_of
 
 _SKETCH_SLICE_BYTES = 512 * 1024
-_MATRIX_COLUMNS = 4096
-_TILE_LINKS = schema_of(node=LONG, link=LONG, n_links=LONG)
+_LINKS = schema_of(node=LONG, link=LONG, n_links=LONG)
+_CORES = schema_of(node=LONG, home=LONG, copies=LONG)
 
 
 @dataclass(frozen=True)
@@ -104,9 +108,11 @@ def _digest() -> Column:
 def _linked_texts(docs: DataFrame, similarity: Similarity, chunk_size: ChunkSize) -> DataFrame:
     """The ``digest`` of each text whose rows have links, with ``n_links``, ``class_id`` and whether it ``leads``."""
     nodes = _nodes(docs, similarity)
-    members = _tile_members(docs, nodes, chunk_size)
-    tiles = spread(members, "low", "high").groupBy("low", "high")
-    found = store(tiles.applyInArrow(lambda tile: _verify(tile, similarity), _TILE_LINKS))
+    shared = _shared_buckets(nodes)
+    candidates = _candidates(docs, nodes, shared)
+    cores = _cores(candidates, similarity, chunk_size)
+    tiles = _grouped(_tile_members(candidates, shared, cores, chunk_size), "low", "high")
+    found = store(tiles.applyInArrow(lambda tile: _verify(tile, similarity), _LINKS).unionByName(_core_links(cores)))
 
     joined = components(found.select(F.lit(0).alias("graph"), "node", "link").distinct())
     degrees = found.groupBy("node").agg(F.sum("n_links").alias("n_links")).join(joined, "node")
@@ -126,68 +132,104 @@ def _linked_texts(docs: DataFrame, similarity: Similarity, chunk_size: ChunkSize
 def _nodes(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """One row per distinct text, with its number of ``copies``, their ``first_id`` and its band ``buckets``."""
     bands, rows = similarity.banding()
-    sketches = map_texts(
-        docs,
-        ["doc_id", _digest()],
-        lambda texts: [texts.sizes, _band_hashes(texts, similarity.words, bands, rows)],
-        schema_of(size=LONG, buckets=ArrayType(LONG)),
-        _SKETCH_SLICE_BYTES,
-    )
-    distinct = sketches.groupBy("digest", "size", "buckets").agg(
-        F.count("*").alias("copies"), F.min("doc_id").alias("first_id")
-    )
+
+    def sketch(texts: Texts) -> list[np.ndarray | pa.Array]:
+        hashes = GramSets.of(texts, similarity.words).band_hashes(bands, rows)
+        return [texts.sizes, pa.FixedSizeListArray.from_arrays(hashes.ravel(), bands).cast(pa.list_(pa.int64()))]
+
+    result = schema_of(size=LONG, buckets=ArrayType(LONG))
+    sketches = map_texts(docs, ["doc_id", _digest()], sketch, result, _SKETCH_SLICE_BYTES)
+    by_text = sketches.groupBy("digest", *result.names)
+    distinct = by_text.agg(F.count("*").alias("copies"), F.min("doc_id").alias("first_id"))
     return store(distinct.withColumn("node", F.monotonically_increasing_id()))
 
 
-def _tile_members(docs: DataFrame, nodes: DataFrame, chunk_size: ChunkSize) -> DataFrame:
-    """Each candidate with its text, once for every tile, named ``low`` and ``high``, where it has a partner."""
-    entries = nodes.select("node", "size", F.explode("buckets").alias("bucket"))
-    crowds = store(entries.groupBy("bucket").agg(F.count("*").alias("crowd")).where(F.col("crowd") > 1))
-    shared = store(lookup(entries, crowds, ["bucket"]))
-    placed = store(shared.select("node", "bucket").join(_chunks(shared, chunk_size), "node"))
-    present = store(placed.groupBy("bucket").agg(F.collect_set("chunk").alias("chunks")))
-    met = F.array_distinct(F.flatten(F.collect_list("chunks"))).alias("chunks")
-    candidates = lookup(placed, present, ["bucket"]).groupBy("node", "chunk").agg(met)
-    wanted = store(candidates.join(nodes, "node"))
+def _shared_buckets(nodes: DataFrame) -> DataFrame:
+    """Each ``node`` in each ``bucket`` that it is not alone in, with that bucket's ``first`` node and its ``crowd``."""
+    entries = nodes.select("node", F.explode("buckets").alias("bucket"))
+    buckets = entries.groupBy("bucket").agg(F.min("node").alias("first"), F.count("*").alias("crowd"))
+    return store(lookup(entries, store(buckets.where(F.col("crowd") > 1)), ["bucket"]))
 
+
+def _candidates(docs: DataFrame, nodes: DataFrame, shared: DataFrame) -> DataFrame:
+    """The nodes that share a bucket, with their ``text`` and ``home``: the node that heads most of their company."""
+    votes = shared.groupBy("node", "first").agg(F.sum("crowd").alias("votes"))
+    homes = votes.groupBy("node").agg(F.max_by("first", F.struct("votes", "first")).alias("home"))
     is_first = F.col("doc_id").eqNullSafe(F.col("first_id"))
+    wanted = store(nodes.join(homes, "node"))
     texts = lookup(docs.select("doc_id", "text", _digest()), wanted, ["digest"], condition=is_first)
-    sent = texts.dropDuplicates(["node"]).withColumn("other", F.explode("chunks"))
-    tile = [F.least("chunk", "other").alias("low"), F.greatest("chunk", "other").alias("high")]
+    return store(texts.select("node", "home", "size", "copies", "buckets", "text").dropDuplicates(["node"]))
+
+
+def _cores(candidates: DataFrame, similarity: Similarity, chunk_size: ChunkSize) -> DataFrame:
+    """The nodes of crowded homes that lie close to the home's centre.
+
+    The centre is taken from one chunk. Any set would give a valid core; a typical one just gives a large core.
+    """
+
+    def find_centre(chunk: pa.Table) -> pa.Table:
+        centre = GramSets.of(Texts.of(chunk["text"]), similarity.words).centre()
+        return chunk.select(["home", "parts"])[:1].append_column("centre", pa.array([centre.tobytes()]))
+
+    def find_core(chunk: pa.Table, centres: pa.Table) -> pa.Table:
+        if not (len(chunk) and len(centres)):
+            return chunk.select(_CORES.names)[:0]
+        centre = np.frombuffer(centres["centre"][0].as_buffer(), np.uint64)
+        jaccards = GramSets.of(Texts.of(chunk["text"]), similarity.words).jaccards_with(centre)
+        return chunk.select(_CORES.names).filter(jaccards > (1 + similarity.threshold) / 2)
+
+    split = _crowded(candidates, "home", chunk_size)
+    chunks = lookup(candidates.drop("buckets"), split, ["home"]).withColumn("part", _own_part())
+    centre_schema = schema_of(home=LONG, parts=LONG, centre=BinaryType())
+    centres = _grouped(chunks.where(F.col("part") == 0), "home").applyInArrow(find_centre, centre_schema)
+    offered = centres.withColumn("part", _each_part())
+    pairs = _grouped(chunks, "home", "part").cogroup(_grouped(offered, "home", "part"))
+    return store(pairs.applyInArrow(find_core, _CORES))
+
+
+def _core_links(cores: DataFrame) -> DataFrame:
+    totals = cores.groupBy("home").agg(F.min("node").alias("link"), F.sum("copies").alias("rows"))
+    return lookup(cores, totals, ["home"]).select("node", "link", (F.col("rows") - F.col("copies")).alias("n_links"))
+
+
+def _tile_members(candidates: DataFrame, shared: DataFrame, cores: DataFrame, chunk_size: ChunkSize) -> DataFrame:
+    """Each candidate once for every tile, named by its chunks ``low`` and ``high``, where it may have a partner.
+
+    A ``group`` is a core or the rest of a home. A node meets every chunk of the groups that are in its buckets.
+    """
+    marked = candidates.select("node", "home", "size").join(cores.select("node", "copies"), "node", "left")
+    in_core = F.col("copies").isNotNull()
+    groups = store(marked.select("node", "size", in_core.alias("in_core"), F.xxhash64("home", in_core).alias("group")))
+    split = store(_crowded(groups, "group", chunk_size))
+    present = store(shared.join(groups, "node").groupBy("bucket").agg(F.collect_set("group").alias("groups")))
+    all_present = F.array_distinct(F.flatten(F.collect_list("groups"))).alias("groups")
+    met = lookup(shared, present, ["bucket"]).groupBy("node").agg(all_present)
+
+    placed = lookup(groups, split, ["group"], "left").withColumn("chunk", F.xxhash64("group", _own_part()))
+    to_meet = F.when(F.col("in_core"), F.array_except("groups", F.array("group"))).otherwise(F.col("groups"))
+    visits = placed.join(met, "node").select("node", "chunk", F.explode(to_meet).alias("group"))
+    sent = lookup(visits, split, ["group"], "left").join(candidates, "node").withColumn("part", _each_part())
+    other = F.xxhash64("group", "part")
+    tile = [F.least("chunk", other).alias("low"), F.greatest("chunk", other).alias("high")]
     return sent.select(*tile, "chunk", "node", "copies", "buckets", "text")
 
 
-def _chunks(shared: DataFrame, size: ChunkSize) -> DataFrame:
-    """Give each node a ``chunk``: a part of its most crowded bucket, where its near copies mostly go too."""
-    home = F.max_by("bucket", F.struct("crowd", "bucket")).alias("home")
-    homes = store(shared.groupBy("node", "size").agg(home))
+def _crowded(nodes: DataFrame, key: str, size: ChunkSize) -> DataFrame:
+    """The values of ``key`` whose nodes exceed a chunk, and the number of ``parts`` that they need."""
     load = F.greatest(F.count("*") / size.nodes, F.sum("size") / size.text_bytes)
-    split = homes.groupBy("home").agg(F.ceil(load).alias("parts")).where(F.col("parts") > 1)
-    part = F.pmod(F.xxhash64("node"), F.coalesce("parts", F.lit(1)))
-    return lookup(homes, split, ["home"], "left").select("node", F.xxhash64("home", part).alias("chunk"))
-
-
-def _grams(texts: Texts, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """The 64-bit fingerprints of all texts' n-grams, and how many each text has: at least one."""
-    words = texts.words()
-    lengths = np.maximum(words.counts, size)
-    padded = np.insert(words.fingerprints, np.repeat(words.offsets[1:], lengths - words.counts), 0)
-    grams = padded[: len(padded) - size + 1]
-    for shift in range(1, size):
-        grams = grams * GOLDEN + padded[shift : shift + len(grams)]
-    counts = lengths - size + 1
-    return scramble(grams[ranges(offsets_of(lengths)[:-1], counts)]), counts
-
-
-def _band_hashes(texts: Texts, words: int, bands: int, rows: int) -> pa.ListArray:
-    grams, counts = _grams(texts, words)
-    values, firsts = (grams >> np.uint64(32)).astype(np.uint32), offsets_of(counts)[:-1]
-    multipliers = scramble(np.arange(1, bands * rows + 1, dtype=np.uint64) * GOLDEN).astype(np.uint32) | np.uint32(1)
-    signature = np.stack([np.minimum.reduceat(values * multiplier, firsts) for multiplier in multipliers], axis=1)
-    hashes = np.arange(1, bands + 1, dtype=np.uint64)
-    for row in range(rows):
-        hashes = scramble(hashes * GOLDEN + signature[:, row::rows])
-    return pa.ListArray.from_arrays(np.arange(len(texts) + 1, dtype=np.int32) * bands, hashes.view(np.int64).ravel())
+    return nodes.groupBy(key).agg(F.least(F.ceil(load), F.count("*")).alias("parts")).where(F.col("parts") > 1)
+
+
+def _own_part() -> Column:
+    return F.pmod(F.xxhash64("node"), F.coalesce("parts", F.lit(1)))
+
+
+def _each_part() -> Column:
+    return F.explode(F.sequence(F.lit(0), F.coalesce("parts", F.lit(1)) - 1))
+
+
+def _grouped(rows: DataFrame, *keys: str) -> GroupedData:
+    return spread(rows, *keys).groupBy(*keys)
 
 
 def _verify(tile: pa.Table, similarity: Similarity) -> pa.Table:
@@ -200,37 +242,15 @@ def _verify(tile: pa.Table, similarity: Similarity) -> pa.Table:
     if tile["low"][0] == tile["high"][0]:
         is_candidate = np.triu(is_candidate, 1)
 
-    sizes, common = _overlaps(*_grams(Texts.of(tile["text"]), similarity.words), low, high)
-    jaccard = common / (sizes[low, None] + sizes[high] - common)
-    left, right = np.nonzero(is_candidate & (jaccard >= similarity.threshold))
+    jaccards = GramSets.of(Texts.of(tile["text"]), similarity.words).jaccards(low, high)
+    left, right = np.nonzero(is_candidate & (jaccards >= similarity.threshold))
     ends, others = np.concatenate([low[left], high[right]]), np.concatenate([high[right], low[left]])
     n_links = np.zeros(len(tile), np.int64)
     np.add.at(n_links, ends, copies[others])
-    report = pa.table([nodes, _smallest_connected(nodes, ends, others), n_links], names=_TILE_LINKS.names)
+    report = pa.table([nodes, _smallest_connected(nodes, ends, others), n_links], names=_LINKS.names)
     return report.filter(n_links > 0)
 
 
-def _overlaps(
-    grams: np.ndarray, counts: np.ndarray, low: np.ndarray, high: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """The size of each text's set of n-grams, and how many each text of ``low`` shares with each of ``high``.
-
-    Both come from the 0/1 matrix of texts by n-grams, multiplied a slab of columns at a time.
-    """
-    cells = np.sort(distinct_numbers(grams) * len(counts) + owners(counts))
-    gram, text = np.divmod(cells[run_offsets(cells)[:-1]], len(counts))
-    sizes, holders = np.bincount(text), np.diff(run_offsets(gram))
-    text, column = text[holders[gram] > 1], owners(holders[holders > 1])
-
-    common, columns = np.zeros((len(low), len(high))), np.count_nonzero(holders > 1)
-    for first in range(0, columns, _MATRIX_COLUMNS):
-        within = slice(*np.searchsorted(column, [first, first + _MATRIX_COLUMNS]))
-        slab = np.zeros((len(counts), min(_MATRIX_COLUMNS, columns - first)), np.float32)
-        slab[text[within], column[within] - first] = 1
-        common += slab[low] @ slab[high].T
-    return sizes, common
-
-
 def _smallest_connected(nodes: np.ndarray, ends: np.ndarray, others: np.ndarray) -> np.ndarray:
     """For each of a tile's nodes, the smallest that it is connected to. Links are listed in both directions."""
     smallest = nodes.copy()

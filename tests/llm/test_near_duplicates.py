@@ -4,11 +4,11 @@ import random
 from collections import Counter, defaultdict
 from itertools import combinations
 
-import numpy as np
 import pyarrow as pa
 import pytest
 
 from penstock.llm import near_duplicates
+from penstock.llm.gram_sets import GramSets
 from penstock.llm.near_duplicates import ChunkSize, Similarity, drop_near_duplicates, similarity_classes
 from penstock.llm.queries import near_duplicate_classes
 from penstock.llm.texts import Texts
@@ -54,7 +54,7 @@ def test_the_banding_reaches_the_recall_with_no_band_to_spare(threshold):
 
 def test_bands_agree_as_often_as_the_theory_says():
     texts = [numbered(first + shift, first + shift + 94) for first in range(0, 500_000, 125) for shift in (0, 10)]
-    hashes = np.array(near_duplicates._band_hashes(Texts.of(pa.array(texts)), 5, bands=8, rows=6).to_pylist())
+    hashes = GramSets.of(Texts.of(pa.array(texts)), 5).band_hashes(bands=8, rows=6)
     agree = hashes[::2] == hashes[1::2]
     assert agree.mean() == pytest.approx(0.8**6, abs=0.008)
     assert agree.any(axis=1).mean() == pytest.approx(1 - (1 - 0.8**6) ** 8, abs=0.014)
@@ -71,6 +71,20 @@ def test_a_crowd_in_many_tiles_a_chain_and_odd_rows(corpus, monkeypatch, broadca
     assert rows_of(found) == by_brute_force(docs)
 
 
+def test_a_flood_of_near_copies_is_linked_without_comparing_its_pairs(corpus, monkeypatch):
+    words, sent, tile_members = prose(78, 200).split(), [], near_duplicates._tile_members
+    docs = [Doc(at, " ".join([*words[: at % 200], f"x{at}", *words[at % 200 + 1 :]])) for at in range(5_000)]
+
+    def counting(*arguments):
+        sent.append(tile_members(*arguments))
+        return sent[-1]
+
+    monkeypatch.setattr(near_duplicates, "_tile_members", counting)
+    found = similarity_classes(corpus(docs), chunk_size=ChunkSize(nodes=50))
+    assert rows_of(found) == Counter((doc.doc_id, 0, len(docs) - 1) for doc in docs)
+    assert sent[0].count() == 0
+
+
 def test_one_row_of_each_class_stays_unchanged(corpus):
     stay = [Doc(1, numbered(0, 99), "aa", "web"), Doc(4, None), Doc(None, "alone"), Doc(3, "other text")]
     go = [stay[0], stay[2], Doc(None, numbered(0, 99)), Doc(3, numbered(1, 99)), Doc(5, ""), Doc(2, numbered(0, 99))]
