@@ -7,6 +7,7 @@ sample and has a few thousand weights; tasks apply it to every window of every t
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
@@ -21,6 +22,8 @@ from penstock.llm.texts import Texts, map_texts, text_or_empty, whole_row
 from penstock.llm.training import Weights, descend, draw, random_matrix, softmax
 from penstock.schemas import DOUBLE, TEXT, schema_of
 
+log = logging.getLogger(__name__)
+
 UNDETERMINED = "und"
 
 _WINDOW_BYTES = 128
@@ -60,6 +63,8 @@ def train_language_model(docs: DataFrame, max_examples: int = 20_000, steps: int
     labelled = docs.select(F.col("lang").cast("string"), "text").where(F.col("lang").isNotNull())
     examples = _sample_excerpts(labelled, max_examples)
     names, labels = np.unique(examples["lang"].to_numpy(), return_inverse=True)
+    if not len(labels):
+        log.warning("no text has both a language and a letter, so no language can be identified")
     languages = tuple(names) or (UNDETERMINED,)
     excerpts, random = Texts.of(examples["excerpt"]).lower(), np.random.default_rng(seed)
     lengths = excerpts.sizes
