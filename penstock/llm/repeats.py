@@ -16,7 +16,7 @@ Hashes only decide where bytes are compared, never whether they are equal, so th
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -105,14 +105,13 @@ def _map_spans(
     schema = StructType([rows.schema[0], *result])
 
     def anchors(block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        routes = _Excerpts.of(Texts.of(block["text"]), min_bytes).routes
+        *_, routes = _anchored_runs(Texts.of(block["text"]), min_bytes)
         return routes, np.ones(len(routes), bool)
 
     def ask(block: pa.Table, counts: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
         question = _Question.of(block, counts, min_bytes, sharding.hot_anchor)
-        first_ids = np.full(len(question.strings), _LAST_ID)
-        np.minimum.at(first_ids, question.numbers, question.ids)
-        return question.distinct.routes, [question.strings, first_ids]
+        asked = question.asked
+        return asked.routes, [asked.strings(question.texts.data, min_bytes), asked.ids]
 
     def apply(block: pa.Table, counts: np.ndarray, first_ids: np.ndarray) -> pa.Table:
         question = _Question.of(block, counts, min_bytes, sharding.hot_anchor)
@@ -128,36 +127,42 @@ def _map_spans(
 
 @dataclass(frozen=True)
 class _Excerpts:
-    """Runs of neighbouring windows that go the same route: the first one's byte position, and how many."""
+    """Runs of neighbouring windows that go the same route.
+
+    Each has its first byte's position, its number of ``windows``, its document's id, and whether its anchor is hot.
+    """
 
     starts: np.ndarray
     windows: np.ndarray
     routes: np.ndarray
-
-    @staticmethod
-    def of(texts: Texts, min_bytes: int) -> _Excerpts:
-        """Every window that lies within one text, routed by its anchor."""
-        anchors = _smallest_hashes(texts.data, (min_bytes + 1) // 2, min_bytes)
-        window_ends = np.maximum(texts.offsets[1:] - min_bytes + 1, texts.offsets[:-1])
-        is_edge = np.zeros(len(texts.data) + 1, bool)
-        is_edge[np.concatenate([run_offsets(anchors), texts.offsets, window_ends])] = True
-        edges = np.flatnonzero(is_edge)
-        fits = edges[:-1] < window_ends[texts.owner_of(edges[:-1])]
-        _, starts, windows = chop(edges[:-1][fits], np.diff(edges)[fits], _EXCERPT_WINDOWS)
-        return _Excerpts(starts, windows, scramble(anchors[starts]))
+    ids: np.ndarray
+    is_hot: np.ndarray
 
     def __getitem__(self, chosen: np.ndarray) -> _Excerpts:
-        return _Excerpts(self.starts[chosen], self.windows[chosen], self.routes[chosen])
-
-    def split(self, is_hot: np.ndarray, data: np.ndarray, min_bytes: int) -> _Excerpts:
-        """Turn the hot excerpts into single windows, each routed by all of its bytes."""
-        if not is_hot.any():
-            return self
-        parts = np.where(is_hot, self.windows, 1)
-        whole, starts = owners(parts), ranges(self.starts, parts)
-        own_routes = scramble(_smallest_hashes(data, min_bytes, min_bytes)[starts])
-        windows = np.where(is_hot, 1, self.windows)[whole]
-        return _Excerpts(starts, windows, np.where(is_hot[whole], own_routes, self.routes[whole]))
+        return _Excerpts(*(column[chosen] for column in vars(self).values()))
+
+    def distinct(self, data: np.ndarray, min_bytes: int) -> tuple[_Excerpts, np.ndarray]:
+        """One of all equal excerpts, with their smallest id, in the order of routes; and which stands for each."""
+        by_route = np.argsort(self.routes, kind="stable")
+        numbers = np.empty_like(by_route)
+        strings, numbers[by_route] = _distinct_rows(self[by_route].strings(data, min_bytes))
+        examples = np.empty(len(strings), np.int64)
+        examples[numbers] = np.arange(len(numbers))
+        distinct = self[examples]
+        np.minimum.at(distinct.ids, numbers, self.ids)
+        return distinct, numbers
+
+    def with_hot_ones_split(self, data: np.ndarray, min_bytes: int) -> _Excerpts:
+        """The same windows in the same order, but those of hot anchors singly, each routed by all of its bytes."""
+        parts = np.where(self.is_hot, self.windows, 1)
+        split = replace(self[owners(parts)], starts=ranges(self.starts, parts))
+        split.windows[split.is_hot] = 1
+        split.routes[split.is_hot] = scramble(_smallest_hashes(data, min_bytes, min_bytes)[split.starts[split.is_hot]])
+        return split
+
+    def per_window(self, values: np.ndarray, numbers: np.ndarray) -> np.ndarray:
+        """Given ``values`` for the windows of all excerpts, those of the excerpts with these ``numbers``."""
+        return values[ranges(offsets_of(self.windows)[numbers], self.windows[numbers])]
 
     def strings(self, data: np.ndarray, min_bytes: int) -> np.ndarray:
         """A row for each excerpt: its bytes, padded with zeros to one width, and then its number of windows."""
@@ -170,39 +175,46 @@ class _Excerpts:
 
 @dataclass(frozen=True)
 class _Question:
-    """A block's ``excerpts`` that may be repeats, with their documents' ``ids``.
-
-    Equal ones are asked about once: each has one of the ``numbers`` of the ``distinct`` excerpts, which are in
-    the order of their routes and have the bytes ``strings``.
-    """
+    """A block's ``excerpts`` that may be repeats, and the ``reductions`` that lead to the distinct ones asked about."""
 
     texts: Texts
     excerpts: _Excerpts
-    ids: np.ndarray
-    numbers: np.ndarray
-    distinct: _Excerpts
-    strings: np.ndarray
+    reductions: list[tuple[_Excerpts, np.ndarray]]
 
     @staticmethod
     def of(block: pa.Table, anchor_counts: np.ndarray, min_bytes: int, hot_anchor: int) -> _Question:
         texts = Texts.of(block["text"])
-        everything = _Excerpts.of(texts, min_bytes)
-        places = anchor_counts[distinct_numbers(everything.routes)]
-        excerpts = everything[places > 1].split(places[places > 1] > hot_anchor, texts.data, min_bytes)
-        ids = block["id"].to_numpy()[texts.owner_of(excerpts.starts)]
-
-        by_route = np.argsort(excerpts.routes, kind="stable")
-        numbers = np.empty_like(by_route)
-        strings, numbers[by_route] = _distinct_rows(excerpts[by_route].strings(texts.data, min_bytes))
-        examples = np.empty(len(strings), np.int64)
-        examples[numbers] = np.arange(len(numbers))
-        return _Question(texts, excerpts, ids, numbers, excerpts[examples], strings)
+        starts, windows, routes = _anchored_runs(texts, min_bytes)
+        places, ids = anchor_counts[distinct_numbers(routes)], block["id"].to_numpy()[texts.owner_of(starts)]
+        excerpts = _Excerpts(starts, windows, routes, ids, places > hot_anchor)[places > 1]
+        distinct, numbers = excerpts.distinct(texts.data, min_bytes)
+        reductions = [(distinct, numbers)]
+        if distinct.is_hot.any():
+            reductions.append(distinct.with_hot_ones_split(texts.data, min_bytes).distinct(texts.data, min_bytes))
+        return _Question(texts, excerpts, reductions)
+
+    @property
+    def asked(self) -> _Excerpts:
+        return self.reductions[-1][0]
 
     def repeated_windows(self, first_ids: np.ndarray) -> np.ndarray:
         """Given the first id of every window asked about, the ascending positions of those that came later."""
-        windows = self.excerpts.windows
-        firsts = first_ids[ranges(offsets_of(self.distinct.windows)[self.numbers], windows)]
-        return ranges(self.excerpts.starts, windows)[firsts < np.repeat(self.ids, windows)]
+        for distinct, numbers in reversed(self.reductions):
+            first_ids = distinct.per_window(first_ids, numbers)
+        own = self.excerpts
+        return ranges(own.starts, own.windows)[first_ids < np.repeat(own.ids, own.windows)]
+
+
+def _anchored_runs(texts: Texts, min_bytes: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Group the windows that lie within one text into runs with one anchor: their starts, sizes and routes."""
+    anchors = _smallest_hashes(texts.data, (min_bytes + 1) // 2, min_bytes)
+    window_ends = np.maximum(texts.offsets[1:] - min_bytes + 1, texts.offsets[:-1])
+    is_edge = np.zeros(len(texts.data) + 1, bool)
+    is_edge[np.concatenate([run_offsets(anchors), texts.offsets, window_ends])] = True
+    edges = np.flatnonzero(is_edge)
+    fits = edges[:-1] < window_ends[texts.owner_of(edges[:-1])]
+    _, starts, windows = chop(edges[:-1][fits], np.diff(edges)[fits], _EXCERPT_WINDOWS)
+    return starts, windows, scramble(anchors[starts])
 
 
 def _smallest_hashes(data: np.ndarray, hashed_bytes: int, window_bytes: int) -> np.ndarray:
