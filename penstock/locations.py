@@ -82,8 +82,10 @@ class Location:
             system.delete_file(path)
 
     def discard_folder(self) -> None:
-        """Remove a folder that this run named and made for itself, if it came to exist."""
-        if self.info().type == fs.FileType.Directory:
+        """Remove a folder that this run named and made for itself, if it came to exist. For use outside tasks."""
+        if not self.uri.startswith("file:"):
+            discard_with_hadoop(SparkSession.active(), self)
+        elif self.info().type == fs.FileType.Directory:
             system, path = self._resolve()
             system.delete_dir(path)
 
@@ -115,4 +117,10 @@ def rename_with_hadoop(spark: SparkSession, source: Location, target: Location)
     hadoop.FileContext.getFileContext(old.toUri(), spark._jsc.hadoopConfiguration()).rename(old, new, overwrite)
 
 
+def discard_with_hadoop(spark: SparkSession, folder: Location) -> None:
+    """Remove a scratch folder from any store that Spark could write it to."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder.uri)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 PathLike = str | os.PathLike | Location

@@ -2,7 +2,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from penstock.locations import Location, rename_with_hadoop
+from penstock.locations import Location, discard_with_hadoop, rename_with_hadoop
 from penstock.session import materialize, scratch_folder, scratch_root, settings, temporary_scratch
 
 
@@ -51,3 +51,10 @@ def test_the_rename_for_remote_stores_replaces_its_target(spark, tmp_path):
         (tmp_path / ".a b.part").write_text(text)
         rename_with_hadoop(spark, Location.of(spark, tmp_path / ".a b.part"), Location.of(spark, tmp_path / "a b"))
         assert {path.name: path.read_text() for path in tmp_path.iterdir()} == {"a b": text}
+
+
+def test_the_removal_for_remote_stores_takes_a_folder_whether_or_not_it_exists(spark, tmp_path):
+    spark.range(3).write.parquet(str(tmp_path / "table"))
+    for _ in range(2):
+        discard_with_hadoop(spark, Location.of(spark, tmp_path / "table"))
+        assert not list(tmp_path.iterdir())
