@@ -11,6 +11,9 @@ from penstock.session import get_session
 from penstock.sources.tables import Tables
 from tests.odd_tables import odd_tables, write_tables
 
+# Queries on a few rows end before the optimising compiler pays off.
+QUICK_JIT = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
@@ -20,7 +23,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         {
             "spark.master": "local[4,2]",
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": f"-Duser.timezone=Asia/Kolkata -Dderby.system.home={work}",
+            "spark.driver.extraJavaOptions": f"-Duser.timezone=Asia/Kolkata -Dderby.system.home={work} {QUICK_JIT}",
             "spark.sql.session.timeZone": "America/Havana",
             "spark.sql.shuffle.partitions": "3",
             "spark.sql.warehouse.dir": str(work / "warehouse"),
