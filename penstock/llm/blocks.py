@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructType
 
 from penstock.llm.arrays import distinct_numbers, offsets_of, run_offsets
-from penstock.llm.texts import ROW_BYTES, Texts, text_slices
+from penstock.llm.texts import ROW_BYTES, Texts, map_batches, text_slices
 from penstock.scaling.groups import task_count
 from penstock.schemas import LONG, schema_of
 from penstock.session import materialize, settings
@@ -60,7 +60,7 @@ class Blocks:
     """The rows of ``docs``, which has a ``text``, in compressed blocks. ``size`` is about their total bytes."""
 
     def __init__(self, docs: DataFrame, block_bytes: int) -> None:
-        packed = docs.mapInArrow(lambda batches: _pack(batches, block_bytes), _PACKED)
+        packed = map_batches(docs, lambda batches: _pack(batches, block_bytes), _PACKED)
         stored = store(packed.withColumn("task", F.spark_partition_id()), _FEW_LARGE_ROWS)
         totals = stored.agg(F.sum("size"), F.max("task") + 1, F.max("number") + 1).first()
         self.size, tasks, per_task = (total or 0 for total in totals)
@@ -136,7 +136,7 @@ class Blocks:
             return compute(block["block"][0].as_py(), rows, *(data.view("<i8") for data in values))
 
         if not answers:
-            return self._table.mapInArrow(alone, schema)
+            return map_batches(self._table, alone, schema)
         tagged = reduce(DataFrame.union, [answers[topic].withColumn("topic", F.lit(topic)) for topic in topics])
         blocks, replies = (_dealt(rows, "block", self._numbers) for rows in (self._table, tagged))
         return blocks.cogroup(replies).applyInArrow(answered, schema)

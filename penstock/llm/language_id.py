@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from penstock.llm.arrays import chop, sums
-from penstock.llm.texts import Texts, map_texts, text_or_empty, whole_row
+from penstock.llm.texts import Texts, map_texts, row_without_text, text_or_empty, with_text_restored
 from penstock.llm.training import Weights, descend, draw, random_matrix, softmax
 from penstock.schemas import DOUBLE, TEXT, schema_of
 
@@ -104,8 +104,9 @@ def keep_languages(
     Their columns are unchanged. Texts that are null or have no letter never stay.
     """
     accepted = sorted(set(model.languages if wanted is None else wanted) - {UNDETERMINED})
-    identified = identify_languages(docs, model, [whole_row()])
-    return identified.where(F.col("lang_pred").isin(accepted) & (F.col("score") >= min_score)).select("document.*")
+    identified = identify_languages(docs, model, [row_without_text(), "text"])
+    is_wanted = F.col("lang_pred").isin(accepted) & (F.col("score") >= min_score)
+    return with_text_restored(identified.where(is_wanted), F.col("text"))
 
 
 def _has_letter() -> Column:

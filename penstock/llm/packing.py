@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructType
 
 from penstock.llm.arrays import chop, offsets_of
-from penstock.llm.texts import ROW_BYTES, Texts, text_or_empty, text_slices
+from penstock.llm.texts import ROW_BYTES, Texts, map_batches, text_or_empty, text_slices
 from penstock.llm.tokens import SLICE_BYTES, Vocabulary, valid_texts
 from penstock.scaling.groups import task_count
 from penstock.schemas import LONG, schema_of
@@ -60,7 +60,7 @@ def pack_documents(
             yield pa.record_batch(columns, names=["doc_id", *_PIECES.names])
 
     dealt = rows.repartition(tasks).sortWithinPartitions("doc_id", "text")
-    return dealt.mapInArrow(pack, StructType([rows.schema[0], *_PIECES]))
+    return map_batches(dealt, pack, StructType([rows.schema[0], *_PIECES]))
 
 
 def _shards(batches: Iterable[pa.RecordBatch], shard_bytes: int) -> Iterator[list[pa.RecordBatch]]:

@@ -28,7 +28,7 @@ from pyspark.sql.types import ArrayType, BinaryType, StructType
 from penstock.llm.arrays import GOLDEN, chop, distinct_numbers, offsets_of, owners, ranges, run_offsets, scramble, sums
 from penstock.llm.blocks import Blocks
 from penstock.llm.suffix_sort import Suffixes
-from penstock.llm.texts import Texts
+from penstock.llm.texts import Texts, row_without_text, with_text_restored
 from penstock.schemas import LONG, schema_of
 
 _LAST_ID = 2**63 - 1
@@ -82,12 +82,9 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 50, sharding: Sharding = Sh
             starts, ends = starts - inside_character[starts], ends + inside_character[ends]
         return [texts.sizes, _without(texts, starts, ends)]
 
-    # The carried copy of the text is emptied, and so only remembers whether it was null.
-    carried = F.struct("*").withField("text", F.left("text", F.lit(0))).alias("document")
-    edited = _map_spans(docs, carried, cut, schema_of(n_bytes=LONG, kept=BinaryType()), min_bytes, sharding)
-    text = F.concat("document.text", F.col("kept").cast("string"))
+    edited = _map_spans(docs, row_without_text(), cut, schema_of(n_bytes=LONG, kept=BinaryType()), min_bytes, sharding)
     remaining = edited.where((F.col("n_bytes") == 0) | (F.octet_length("kept") > 0))
-    return remaining.select(F.col("document").withField("text", text).alias("document")).select("document.*")
+    return with_text_restored(remaining, F.col("kept").cast("string"))
 
 
 def _map_spans(

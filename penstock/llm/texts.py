@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +23,9 @@ WORD = r"[^\x20\x09-\x0D]+"
 ROW_BYTES = 64
 
 _SLICE_BYTES = 1024**2
+_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
+# Arrow's buffers grow in powers of two, so a batch should end just below one.
+_BATCH_BYTES = 15 * 1024**2
 
 
 def text_or_empty() -> Column:
@@ -37,6 +41,17 @@ def whole_row() -> Column:
     return F.struct("*").alias("document")
 
 
+def row_without_text() -> Column:
+    """Like ``whole_row``, for when the text travels separately. Its place only remembers whether it was null."""
+    return F.struct("*").withField("text", F.left("text", F.lit(0))).alias("document")
+
+
+def with_text_restored(rows: DataFrame, text: Column) -> DataFrame:
+    """Unpack a ``row_without_text``, with ``text`` in place of every text that was not null."""
+    document = F.col("document").withField("text", F.concat("document.text", text))
+    return rows.select(document.alias("document")).select("document.*")
+
+
 @dataclass(frozen=True)
 class Words:
     """The words of some texts: byte ``starts`` and ``sizes``, 64-bit ``fingerprints``, and each text's share."""
@@ -112,13 +127,25 @@ def _fingerprints(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.
 
 
 def text_slices(batches: Iterable[pa.RecordBatch], slice_bytes: int) -> Iterator[pa.RecordBatch]:
-    """Cut batches into slices that hold at most ``slice_bytes`` of ``text`` before their last row."""
-    for batch in batches:
+    """Cut batches into even slices that hold at most ``slice_bytes`` of ``text`` before their last row."""
+    for batch in filter(len, batches):
         sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy().astype(np.int64) + ROW_BYTES
-        for first, last in pairwise(run_offsets((np.cumsum(sizes) - sizes) // slice_bytes)):
+        slices = ceil(sizes.sum() / slice_bytes)
+        for first, last in pairwise(run_offsets((np.cumsum(sizes) - sizes) * slices // sizes.sum())):
             yield batch.slice(first, last - first)
 
 
+def map_batches(rows: DataFrame, apply: Callable[..., Iterator[pa.RecordBatch]], schema: StructType) -> DataFrame:
+    """``mapInArrow`` for rows with texts. If the session sets no limit on the bytes of a batch, it gets one.
+
+    The JVM and the Python worker each hold several batches outside the heap, and keep that memory afterwards.
+    With Spark's default of 64 MB that is hundreds of megabytes per core.
+    """
+    settings = rows.sparkSession.conf
+    settings.set(_BATCH_LIMIT, settings.get(_BATCH_LIMIT, str(_BATCH_BYTES)))
+    return rows.mapInArrow(apply, schema)
+
+
 def map_texts(
     docs: DataFrame,
     carry: Sequence[Column | str],
@@ -130,11 +157,13 @@ def map_texts(
 
     Texts are handed over whole, a slice at a time, so memory follows the longest text, not the partition.
     """
-    rows = docs.select(*carry, "text")
-    schema = StructType([*rows.schema[:-1], *result])
+    carried = docs.select(*carry).schema
+    rows = docs.select(*carry) if "text" in carried.names else docs.select(*carry, "text")
+    schema = StructType([*carried, *result])
 
     def apply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, slice_bytes):
-            yield pa.record_batch([*batch.columns[:-1], *compute(Texts.of(batch["text"]))], names=schema.names)
+            computed = compute(Texts.of(batch["text"]))
+            yield pa.record_batch([*batch.columns[: len(carried)], *computed], names=schema.names)
 
-    return rows.mapInArrow(apply, schema)
+    return map_batches(rows, apply, schema)
