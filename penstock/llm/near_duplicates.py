@@ -156,9 +156,10 @@ def _candidates(docs: DataFrame, nodes: DataFrame, shared: DataFrame) -> DataFra
     votes = shared.groupBy("node", "first").agg(F.sum("crowd").alias("votes"))
     homes = votes.groupBy("node").agg(F.max_by("first", F.struct("votes", "first")).alias("home"))
     is_first = F.col("doc_id").eqNullSafe(F.col("first_id"))
-    wanted = store(nodes.join(homes, "node"))
+    wanted = store(nodes.select("node", "digest", "first_id").join(homes, "node"))
     texts = lookup(docs.select("doc_id", "text", _digest()), wanted, ["digest"], condition=is_first)
-    return store(texts.select("node", "home", "size", "copies", "buckets", "text").dropDuplicates(["node"]))
+    once_each = texts.select("node", "home", "text").dropDuplicates(["node"])
+    return store(once_each.join(nodes.select("node", "size", "copies", "buckets"), "node"))
 
 
 def _cores(candidates: DataFrame, similarity: Similarity, chunk_size: ChunkSize) -> DataFrame:
