@@ -10,13 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from penstock.llm.blocks import store
 from penstock.llm.language_id import keep_languages, train_language_model
 from penstock.llm.mixing import mix_sources
 from penstock.llm.near_duplicates import drop_near_duplicates
 from penstock.llm.packing import pack_documents
 from penstock.llm.queries import CONTEXT_TOKENS, END_ID, read_table, standard_recipe, standard_vocabulary
 from penstock.llm.repeats import remove_repeats
+from penstock.session import scratch_folder, temporary_scratch
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,8 +59,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the ``documents`` table of the folder ``sf_dir``."""
+    """Apply all stages to the ``documents`` table of the folder ``sf_dir``. Only their results stay on disk."""
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        result = scratch_folder(spark, name).uri
+        with temporary_scratch():
+            stage(spark, docs, sf_dir).write.parquet(result)
+        docs = spark.read.parquet(result)
     return docs
