@@ -176,10 +176,10 @@ class Commands:
     @takes(*_SOURCE, *_REGISTRY, "--destination", "--start", "--end", "--width", "--output")
     def reconcile(self) -> None:
         """List the buckets that the delivered archives lack or hold with another value."""
-        exported = snapshot(self._exported())
-        readings = self._source().measurements(self.given.start, self.given.end, exported)
-        series = telemetry_series(readings, exported, self.given.width)
-        self._emit(recovery.reconcile(series, self.given.destination).differences)
+        given, exported = self.given, snapshot(self._exported())
+        series = telemetry_series(self._source().measurements(given.start, given.end, exported), exported, given.width)
+        first_bucket = given.start and given.start - given.width
+        self._emit(recovery.reconcile(series, given.destination, start=first_bucket, end=given.end).differences)
 
     @takes(*_SOURCE, "--since", "--as-of", "--equipment", "--points", "--output")
     def coverage(self) -> None:

@@ -20,8 +20,8 @@ CONSUMPTION_FOLDER = "consumption"
 class Layout:
     """One archive per value of ``keys``.
 
-    ``archive``, ``member`` and the optional ``note`` for the archive's comment are expressions over
-    the keys, so they are worked out once per file and the rows do not have to carry them.
+    ``archive``, ``member``, and the optional ``note`` and ``span`` of time for the archive's comment are
+    expressions over the keys, so they are worked out once per file and the rows do not have to carry them.
     """
 
     file_format: FileFormat
@@ -29,6 +29,7 @@ class Layout:
     archive: Column
     member: Column
     note: Column | None = None
+    span: tuple[Column, Column] | None = None
 
     def assign(self, rows: DataFrame) -> DataFrame:
         """Add the ``archive`` and ``member`` that each row would be delivered in."""
