@@ -29,20 +29,28 @@ def components(links: DataFrame) -> DataFrame:
 
     ``links`` has distinct rows of ``graph``, ``node`` and ``link``: within a graph, nodes that share a
     link are neighbours. A link becomes a star around its smallest node, never a list of all its pairs.
-    The stars are merged by the alternating algorithm of Kiveris et al., "Connected Components in
-    MapReduce and Beyond" (2014), whose number of passes grows with the logarithm of a chain's length.
     """
     centres = links.groupBy("graph", "link").agg(F.min("node").alias("smaller"))
-    stars = lookup(links, centres, ["graph", "link"]).where(F.col("node") != F.col("smaller"))
-    edges = materialize(stars.select("graph", "node", "smaller", F.lit(True).alias("moved")).distinct())
-    while not edges.where("moved").isEmpty():
-        edges = materialize(_gather_smaller_neighbours(materialize(_skip_to_grandparents(edges))))
+    roots = smallest_connected(lookup(links, centres, ["graph", "link"]))
     nodes = links.select("graph", "node").distinct()
-    return nodes.join(edges, ["graph", "node"], "left").select(
+    return nodes.join(roots, ["graph", "node"], "left").select(
         "graph", "node", F.coalesce("smaller", "node").alias("component")
     )
 
 
+def smallest_connected(edges: DataFrame) -> DataFrame:
+    """Turn edges from a ``node`` to a ``smaller`` one into one edge per node, to the smallest of its component.
+
+    That node itself gets no row. This is the alternating algorithm of Kiveris et al., "Connected Components in
+    MapReduce and Beyond" (2014), whose number of passes grows with the logarithm of a chain's length.
+    """
+    proper = edges.where(F.col("node") != F.col("smaller"))
+    edges = materialize(proper.select("graph", "node", "smaller", F.lit(True).alias("moved")).distinct())
+    while not edges.where("moved").isEmpty():
+        edges = materialize(_gather_smaller_neighbours(materialize(_skip_to_grandparents(edges))))
+    return edges.drop("moved")
+
+
 def _skip_to_grandparents(edges: DataFrame) -> DataFrame:
     """Large-star step: an edge's smaller end moves on to its own smallest neighbour."""
     parents = edges.groupBy("graph", "node").agg(F.min("smaller").alias("parent"))
