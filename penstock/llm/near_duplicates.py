@@ -28,7 +28,7 @@ from pyspark.sql.types import ArrayType, BinaryType
 from penstock.llm.blocks import store
 from penstock.llm.gram_sets import GramSets
 from penstock.llm.texts import Texts, map_texts, text_or_empty, whole_row
-from penstock.scaling.graphs import components
+from penstock.scaling.graphs import smallest_connected
 from penstock.scaling.groups import spread
 from penstock.scaling.joins import lookup
 from penstock.schemas import LONG, schema_of
@@ -114,12 +114,12 @@ def _linked_texts(docs: DataFrame, similarity: Similarity, chunk_size: ChunkSize
     tiles = _grouped(_tile_members(candidates, shared, cores, chunk_size), "low", "high")
     found = store(tiles.applyInArrow(lambda tile: _verify(tile, similarity), _LINKS).unionByName(_core_links(cores)))
 
-    joined = components(found.select(F.lit(0).alias("graph"), "node", "link").distinct())
-    degrees = found.groupBy("node").agg(F.sum("n_links").alias("n_links")).join(joined, "node")
-    texts = nodes.join(degrees, "node", "left").select(
+    roots = smallest_connected(found.select(F.lit(0).alias("graph"), "node", F.col("link").alias("smaller")))
+    degrees = found.groupBy("node").agg(F.sum("n_links").alias("n_links"))
+    texts = nodes.join(degrees, "node", "left").join(roots, "node", "left").select(
         "digest",
         "first_id",
-        F.coalesce("component", "node").alias("component"),
+        F.coalesce("smaller", "node").alias("component"),
         (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
     )
     linked = store(texts.where(F.col("n_links") > 0))
@@ -248,11 +248,11 @@ def _verify(tile: pa.Table, similarity: Similarity) -> pa.Table:
     ends, others = np.concatenate([low[left], high[right]]), np.concatenate([high[right], low[left]])
     n_links = np.zeros(len(tile), np.int64)
     np.add.at(n_links, ends, copies[others])
-    report = pa.table([nodes, _smallest_connected(nodes, ends, others), n_links], names=_LINKS.names)
+    report = pa.table([nodes, _smallest_in_tile(nodes, ends, others), n_links], names=_LINKS.names)
     return report.filter(n_links > 0)
 
 
-def _smallest_connected(nodes: np.ndarray, ends: np.ndarray, others: np.ndarray) -> np.ndarray:
+def _smallest_in_tile(nodes: np.ndarray, ends: np.ndarray, others: np.ndarray) -> np.ndarray:
     """For each of a tile's nodes, the smallest that it is connected to. Links are listed in both directions."""
     smallest = nodes.copy()
     while (smallest[ends] != smallest[others]).any():
