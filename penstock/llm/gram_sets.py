@@ -47,7 +47,7 @@ class GramSets:
 
         Overlaps are products of the 0/1 matrix of texts by shared n-grams, taken a slab of columns at a time.
         """
-        gram, text = self._cells()
+        gram, text = self.cells()
         sizes, holders = np.bincount(text), np.diff(run_offsets(gram))
         text, column = text[np.repeat(holders > 1, holders)], owners(holders[holders > 1])
 
@@ -61,16 +61,16 @@ class GramSets:
 
     def centre(self) -> np.ndarray:
         """The n-grams that most of the texts have."""
-        grams, holders = np.unique(self._cells()[0], return_counts=True)
+        grams, holders = np.unique(self.cells()[0], return_counts=True)
         return grams[2 * holders > len(self.counts)]
 
     def jaccards_with(self, grams: np.ndarray) -> np.ndarray:
         """The exact similarity of each text with a set of distinct ``grams``."""
-        gram, text = self._cells()
+        gram, text = self.cells()
         common = np.bincount(text, np.isin(gram, grams))
         return common / (np.bincount(text) + len(grams) - common)
 
-    def _cells(self) -> tuple[np.ndarray, np.ndarray]:
+    def cells(self) -> tuple[np.ndarray, np.ndarray]:
         """Each n-gram once with each text that has it, in the order of the n-grams."""
         numbers, by_number = distinct_numbers(self.grams), np.empty_like(self.grams)
         by_number[numbers] = self.grams

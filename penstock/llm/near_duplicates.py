@@ -2,7 +2,9 @@
 
 1. Equal texts become one *node*, so any number of exact copies costs no more than one text.
 2. Nodes are shuffled on the hashes of their MinHash bands. Nodes in one bucket are candidates. Candidate pairs
-   are never listed; instead each node gets a *home*, which its near copies mostly share.
+   are never listed; instead each node gets a *home*, which its near copies mostly share. A template can fill a
+   bucket with texts that are not alike, so overfull buckets are regrouped by their nodes' rarest n-grams, which
+   separates no linked pair.
 3. In a crowded home, every node is compared with the crowd's centre. Those within half the allowed distance
    form its *core*. Jaccard distance obeys the triangle inequality, so all of a core are linked to each other,
    and a flood of near copies takes linear work.
@@ -27,6 +29,7 @@ from pyspark.sql.types import ArrayType, BinaryType
 
 from penstock.llm.blocks import store
 from penstock.llm.gram_sets import GramSets
+from penstock.llm.rare_grams import rarest_grams
 from penstock.llm.texts import Texts, map_texts, text_or_empty, whole_row
 from penstock.scaling.graphs import smallest_connected
 from penstock.scaling.groups import spread
@@ -66,10 +69,15 @@ class Similarity:
 
 @dataclass(frozen=True)
 class ChunkSize:
-    """How many ``nodes`` and ``text_bytes`` a chunk holds on average, at most. It never changes the result."""
+    """How many ``nodes`` and ``text_bytes`` a chunk holds on average, at most. No size changes the result.
+
+    A bucket is overfull with more nodes than ``per_bucket`` chunks hold. From about there on, sending each text
+    to every chunk moves more bytes than counting its n-grams does.
+    """
 
     nodes: int = 512
     text_bytes: int = 2 * 1024**2
+    per_bucket: int = 8
 
 
 def similarity_classes(
@@ -108,7 +116,8 @@ def _digest() -> Column:
 def _linked_texts(docs: DataFrame, similarity: Similarity, chunk_size: ChunkSize) -> DataFrame:
     """The ``digest`` of each text whose rows have links, with ``n_links``, ``class_id`` and whether it ``leads``."""
     nodes = _nodes(docs, similarity)
-    shared = _shared_buckets(nodes)
+    banded = _shared_buckets(nodes.select("node", F.explode("buckets").alias("bucket")))
+    shared = _with_overfull_regrouped(docs, nodes, banded, similarity, chunk_size)
     candidates = _candidates(docs, nodes, shared)
     cores = _cores(candidates, similarity, chunk_size)
     tiles = _grouped(_tile_members(candidates, shared, cores, chunk_size), "low", "high")
@@ -144,22 +153,37 @@ def _nodes(docs: DataFrame, similarity: Similarity) -> DataFrame:
     return store(distinct.withColumn("node", F.monotonically_increasing_id()))
 
 
-def _shared_buckets(nodes: DataFrame) -> DataFrame:
+def _shared_buckets(entries: DataFrame) -> DataFrame:
     """Each ``node`` in each ``bucket`` that it is not alone in, with that bucket's ``first`` node and its ``crowd``."""
-    entries = nodes.select("node", F.explode("buckets").alias("bucket"))
     buckets = entries.groupBy("bucket").agg(F.min("node").alias("first"), F.count("*").alias("crowd"))
     return store(lookup(entries, store(buckets.where(F.col("crowd") > 1)), ["bucket"]))
 
 
+def _with_overfull_regrouped(
+    docs: DataFrame, nodes: DataFrame, shared: DataFrame, similarity: Similarity, chunk_size: ChunkSize
+) -> DataFrame:
+    """``shared``, with one bucket for each of their nodes' rarest n-grams in place of the overfull buckets."""
+    is_overfull = F.col("crowd") > chunk_size.per_bucket * chunk_size.nodes
+    crowded = shared.where(is_overfull).select("node")
+    if crowded.isEmpty():
+        return shared
+    rare = store(rarest_grams(_with_text(crowded.distinct(), docs, nodes), similarity.words, similarity.threshold))
+    return shared.where(~is_overfull).unionByName(_shared_buckets(rare.withColumnRenamed("gram", "bucket")))
+
+
+def _with_text(chosen: DataFrame, docs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Add ``text`` to rows of distinct nodes, from one of each node's copies."""
+    is_first = F.col("doc_id").eqNullSafe(F.col("first_id"))
+    wanted = store(nodes.select("node", "digest", "first_id").join(chosen, "node"))
+    texts = lookup(docs.select("doc_id", "text", _digest()), wanted, ["digest"], condition=is_first)
+    return texts.select(*chosen.columns, "text").dropDuplicates(["node"])
+
+
 def _candidates(docs: DataFrame, nodes: DataFrame, shared: DataFrame) -> DataFrame:
     """The nodes that share a bucket, with their ``text`` and ``home``: the node that heads most of their company."""
     votes = shared.groupBy("node", "first").agg(F.sum("crowd").alias("votes"))
     homes = votes.groupBy("node").agg(F.max_by("first", F.struct("votes", "first")).alias("home"))
-    is_first = F.col("doc_id").eqNullSafe(F.col("first_id"))
-    wanted = store(nodes.select("node", "digest", "first_id").join(homes, "node"))
-    texts = lookup(docs.select("doc_id", "text", _digest()), wanted, ["digest"], condition=is_first)
-    once_each = texts.select("node", "home", "text").dropDuplicates(["node"])
-    return store(once_each.join(nodes.select("node", "size", "copies", "buckets"), "node"))
+    return store(_with_text(homes, docs, nodes).join(nodes.select("node", "size", "copies", "buckets"), "node"))
 
 
 def _cores(candidates: DataFrame, similarity: Similarity, chunk_size: ChunkSize) -> DataFrame:
@@ -202,13 +226,12 @@ def _tile_members(candidates: DataFrame, shared: DataFrame, cores: DataFrame, ch
     in_core = F.col("copies").isNotNull()
     groups = store(marked.select("node", "size", in_core.alias("in_core"), F.xxhash64("home", in_core).alias("group")))
     split = store(_crowded(groups, "group", chunk_size))
-    present = store(shared.join(groups, "node").groupBy("bucket").agg(F.collect_set("group").alias("groups")))
-    all_present = F.array_distinct(F.flatten(F.collect_list("groups"))).alias("groups")
-    met = lookup(shared, present, ["bucket"]).groupBy("node").agg(all_present)
+    present = store(shared.join(groups, "node").select("bucket", F.col("group").alias("met")).distinct())
+    met = lookup(shared, present, ["bucket"]).select("node", "met").distinct()
 
     placed = lookup(groups, split, ["group"], "left").withColumn("chunk", F.xxhash64("group", _own_part()))
-    to_meet = F.when(F.col("in_core"), F.array_except("groups", F.array("group"))).otherwise(F.col("groups"))
-    visits = placed.join(met, "node").select("node", "chunk", F.explode(to_meet).alias("group"))
+    is_own_core = F.col("in_core") & (F.col("met") == F.col("group"))
+    visits = placed.join(met, "node").where(~is_own_core).select("node", "chunk", F.col("met").alias("group"))
     sent = lookup(visits, split, ["group"], "left").join(candidates, "node").withColumn("part", _each_part())
     other = F.xxhash64("group", "part")
     tile = [F.least("chunk", other).alias("low"), F.greatest("chunk", other).alias("high")]

@@ -11,6 +11,7 @@ from penstock.llm import near_duplicates
 from penstock.llm.gram_sets import GramSets
 from penstock.llm.near_duplicates import ChunkSize, Similarity, drop_near_duplicates, similarity_classes
 from penstock.llm.queries import near_duplicate_classes
+from penstock.llm.rare_grams import rarest_grams
 from penstock.llm.texts import Texts
 from penstock.scaling import joins
 from tests.llm.corpora import Doc, odd_docs, prose, rows_of, with_clashing_columns, words_of
@@ -45,6 +46,19 @@ def crowd(size):
         yield Doc(doc_id, " ".join(f"x{doc_id}" if at in changed else word for at, word in enumerate(words)))
 
 
+@pytest.fixture
+def sent(monkeypatch):
+    """The rows that each join sends to its tiles."""
+    tables, tile_members = [], near_duplicates._tile_members
+
+    def recording(*arguments):
+        tables.append(tile_members(*arguments))
+        return tables[-1]
+
+    monkeypatch.setattr(near_duplicates, "_tile_members", recording)
+    return tables
+
+
 @pytest.mark.parametrize("threshold", [0.3, 0.8, 0.95, 1.0])
 def test_the_banding_reaches_the_recall_with_no_band_to_spare(threshold):
     bands, rows = Similarity(threshold=threshold).banding()
@@ -71,20 +85,35 @@ def test_a_crowd_in_many_tiles_a_chain_and_odd_rows(corpus, monkeypatch, broadca
     assert rows_of(found) == by_brute_force(docs)
 
 
-def test_a_flood_of_near_copies_is_linked_without_comparing_its_pairs(corpus, monkeypatch):
-    words, sent, tile_members = prose(78, 200).split(), [], near_duplicates._tile_members
+def test_a_flood_of_near_copies_is_linked_without_comparing_its_pairs(corpus, sent):
+    words = prose(78, 200).split()
     docs = [Doc(at, " ".join([*words[: at % 200], f"x{at}", *words[at % 200 + 1 :]])) for at in range(5_000)]
-
-    def counting(*arguments):
-        sent.append(tile_members(*arguments))
-        return sent[-1]
-
-    monkeypatch.setattr(near_duplicates, "_tile_members", counting)
     found = similarity_classes(corpus(docs), chunk_size=ChunkSize(nodes=50))
     assert rows_of(found) == Counter((doc.doc_id, 0, len(docs) - 1) for doc in docs)
     assert sent[0].count() == 0
 
 
+def test_pages_that_share_only_a_template_are_not_compared(corpus, sent):
+    pages = [Doc(100 + at, f"{numbered(0, 140)} {prose(100 + at, 60)}") for at in range(400)]
+    edited = [Doc(1000 + page.doc_id, f"{page.text} again") for page in pages[:10]]
+    docs = [*pages, *edited, *odd_docs()]
+    found = similarity_classes(corpus(docs), chunk_size=ChunkSize(nodes=8, per_bucket=1))
+    assert rows_of(found) == by_brute_force(docs)
+    assert sent[0].count() < len(docs)
+
+
+def test_linked_texts_share_one_of_their_rarest_grams_across_blocks(corpus):
+    # The smaller text of each pair holds exactly four fifths of the other's n-grams, and the rest is rarer.
+    pairs = [[numbered(1000 * at, 1000 * at + fifths * at + 4) for fifths in (4, 5)] for at in range(1, 40)]
+    docs = [Doc(2 * at + side, text) for at, pair in enumerate(pairs) for side, text in enumerate(pair)]
+    nodes = corpus([*docs, Doc(-1, prose(5, 50)), Doc(-2, None)]).withColumnRenamed("doc_id", "node")
+    grams = defaultdict(set)
+    for node, gram in rarest_grams(nodes, 5, 0.8, block_bytes=2_000).collect():
+        grams[node].add(gram)
+    assert grams.keys() == {doc.doc_id for doc in docs}
+    assert all(grams[2 * at] & grams[2 * at + 1] for at in range(len(pairs)))
+
+
 def test_one_row_of_each_class_stays_unchanged(corpus):
     stay = [Doc(1, numbered(0, 99), "aa", "web"), Doc(4, None), Doc(None, "alone"), Doc(3, "other text")]
     go = [stay[0], stay[2], Doc(None, numbered(0, 99)), Doc(3, numbered(1, 99)), Doc(5, ""), Doc(2, numbered(0, 99))]
