@@ -45,7 +45,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenise every row and return its pieces, with their ids, a checksum and their places in the sequences."""
-    pieces = pack_documents(docs, standard_vocabulary(), CONTEXT_TOKENS, END_ID)
+    pieces = pack_documents(docs, standard_vocabulary(), CONTEXT_TOKENS, END_ID, scatter=True)
     return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 

@@ -2,8 +2,8 @@
 
 A document is cut only if it is longer than a sequence: into full windows and one rest. The rests are then
 placed from the longest down, each in the open sequence that it fills most tightly (Ding et al., "Fewer
-Truncations Improve Language Modeling", 2024). Documents are dealt evenly over the tasks, and a task packs
-them in independent shards of some thousands, so its memory does not grow with the corpus.
+Truncations Improve Language Modeling", 2024). A task packs the documents that it reads, without a shuffle,
+in independent shards of some thousands, so its memory does not grow with the corpus.
 """
 
 from __future__ import annotations
@@ -13,7 +13,6 @@ from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructType
@@ -25,11 +24,17 @@ from penstock.scaling.groups import task_count
 from penstock.schemas import LONG, schema_of
 
 _TASK_BYTES = 256 * 1024**2
+_SEQUENCES_PER_PARTITION = 2**32
 _PIECES = schema_of(start=LONG, length=LONG, ids=BinaryType(), doc_tokens=LONG, sequence_id=LONG, offset=LONG)
 
 
 def pack_documents(
-    docs: DataFrame, vocabulary: Vocabulary, window: int, end_id: int, shard_bytes: int = 16 * 1024**2
+    docs: DataFrame,
+    vocabulary: Vocabulary,
+    window: int,
+    end_id: int,
+    shard_bytes: int = 16 * 1024**2,
+    scatter: bool = False,
 ) -> DataFrame:
     """One row per piece of a document, which is its token ids followed by ``end_id``.
 
@@ -37,14 +42,15 @@ def pack_documents(
     32-bit numbers, the document's ``doc_tokens``, and its ``sequence_id`` and ``offset`` there. Sequences have no
     gaps and at most ``window`` ids; their numbers are unique, but not consecutive.
 
+    ``scatter`` first deals the rows evenly over the tasks. It costs a shuffle of all texts, and is for input in
+    too few partitions, or with neighbouring copies that should go to different tasks, as after mixing.
+
     A null or empty text is just ``end_id``. Repeated rows are packed as separate documents, and ids are only
     passed on. Rests of equal length are placed in the order of their ids. Other columns are ignored.
     """
     if window < 1:
         raise ValueError(f"the window must be positive, got {window}")
-    total_bytes = docs.agg(F.sum(F.octet_length(text_or_empty()) + ROW_BYTES)).first()[0] or 0
-    tasks = max(1, min(task_count(docs.sparkSession), ceil(total_bytes / shard_bytes)), total_bytes // _TASK_BYTES)
-    rows = valid_texts(docs)
+    rows = valid_texts(_scattered(docs.select("doc_id", "text"), shard_bytes) if scatter else docs)
 
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         filled = 0
@@ -52,15 +58,23 @@ def pack_documents(
             ids, doc_tokens = _encode(shard, vocabulary, end_id)
             doc, starts, sizes = chop(np.zeros_like(doc_tokens), doc_tokens, window)
             sequences, offsets = best_fit_decreasing(sizes, window)
-            numbers = (filled + sequences) * tasks + TaskContext.get().partitionId()
+            numbers = shard[0]["partition"][0].as_py() * _SEQUENCES_PER_PARTITION + filled + sequences
             filled += sequences.max() + 1
             doc_ids = pa.concat_arrays([part["doc_id"] for part in shard])
             pieces = Texts(ids.view(np.uint8), 4 * offsets_of(sizes)).to_arrow().cast(pa.binary())
             columns = [doc_ids.take(doc), starts, sizes, pieces, doc_tokens[doc], numbers, offsets]
             yield pa.record_batch(columns, names=["doc_id", *_PIECES.names])
 
-    dealt = rows.repartition(tasks).sortWithinPartitions("doc_id", "text")
-    return map_batches(dealt, pack, StructType([rows.schema[0], *_PIECES]))
+    # A retried task must fill the same sequences, in whatever order its rows arrive.
+    ordered = rows.sortWithinPartitions("doc_id", "text").withColumn("partition", F.spark_partition_id())
+    return map_batches(ordered, pack, StructType([rows.schema[0], *_PIECES]))
+
+
+def _scattered(docs: DataFrame, shard_bytes: int) -> DataFrame:
+    """Deal the rows round all cores, but to no more tasks than they fill shards."""
+    total_bytes = docs.agg(F.sum(F.octet_length(text_or_empty()) + ROW_BYTES)).first()[0] or 0
+    tasks = max(1, min(task_count(docs.sparkSession), ceil(total_bytes / shard_bytes)), total_bytes // _TASK_BYTES)
+    return docs.repartition(tasks)
 
 
 def _shards(batches: Iterable[pa.RecordBatch], shard_bytes: int) -> Iterator[list[pa.RecordBatch]]:
