@@ -162,13 +162,16 @@ def _shared_buckets(entries: DataFrame) -> DataFrame:
 def _with_overfull_regrouped(
     docs: DataFrame, nodes: DataFrame, shared: DataFrame, similarity: Similarity, chunk_size: ChunkSize
 ) -> DataFrame:
-    """``shared``, with one bucket for each of their nodes' rarest n-grams in place of the overfull buckets."""
-    is_overfull = F.col("crowd") > chunk_size.per_bucket * chunk_size.nodes
-    crowded = shared.where(is_overfull).select("node")
-    if crowded.isEmpty():
+    """If a bucket is overfull, replace all that exceed a chunk by a bucket for each of their nodes' rarest n-grams.
+
+    A template that overfills one band's bucket fills the other bands' to a lesser degree, with the same texts.
+    """
+    if shared.where(F.col("crowd") > chunk_size.per_bucket * chunk_size.nodes).isEmpty():
         return shared
-    rare = store(rarest_grams(_with_text(crowded.distinct(), docs, nodes), similarity.words, similarity.threshold))
-    return shared.where(~is_overfull).unionByName(_shared_buckets(rare.withColumnRenamed("gram", "bucket")))
+    is_large = F.col("crowd") > chunk_size.nodes
+    crowded = _with_text(shared.where(is_large).select("node").distinct(), docs, nodes)
+    rare = store(rarest_grams(crowded, similarity.words, similarity.threshold))
+    return shared.where(~is_large).unionByName(_shared_buckets(rare.withColumnRenamed("gram", "bucket")))
 
 
 def _with_text(chosen: DataFrame, docs: DataFrame, nodes: DataFrame) -> DataFrame:

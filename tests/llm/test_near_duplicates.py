@@ -97,7 +97,7 @@ def test_pages_that_share_only_a_template_are_not_compared(corpus, sent):
     pages = [Doc(100 + at, f"{numbered(0, 140)} {prose(100 + at, 60)}") for at in range(400)]
     edited = [Doc(1000 + page.doc_id, f"{page.text} again") for page in pages[:10]]
     docs = [*pages, *edited, *odd_docs()]
-    found = similarity_classes(corpus(docs), chunk_size=ChunkSize(nodes=8, per_bucket=1))
+    found = similarity_classes(corpus(docs), chunk_size=ChunkSize(nodes=8))
     assert rows_of(found) == by_brute_force(docs)
     assert sent[0].count() < len(docs)
 
