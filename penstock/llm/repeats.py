@@ -6,9 +6,9 @@ that length inside it, so equal windows have equal anchors, and neighbouring win
 1. Anchors are counted over the corpus. Windows whose anchor stands in one place only cannot be repeats.
 2. The other windows go to the shard of their anchor, neighbours together as one *excerpt*. Windows of a very
    frequent anchor go singly, by their own hash, so no phrase can overload a shard.
-3. Each shard builds the suffix array of its windows. A run in it whose common prefixes reach the minimum
-   length is one string, and the smallest id in the run is the document that has it first.
-4. Each block of documents learns those ids and cuts out the windows that another document had first.
+3. Each shard builds the suffix array of those of its windows that may be equal. A run in it whose common prefixes
+   reach the minimum length is one string, and the smallest id in the run is the document that has it first.
+4. Each block of documents learns, by one bit each, which windows another document had first, and cuts them out.
 
 Hashes only decide where bytes are compared, never whether they are equal, so the result is exact.
 """
@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +35,9 @@ from penstock.schemas import LONG, schema_of
 _LAST_ID = 2**63 - 1
 _EXCERPT_WINDOWS = 27
 _TILE_BYTES = 32 * 1024
+_PART_EXCERPTS = 16_000
+_MANY_SHARDS = 256
+_MOST_SHARD_GROWTH = 16
 _SPANS = schema_of(n_bytes=LONG, spans=ArrayType(schema_of(start=LONG, end=LONG)), kept=BinaryType())
 
 
@@ -41,13 +45,17 @@ _SPANS = schema_of(n_bytes=LONG, spans=ArrayType(schema_of(start=LONG, end=LONG)
 class Sharding:
     """Sizes that bound a task's memory. They never change the result.
 
-    There is one shard per ``shard_bytes`` of corpus. An anchor is very frequent above ``hot_anchor`` places.
+    A shard serves at least ``shard_bytes`` of corpus. An anchor is very frequent above ``hot_anchor`` places.
     """
 
     block_bytes: int = 2 * 1024**2
     shard_bytes: int = 1024**2
     hot_anchor: int = 20_000
 
+    def bytes_per_shard(self, corpus_bytes: int) -> int:
+        """Every block sends a row to every shard, so up to a limit a large corpus gets larger shards, not more."""
+        return min(max(self.shard_bytes, ceil(corpus_bytes / _MANY_SHARDS)), _MOST_SHARD_GROWTH * self.shard_bytes)
+
 
 def find_repeats(docs: DataFrame, min_bytes: int = 50, sharding: Sharding = Sharding()) -> DataFrame:
     """Find the bytes covered by a string of ``min_bytes`` that also occurs in a document with a smaller id.
@@ -108,18 +116,19 @@ def _map_spans(
     def ask(block: pa.Table, counts: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
         question = _Question.of(block, counts, min_bytes, sharding.hot_anchor)
         asked = question.asked
-        return asked.routes, [asked.strings(question.texts.data, min_bytes), asked.ids]
+        return asked.routes, [asked.strings(question.texts.data, min_bytes), asked.ids, asked.routes.astype(np.uint8)]
 
-    def apply(block: pa.Table, counts: np.ndarray, first_ids: np.ndarray) -> pa.Table:
+    def apply(block: pa.Table, counts: np.ndarray, masks: np.ndarray) -> pa.Table:
         question = _Question.of(block, counts, min_bytes, sharding.hot_anchor)
-        starts, ends = _merge_windows(question.texts, question.repeated_windows(first_ids), min_bytes)
+        starts, ends = _merge_windows(question.texts, question.repeated_windows(masks), min_bytes)
         return pa.table([block.column(0), *finish(question.texts, starts, ends)], names=schema.names)
 
     blocks = Blocks(rows, sharding.block_bytes)
     counted = blocks.count(anchors, 8 * sharding.shard_bytes)
-    items = {"excerpt": np.dtype((np.uint8, min_bytes + _EXCERPT_WINDOWS)), "id": np.dtype("<i8")}
-    firsts = blocks.consult(ask, items, _first_ids, sharding.shard_bytes, counted)
-    return blocks.map(apply, schema, counted, firsts)
+    excerpt = np.dtype((np.uint8, min_bytes + _EXCERPT_WINDOWS))
+    items = {"excerpt": excerpt, "id": np.dtype("<i8"), "route_byte": np.dtype(np.uint8)}
+    judged = blocks.consult(ask, items, _judge_shard, sharding.bytes_per_shard(blocks.size), counted)
+    return blocks.map(apply, schema, counted, judged)
 
 
 @dataclass(frozen=True)
@@ -194,8 +203,12 @@ class _Question:
     def asked(self) -> _Excerpts:
         return self.reductions[-1][0]
 
-    def repeated_windows(self, first_ids: np.ndarray) -> np.ndarray:
-        """Given the first id of every window asked about, the ascending positions of those that came later."""
+    def repeated_windows(self, masks: np.ndarray) -> np.ndarray:
+        """Given the repeat mask of every excerpt asked about, the ascending positions of windows that came later."""
+        asked = self.asked
+        is_repeat = (np.repeat(masks, asked.windows) >> ranges(0, asked.windows)) & 1
+        # Which smaller id had a window first does not matter, so the next smaller one stands for it.
+        first_ids = np.repeat(asked.ids, asked.windows) - is_repeat
         for distinct, numbers in reversed(self.reductions):
             first_ids = distinct.per_window(first_ids, numbers)
         own = self.excerpts
@@ -238,21 +251,35 @@ def _distinct_rows(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return Texts.of(encoded.dictionary).data.reshape(-1, width), encoded.indices.to_numpy()
 
 
-def _first_ids(strings: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For every window of a shard's excerpts the smallest id that has it, and each excerpt's share of those."""
+def _judge_shard(strings: np.ndarray, ids: np.ndarray, route_bytes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The ``_repeat_masks`` of a shard. Equal windows have equal routes, so it is judged in cache-sized parts."""
+    parts = route_bytes % np.uint16(min(256, ceil(len(ids) / _PART_EXCERPTS)))
+    by_part, masks = np.argsort(parts, kind="stable"), np.empty(len(ids), np.int64)
+    for chosen in np.split(by_part, run_offsets(parts[by_part])[1:-1]):
+        masks[chosen] = _repeat_masks(strings[chosen], ids[chosen])
+    return masks, np.arange(len(masks) + 1)
+
+
+def _repeat_masks(strings: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """For each excerpt a bit per window, set if an excerpt with a smaller id has that window too."""
     distinct, numbers = _distinct_rows(strings)
     width, windows = distinct.shape[1], distinct[:, -1].astype(np.int64)
-    min_bytes = width - _EXCERPT_WINDOWS
-    excerpt_ids = np.full(len(windows), _LAST_ID)
+    data, min_bytes = distinct.ravel(), width - _EXCERPT_WINDOWS
+    excerpt_ids, masks = np.full(len(windows), _LAST_ID), np.zeros(len(windows), np.int64)
     np.minimum.at(excerpt_ids, numbers, ids)
 
-    suffixes = Suffixes(distinct.ravel(), min_bytes)
-    array = suffixes.sort(ranges(np.arange(len(windows)) * width, windows))
-    runs = np.flatnonzero(np.concatenate([[True], suffixes.common_prefixes(array) < min_bytes, [True]]))
-    excerpt, window = np.divmod(array, width)
-    offsets, firsts = offsets_of(windows), np.empty(len(array), np.int64)
-    firsts[offsets[excerpt] + window] = np.repeat(np.minimum.reduceat(excerpt_ids[excerpt], runs[:-1]), np.diff(runs))
-    return firsts[ranges(offsets[numbers], windows[numbers])], offsets_of(windows[numbers])
+    # The larger the corpus, the more windows share an anchor by chance. One with a hash of its own needs no sorting.
+    starts = ranges(np.arange(len(windows)) * width, windows)
+    hash_numbers = distinct_numbers(_smallest_hashes(data, min_bytes, min_bytes)[starts])
+    starts = starts[np.bincount(hash_numbers)[hash_numbers] > 1]
+    if len(starts):
+        suffixes = Suffixes(data, min_bytes)
+        array = suffixes.sort(starts)
+        runs = np.flatnonzero(np.concatenate([[True], suffixes.common_prefixes(array) < min_bytes, [True]]))
+        excerpt, window = np.divmod(array, width)
+        is_later = excerpt_ids[excerpt] > np.repeat(np.minimum.reduceat(excerpt_ids[excerpt], runs[:-1]), np.diff(runs))
+        np.add.at(masks, excerpt[is_later], 1 << window[is_later])
+    return np.where(ids > excerpt_ids[numbers], (1 << windows[numbers]) - 1, masks[numbers])
 
 
 def _merge_windows(texts: Texts, windows: np.ndarray, min_bytes: int) -> tuple[np.ndarray, np.ndarray]:

@@ -11,6 +11,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from penstock.llm import repeats
 from penstock.llm.queries import repeated_passages
 from penstock.llm.repeats import Sharding, find_repeats, remove_repeats
 from penstock.llm.suffix_sort import Suffixes
@@ -94,3 +95,26 @@ def test_the_query_equals_brute_force(spark, sample_folder, sample_docs):
         for doc_id, size, spans, kept in by_brute_force(sample_docs, 50)
     )
     assert rows_of(repeated_passages(spark, sample_folder)) == expected
+
+
+def test_windows_that_share_only_a_phrase_are_not_sorted(monkeypatch):
+    class FewSuffixes(Suffixes):
+        def sort(self, starts):
+            if len(starts) > 500:
+                raise MemoryError("too many suffixes")
+            return super().sort(starts)
+
+    monkeypatch.setattr(repeats, "Suffixes", FewSuffixes)
+    monkeypatch.setattr(repeats, "_PART_EXCERPTS", 100)
+    # Made up for the test: random bytes around one phrase, then a copy and a shifted copy of the first excerpt.
+    strings = np.random.default_rng(1).integers(256, size=(300, 77), dtype=np.uint8)
+    strings[:, 26:51], strings[:, -1] = ord("a"), 27
+    strings[100], strings[200, :70] = strings[0], strings[0, 6:76]
+    masks, _ = repeats._judge_shard(strings, np.arange(300), (np.arange(300) % 100).astype(np.uint8))
+    assert {at: masks[at] for at in np.flatnonzero(masks)} == {100: 2**27 - 1, 200: 2**21 - 1}
+
+
+def test_a_block_writes_to_no_more_shards_as_the_corpus_grows_tenfold():
+    small, large = (size / Sharding().bytes_per_shard(size) for size in (400 * 1024**2, 4000 * 1024**2))
+    assert small == large
+    assert Sharding().bytes_per_shard(1024**4) == 16 * 1024**2
