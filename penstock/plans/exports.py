@@ -92,7 +92,7 @@ def export_catch_up(spark: SparkSession, folder: str, as_of: datetime = RUN_TIME
     catch_up(tables.measurements(), tables.exported(), tables.export_runs(), work / "archives", work / "ledger", as_of)
     recorded = StoredTable(spark, work / "ledger").read().select(*SERIES_KEY, "missed_readings")
     resent = read_telemetry_archives(spark, work / "archives").select(*SERIES_KEY, "value")
-    return resent.join(recorded, list(SERIES_KEY))
+    return resent.join(recorded.hint("merge"), list(SERIES_KEY))
 
 
 def new_sensor_history_delivery(spark: SparkSession, folder: str, loads: int = LOADS) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from penstock.cli import QUERIES
 from penstock.functions.times import DAY, MINUTE, SECOND, wall_clock
+from penstock.jobs.telemetry import deliver_series
 from penstock.operators import correlation, extracts
 from penstock.operators.readings import point_readings
 from penstock.operators.series import telemetry_series
@@ -19,6 +20,7 @@ from penstock.scaling.batches import split_by
 from penstock.scaling.numbering import with_position
 from penstock.schemas import DOUBLE, LONG, MEASUREMENTS, TEXT, TIME, schema_of
 from penstock.session import settings, small_frame
+from penstock.sources import archives
 from penstock.sources.tables import Tables
 from tests.compare import assert_same_rows, rows_of, run_sql
 from tests.odd_tables import BUSY_POINT
@@ -211,3 +213,14 @@ def test_flow_readings_are_shuffled_only_by_slice(spark, sample_folder, capsys):
 def test_no_plan_pairs_all_rows_or_gathers_them_in_one_partition(spark, sample_folder, capsys, name):
     plan = plan_of(QUERIES[name](spark, sample_folder), capsys)
     assert not any(step in plan for step in ("NestedLoop", "Cartesian", "SinglePartition"))
+
+
+def test_the_records_of_a_split_archive_are_not_broadcast(spark, odd_folder, tmp_path, monkeypatch, capsys):
+    monkeypatch.setattr(archives, "UNSPLIT_BYTES", 0)
+    tables = Tables(spark, odd_folder)
+    deliveries = deliver_series(telemetry_series(tables.measurements(), tables.exported()), tmp_path, RUN_TIME)
+    records = archives.read_telemetry_archives(spark, tmp_path)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "100k"}):
+        joined = records.join(spark.range(50_000), F.length("name") == F.col("id"))
+        assert len(joined.collect()) == sum(delivery.row_count for delivery in deliveries)
+        assert "Broadcast" not in plan_of(joined, capsys)
