@@ -20,6 +20,7 @@ from penstock.scaling.batches import split_by
 from penstock.scaling.numbering import with_position
 from penstock.schemas import DOUBLE, LONG, MEASUREMENTS, TEXT, TIME, schema_of
 from penstock.session import settings, small_frame
+from penstock.sinks.stored_table import StoredTable
 from penstock.sources import archives
 from penstock.sources.tables import Tables
 from tests.compare import assert_same_rows, rows_of, run_sql
@@ -224,3 +225,27 @@ def test_the_records_of_a_split_archive_are_not_broadcast(spark, odd_folder, tmp
         joined = records.join(spark.range(50_000), F.length("name") == F.col("id"))
         assert len(joined.collect()) == sum(delivery.row_count for delivery in deliveries)
         assert "Broadcast" not in plan_of(joined, capsys)
+
+
+@pytest.fixture
+def fresh_session(spark):
+    """A session without task sizes of its own, in which idle cores split nothing, as with a large table."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.minPartitionNum", "1")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.parallelismFirst", "false")
+    return session
+
+
+@pytest.fixture(scope="module")
+def large_folder(spark, tmp_path_factory):
+    """Over 20 MB of readings in one file."""
+    folder, time = tmp_path_factory.mktemp("large"), wall_clock(RUN_TIME) + F.lit(SECOND) * F.col("id")
+    readings = spark.range(0, 1_000_000, 1, 1).select(F.xxhash64("id"), time, F.rand(1), time)
+    readings.toDF(*MEASUREMENTS.names).write.parquet(str(folder / "measurements.parquet"))
+    return folder
+
+
+def test_a_large_stored_table_is_read_by_several_tasks(spark, fresh_session, large_folder, tmp_path):
+    readings = Tables(spark, large_folder).measurements()
+    StoredTable(spark, tmp_path, "shard").append(readings.withColumn("shard", F.lit(0)))
+    assert StoredTable(fresh_session, tmp_path).read().rdd.getNumPartitions() > 1
