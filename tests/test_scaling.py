@@ -249,3 +249,9 @@ def test_a_large_stored_table_is_read_by_several_tasks(spark, fresh_session, lar
     readings = Tables(spark, large_folder).measurements()
     StoredTable(spark, tmp_path, "shard").append(readings.withColumn("shard", F.lit(0)))
     assert StoredTable(fresh_session, tmp_path).read().rdd.getNumPartitions() > 1
+
+
+def test_the_copies_for_overlapping_runs_are_never_shuffled(spark, odd_folder, capsys):
+    with settings(spark, SHUFFLED):
+        plan = plan_of(QUERIES["overlapping_runs"](spark, odd_folder), capsys)
+    assert "Exchange" not in plan[: plan.index("Generate explode")]
