@@ -255,3 +255,9 @@ def test_the_copies_for_overlapping_runs_are_never_shuffled(spark, odd_folder, c
     with settings(spark, SHUFFLED):
         plan = plan_of(QUERIES["overlapping_runs"](spark, odd_folder), capsys)
     assert "Exchange" not in plan[: plan.index("Generate explode")]
+
+
+def test_readings_are_scanned_in_small_tasks_unless_the_session_chooses_otherwise(fresh_session, large_folder):
+    assert Tables(fresh_session, large_folder).measurements().rdd.getNumPartitions() > 1
+    fresh_session.conf.set("spark.sql.files.maxPartitionBytes", "1g")
+    assert Tables(fresh_session, large_folder).measurements().rdd.getNumPartitions() == 1
