@@ -261,3 +261,7 @@ def test_readings_are_scanned_in_small_tasks_unless_the_session_chooses_otherwis
     assert Tables(fresh_session, large_folder).measurements().rdd.getNumPartitions() > 1
     fresh_session.conf.set("spark.sql.files.maxPartitionBytes", "1g")
     assert Tables(fresh_session, large_folder).measurements().rdd.getNumPartitions() == 1
+
+
+def test_shuffled_readings_are_not_gathered_into_large_tasks(fresh_session, large_folder):
+    assert Tables(fresh_session, large_folder).measurements().repartition("pointconfig_id").rdd.getNumPartitions() > 1
