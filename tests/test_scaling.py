@@ -265,3 +265,21 @@ def test_readings_are_scanned_in_small_tasks_unless_the_session_chooses_otherwis
 
 def test_shuffled_readings_are_not_gathered_into_large_tasks(fresh_session, large_folder):
     assert Tables(fresh_session, large_folder).measurements().repartition("pointconfig_id").rdd.getNumPartitions() > 1
+
+
+@pytest.mark.parametrize(("bucket_minutes", "days"), [(1440, 100)])
+def test_only_the_days_that_need_fine_cells_get_them(spark, monkeypatch, bucket_minutes, days):
+    made, cells = [], extracts._cells
+
+    def noted(*arguments):
+        made.append(cells(*arguments))
+        return made[-1]
+
+    monkeypatch.setattr(extracts, "_cells", noted)
+    time = wall_clock(RUN_TIME) + F.lit(10 * MINUTE) * F.col("id")
+    readings = spark.range(120 * 144).select(F.lit(1), time, F.lit(1.0)).toDF(*MEASUREMENTS.names[:3])
+    start = RUN_TIME + DAY + 20 * MINUTE
+    schema = schema_of(request_id=LONG, point_id=LONG, start_at=TIME, end_at=TIME, bucket_minutes=LONG)
+    ranges = small_frame(spark, [(1, 1, start, start + days * DAY, bucket_minutes)], schema)
+    assert extracts.cells_in_ranges(readings, ranges).agg(F.sum("readings")).first()[0] == days * 144 + 1
+    assert made[0].count() < 1000
