@@ -267,7 +267,7 @@ def test_shuffled_readings_are_not_gathered_into_large_tasks(fresh_session, larg
     assert Tables(fresh_session, large_folder).measurements().repartition("pointconfig_id").rdd.getNumPartitions() > 1
 
 
-@pytest.mark.parametrize(("bucket_minutes", "days"), [(1440, 100)])
+@pytest.mark.parametrize(("bucket_minutes", "days"), [(1440, 100), (2, 3)])
 def test_only_the_days_that_need_fine_cells_get_them(spark, monkeypatch, bucket_minutes, days):
     made, cells = [], extracts._cells
 
