@@ -100,7 +100,7 @@ def state_runs(sequence: DataFrame, state: Column, keep: Column, weight: Column
     condition on those columns, are dropped as early as they are known to be complete.
     """
     order = _order_in_slice()
-    previous = F.lag("state").over(order)
+    previous, following = F.lag("state").over(order), F.lead("state").over(order)
     readings = (
         _in_slices(sequence)
         .withColumn("state", F.last(state, ignorenulls=True).over(_up_to_here(order)))
@@ -115,9 +115,11 @@ def state_runs(sequence: DataFrame, state: Column, keep: Column, weight: Column
             F.col("value").alias("lowest"),
             previous.isNull().alias("may_continue"),
             F.count_if(~F.col("state").eqNullSafe(previous)).over(_up_to_here(order)).alias("run"),
+            ((F.col("state") != previous) & (F.col("state") != following)).eqNullSafe(True).alias("alone"),
         )
     )
-    pieces = _merge_runs(readings, F.bool_or("may_continue").alias("may_continue"))
+    # Nearly every reading of a varying signal is a whole run, and would take a group of its own.
+    pieces = _merge_runs(readings.where(~F.col("alone") | keep), F.bool_or("may_continue").alias("may_continue"))
 
     # Complete pieces stay in their slice; the others meet in one group per point.
     complete = ~F.col("may_continue") & F.col("next_at").isNotNull()
