@@ -283,3 +283,25 @@ def test_only_the_days_that_need_fine_cells_get_them(spark, monkeypatch, bucket_
     ranges = small_frame(spark, [(1, 1, start, start + days * DAY, bucket_minutes)], schema)
     assert extracts.cells_in_ranges(readings, ranges).agg(F.sum("readings")).first()[0] == days * 144 + 1
     assert made[0].count() < 1000
+
+
+def test_cells_are_computed_once_when_the_requests_are_too_many_to_broadcast(spark, monkeypatch):
+    computed, cells = spark.sparkContext.accumulator(0), extracts._cells
+
+    def count(batches):
+        for batch in batches:
+            computed.add(len(batch))
+            yield batch
+
+    def counted(*arguments):
+        made = cells(*arguments)
+        monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+        return made.mapInArrow(count, made.schema)
+
+    monkeypatch.setattr(extracts, "_cells", counted)
+    start = RUN_TIME.replace(second=0)
+    time = wall_clock(start) + F.lit(MINUTE) * F.col("id")
+    readings = spark.range(100).select(F.lit(1), time, F.lit(1.0)).toDF(*MEASUREMENTS.names[:3])
+    schema = schema_of(request_id=LONG, point_id=LONG, start_at=TIME, end_at=TIME, bucket_minutes=LONG)
+    ranges = small_frame(spark, [(1, 1, start, start + 200 * MINUTE, 2)], schema)
+    assert len(extracts.cells_in_ranges(readings, ranges).collect()) == computed.value == 100
