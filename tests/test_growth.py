@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from penstock.functions.times import MINUTE
 from penstock.operators.run_log import last_sent_series, run_ranges
+from penstock.plans.steps import daily_summaries
 from penstock.sources.tables import Tables
 from tests.odd_tables import write_tables
 from tests.worked_example import at, reading
@@ -53,3 +54,9 @@ def test_the_tasks_that_find_the_last_sendings_do_not_grow_with_the_history(hist
     small, large = sizes(history(2)), sizes(history(8))
     assert sum(large) == 4 * sum(small) == 8 * POINTS_PER_FILE * READINGS_PER_POINT
     assert max(large) < 1.5 * max(small)
+
+
+def test_the_tasks_that_merge_summaries_do_not_grow_with_the_history(history):
+    small, large = (task_sizes(daily_summaries(tables.spark, tables.folder)) for tables in (history(2), history(8)))
+    assert sum(large) == 4 * sum(small) == 8 * POINTS_PER_FILE
+    assert max(large) < 1.5 * max(small)
