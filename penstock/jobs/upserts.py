@@ -34,7 +34,7 @@ def upsert_readings(measurements: DataFrame, path: PathLike) -> StoredTable:
         {"day": F.to_date("measure_datetime"), "first_received_at": F.col("received_at")}
     )
     table = StoredTable(measurements.sparkSession, path, "day")
-    table.upsert(merge(readings), merge)
+    table.upsert_versions(readings, merge)
     return table
 
 
@@ -75,7 +75,7 @@ def upsert_consumption(consumption: DataFrame, path: PathLike) -> StoredTable:
         {"month": month_of("datetime"), "first_ref_date": F.col("ref_date")}
     )
     table = StoredTable(consumption.sparkSession, path, "month")
-    table.upsert(merge(rows), merge)
+    table.upsert_versions(rows, merge)
     return table
 
 

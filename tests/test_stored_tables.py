@@ -2,6 +2,7 @@ from datetime import date
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from penstock.functions.times import SECOND
@@ -197,3 +198,37 @@ def test_an_entry_closes_when_it_leaves_but_not_when_a_download_fails(tables_of,
         ("2", 5, None),
     ]
     assert "2 fetch(es) are repeats or out of order" in caplog.text
+
+
+@pytest.fixture
+def plan_of_upsert(tmp_path, monkeypatch, capsys):
+    """Upsert readings into a table at ``tmp_path``, and give the plan of what is written."""
+    write = DataFrameWriter.parquet
+
+    def explained(writer, *arguments):
+        writer._df.explain()
+        write(writer, *arguments)
+
+    def upsert(readings, rows_per_task):
+        monkeypatch.setattr(stored_table, "ROWS_PER_TASK", rows_per_task, raising=False)
+        monkeypatch.setattr(DataFrameWriter, "parquet", explained)
+        upserts.upsert_readings(readings, tmp_path)
+        return capsys.readouterr().out
+
+    return upsert
+
+
+@pytest.mark.parametrize("rows_per_task", [100, 10_000])
+def test_a_load_of_corrections_is_shuffled_once(spark, tables_of, plan_of_upsert, tmp_path, rows_per_task):
+    versions = [reading(key % 70, at("10:00", 1 + key % 3), key, at("11:00", 1 + key % 4)) for key in range(900)]
+    tables = tables_of(measurements=versions)
+    assert plan_of_upsert(tables.measurements(), rows_per_task).count("Exchange") == 1
+    assert_holds(StoredTable(spark, tmp_path), tables.folder, "reading_correction_upsert")
+
+
+def test_a_flood_of_versions_is_thinned_before_it_is_shuffled(spark, tables_of, plan_of_upsert, tmp_path):
+    flood = [reading(1, at("10:00"), key % 7 or None, at("10:00") + key % 5 * SECOND) for key in range(900)]
+    tables = tables_of(measurements=[*flood, *(reading(point, at("10:00"), 3) for point in range(50))])
+    plan = plan_of_upsert(tables.measurements(), 100)
+    assert "partial_max" in plan[plan.index("Exchange rangepartitioning") :]
+    assert_holds(StoredTable(spark, tmp_path), tables.folder, "reading_correction_upsert")
