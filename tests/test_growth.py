@@ -7,6 +7,7 @@ from penstock.functions.times import MINUTE
 from penstock.operators.run_log import last_sent_series, run_ranges
 from penstock.plans.steps import daily_summaries
 from penstock.sources.tables import Tables
+from tests.compare import rows_of
 from tests.odd_tables import write_tables
 from tests.worked_example import at, reading
 
@@ -60,3 +61,17 @@ def test_the_tasks_that_merge_summaries_do_not_grow_with_the_history(history):
     small, large = (task_sizes(daily_summaries(tables.spark, tables.folder)) for tables in (history(2), history(8)))
     assert sum(large) == 4 * sum(small) == 8 * POINTS_PER_FILE
     assert max(large) < 1.5 * max(small)
+
+
+@pytest.mark.parametrize("broadcast_limit", ["-1", "10m"])
+def test_summaries_are_merged_as_they_pass_their_points_without_a_sort(history, broadcast_limit, capsys):
+    tables = history(2)
+    tables.spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
+    days = daily_summaries(tables.spark, tables.folder)
+    days.explain()
+    plan = capsys.readouterr().out
+    last_stage = plan.partition("Exchange")[0]
+    assert "Join" in last_stage and "Sort [point_id" not in plan
+    total = sum(2 * step for step in range(READINGS_PER_POINT))
+    expected = [(point, at("00:00"), READINGS_PER_POINT, total) for point in range(2 * POINTS_PER_FILE)]
+    assert sorted(rows_of(days)) == expected
